@@ -46,7 +46,7 @@ def plan_fetch(spark: SparkSession, folder: DataFolder, crawl: str, segments: st
     return plan_requests(spark.range(1, 2).toDF("request_id").withColumns(request), folder)
 
 
-def _fetch(url: str, folder: FileSystem, target: str) -> int:
+def fetch_file(url: str, folder: FileSystem, target: str) -> int:
     """Download beside the archives and move into place, so that a target is either whole or absent."""
     partial = f"{_PARTIAL_FOLDER}/{uuid.uuid4().hex}"
     with urlopen(url, timeout=TIMEOUT_SECONDS) as reply:
@@ -91,7 +91,7 @@ def download(
                 yield target, path, "present", found.size, None
                 continue
             try:
-                yield target, path, "fetched", call(_fetch, f"{base_url.rstrip('/')}/{quote(path)}", files, target), None
+                yield target, path, "fetched", call(fetch_file, f"{base_url.rstrip('/')}/{quote(path)}", files, target), None
             except CALL_ERRORS as error:
                 yield target, path, "failed", None, str(error)
 

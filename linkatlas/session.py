@@ -27,6 +27,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of the session with some settings changed, which other users of the session don't notice."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the session's own values back."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkatlas import schemas
-from linkatlas.session import configured, parallelism
+from linkatlas.session import parallelism, side_session
 from linkatlas.sources.files import no_rows, read_lines, read_parquet
 from linkatlas.sources.storage import exists, is_complete
 
@@ -25,8 +25,9 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 
 def highest_id(spark: SparkSession, path: str) -> int:
     """The greatest id in the URL table, or 0."""
-    with configured(spark, _FROM_FOOTERS):
-        return read_urls(spark, path).agg(F.max("id")).first()[0] or 0
+    if not exists(spark, path):
+        return 0
+    return read_urls(side_session(spark, _FROM_FOOTERS), path).agg(F.max("id")).first()[0] or 0
 
 
 def append_urls(links: DataFrame, path: str, batch: str) -> None:
