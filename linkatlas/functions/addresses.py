@@ -7,7 +7,8 @@ ADDRESS_BITS = 32
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_WRAPPED_REPLY = "items array<struct<country: variant, network: variant, checksum: string>>, fault string"
 
 
 def is_address(text: Column) -> Column:
@@ -37,17 +38,16 @@ def parse_reply(body: Column | str) -> Column:
     Spark's JSON readers ignore whatever follows the first value. So the body is read as the first item of a list,
     and counts only if the second item is the checksum that was put after it.
     """
-    checksum = F.xxhash64(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(',{"checksum":'), checksum.cast("string"), F.lit("}]"))
-    items = F.from_json(wrapped, "array<struct<country: variant, network: variant, checksum: string>>", _STRICT_JSON)
+    checksum = F.xxhash64(body).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), body, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
 
     def first_if_whole(parsed: Column) -> Column:
-        reply = F.get(parsed, 0)
-        whole = reply.isNotNull() & (F.get(parsed, 1).checksum == checksum.cast("string"))
+        reply, after = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+        whole = parsed.fault.isNull() & reply.isNotNull() & (after.checksum == checksum)
         return F.when(whole, F.struct(*(_if_string(reply[name]).alias(name) for name in ("country", "network"))))
 
-    # Passing the items through a lambda parses the body once, however often the result is used.
-    return F.get(F.transform(F.array(items), first_if_whole), 0)
+    # Passing the result through a lambda parses the body once, however often its parts are used.
+    return F.get(F.transform(F.array(F.from_json(wrapped, _WRAPPED_REPLY, _STRICT_JSON)), first_if_whole), 0)
 
 
 def _if_string(value: Column) -> Column:

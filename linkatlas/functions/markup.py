@@ -9,43 +9,54 @@ from pyspark.sql import functions as F
 
 from linkatlas.functions.entities import decode_entities
 
-_NAME_END = r"(?=[\s/>])"
-_EQUALS = r"\s*+=\s*+"
+# White space is spelled out, because Java tests a list of characters much faster than a union with \s.
+_BLANKS = r" \t\n\f\r"
+_NAME_END = rf"(?=[{_BLANKS}/>])"
+_EQUALS = rf"[{_BLANKS}]*=[{_BLANKS}]*"
 
 
-def _anchor_pattern(name: str, value: str, href_value: str, tag_end: str) -> str:
+def _anchor_pattern(tag_ends: str, value: str, href_value: str, anchor_end: str) -> str:
     """A pattern for everything up to the end of the next <a> tag. Group 1 is left on the tag's last href."""
-    attribute = rf"[\s/]++|{name}(?:{_EQUALS}(?:{value}))?+"
-    attributes = rf"(?:{attribute})*+"
-    skipped = [
-        r"[^<]++",
-        r"<!--(?:-?>|.*?(?:--!?>|\z))",
-        *(rf"<{raw}{_NAME_END}{attributes}.*?(?:</{raw}{_NAME_END}|\z)" for raw in ("script", "style")),
-        rf"<(?!a{_NAME_END})[a-z][^\s/>]*+{attributes}",
-        r"<[!?/][^>]*+",
-        r"<(?![a-z])",
+    rest_of_tag = rf"[^{tag_ends}=]*(?:=[{_BLANKS}]*(?:{value})[^{tag_ends}=]*)*+"
+    other_markup = [
+        r"/[^>]*",
+        *(rf"(?i:{raw}){_NAME_END}{rest_of_tag}.*?(?:</(?i:{raw}){_NAME_END}|\z)" for raw in ("script", "style")),
+        rf"(?![aA]{_NAME_END})[a-zA-Z]{rest_of_tag}",
+        r"!--(?:-?>|.*?(?:--!?>|\z))",
+        r"[!?][^>]*",
+        r"(?![a-zA-Z])",
     ]
-    anchor = rf"<a{_NAME_END}(?:href(?![^\s/>=]){href_value}|{attribute})*+{tag_end}"
-    return rf"(?is)\G(?:{'|'.join(skipped)})*+{anchor}"
+    href = rf"(?i:href)(?![^{_BLANKS}/>=]){href_value}"
+    other_attribute = rf"[^{_BLANKS}/{tag_ends}][^{_BLANKS}/{tag_ends}=]*(?:{_EQUALS}(?:{value}))?+"
+    anchor = rf"<[aA]{_NAME_END}(?:[{_BLANKS}/]*(?:{href}|{other_attribute}))*+[{_BLANKS}/]*+{anchor_end}"
+    return rf"(?s)\G(?>[^<]*)(?:<(?:{'|'.join(other_markup)})[^<]*)*+{anchor}"
 
 
 # A quote that is never closed runs to the end of the page, which leaves its tag unfinished.
 _ANCHOR = _anchor_pattern(
-    name=r"[^\s/>][^\s/>=]*+",
-    value=r""""[^"]*+"?+|'[^']*+'?+|[^\s>]*+""",
-    href_value=rf"""(?:{_EQUALS}["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|(?<=[=\s])[^\s>]*+|)["']?+""",
-    tag_end=">",
+    tag_ends=">",
+    value=rf""""[^"]*"?|'[^']*'?|[^{_BLANKS}>]*""",
+    href_value=rf"""(?:{_EQUALS}["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[={_BLANKS}])[^{_BLANKS}>]*|)["']?""",
+    anchor_end=">",
 )
 
-# Two quotes are a pair unless the second opens the next attribute, or lies beyond a ">" and ends no value.
-_PAIRED = "|".join(
-    rf"{quote}(?:[^{quote}>]*+|[^{quote}]*+(?={quote}(?:\s|/?>)))(?<!\s[\w-]{{1,32}}=){quote}" for quote in "\"'"
-)
+
+def _paired_quotes(after_bracket: str) -> str:
+    """A pattern for a value whose quotes belong together. Beyond a '>' it may not hold any of ``after_bracket``.
+
+    The second quote either visibly ends a value, or lies within the tag and doesn't open the next attribute.
+    """
+    ends_value = r"{0}[^{0}>]*+(?:>[^{0}{1}]*+)?+{0}(?=\s|/?>)"
+    opens_nothing = r"{0}[^{0}>]*+(?<!\s[\w-]{{1,32}}=){0}"
+    return "|".join(form.format(quote, after_bracket) for quote in "\"'" for form in (ends_value, opens_nothing))
+
+
+# Other values may quote whole elements, but an href that runs on into the next tag has lost its quote.
 _BROKEN_ANCHOR = _anchor_pattern(
-    name=r"[^\s/<>][^\s/<>=]*+",
-    value=rf"{_PAIRED}|[^\s<>]*+",
-    href_value=rf"(?:{_EQUALS})?+({_PAIRED}|[^\s<>]*+(?!\z)|)",
-    tag_end=">?+",
+    tag_ends="<>",
+    value=rf"{_paired_quotes('')}|[^{_BLANKS}<>]*",
+    href_value=rf"(?:{_EQUALS})?+({_paired_quotes('<')}|[^{_BLANKS}<>]*+(?!\z)|)",
+    anchor_end=">?",
 )
 
 

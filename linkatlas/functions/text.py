@@ -1,6 +1,7 @@
 """Text helpers that touch ASCII only, so that other Unicode in hosts and URLs stays as written."""
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ def null_if_empty(text: Column | str) -> Column:
 
 def text_after(text: Column | str, mark: str) -> Column:
     """What follows the first ``mark``; null if the mark is absent."""
-    start = F.instr(text, mark)
-    return F.when(start > 0, F.substr(text, start + len(mark)))
+    return F.substr(text, F.nullifzero(F.instr(text, mark)) + len(mark))
+
+
+def text_before(text: Column | str, *marks: str) -> Column:
+    """What precedes the first of any of the one-character ``marks``; all of the text if it has none."""
+    return reduce(lambda head, mark: F.substring_index(head, mark, 1), marks, text)
 
 
 def list_items(text: Column | str) -> Column:

@@ -4,25 +4,29 @@ There are two notions of a host. The *primary link* is the host as written, with
 the key of the silver and gold tables. The *site* is the cleaned host, the same for all spellings.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkatlas.functions.text import lower_ascii, null_if_empty, text_after, trim_ascii
+from linkatlas.functions.text import lower_ascii, null_if_empty, text_after, text_before, trim_ascii
 
 MAX_URL_LENGTH = 500
 MAX_PORT = 65535
 
 # After the first "://": a user name, the host (group 1), a final dot and the port's digits (group 2).
 _AUTHORITY = r"://(?:[^/?#]*@)?([^/?#]*?)\.?(?::([0-9]*+))?(?:[/?#]|\z)"
+# A host that needs no cleaning, as nearly all are. Java tests listed characters much faster than ranges.
+_CLEAN_HOST = rf"^https?://([{string.ascii_lowercase}{string.digits}.-]+)(?<!\.)(?![^/])"
 
 
 def _after_scheme(url: Column | str) -> Column:
-    return F.substring_index(text_after(url, "://"), "://", 1)
+    return F.when(F.contains(url, F.lit("://")), F.substring_index(F.substring_index(url, "://", 2), "://", -1))
 
 
 def primary_link(url: Column | str) -> Column:
     """The text after the first '://' up to the next '/' or '://'; null without '://'."""
-    return F.substring_index(_after_scheme(url), "/", 1)
+    return text_before(_after_scheme(url), "/")
 
 
 def is_homepage(url: Column | str) -> Column:
@@ -32,7 +36,8 @@ def is_homepage(url: Column | str) -> Column:
 
 def section(url: Column | str) -> Column:
     """The first path field after the primary link, without query or fragment; empty or null if there is none."""
-    return F.regexp_extract(_after_scheme(url), "/([^/?#]*)", 1)
+    two_fields = F.substring_index(F.concat(_after_scheme(url), F.lit("/")), "/", 2)
+    return text_before(F.substring_index(two_fields, "/", -1), "?", "#")
 
 
 def top_level_domain(host: Column | str) -> Column:
@@ -42,7 +47,13 @@ def top_level_domain(host: Column | str) -> Column:
 
 def site(url: Column | str) -> Column:
     """The host without user name, port and final dot, with A-Z in lower case; null if that leaves nothing."""
-    return lower_ascii(null_if_empty(F.regexp_extract(trim_ascii(url), _AUTHORITY, 1)))
+    cleaned = lower_ascii(null_if_empty(F.regexp_extract(trim_ascii(url), _AUTHORITY, 1)))
+    return F.coalesce(null_if_empty(F.regexp_extract(url, _CLEAN_HOST, 1)), cleaned)
+
+
+def host_site(host: Column | str) -> Column:
+    """The site of a primary link."""
+    return site(F.concat(F.lit("http://"), host))
 
 
 def domain_suffixes(host: Column) -> Column:
@@ -54,8 +65,7 @@ def domain_suffixes(host: Column) -> Column:
 
 def path_fields(url: Column | str) -> Column:
     """The host and the non-empty path fields, without query or fragment; null without '://'."""
-    location = F.substring_index(F.substring_index(text_after(url, "://"), "#", 1), "?", 1)
-    return F.array_remove(F.split(location, "/"), "")
+    return F.array_remove(F.split(text_before(text_after(url, "://"), "?", "#"), "/"), "")
 
 
 def fits_url_table(url: Column | str) -> Column:
@@ -67,14 +77,15 @@ def url_parts(url: Column | str) -> list[Column]:
     """The columns scheme, site, port, path, query and fragment; all null without '://'. Nothing is decoded."""
     trimmed = trim_ascii(url)
     rest = text_after(trimmed, "://")
-    before_fragment = F.substring_index(rest, "#", 1)
-    port = F.regexp_extract(trimmed, _AUTHORITY, 2)
-    number = F.when(port != "", port.try_cast("int"))
+    before_fragment = text_before(rest, "#")
+    path = F.concat(F.lit("/"), text_after(text_before(before_fragment, "?"), "/"))
+    digits = F.when(text_before(rest, "/").contains(":"), null_if_empty(F.regexp_extract(trimmed, _AUTHORITY, 2)))
+    port = digits.try_cast("int")
     return [
         F.when(trimmed.contains("://"), lower_ascii(F.substring_index(trimmed, "://", 1))).alias("scheme"),
         site(url).alias("site"),
-        F.when(number <= MAX_PORT, number).alias("port"),
-        F.regexp_extract(before_fragment, "^[^/?]*+([^?]*)", 1).alias("path"),
+        F.when(port <= MAX_PORT, port).alias("port"),
+        F.when(trimmed.contains("://"), F.coalesce(path, F.lit(""))).alias("path"),
         text_after(before_fragment, "?").alias("query"),
         text_after(rest, "#").alias("fragment"),
     ]

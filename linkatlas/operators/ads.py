@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.functions.text import list_items, lower_ascii
-from linkatlas.functions.urls import domain_suffixes, site
+from linkatlas.functions.urls import domain_suffixes, host_site
 from linkatlas.operators.geo import latest_lookups
 from linkatlas.operators.joins import lookup
 
@@ -53,7 +53,7 @@ def hidden_ad_hosts(labelled_hosts: DataFrame, lines: DataFrame, dns_lookups: Da
     listed_alias = lookup(aliases, listed, "listed_host", "left_semi").groupBy(F.col("host").alias("site"))
     listed_alias = listed_alias.agg(F.min_by("listed_host", "rank").alias("alias"))
 
-    hosts = labelled_hosts.where(~F.col("is_ad")).withColumn("site", site(F.concat(F.lit("http://"), "primary_link")))
+    hosts = labelled_hosts.where(~F.col("is_ad")).withColumn("site", host_site("primary_link"))
     hosts = lookup(hosts, listed_alias, "site").withColumn("domains", domain_suffixes(F.col("site")))
     carried = ["primary_link", "frequency", "category", "alias_rank"]
     names = hosts.withColumn("alias_rank", F.array_size("domains")).select(

@@ -1,6 +1,7 @@
 """The operators that keep hot keys from piling up in one task, and the shape of the main plans."""
 
 import random
+import re
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -80,8 +81,8 @@ def test_as_of_finds_the_latest_entry_in_short_and_long_histories(spark, hot_ent
 @pytest.mark.parametrize("query", [links.page_links, links.offsite_links, links.links_per_file, links.resolved_relative_links, graph.site_link_graph])
 def test_pages_are_read_and_parsed_once_in_the_jvm(spark, odd_snapshot, query):
     plan = final_plan(query(spark, odd_snapshot))
-    assert plan.count("FileScan") == plan.count(r"(?is)\G") == 1
-    assert "Python" not in plan and "Arrow" not in plan
+    assert plan.count("FileScan") == plan.count(r"(?s)\G") == 1
+    assert not re.search("Python|InArrow|InPandas", plan)
 
 
 @pytest.mark.parametrize("query", [gold.country_distribution, urls.top_sections_per_host, urls.host_subsection_counts])
