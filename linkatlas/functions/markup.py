@@ -60,8 +60,13 @@ _BROKEN_ANCHOR = _anchor_pattern(
 )
 
 
+def is_absolute(href: Column) -> Column:
+    """Whether the href begins with 'http://' or 'https://', untrimmed and in lower case exactly."""
+    return href.startswith("http://") | href.startswith("https://")
+
+
 def _absolute(hrefs: Column) -> Column:
-    return F.array_distinct(F.filter(hrefs, lambda href: href.startswith("http://") | href.startswith("https://")))
+    return F.array_distinct(F.filter(hrefs, is_absolute))
 
 
 def anchor_hrefs(html: Column | str) -> Column:
@@ -70,7 +75,7 @@ def anchor_hrefs(html: Column | str) -> Column:
 
 
 def absolute_links(html: Column | str) -> Column:
-    """The distinct hrefs that begin with 'http://' or 'https://', untrimmed and in lower case exactly."""
+    """The distinct absolute hrefs of a page."""
     return _absolute(anchor_hrefs(html))
 
 

@@ -63,9 +63,10 @@ def domain_suffixes(host: Column) -> Column:
     return F.array_remove(suffixes, "")
 
 
-def path_fields(url: Column | str) -> Column:
-    """The host and the non-empty path fields, without query or fragment; null without '://'."""
-    return F.array_remove(F.split(text_before(text_after(url, "://"), "?", "#"), "/"), "")
+def location(url: Column | str) -> Column:
+    """The host and the non-empty path fields, joined by '/' and without query or fragment; null if there are none."""
+    fields = F.array_remove(F.split(text_before(text_after(url, "://"), "?", "#"), "/"), "")
+    return null_if_empty(F.array_join(fields, "/"))
 
 
 def fits_url_table(url: Column | str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkatlas.operators.joins import lookup
 from linkatlas.operators.ordered import latest, running
+from linkatlas.operators.skew import hot_keys
 from linkatlas.sources.scratch import keep
 
 SHORT_HISTORY = 64
@@ -15,32 +16,32 @@ def as_of(
 ) -> DataFrame:
     """Add to each row the ``value`` of its key's latest log entry at or before ``at``; null if there is none.
 
-    Log entries with the same key and time must be copies. A key's history is searched in place if it is short, as it
-    nearly always is. Keys with longer histories are merged with their rows in time order instead.
-    ``stored`` says that ``rows`` come straight from files, and are cheap to read again.
+    The log is a stored table, in which entries with the same key and time are copies. A key's history is searched in
+    place if it is short, as it nearly always is. Keys with longer histories are merged with their rows in time order
+    instead. ``stored`` says that ``rows`` come straight from files too, and are cheap to read again.
     """
     entries = log.select(key, F.struct(F.col(logged_at).alias("time"), F.col(value).alias("value")).alias("_entry"))
     busy_keys = entries.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
     if busy_keys.isEmpty():
         matched = _search_history(rows, entries, key, at, stored)
     else:
-        rows, entries, busy_keys = rows if stored else keep(rows), keep(entries.distinct()), keep(busy_keys)
+        rows, busy_keys = rows if stored else keep(rows), keep(busy_keys)
         quiet = [lookup(side, busy_keys, key, "left_anti", stored=True) for side in (rows, entries)]
         busy = [lookup(side, busy_keys, key, "left_semi", stored=True) for side in (rows, entries)]
-        matched = _search_history(*quiet, key, at, stored=False).unionByName(_merge_in_order(*busy, key, at))
+        matched = _search_history(*quiet, key, at, stored=True).unionByName(_merge_in_order(*busy, key, at))
     return matched.select(*rows.columns, F.col("_match.value").alias(value))
 
 
 def _search_history(rows: DataFrame, entries: DataFrame, key: str, at: str, stored: bool) -> DataFrame:
     """For keys with at most ``SHORT_HISTORY`` entries."""
-    histories = entries.groupBy(key).agg(F.collect_list("_entry").alias("_history"))
+    histories = entries.groupBy(key).agg(F.sort_array(F.collect_list("_entry"), asc=False).alias("_history"))
     known = F.filter("_history", lambda entry: entry.time <= F.col(at))
-    return lookup(rows, histories, key, stored=stored).select(*rows.columns, F.array_max(known).alias("_match"))
+    return lookup(rows, histories, key, stored=stored).select(*rows.columns, F.get(known, 0).alias("_match"))
 
 
 def _merge_in_order(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataFrame:
     """For keys with any number of entries. Entries have no ``_row``, so they sort before the rows of their instant."""
     events = rows.withColumn("_row", F.xxhash64(*rows.columns))
-    timeline = events.unionByName(entries.withColumn(at, F.col("_entry.time")), allowMissingColumns=True)
-    merged = running(timeline, [key], [at, "_row"], _match=latest(F.col("_entry")))
+    timeline = events.unionByName(entries.distinct().withColumn(at, F.col("_entry.time")), allowMissingColumns=True)
+    merged = running(timeline, [key], [at, "_row"], hot_keys(timeline, [key]), _match=latest(F.col("_entry")))
     return merged.where(F.col("_row").isNotNull()).select(*rows.columns, "_match")

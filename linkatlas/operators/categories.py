@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.functions.text import null_if_empty
-from linkatlas.functions.urls import path_fields, primary_link, site
+from linkatlas.functions.urls import location, primary_link, site
 from linkatlas.operators.joins import lookup
+from linkatlas.sizing import across_cores
+from linkatlas.sources.scratch import keep
 
 
 def _entry() -> Column:
     """A directory row as a struct whose least value speaks for a host: shortest URL, least URL, least category."""
     category = null_if_empty("category")
-    return F.struct(F.length("url").alias("length"), "url", category.isNull().alias("blank"), category.alias("category"))
+    return F.struct(F.length("url"), "url", category.isNull(), category.alias("category"))
 
 
 def host_entries(directory: DataFrame) -> DataFrame:
@@ -43,20 +45,25 @@ def site_categories(directory: DataFrame) -> DataFrame:
     return entries.groupBy(site("url").alias("site")).agg(F.min(_entry())["category"].alias("category"))
 
 
+def _depth(fields: str) -> Column:
+    return F.octet_length(fields) - F.octet_length(F.replace(fields, F.lit("/"))) + 1
+
+
 def categories_by_prefix(urls: DataFrame, directory: DataFrame) -> DataFrame:
     """Each distinct URL's category, from the deepest directory entry at or above it.
 
     A URL is cut into its prefixes, as deep as the directory goes, which turns the search into an equality join.
     """
-    entries = directory.where(F.col("category") != "").select(path_fields("url").alias("fields"), "category")
-    deepest = entries.agg(F.max(F.array_size("fields"))).first()[0] or 0
-    prefixes = entries.groupBy(F.array_join("fields", "/").alias("prefix")).agg(F.min("category").alias("category"))
-
-    distinct_urls = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    own_prefixes = F.transform("fields", lambda _, index: F.array_join(F.slice("fields", 1, index + 1), "/"))
-    cuts = distinct_urls.withColumn("fields", F.slice(path_fields("url"), 1, deepest))
-    cuts = cuts.select("url", F.posexplode_outer(own_prefixes).alias("index", "prefix"))
-    matched_depth = F.when(F.col("category").isNotNull(), F.col("index") + 1)
-    return lookup(cuts, prefixes, "prefix").groupBy("url").agg(
+    entries = across_cores(directory.where(F.col("category") != ""))
+    prefixes = keep(entries.groupBy(location("url").alias("prefix")).agg(F.min("category").alias("category")))
+    deepest = prefixes.agg(F.max(_depth("prefix"))).first()[0] or 1
+
+    located = urls.select("url").where(F.col("url").isNotNull()).distinct().withColumn("location", location("url"))
+    cuts = located.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_depth("location"), F.lit(deepest)))))
+    cuts = cuts.selectExpr("url", "depth", "substring_index(location, '/', depth) AS prefix")
+    matched_depth = F.when(F.col("category").isNotNull(), F.col("depth"))
+    # This aggregation sorts by its keys. URLs all begin alike, so a hash in front makes that much faster.
+    best = lookup(cuts, prefixes, "prefix").groupBy(F.xxhash64("url"), "url").agg(
         F.max(matched_depth).alias("depth"), F.max_by("category", matched_depth).alias("category")
     )
+    return best.select("url", "depth", "category")

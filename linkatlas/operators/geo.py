@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkatlas.functions.addresses import address_number, is_address, is_network, leading_bits, parse_reply
+from linkatlas.functions.once import once
 from linkatlas.functions.urls import primary_link, top_level_domain
 from linkatlas.operators.asof import as_of
 from linkatlas.operators.joins import lookup
 from linkatlas.operators.ordered import previous, row_no, running
+from linkatlas.operators.skew import hot_keys
+from linkatlas.sizing import across_cores
 from linkatlas.sources.lookups import Lookups
 from linkatlas.sources.scratch import keep
 
@@ -33,7 +36,7 @@ def latest_lookups(dns_lookups: DataFrame) -> DataFrame:
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
-    return replies.select("ip", "fetched_at", parse_reply("body").alias("reply")).select(
+    return replies.select("ip", "fetched_at", once(parse_reply("body")).alias("reply")).select(
         "ip",
         "fetched_at",
         F.col("reply").isNotNull().alias("is_valid"),
@@ -138,40 +141,50 @@ def lookup_backlog(hosts: DataFrame, lookups: Lookups) -> DataFrame:
     return targets.join(located, (F.col("kind") == "ip") & (F.col("target") == F.col("ip")), "left_anti")
 
 
-def countries_by_network(lookups: Lookups) -> DataFrame:
-    """Locate every resolved address by a majority of the replies that name its most specific network.
-
-    An address is cut to each prefix length in use, 33 at most, which turns the range join into an equality join.
-    """
+def _network_countries(lookups: Lookups) -> DataFrame:
+    """Each network that replies name, as ``prefix_length`` and ``prefix``, with the ``winner`` of their vote."""
     replies = latest_replies(lookups.ip_replies).where(is_network(F.col("network")))
     length = F.substring_index("network", "/", -1).try_cast("int")
     prefix = leading_bits(address_number(F.substring_index("network", "/", 1)), length)
     votes = lookup(replies, _country_names(lookups.iso_countries), "country_code", "inner")
     votes = votes.groupBy(length.alias("prefix_length"), prefix.alias("prefix"), "country").count()
     winner = F.min_by(F.struct("country", F.col("count").alias("votes")), F.struct(-F.col("count"), "country"))
-    networks = keep(votes.groupBy("prefix_length", "prefix").agg(winner.alias("winner")))
+    return votes.groupBy("prefix_length", "prefix").agg(winner.alias("winner"))
+
+
+def countries_by_network(lookups: Lookups) -> DataFrame:
+    """Locate every resolved address by a majority of the replies that name its most specific network.
+
+    An address is cut to each prefix length in use, 33 at most, which turns the range join into an equality join.
+    """
+    networks = keep(_network_countries(lookups))
     lengths = networks.agg(F.collect_set("prefix_length")).first()[0]
 
     addresses = lookups.dns_lookups.select(F.explode("addresses").alias("address")).distinct()
     addresses = addresses.where(is_address(F.col("address"))).withColumn("number", address_number("address"))
     cuts = addresses.withColumn("prefix_length", F.explode_outer(F.lit(lengths).cast("array<int>")))
-    cuts = cuts.select("address", "prefix_length", leading_bits(F.col("number"), F.col("prefix_length")).alias("prefix"))
+    cuts = cuts.withColumn("prefix", leading_bits(F.col("number"), F.col("prefix_length"))).drop("number")
     matched_length = F.when(F.col("winner").isNotNull(), F.col("prefix_length"))
-    best = lookup(cuts, networks, ["prefix_length", "prefix"]).groupBy("address").agg(
-        F.max_by("winner", matched_length).alias("winner"), F.max(matched_length).alias("prefix_length")
+    winner = F.max_by("winner", matched_length)
+    return lookup(cuts, networks, ["prefix_length", "prefix"]).groupBy("address").agg(
+        F.max(matched_length).alias("prefix_length"),
+        winner["country"].alias("country"),
+        F.coalesce(winner["votes"], F.lit(0)).alias("votes"),
     )
-    return best.select("address", "prefix_length", "winner.country", F.coalesce("winner.votes", F.lit(0)).alias("votes"))
 
 
 def address_periods(dns_lookups: DataFrame) -> DataFrame:
     """The periods in which each host kept one first address. Lookups without an address end no period."""
+    answered = dns_lookups.where(_first_address().isNotNull())
+    hot = hot_keys(answered, ["host"])
     # Each host gets one closing row with neither time nor address, so that its last period ends like any other.
     answer = F.struct("resolved_at", _first_address().alias("address"))
-    answers = dns_lookups.where(_first_address().isNotNull()).select("host", F.inline(F.array(answer, F.lit(None))))
+    answers = answered.select("host", F.inline(F.array(answer, F.lit(None)))).distinct()
     in_time_order = [F.asc_nulls_last("resolved_at")]
-    numbered = running(answers.distinct(), ["host"], in_time_order, place=row_no(), before=previous(F.col("address")))
+    numbered = running(answers, ["host"], in_time_order, hot, place=row_no(), before=previous(F.col("address")))
     changes = numbered.where(~F.col("address").eqNullSafe(F.col("before"))).drop("before")
-    periods = running(changes, ["host"], ["place"], start=previous(F.struct("resolved_at", "address", "place")))
+    change = F.struct("resolved_at", "address", "place")
+    periods = running(changes, ["host"], in_time_order, hot, start=previous(change))
     return periods.where(F.col("start").isNotNull()).select(
         "host",
         F.col("start.resolved_at").alias("valid_from"),
@@ -187,7 +200,8 @@ def countries_at_insert(urls: DataFrame, lookups: Lookups) -> DataFrame:
     names = lookups.dns_lookups.select(
         F.col("host").alias("primary_link"), "resolved_at", _first_address().alias("address")
     )
-    places = _named(_parsed(lookups.ip_replies), lookups.iso_countries).withColumnRenamed("ip", "address")
+    replies = _named(_parsed(across_cores(lookups.ip_replies)), lookups.iso_countries)
+    places = keep(replies.selectExpr("ip AS address", "fetched_at", "country"))
     rows = as_of(rows, names, "primary_link", at="crawled_at", logged_at="resolved_at", value="address", stored=True)
     rows = as_of(rows, places, "address", at="crawled_at", logged_at="fetched_at", value="country")
     return rows.drop("crawled_at")

@@ -1,4 +1,4 @@
 """The graph of which site links to which, and the algorithms on it.
 
-Each step of an iteration is written to the shared scratch folder, so a lost executor costs one step at most.
+Iterations write their state to the shared scratch folder every few steps, so a lost executor costs only those.
 """

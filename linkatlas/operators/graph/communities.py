@@ -1,90 +1,101 @@
 """Communities of densely interlinked sites, by raising modularity level by level.
 
 This is the method of Blondel, Guillaume, Lambiotte and Lefebvre ("Fast unfolding of communities in large networks",
-2008), with all nodes weighing their moves at once. Unlike plain label propagation, it doesn't let a few much-linked
-hubs pull the whole web into one community.
+2008), with all nodes moving at once as in Lu, Halappanavar and Kalyanaraman ("Parallel heuristics for scalable
+community detection", 2015). Unlike plain label propagation, it doesn't let a few much-linked hubs pull the whole web
+into one community. Nodes are 64-bit hashes of the sites, which makes every join and aggregation cheaper.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkatlas.operators.graph.components import flatten_levels, rename_ends
-from linkatlas.operators.graph.messages import both_ways, messenger
+from linkatlas.operators.graph.contraction import flatten_levels, rename_ends
+from linkatlas.operators.graph.edges import sites
+from linkatlas.operators.graph.messages import Send, both_ways, messenger
 from linkatlas.operators.joins import lookup
-from linkatlas.sources.scratch import keep
+from linkatlas.sources.scratch import keep, keeps_only_result
 
-# A level is finished when no more than this share of its nodes would still like to move.
-SETTLED_SHARE = 0.05
-# If all nodes moved at once, neighbours would swap groups for ever. So each sweep lets a pseudo-random share move.
-MOVING_SHARE = 0.6
+_TIE = 1e-6
 
 
-def _preferences(heard: DataFrame, all_ends: int) -> DataFrame:
-    """Each node's ``current`` group, and the ``best`` one by gain in modularity. Staying wins ties."""
-    options = heard.groupBy("receiver", "degree", "group", "volume").agg(
-        F.sum("weight").alias("weight"), F.max(F.col("sender") == F.col("receiver")).alias("is_own")
+def _is_loop() -> Column:
+    return F.col("sender") == F.col("receiver")
+
+
+def _sweep(nodes: DataFrame, send: Send, all_ends: int, seed: Column) -> DataFrame:
+    """Move every node to the neighbouring group that raises modularity most. Staying wins ties."""
+    groups = nodes.groupBy("group").agg(F.sum("degree").alias("volume"), F.count("*").alias("members"))
+    heard = send(lookup(nodes.select("site", "group"), groups, "group", stored=True))
+    options = heard.groupBy("receiver", "degree", "group", "volume", "members").agg(
+        F.sum("weight").alias("weight"), F.bool_or(_is_loop()).alias("is_own")
     )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / all_ends)
-    return options.groupBy(F.col("receiver").alias("site"), "degree").agg(
-        F.max(F.when(F.col("is_own"), F.col("group"))).alias("current"),
-        F.max_by("group", F.struct(gain, "is_own", "group")).alias("best"),
+    is_own, group = F.col("is_own"), F.col("group")
+    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - F.col("degree") * (others / all_ends) + _TIE * F.when(is_own, 1).otherwise(group / 2.0**64)
+    choices = options.groupBy(F.col("receiver").alias("site"), "degree").agg(
+        F.max(F.when(is_own, group)).alias("current"),
+        F.max_by("group", gain).alias("best"),
+        (F.max(F.when(is_own, F.col("members"))) + F.max_by("members", gain) == 2).alias("both_alone"),
     )
+    # Two lone nodes that choose each other would only swap places, so one of them stays.
+    stays = F.col("both_alone") & (F.hash(seed, "best") < F.hash(seed, "current"))
+    return choices.select("site", "degree", F.when(stays, F.col("current")).otherwise(F.col("best")).alias("group"))
 
 
-def _move_nodes(weights: DataFrame, all_ends: int, sweeps: int) -> DataFrame:
-    """Start every node of a weighted graph in a group of its own, and let nodes move to their neighbours' groups."""
-    degrees = keep(weights.groupBy("receiver").agg(F.sum("weight").alias("degree")))
+def _move_nodes(weights: DataFrame, nodes: DataFrame, all_ends: int, sweeps: int) -> DataFrame:
+    """Stored rows of ``site``, ``degree`` and ``group`` after some sweeps over a weighted graph."""
     # A channel of no weight from each node to itself tells it about its own group.
-    to_self = degrees.selectExpr("receiver AS sender", "receiver", "0L AS weight", "degree")
-    to_others = lookup(weights.where(F.col("sender") != F.col("receiver")), degrees, "receiver", stored=True)
-    nodes = degrees.selectExpr("receiver AS site", "degree", "receiver AS group")
+    to_self = nodes.selectExpr("site AS sender", "site AS receiver", "0L AS weight", "degree")
+    to_others = lookup(weights.where(~_is_loop()), to_self.select("receiver", "degree"), "receiver", stored=True)
     with messenger(keep(to_others.unionByName(to_self))) as send:
         for sweep in range(sweeps):
-            volumes = nodes.groupBy("group").agg(F.sum("degree").alias("volume"))
-            choices = _preferences(send(lookup(nodes.select("site", "group"), volumes, "group", stored=True)), all_ends)
-            may_move = F.hash("site", F.lit(f"sweep {sweep}")) / 2**32 + 0.5 < MOVING_SHARE
-            nodes = keep(choices.select(
-                "site",
-                "degree",
-                F.when(may_move, F.col("best")).otherwise(F.col("current")).alias("group"),
-                (F.col("best") != F.col("current")).cast("int").alias("restless"),
-            ))
-            if (nodes.agg(F.avg("restless")).first()[0] or 0) <= SETTLED_SHARE:
-                break
-    return nodes.select("site", "group")
+            nodes = keep(_sweep(nodes, send, all_ends, F.lit(f"sweep {sweep}")))
+    return nodes
+
 
+def _lone_nodes(weights: DataFrame) -> DataFrame:
+    """Each node in a ``group`` of its own, with its ``degree`` and how much of that stays ``inside`` it."""
+    return keep(weights.groupBy(F.col("sender").alias("site")).agg(
+        F.sum("weight").alias("degree"), F.sum(F.when(_is_loop(), F.col("weight")).otherwise(0)).alias("inside")
+    )).withColumn("group", F.col("site"))
 
-def _group_ends(weights: DataFrame) -> DataFrame:
-    """Per ``group``: its edge ``ends``, and those of them whose edge stays ``inside``."""
-    inside = F.when(F.col("sender") == F.col("receiver"), F.col("weight")).otherwise(0)
-    return weights.groupBy(F.col("sender").alias("group")).agg(F.sum("weight").alias("ends"), F.sum(inside).alias("inside"))
 
+def _merged(weights: DataFrame, level: DataFrame) -> DataFrame:
+    renamed = rename_ends(weights, level, ("sender", "receiver"))
+    return keep(renamed.groupBy("sender", "receiver").agg(F.sum("weight").alias("weight")))
 
-def _modularity(weights: DataFrame, all_ends: int) -> float:
-    terms = F.col("inside") / all_ends - (F.col("ends") / all_ends) ** 2
-    return _group_ends(weights).agg(F.sum(terms)).first()[0] or 0.0
 
+def _modularity(lone_nodes: DataFrame, all_ends: int) -> float:
+    terms = F.col("inside") / all_ends - (F.col("degree") / all_ends) ** 2
+    return round(lone_nodes.agg(F.sum(terms)).first()[0] or 0.0, 9)
 
-def communities(edges: DataFrame, sweeps: int = 5, min_gain: float = 0.01) -> DataFrame:
-    """Each site's ``community``, named after its least site, with its size and ``inside_share``.
+
+@keeps_only_result
+def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
+    """Each site's ``community``, named after its least site, with its size and ``inside_share``. ``edges`` are stored.
 
     ``inside_share`` is the share of the members' edge ends that stay within the community; a link farm is near 1.
-    Each level makes up to ``sweeps`` sweeps and then merges its groups into single nodes. Levels are added for as
-    long as they raise modularity by ``min_gain``.
+    Each level makes some ``sweeps`` and then merges its groups into single nodes. Levels are added for as long as they
+    raise modularity by ``min_gain``. Last, single sites may leave the community that an early merge put them in.
     """
-    weights = keep(both_ways(edges).withColumn("weight", F.lit(1).cast("bigint")))
+    hashed = edges.withColumns({end: F.xxhash64(end) for end in ("source_site", "target_site")})
+    weights = site_weights = keep(both_ways(hashed).withColumn("weight", F.lit(1).cast("bigint")))
+    nodes = site_nodes = _lone_nodes(weights)
     all_ends = weights.count()
+
     levels, quality, gain = [], -1.0, min_gain
     while gain >= min_gain:
-        groups = _move_nodes(weights, all_ends, sweeps)
-        merged = rename_ends(weights, groups, ("sender", "receiver")).groupBy("sender", "receiver")
-        merged = keep(merged.agg(F.sum("weight").alias("weight")))
-        gain = round(_modularity(merged, all_ends), 9) - quality
+        level = _move_nodes(weights, nodes, all_ends, sweeps)
+        weights = _merged(weights, level)
+        nodes = _lone_nodes(weights)
+        gain = _modularity(nodes, all_ends) - quality
         if gain > 0:
-            levels, weights, quality = [*levels, groups], merged, quality + gain
+            levels, quality = [*levels, level], quality + gain
 
-    members = keep(flatten_levels(levels))
+    grouped = keep(site_nodes.select("site", "degree").join(flatten_levels(levels), "site"))
+    final = _move_nodes(site_weights, grouped, all_ends, sweeps)
+    closedness = _lone_nodes(_merged(site_weights, final)).selectExpr("group", "inside / degree AS inside_share")
+    names = sites(edges).select(F.xxhash64("site").alias("site"), F.col("site").alias("name"))
+    members = keep(names.join(final, "site").selectExpr("name AS site", "group"))
     named = members.groupBy("group").agg(F.min("site").alias("community"), F.count("*").alias("community_size"))
-    named = named.join(_group_ends(weights).select("group", (F.col("inside") / F.col("ends")).alias("inside_share")), "group")
-    return lookup(members, named, "group", stored=True).drop("group")
+    return lookup(members, named.join(closedness, "group"), "group", stored=True).drop("group")

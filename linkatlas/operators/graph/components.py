@@ -1,46 +1,65 @@
 """Connected components by repeated contraction.
 
-Every node joins the node of lowest pseudo-random priority among itself and its neighbours. That shrinks any graph,
-a long chain too, by a constant factor in expectation, so the steps are logarithmic in number and get ever cheaper
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Every node joins the node of lowest pseudo-random priority that it is known to be connected to. Knowing just the
+neighbours would shrink any graph, a long chain too, by a constant factor per level in expectation (Bögeholz, Brand
+and Todor, "In-database connected component analysis", 2020). Here each task first connects its own edges, much as a
+partial aggregation would. So far fewer rows are shuffled, and a few levels are enough.
 """
 
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkatlas.operators.graph.contraction import flatten_levels, rename_ends
 from linkatlas.operators.joins import lookup
-from linkatlas.sources.scratch import keep
+from linkatlas.sources.scratch import keep, keeps_only_result
 
+PAIRS_AT_ONCE = 500_000
 
-def rename_ends(pairs: DataFrame, groups: DataFrame, ends: tuple[str, str]) -> DataFrame:
-    """Replace both ends of stored node pairs by their group. ``groups`` has a ``group`` for every ``site``."""
-    for end in ends:
-        names = groups.select(F.col("site").alias(end), "group")
-        pairs = lookup(pairs, names, end, stored=end == ends[0]).withColumn(end, F.col("group")).drop("group")
-    return pairs
 
+def _lowest_connected(pairs: pa.Table) -> pa.RecordBatch:
+    """Each node of the pairs, and the node of lowest priority that they connect it to."""
+    names, priorities = (pa.concat_arrays(pairs[first].chunks + pairs[first + 1].chunks) for first in (0, 2))
+    by_priority = np.argsort(priorities.to_numpy())
+    nodes = names.take(by_priority).dictionary_encode()
+    ends = np.empty_like(by_priority)
+    ends[by_priority] = nodes.indices.to_numpy()
 
-def flatten_levels(levels: list[DataFrame]) -> DataFrame:
-    """Follow each ``site`` of the first stored level to its last ``group``. Each level groups the groups before it."""
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes.dictionary))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"site": nodes.dictionary, "root": nodes.dictionary.take(root)})
 
-    def through(above: DataFrame, level: DataFrame) -> DataFrame:
-        joined = lookup(level, above.selectExpr("site AS group", "group AS top"), "group", stored=True)
-        return joined.select("site", F.coalesce("top", "group").alias("group"))
 
-    return reduce(through, reversed(levels)).select("site", "group")
+def _connect_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PAIRS_AT_ONCE:
+            yield _lowest_connected(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _lowest_connected(pa.Table.from_batches(held))
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each site's ``component``, named after its least site, and ``component_size``. ``edges`` are stored."""
-    ends = ("source_site", "target_site")
-    pairs, levels = edges.select(*ends), []
+    """Each site's ``component``, named after its least site, and ``component_size``."""
+    ends = ("site", "root")
+    pairs, levels = edges.select("source_site", "target_site"), []
     while not levels or not pairs.isEmpty():
-        ranked = [F.struct(F.xxhash64(F.lit(f"level {len(levels)}"), end), F.col(end).alias("node")) for end in ends]
-        offers = pairs.select(F.least(*ranked).alias("best"), F.explode(F.array(*ends)).alias("site"))
-        levels.append(keep(offers.groupBy("site").agg(F.min("best")["node"].alias("group"))))
-        between_groups = rename_ends(pairs, levels[-1], ends).where(F.col(ends[0]) != F.col(ends[1]))
+        seed = F.lit(f"level {len(levels)}")
+        ranked = pairs.select("*", *(F.xxhash64(seed, end) for end in pairs.columns))
+        stars = keep(ranked.mapInArrow(_connect_in_task, "site string, root string"))
+        levels.append(keep(stars.groupBy("site").agg(F.min_by("root", F.xxhash64(seed, "root")).alias("group"))))
+        between_groups = rename_ends(stars, levels[-1], ends).where(F.col("site") != F.col("root"))
         pairs = keep(between_groups.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())
 
     members = keep(flatten_levels(levels))

@@ -1,6 +1,6 @@
 """Building the site graph from archived pages, and the reports that need no iteration."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkatlas.functions.markup import absolute_links
@@ -8,36 +8,23 @@ from linkatlas.functions.urls import site
 from linkatlas.operators.ads import listed_sites
 from linkatlas.operators.geo import with_countries
 from linkatlas.operators.joins import lookup
-from linkatlas.operators.links import responses
+from linkatlas.operators.links import leaving_links, link_sets, responses
 from linkatlas.sources.lookups import Lookups
 
 
-def _page_targets(records: DataFrame, *columns: str) -> DataFrame:
-    """Per response: its ``source_site``, and the site of each of its links as ``targets``."""
-    targets = F.transform(absolute_links("body"), site)
-    return responses(records).select(*columns, site("target_uri").alias("source_site"), targets.alias("targets"))
-
-
-def _leaves_site() -> Column:
-    return F.col("source_site") != F.col("target_site")
-
-
 def site_edges(records: DataFrame) -> DataFrame:
     """The distinct pairs of ``source_site`` and another ``target_site`` that it links to."""
-    pairs = _page_targets(records).select("source_site", F.explode_outer("targets").alias("target_site"))
-    return pairs.where(_leaves_site()).distinct()
+    pages = responses(records).select(site("target_uri").alias("source_site"), absolute_links("body").alias("links"))
+    return leaving_links(pages).select("source_site", "target_site").distinct()
 
 
 def link_graph(records: DataFrame) -> DataFrame:
     """The site edges with their number of links and of linking pages, and when those were first and last captured."""
-    pages = _page_targets(records, "record_id", "captured_at").withColumn("targets", F.sort_array("targets")).distinct()
-    # In a sorted list, a page's first link to a site is the one that differs from the link before it.
-    shifted = F.array_prepend("targets", F.lit(None)).alias("before")
-    neighbours = F.inline_outer(F.arrays_zip("targets", shifted)).alias("target_site", "before")
-    links = pages.select("source_site", "captured_at", neighbours).where(_leaves_site())
-    return links.groupBy("source_site", "target_site").agg(
-        F.count("*").alias("link_count"),
-        F.count_if(~F.col("target_site").eqNullSafe(F.col("before"))).alias("pages"),
+    pages = link_sets(records, "captured_at", site("target_uri").alias("source_site"))
+    per_page = leaving_links(pages).groupBy("record_id", "captured_at", "source_site", "target_site").count()
+    return per_page.groupBy("source_site", "target_site").agg(
+        F.sum("count").alias("link_count"),
+        F.count("*").alias("pages"),
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
     )

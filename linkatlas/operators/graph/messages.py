@@ -6,9 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkatlas.operators.joins import LANE, Salting
-from linkatlas.sizing import fits_broadcast
-from linkatlas.session import parallelism
+from linkatlas.operators.skew import Salting
+from linkatlas.sizing import fits_broadcast, task_count
+
+Send = Callable[[DataFrame], DataFrame]
 
 
 def forwards(edges: DataFrame) -> DataFrame:
@@ -28,19 +29,29 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def messenger(channels: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def messenger(channels: DataFrame) -> Iterator[Send]:
     """Give a function that joins one row per ``site`` to that site's stored ``sender`` -> ``receiver`` channels.
 
-    Large channel tables are salted, partitioned and sorted once, and cached; each call then shuffles only the
-    values. A hub's channels lie in many partitions, and a lost partition is rebuilt from the stored table.
+    The channels are salted, partitioned and sorted once, and cached; each call then shuffles only the values. A hub's
+    channels lie in many partitions, and a lost partition is rebuilt from the stored table. A table that is too small
+    to occupy the cores is broadcast instead.
     """
-    if fits_broadcast(channels):
-        yield lambda values: channels.join(values.withColumnRenamed("site", "sender"), "sender")
+    tasks = task_count(channels)
+    if tasks < channels.sparkSession.sparkContext.defaultParallelism and fits_broadcast(channels):
+        yield lambda values: F.broadcast(channels).join(values.withColumnRenamed("site", "sender"), "sender")
         return
-    salting, keys = Salting.of(channels, ["sender"]), ["sender", LANE]
-    laid_out = salting.scatter(channels).repartition(parallelism(channels.sparkSession), *keys)
-    laid_out = laid_out.sortWithinPartitions(*keys).persist()
+
+    salting = Salting.of(channels, ["sender"])
+    keys = salting.join_keys
+    laid_out = salting.scatter(channels).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def send(values: DataFrame) -> DataFrame:
+        addressed = salting.replicate(values.withColumnRenamed("site", "sender")).repartition(tasks, *keys)
+        return salting.join(laid_out.hint("merge"), addressed, "inner")
+
     try:
-        yield lambda values: laid_out.join(salting.replicate(values.withColumnRenamed("site", "sender")), keys)
+        # The planner learns how the cache is partitioned only once it is filled.
+        laid_out.write.format("noop").mode("append").save()
+        yield send
     finally:
         laid_out.unpersist()

@@ -1,34 +1,62 @@
-"""PageRank over the site graph."""
+"""PageRank over the site graph.
+
+Most linked sites were never crawled, and so have no outgoing edges. Until the last iteration these dead ends are
+lumped into one node that links to every site (Ipsen and Selee, "PageRank computation, with special attention to
+dangling nodes", 2007). That is exact, shrinks the graph, and leaves an iteration one join and one sum.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.operators.graph.messages import forwards, messenger
-from linkatlas.sources.scratch import keep
+from linkatlas.operators.joins import lookup
+from linkatlas.sources.scratch import keep, keeps_only_result
+
+ITERATIONS_PER_TABLE = 5
+
+# No site has an empty name.
+_DEAD_ENDS = ""
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("source_site", "target_site")).alias("end", "site"))
+    return ends.groupBy("site").agg(
+        F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree")
+    )
 
 
+def _lumped(channels: DataFrame, degrees: DataFrame, size: int) -> DataFrame:
+    """The channels with all dead ends as one receiver: the ``links`` in each, and its receiver's ``out_degree``."""
+    linking = degrees.where(F.col("out_degree") > 0).selectExpr("site AS receiver", "out_degree")
+    return lookup(channels, linking, "receiver", stored=True).groupBy(
+        "sender",
+        F.when(F.col("out_degree").isNull(), _DEAD_ENDS).otherwise(F.col("receiver")).alias("receiver"),
+        F.coalesce("out_degree", F.lit(size)).alias("out_degree"),
+    ).agg(F.count("receiver").alias("links"))
+
+
+@keeps_only_result
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each site's degrees and its rank after a fixed number of iterations. The ranks add up to 1.
 
     ``edges`` are stored, distinct and unweighted. Sites without outgoing edges share their rank among all sites.
     """
-    ends = edges.select(F.posexplode(F.array("source_site", "target_site")).alias("end", "site"))
-    degrees = ends.groupBy("site").agg(
-        F.count_if(F.col("end") == 1).alias("in_degree"), F.count_if(F.col("end") == 0).alias("out_degree")
-    )
-    degrees = keep(degrees)
+    degrees = keep(_degrees(edges))
     size = max(degrees.count(), 1)
-    ranks = degrees.withColumn("pagerank", F.lit(1 / size))
-
-    is_dangling = F.col("out_degree") == 0
-    share = (F.col("pagerank") / F.col("out_degree")).alias("share")
-    to_everyone = (1 - damping + damping * F.sum(F.when(is_dangling, F.col("pagerank")).otherwise(0.0))) / size
-    received = damping * F.coalesce(F.sum("share"), F.lit(0.0))
-    unchanged = [F.max(name).alias(name) for name in ("in_degree", "out_degree")]
-    with messenger(forwards(edges)) as send:
-        for _ in range(iterations):
-            shares = send(ranks.where(~is_dangling).select("site", share)).selectExpr("receiver AS site", "share")
-            inbox = shares.unionByName(ranks.drop("pagerank"), allowMissingColumns=True)
-            rank = ranks.agg(to_everyone).scalar() + received
-            ranks = keep(inbox.groupBy("site").agg(*unchanged, rank.alias("pagerank")))
-    return ranks
+    lump = edges.sparkSession.range(1, numPartitions=1).select(F.lit(_DEAD_ENDS).alias("sender"))
+    to_everyone = degrees.select(F.lit(_DEAD_ENDS).alias("sender"), F.col("site").alias("receiver"))
+    # A channel without a receiver keeps the lump in a graph without dead ends, for it also hands out the random jumps.
+    channels = forwards(edges).unionByName(to_everyone).unionByName(lump, allowMissingColumns=True)
+
+    jumps = F.when(F.col("receiver") == _DEAD_ENDS, 1 - damping).otherwise(0)
+    share = (damping * F.sum(F.col("links") * F.col("share")) + jumps) / F.max("out_degree")
+    # The first sending gives every site its starting rank, and the one after the loop is the last iteration.
+    shares = lump.toDF("site").withColumn("share", F.lit(1 / size))
+    with messenger(keep(_lumped(channels, degrees, size))) as send:
+        for remaining in reversed(range(iterations)):
+            shares = send(shares).groupBy("receiver").agg(share).toDF("site", "share")
+            if remaining % ITERATIONS_PER_TABLE == 0:
+                shares = keep(shares)
+
+    received = lookup(channels, shares.toDF("sender", "share"), "sender", "inner", stored=True)
+    return degrees.join(received.groupBy("receiver").agg(F.sum("share")).toDF("site", "pagerank"), "site")

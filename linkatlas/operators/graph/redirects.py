@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkatlas.functions.urls import site
 from linkatlas.operators.joins import lookup
 from linkatlas.sources.scratch import keep
 
@@ -53,3 +54,16 @@ def redirect_targets(records: DataFrame) -> DataFrame:
     statuses = latest.selectExpr("url AS final_url", "http_status AS final_status")
     with_status = lookup(chains, statuses, "final_url", stored=True)
     return with_status.select("url", "final_url", "hops", "final_status", "is_loop")
+
+
+def credited_links(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per site: the ``direct_links`` that name it, and the ``credited_links`` that end there after all redirects.
+
+    ``links`` are distinct URLs with their number of ``pages``. A link into a loop is credited to no site.
+    """
+    ending = F.when(F.col("is_loop").isNull(), F.col("url")).otherwise(F.col("final_url"))
+    followed = links.join(targets, "url", "left").select("pages", "url", ending.alias("ending"))
+    ends = followed.select("pages", F.posexplode(F.array(site("url"), site("ending"))).alias("end", "site"))
+    direct, credited = (F.sum(F.when(F.col("end") == end, F.col("pages")).otherwise(0)) for end in (0, 1))
+    named = ends.where(F.col("site").isNotNull())
+    return named.groupBy("site").agg(direct.alias("direct_links"), credited.alias("credited_links"))

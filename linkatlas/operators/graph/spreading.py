@@ -8,38 +8,53 @@ from pyspark.sql import functions as F
 from linkatlas.operators.ads import listed_sites
 from linkatlas.operators.categories import host_categories
 from linkatlas.operators.graph.edges import sites
-from linkatlas.operators.graph.messages import backwards, both_ways, messenger
-from linkatlas.sources.scratch import current_scratch, keep
+from linkatlas.operators.graph.messages import Send, backwards, both_ways, messenger
+from linkatlas.operators.joins import lookup
+from linkatlas.sources.scratch import current_scratch, keep, keeps_only_result
 
+STEPS_PER_TABLE = 4
 
-def spread(channels: DataFrame, seeds: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
-    """The ``site``, ``value`` and ``step`` of all sites that the seeds reach over stored channels, seeds included.
 
-    A site settles the first time that it hears anything, on the value that the aggregate ``choose`` picks. Only the
-    sites settled last send, and only they are written. It goes on until a step settles none.
+def _advance(settled: DataFrame, send: Send, choose: Callable[[str], Column]) -> DataFrame:
+    """One step. A settled site keeps its value through its channel to itself, and only new ones tell others."""
+    is_own = F.col("sender") == F.col("receiver")
+    return send(settled).where(is_own | F.col("is_new")).groupBy(F.col("receiver").alias("site")).agg(
+        F.coalesce(F.max(F.when(is_own, F.col("value"))), choose("value")).alias("value"),
+        F.coalesce(F.max(F.when(is_own, F.col("step"))), F.max("step") + 1).alias("step"),
+        (~F.bool_or(is_own)).alias("is_new"),
+    )
+
+
+@keeps_only_result
+def spread(edges: DataFrame, channels: DataFrame, seeds: DataFrame, choose: Callable[[str], Column]) -> DataFrame:
+    """Every ``site`` of the stored edges, with the ``value`` that reaches it from the seeds, and in which ``step``.
+
+    A site settles the first time that it hears anything over the channels, on the value that the aggregate ``choose``
+    picks. That goes on until a step settles none. Every few steps the newly settled sites are written and the channels
+    to them dropped, so the late steps along a few long chains touch almost no data.
     """
-    spark = channels.sparkSession
-    scratch, steps, frontier = current_scratch(spark), [], seeds
-    reader = spark.read.schema(seeds.withColumn("step", F.lit(0)).schema)
-    with messenger(channels) as send:
-        while True:
-            steps.append(scratch.write(frontier.withColumn("step", F.lit(len(steps)))))
-            frontier, settled = reader.parquet(steps[-1]), reader.parquet(*steps)
-            if frontier.isEmpty():
-                return settled
-            heard = send(frontier).groupBy(F.col("receiver").alias("site")).agg(choose("value").alias("value"))
-            frontier = heard.join(settled, "site", "left_anti")
+    spark, all_sites = edges.sparkSession, keep(sites(edges))
+    start = seeds.withColumns({"step": F.lit(0), "is_new": F.lit(True)})
+    scratch, reader = current_scratch(spark), spark.read.schema(start.schema)
+    tables = [scratch.write(start)]
+    channels = channels.unionByName(all_sites.selectExpr("site AS sender", "site AS receiver"))
+    while not (latest := reader.parquet(tables[-1])).where("is_new").isEmpty():
+        channels = keep(lookup(channels, latest.selectExpr("site AS receiver"), "receiver", "left_anti", stored=True))
+        with messenger(channels) as send:
+            for _ in range(STEPS_PER_TABLE):
+                latest = _advance(latest, send, choose)
+            tables.append(scratch.write(latest))
+    return all_sites.join(reader.parquet(*tables), "site", "left")
 
 
 def ad_distances(edges: DataFrame, ad_lines: DataFrame) -> DataFrame:
     """How many links lead from each site to an ad host, and the first such host by name; null if none is reached."""
     seeds = listed_sites(ad_lines).withColumn("value", F.col("site"))
-    reached = spread(backwards(edges), seeds, F.min)
-    return sites(edges).join(reached, "site", "left").selectExpr("site", "step AS hops", "value AS nearest_ad_site")
+    return spread(edges, backwards(edges), seeds, F.min).selectExpr("site", "step AS hops", "value AS nearest_ad_site")
 
 
 def propagated_categories(edges: DataFrame, directory: DataFrame) -> DataFrame:
     """Each site's category from the directory, or else the commonest among its nearest categorised neighbours."""
     seeds = host_categories(directory).toDF("site", "value")
-    reached = spread(keep(both_ways(edges)), seeds, lambda value: F.mode(value, deterministic=True))
-    return sites(edges).join(reached, "site", "left").selectExpr("site", "value AS category", "step AS round_no")
+    reached = spread(edges, keep(both_ways(edges)), seeds, lambda value: F.mode(value, deterministic=True))
+    return reached.selectExpr("site", "value AS category", "step AS round_no")

@@ -6,9 +6,10 @@ Every job here counts before it shuffles, so a host with a third of all rows cos
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkatlas.functions.once import once
 from linkatlas.functions.urls import domain_suffixes, is_homepage, primary_link, section, site
 from linkatlas.functions.utc import utc_date, utc_week
-from linkatlas.operators.ordered import row_no, running, top_rows, total
+from linkatlas.operators.ordered import row_no, running_overall, top_rows, total
 
 
 def host_counts(urls: DataFrame) -> DataFrame:
@@ -18,20 +19,14 @@ def host_counts(urls: DataFrame) -> DataFrame:
 
 def site_counts(urls: DataFrame) -> DataFrame:
     """The ``frequency`` of each site. Rows without a site are left out."""
-    # The filter is on the count and not on the site, or Spark would push it down and parse every URL twice.
-    counts = urls.select(site("url").alias("site")).groupBy("site").agg(F.count("site").alias("frequency"))
-    return counts.where(F.col("frequency") > 0)
+    sites = urls.select(once(site("url")).alias("site")).where(F.col("site").isNotNull())
+    return sites.groupBy("site").agg(F.count("*").alias("frequency"))
 
 
 def ranked_hosts(urls: DataFrame) -> DataFrame:
     """All hosts by falling frequency, with the share of all links that the hosts up to each place hold."""
-    ranked = running(
-        host_counts(urls),
-        groups=[],
-        order=[F.desc("frequency"), F.asc_nulls_last("primary_link")],
-        place=row_no(),
-        so_far=total(F.col("frequency")),
-    )
+    order = [F.desc("frequency"), F.asc_nulls_last("primary_link")]
+    ranked = running_overall(host_counts(urls), order, place=row_no(), so_far=total(F.col("frequency")))
     share = F.col("so_far") / urls.agg(F.count("*")).scalar()
     return ranked.select("primary_link", "frequency", "place", share.alias("cumulative_share"))
 
@@ -111,7 +106,8 @@ def weekly_movers(urls: DataFrame, count: int = 20) -> DataFrame:
     # A host has at most one row per calendar week.
     by_host = Window.partitionBy("primary_link").orderBy("week_start")
     follows_directly = F.lag("week_start").over(by_host) == F.date_sub("week_start", 7)
-    compared = weekly.withColumn("previous_count", F.when(follows_directly, F.lag("url_count").over(by_host)).otherwise(0))
+    week_before = F.when(follows_directly, F.lag("url_count").over(by_host)).otherwise(0)
+    compared = weekly.withColumn("previous_count", week_before)
     compared = compared.withColumn("gain", F.col("url_count") - F.col("previous_count"))
 
     # Naming the count keeps both uses of the weekly totals identical, so that they share one scan and shuffle.

@@ -1,56 +1,20 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Lookup tables here mostly
-come from an aggregation on the join key, so frequent keys are salted explicitly.
+come from an aggregation on the join key, so hot keys are salted explicitly.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkatlas.operators.skew import Salting
 from linkatlas.sizing import fits_broadcast
-from linkatlas.session import parallelism
 from linkatlas.sources.scratch import keep
 
-LANE = "_lane"
-MAX_LANES = 1024
-STREAM_LANES = 32
-
-
-@dataclass(frozen=True)
-class Salting:
-    """Spreads the rows of hot keys over lanes, and copies the matching lookup rows to every lane."""
-
-    is_hot: Column
-    lanes: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: list[str]) -> "Salting":
-        """Find the keys that would fill half a task, in one pass with bounded memory.
-
-        There are at most ``2 * MAX_LANES`` of them. A stream can't be measured ahead, so all its keys count as hot.
-        """
-        tasks = parallelism(rows.sparkSession)
-        if rows.isStreaming:
-            return cls(F.lit(True), min(tasks, STREAM_LANES))
-        lanes = min(tasks, MAX_LANES)
-        key_hash = F.xxhash64(*keys)
-        hot = rows.select(key_hash.alias("key")).freqItems(["key"], 1 / (2 * lanes)).first()[0]
-        return cls(key_hash.isin(hot), lanes)
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row a lane. It follows from the row's values, so a task that is run again picks the same."""
-        lane = F.pmod(F.hash(*rows.columns), F.lit(self.lanes))
-        return rows.withColumn(LANE, F.when(self.is_hot, lane).otherwise(0))
-
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat each lookup row for every lane in which its key can occur."""
-        last_lane = F.when(self.is_hot, self.lanes - 1).otherwise(0)
-        return table.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
-
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left", stored: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left", stored: bool = False
+) -> DataFrame:
     """Join ``rows`` to a table with one or a few rows per key: broadcast if it is small, salted otherwise.
 
     ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Rows that share a key should differ in another column.
@@ -62,4 +26,4 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     if not stored and not rows.isStreaming:
         rows = keep(rows)
     salting = Salting.of(rows, keys)
-    return salting.scatter(rows).join(salting.replicate(table), [*keys, LANE], how).drop(LANE)
+    return salting.join(salting.scatter(rows), salting.replicate(table), how)

@@ -4,25 +4,31 @@ The model is a table of word weights, and scoring is a join. Neither the vocabul
 fit anywhere. Weights are whole numbers, so their sums, and with them the predictions, don't depend on partitioning.
 """
 
-from pyspark.sql import Column, DataFrame
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkatlas.functions.text import text_after
 from linkatlas.functions.urls import primary_link, site
 from linkatlas.operators.ads import listed_sites
 from linkatlas.operators.categories import host_categories
 from linkatlas.operators.joins import lookup
-from linkatlas.operators.ordered import running, total
+from linkatlas.operators.ordered import running_overall, total
 from linkatlas.sizing import across_cores
-from linkatlas.sources.scratch import keep
+from linkatlas.sources.scratch import keep, keeps_only_result
 
 # Every word is treated as if it had also been seen on this many hosts of average labels.
 SMOOTHING = 2.0
+# A word is used only if enough hosts have it, and one label has it more often than chance by this log-likelihood ratio.
 MIN_HOSTS_PER_WORD = 2
+MIN_SURPRISE = 4.0
 STEM_LENGTHS = (2, 3, 4, 5)
 
 _WEIGHT_UNIT = 1_000_000
 # A word that every host has. Its weights are the labels' prior probabilities.
 _PRIOR = ""
+_LETTERS = rf"[{string.ascii_lowercase}\x{{80}}-\x{{10FFFF}}]+"
 
 
 def is_held_out(host: Column | str) -> Column:
@@ -30,46 +36,55 @@ def is_held_out(host: Column | str) -> Column:
     return F.md5(host) < "3"
 
 
+def _name_words(host: str) -> Column:
+    """The words of a host's name. Names run words together, so their beginnings count as words too."""
+
+    def with_stems(name: Column) -> Column:
+        stems = (F.concat(F.lit("stem:"), F.substring(name, 1, length)) for length in STEM_LENGTHS)
+        return F.array(F.concat(F.lit("name:"), name), *stems)
+
+    return F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(F.lower(host), F.lit(_LETTERS), 0), with_stems)))
+
+
 def host_words(urls: DataFrame) -> DataFrame:
     """The distinct pairs of ``host`` and ``word`` in rows of ``host`` and ``url``, stored.
 
-    Words come from what follows the host in its URLs, and from its name. Names run words together, so their
-    beginnings count as words too.
+    Words come from what follows the host in its URLs, and from its name.
     """
-    letters = F.lit(r"\p{L}+")
-    after_host = F.lower(F.regexp_extract("url", "(?s)://[^/?#]*+(.*)", 1))
-    words = F.array_append(F.regexp_extract_all(after_host, letters, 0), _PRIOR)
-    from_urls = keep(urls.select("host", F.explode(words).alias("word")).distinct())
-    from_urls = from_urls.where(F.col("host").isNotNull())
-
-    names = from_urls.where(F.col("word") == _PRIOR)
-    names = names.select("host", F.explode(F.regexp_extract_all(F.lower("host"), letters, 0)).alias("name"))
-    stems = [F.concat(F.lit("stem:"), F.substring("name", 1, length)) for length in STEM_LENGTHS]
-    from_names = names.select("host", F.explode(F.array(F.concat(F.lit("name:"), "name"), *stems)).alias("word"))
-    return from_urls.unionByName(keep(from_names.distinct()))
+    after_host = F.coalesce(text_after(text_after("url", "://"), "/"), F.lit(""))
+    url_words = F.array_append(F.regexp_extract_all(F.lower(after_host), F.lit(_LETTERS), 0), _PRIOR)
+    pairs = urls.select("host", F.explode(url_words).alias("word")).distinct()
+    # Each host has exactly one prior row, so that is where its name is taken apart.
+    words = F.when(F.col("word") == _PRIOR, F.array_append(_name_words("host"), _PRIOR)).otherwise(F.array("word"))
+    return keep(pairs.select("host", F.explode(words).alias("word"))).where(F.col("host").isNotNull())
 
 
 def fit(words: DataFrame, labels: DataFrame) -> DataFrame:
-    """The model: a ``weight`` per ``word`` and ``label`` seen together, from rows of ``host`` and ``label``."""
-    counts = lookup(words, labels, "host", "inner", stored=True).groupBy("word", "label").count()
-    counts = keep(counts)
-    sizes = counts.where(F.col("word") == _PRIOR)
-    priors = sizes.select("label", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior"))
-    common = counts.groupBy("word").agg(F.sum("count").alias("hosts"))
-    common = common.where((F.col("hosts") >= MIN_HOSTS_PER_WORD) | (F.col("word") == _PRIOR))
+    """The model: a ``weight`` per telling ``word`` and ``label`` seen together, from rows of ``host`` and ``label``."""
+    counts = keep(lookup(words, labels, "host", "inner", stored=True).groupBy("word", "label").count())
+    count, is_prior = F.col("count"), F.col("word") == _PRIOR
+    sizes = counts.where(is_prior)
+    priors = sizes.select("label", (count / sizes.agg(F.sum("count")).scalar()).alias("prior"))
+
+    # A word has one row per label at most.
+    by_word = Window.partitionBy("word")
+    counts = lookup(counts, priors, "label", "inner", stored=True).withColumn("hosts", F.sum(count).over(by_word))
+    expected = F.col("hosts") * F.col("prior")
+    counts = counts.withColumn("surprise", F.max(count * F.log(count / expected) - count + expected).over(by_word))
+    telling = counts.where(is_prior | (F.col("hosts") >= MIN_HOSTS_PER_WORD) & (F.col("surprise") >= MIN_SURPRISE))
+
     # This is the word's log-likelihood, less the part that is the same for all labels. So unseen pairs weigh nothing.
-    evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
-    weight = F.when(F.col("word") == _PRIOR, F.log("prior")).otherwise(evidence)
-    weighted = lookup(counts.join(common, "word", "left_semi"), priors, "label", "inner")
-    return keep(weighted.select("word", "label", F.round(weight * _WEIGHT_UNIT).cast("bigint").alias("weight")))
+    weight = F.when(is_prior, F.log("prior")).otherwise(F.log1p(count / (SMOOTHING * F.col("prior"))))
+    return keep(telling.select("word", "label", F.round(weight * _WEIGHT_UNIT).cast("bigint").alias("weight")))
 
 
 def label_scores(words: DataFrame, model: DataFrame) -> DataFrame:
     """The log-probability of each label for each host, up to a constant per host, as ``score``."""
-    weighted = lookup(across_cores(words), model, "word", "inner", stored=True)
+    weighted = lookup(words, model, "word", "inner", stored=True)
     return weighted.groupBy("host", "label").agg((F.sum("weight") / _WEIGHT_UNIT).alias("score"))
 
 
+@keeps_only_result
 def predict_categories(urls: DataFrame, directory: DataFrame) -> DataFrame:
     """Predict a category for held-out directory hosts ('test') and for linked hosts without one ('new')."""
     known = keep(host_categories(directory).toDF("host", "label"))
@@ -96,6 +111,7 @@ def predict_categories(urls: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def score_ad_sites(urls: DataFrame, ad_lines: DataFrame) -> DataFrame:
     """Score every linked site from 0 to 1 by how much it resembles the listed ad hosts among the training sites."""
     words = host_words(across_cores(urls.select("url")).withColumn("host", site("url")))
@@ -122,10 +138,10 @@ def accuracy(predictions: DataFrame) -> float | None:
 
 
 def ranking_quality(scores: DataFrame) -> float | None:
-    """How often a listed test site outscores an unlisted one, ties counting half (ROC AUC); None without such a pair."""
+    """How often a listed test site outscores an unlisted one, ties counting half (ROC AUC); None without a pair."""
     levels = scores.where(F.col("subset") == "test").groupBy("score").agg(
         F.count_if("listed").cast("double").alias("listed"), F.count_if(~F.col("listed")).alias("unlisted")
     )
-    levels = running(levels, [], ["score"], unlisted_so_far=total(F.col("unlisted")))
+    levels = running_overall(levels, ["score"], unlisted_so_far=total(F.col("unlisted")))
     wins = F.sum(F.col("listed") * (F.col("unlisted_so_far") - F.col("unlisted") / 2))
     return levels.agg(F.try_divide(wins, F.sum("listed") * F.sum("unlisted"))).first()[0]

@@ -7,11 +7,13 @@ removed after that, by an aggregation that starts before the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkatlas.functions.markup import absolute_links, anchor_hrefs, salvaged_links
+from linkatlas.functions.markup import absolute_links, anchor_hrefs, is_absolute, salvaged_links
+from linkatlas.functions.once import once
 from linkatlas.functions.resolve import is_relative, resolve, uri_parts
 from linkatlas.functions.text import trim_ascii
 from linkatlas.functions.urls import fits_url_table, site
 from linkatlas.operators.ordered import previous, running
+from linkatlas.operators.skew import hot_keys
 from linkatlas.sizing import across_cores
 
 
@@ -21,9 +23,13 @@ def responses(records: DataFrame) -> DataFrame:
 
 
 def link_sets(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per response: its ``record_id``, the given columns, and its distinct absolute ``links``."""
+    """One row per response: its ``record_id``, the given columns, and its distinct absolute ``links``.
+
+    The rows are partitioned by all columns but ``links``, so that grouping a page's links takes no further shuffle.
+    """
     links = absolute_links(F.coalesce("body", F.lit("")))
-    return responses(records).select("record_id", *columns, links.alias("links")).distinct()
+    pages = responses(records).select("record_id", *columns, links.alias("links"))
+    return pages.dropDuplicates(pages.columns[:-1])
 
 
 def unnest(rows: DataFrame, array: str, item: str) -> DataFrame:
@@ -50,19 +56,25 @@ def distinct_links(records: DataFrame) -> DataFrame:
     return responses(records).select(F.explode(absolute_links("body")).alias("url")).distinct()
 
 
+def leaving_links(pages: DataFrame) -> DataFrame:
+    """One row per ``url`` among each page's ``links`` whose ``target_site`` differs from its ``source_site``."""
+    links = unnest(pages, "links", "url").withColumn("target_site", once(site("url")))
+    return links.where(F.col("source_site") != F.col("target_site"))
+
+
 def offsite_links(records: DataFrame) -> DataFrame:
     """The links whose site differs from their page's. A subdomain is another site."""
     pages = link_sets(records, site("target_uri").alias("source_site"))
-    links = unnest(pages, "links", "url").select("record_id", "url", "source_site", site("url").alias("target_site"))
-    return links.where(F.col("source_site") != F.col("target_site"))
+    return leaving_links(pages).select("record_id", "url", "source_site", "target_site")
 
 
 def resolved_relative_links(records: DataFrame) -> DataFrame:
     """The distinct addresses that each web page's relative hrefs name. <base> tags are ignored."""
-    hrefs = F.array_distinct(F.filter(F.transform(anchor_hrefs("body"), trim_ascii), is_relative))
     pages = responses(records).where(F.col("target_uri").rlike("^https?://"))
     pages = pages.select("record_id", "body", uri_parts("target_uri").alias("base"))
-    links = pages.select("record_id", "base", F.explode(F.transform(hrefs, uri_parts)).alias("link"))
+    hrefs = pages.select("record_id", "base", F.explode(anchor_hrefs("body")).alias("href"))
+    hrefs = hrefs.where(~is_absolute(F.col("href"))).withColumn("href", trim_ascii("href"))
+    links = hrefs.where(is_relative(F.col("href"))).withColumn("link", once(uri_parts("href")))
     return links.select("record_id", resolve(F.col("base"), F.col("link")).alias("url")).distinct()
 
 
@@ -84,6 +96,7 @@ def link_changes(records: DataFrame) -> DataFrame:
         link_sets(captures, "target_uri", "captured_at"),
         groups=["target_uri"],
         order=["captured_at", "record_id"],
+        hot=hot_keys(captures, ["target_uri"]),
         before=previous(F.struct("record_id", "links")),
     )
     kept = F.size(F.array_intersect("links", "before.links")).cast("bigint")

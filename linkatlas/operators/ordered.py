@@ -1,14 +1,14 @@
 """Running values over ordered groups of any size.
 
-A window puts each of its groups into one task, and a window without groups puts everything there. Here the rows are
-range-partitioned into slices of equal size instead. Each slice gets its own window, and a group that spans slices
-carries its running values from one to the next.
+A window puts each of its groups into one task, and a window without groups puts everything there. So only groups
+that aren't hot get a plain window. The other rows are range-partitioned into slices of equal size. Each slice gets
+its own window, and a group that spans slices carries its running values from one to the next.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkatlas.sources.scratch import keep
@@ -16,10 +16,15 @@ from linkatlas.sources.scratch import keep
 _SLICE = "_slice"
 _POSITION = "_position"
 
+Order = Sequence[Column | str]
+
 
 @dataclass(frozen=True)
 class Running:
-    """A value folded over a group's rows in order."""
+    """A ``value`` that the aggregate ``fold`` takes over a group's rows, from the first to ``last_row``.
+
+    ``slice_result`` aggregates a whole slice. ``combine`` merges a row's result within its slice with what is carried.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -27,6 +32,10 @@ class Running:
     combine: Callable[[Column, Column], Column]
     last_row: int = Window.currentRow
 
+    def over(self, window: WindowSpec) -> Column:
+        """The running value within an ordered window."""
+        return self.fold(self.value).over(window.rowsBetween(Window.unboundedPreceding, self.last_row))
+
 
 def total(value: Column) -> Running:
     """The sum of a never-null value up to and including the row."""
@@ -67,26 +76,33 @@ def _carried(sliced: DataFrame, groups: Sequence[str], values: dict[str, Running
     return carried.where("_earlier > 0").select(F.struct(_SLICE, *groups, *values).alias("_carried"))
 
 
-def running(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], **values: Running) -> DataFrame:
-    """Add one column per entry of ``values``, folded over the rows of each group in ``order``.
-
-    ``order`` must tell a group's rows apart. The sorted rows are stored, because they are read twice and both
-    readings must see the same slices.
-    """
+def _in_slices(rows: DataFrame, groups: Sequence[str], order: Order, values: dict[str, Running]) -> DataFrame:
+    # The sorted rows are stored, because they are read twice and both readings must see the same slices.
     numbering = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     sliced = keep(rows.orderBy(*groups, *order).withColumns(numbering))
     same_group = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (_SLICE, *groups)]
     joined = sliced.join(F.broadcast(_carried(sliced, groups, values)), same_group, "left")
 
     in_slice = Window.partitionBy(_SLICE, *groups).orderBy(_POSITION)
-    results = []
-    for name, spec in values.items():
-        own = spec.fold(spec.value).over(in_slice.rowsBetween(Window.unboundedPreceding, spec.last_row))
-        results.append(spec.combine(own, F.col(f"_carried.{name}")).alias(name))
-    return joined.select(*rows.columns, *results)
+    results = {name: spec.combine(spec.over(in_slice), F.col(f"_carried.{name}")) for name, spec in values.items()}
+    return joined.withColumns(results).select(*rows.columns, *values)
+
+
+def running_overall(rows: DataFrame, order: Order, **values: Running) -> DataFrame:
+    """Add one column per entry of ``values``, folded over all rows in ``order``, which must tell them apart."""
+    return _in_slices(rows, [], order, values)
+
+
+def running(rows: DataFrame, groups: Sequence[str], order: Order, hot: Column | None, **values: Running) -> DataFrame:
+    """Like ``running_overall`` within each group. ``hot`` is what ``hot_keys`` says of the groups."""
+    in_group = Window.partitionBy(*groups).orderBy(*order)
+    plain = {name: spec.over(in_group) for name, spec in values.items()}
+    if hot is None:
+        return rows.withColumns(plain)
+    return rows.where(~hot).withColumns(plain).unionByName(_in_slices(rows.where(hot), groups, order, values))
 
 
-def top_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_rows(rows: DataFrame, groups: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place``.
 
     Spark applies the limit in every task before the shuffle too, so a large group never meets in one place.

@@ -24,6 +24,9 @@ from linkatlas.sources.url_table import read_ledger
 
 log = logging.getLogger(__name__)
 
+# Where a mirror publishes the list of a crawl's files.
+LISTING_PATH = "crawl-data/{crawl}/warc.paths.gz"
+
 # Downloads in progress lie outside the archive folder, where ingest doesn't see them.
 _PARTIAL_FOLDER = "partial_downloads"
 
@@ -40,7 +43,9 @@ def plan_requests(requests: DataFrame, folder: DataFolder) -> DataFrame:
     return fetching.planned_files(segments, files, read_ledger(spark, folder.ledger))
 
 
-def plan_fetch(spark: SparkSession, folder: DataFolder, crawl: str, segments: str, max_files: int | None = None) -> DataFrame:
+def plan_fetch(
+    spark: SparkSession, folder: DataFolder, crawl: str, segments: str, max_files: int | None = None
+) -> DataFrame:
     """The files to fetch from one crawl: up to ``max_files`` from each of the comma- or space-separated segments."""
     request = {"crawl": F.lit(crawl), "segments": F.lit(segments), "max_files": F.lit(max_files).cast("int")}
     return plan_requests(spark.range(1, 2).toDF("request_id").withColumns(request), folder)
@@ -66,6 +71,19 @@ def fetch_file(url: str, folder: FileSystem, target: str) -> int:
     return size
 
 
+def _mirror_url(base_url: str, path: str) -> str:
+    return f"{base_url.rstrip('/')}/{quote(path)}"
+
+
+def fetch_listing(
+    spark: SparkSession, folder: DataFolder, crawl: str, base_url: str, policy: CallPolicy = CallPolicy()
+) -> None:
+    """Put a crawl's published list of files into the listing folder, beside those of other crawls."""
+    target = f"{posixpath.basename(folder.listing)}/{quote(crawl, safe='')}.paths.gz"
+    url = _mirror_url(base_url, LISTING_PATH.format(crawl=crawl))
+    policy.caller()(fetch_file, url, open_folder(as_uri(spark, folder.root)), target)
+
+
 def download(
     plan: DataFrame, folder: DataFolder, base_url: str, policy: CallPolicy = CallPolicy(), refetch: bool = False
 ) -> DataFrame:
@@ -91,7 +109,7 @@ def download(
                 yield target, path, "present", found.size, None
                 continue
             try:
-                yield target, path, "fetched", call(fetch_file, f"{base_url.rstrip('/')}/{quote(path)}", files, target), None
+                yield target, path, "fetched", call(fetch_file, _mirror_url(base_url, path), files, target), None
             except CALL_ERRORS as error:
                 yield target, path, "failed", None, str(error)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkatlas import schemas
 from linkatlas.operators.gold import enrich, moved_hosts
 from linkatlas.operators.hosts import host_counts
-from linkatlas.operators.stored_urls import silver_rows
+from linkatlas.operators.stored_urls import rows_with_new_ids, silver_rows
 from linkatlas.sources import gold_table
 from linkatlas.sources.files import read_parquet
 from linkatlas.sources.lookups import Lookups
@@ -24,7 +24,7 @@ def append_silver(urls: DataFrame, path: str) -> None:
     if not all(name.startswith("run_no=") for name in names):
         raise ValueError(f"{path} holds a silver table that is rebuilt as a whole; append to a folder of its own")
     run_no = max((int(name.removeprefix("run_no=")) for name in names), default=0) + 1
-    new_rows = silver_rows(urls.join(read_parquet(spark, path, "id bigint"), "id", "left_anti"))
+    new_rows = silver_rows(rows_with_new_ids(urls, read_parquet(spark, path, "id bigint")) if names else urls)
     new_rows.withColumn("run_no", F.lit(run_no)).write.parquet(path, mode="append", partitionBy="run_no")
 
 

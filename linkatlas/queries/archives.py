@@ -6,7 +6,7 @@ from linkatlas.operators import fetching
 from linkatlas.plans import manifest
 from linkatlas.plans.fetch import plan_requests
 from linkatlas.plans.ingest import ingest, ingested_links, links_of_first_page
-from linkatlas.sources.archives import intact, only_archives, scan_guessed_pages, scan_pages
+from linkatlas.sources.archives import intact, only_archives, scan_decoded_records, scan_guessed_pages, scan_pages
 from linkatlas.sources.snapshot import read_table, working_copy
 
 
@@ -61,6 +61,11 @@ def page_charset_guess(spark: SparkSession, snapshot: str) -> DataFrame:
     return intact(scan_guessed_pages(only_archives(read_table(spark, snapshot, "warc_files"))))
 
 
+def archive_record_table(spark: SparkSession, snapshot: str) -> DataFrame:
+    """The archive files as the table of decoded records that the link and graph analyses read."""
+    return intact(scan_decoded_records(only_archives(read_table(spark, snapshot, "warc_files"))))
+
+
 def archive_integrity_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Whether each downloaded file is misplaced, empty, unreadable, damaged or fine, and what it is a copy of."""
     refetch_list = working_copy(spark, snapshot).refetch_list

@@ -40,7 +40,8 @@ WITH marked AS (
     FROM ({_LISTED_FILES}) LEFT JOIN ({_LEDGER_NAMES}) USING (file_name)
 )
 SELECT crawl, segment, count(*) AS listed, count(lines) AS processed, count(*) FILTER (lines > 1) AS reprocessed,
-       count(*) FILTER (lines IS NULL AND on_disk) AS waiting, count(*) FILTER (lines IS NULL AND NOT on_disk) AS to_fetch
+       count(*) FILTER (lines IS NULL AND on_disk) AS waiting,
+       count(*) FILTER (lines IS NULL AND NOT on_disk) AS to_fetch
 FROM marked GROUP BY crawl, segment
 """
 

@@ -90,7 +90,8 @@ _ADDRESS = r"\.".join(["(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"] * 4)
 
 
 def _number(address: str) -> str:
-    return " + ".join(f"try_cast(split_part({address}, '.', {part}) AS BIGINT) * {256 ** (4 - part)}" for part in range(1, 5))
+    octets = (f"try_cast(split_part({address}, '.', {part}) AS BIGINT) * {256 ** (4 - part)}" for part in range(1, 5))
+    return " + ".join(octets)
 
 
 IP_COUNTRY_BY_NETWORK = f"""
@@ -98,7 +99,8 @@ WITH addresses AS (
     SELECT DISTINCT address, {_number("address")} AS number
     FROM (SELECT unnest(addresses) AS address FROM dns_lookups) WHERE regexp_full_match(address, '{_ADDRESS}')
 ), networks AS MATERIALIZED (
-    SELECT country, split_part(network, '/', 1) AS base, try_cast(split_part(network, '/', 2) AS INTEGER) AS prefix_length
+    SELECT country, split_part(network, '/', 1) AS base,
+           try_cast(split_part(network, '/', 2) AS INTEGER) AS prefix_length
     FROM ({_LATEST_REPLIES}) WHERE alpha2 IS NOT NULL AND regexp_full_match(network, '{_ADDRESS}/(3[0-2]|[12]?[0-9])')
 ), ranges AS (
     SELECT *, 1::BIGINT << (32 - prefix_length) AS size, ({_number("base")}) // size * size AS low FROM networks
@@ -118,7 +120,8 @@ WITH answers AS (
     FROM answers
 )
 SELECT host, min(resolved_at) AS valid_from,
-       lead(min(resolved_at)) OVER (PARTITION BY host ORDER BY min(resolved_at)) AS valid_to, address, count(*) AS lookups
+       lead(min(resolved_at)) OVER (PARTITION BY host ORDER BY min(resolved_at)) AS valid_to,
+       address, count(*) AS lookups
 FROM islands GROUP BY host, address, island
 """
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from linkatlas.operators import bloom, learning, sketches
 from linkatlas.operators.links import pages_per_link
 from linkatlas.plans.url_upkeep import store_daily_summaries, store_url_filter
-from linkatlas.sources.scratch import keep
 from linkatlas.sources.snapshot import read_table, working_copy
 
 log = logging.getLogger(__name__)
@@ -44,7 +43,7 @@ def approx_known_url_filter(spark: SparkSession, snapshot: str) -> DataFrame:
 def learn_host_category(spark: SparkSession, snapshot: str) -> DataFrame:
     """Predicted categories for the hosts that the directory lacks. The accuracy on held-out hosts is logged."""
     urls, directory = read_table(spark, snapshot, "crawled_urls"), read_table(spark, snapshot, "url_directory")
-    predictions = keep(learning.predict_categories(urls, directory))
+    predictions = learning.predict_categories(urls, directory)
     log.info("Accuracy on the held-out hosts: %s", learning.accuracy(predictions))
     return predictions
 
@@ -52,6 +51,6 @@ def learn_host_category(spark: SparkSession, snapshot: str) -> DataFrame:
 def learn_ad_hosts(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every linked site scored by its likeness to ad hosts. The ranking quality on held-out sites is logged."""
     urls, ad_lines = read_table(spark, snapshot, "crawled_urls"), read_table(spark, snapshot, "ad_host_lines")
-    scores = keep(learning.score_ad_sites(urls, ad_lines))
+    scores = learning.score_ad_sites(urls, ad_lines)
     log.info("Area under the ROC curve on the held-out sites: %s", learning.ranking_quality(scores))
     return scores

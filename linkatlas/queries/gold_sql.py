@@ -52,7 +52,8 @@ SELECT *, (row_number() OVER (ORDER BY count DESC, country NULLS LAST))::INTEGER
 
 AD_HOSTS_BY_COUNTRY = f"""
 WITH ranked AS (
-    SELECT country, count(*) AS count, (row_number() OVER (ORDER BY count(*) DESC, country NULLS LAST))::INTEGER AS place
+    SELECT country, count(*) AS count,
+           (row_number() OVER (ORDER BY count(*) DESC, country NULLS LAST))::INTEGER AS place
     FROM ({GOLD_HOSTS}) WHERE is_ad GROUP BY country
 )
 SELECT *, CASE WHEN place <= 10 THEN round(1000 * count / sum(count) FILTER (place <= 10) OVER ()) / 10 END AS share_pct
@@ -61,7 +62,8 @@ FROM ranked
 
 AD_PERCENTAGE_BY_COUNTRY = f"""
 WITH counts AS (
-    SELECT country, count(*) AS total_count, count(country) FILTER (is_ad) AS ad_count FROM ({GOLD_HOSTS}) GROUP BY country
+    SELECT country, count(*) AS total_count, count(country) FILTER (is_ad) AS ad_count
+    FROM ({GOLD_HOSTS}) GROUP BY country
 )
 SELECT *, ad_count / total_count * 100 AS ad_percentage,
        (row_number() OVER (ORDER BY ad_count / total_count DESC, country NULLS LAST))::INTEGER AS place
@@ -77,7 +79,8 @@ WITH charts AS (
     UNION ALL BY NAME
     SELECT 'ad_percentage_by_country' AS metric, *, ad_percentage AS value FROM ({AD_PERCENTAGE_BY_COUNTRY})
 )
-SELECT metric, place, country, category, value, share_pct FROM charts WHERE place <= 10 OR metric = 'category_distribution'
+SELECT metric, place, country, category, value, share_pct FROM charts
+WHERE place <= 10 OR metric = 'category_distribution'
 """
 
 TOP_HOSTS_PER_COUNTRY = f"""
@@ -93,20 +96,23 @@ WITH gold AS ({GOLD_HOSTS}), members AS (
     UNION SELECT 'category', NULL, category, primary_link, frequency, is_ad FROM gold
     UNION SELECT 'all', NULL, NULL, primary_link, frequency, is_ad FROM gold
 )
-SELECT level, country, category, count(*) AS hosts, sum(frequency)::BIGINT AS url_count, count(*) FILTER (is_ad) AS ad_hosts
+SELECT level, country, category, count(*) AS hosts, sum(frequency)::BIGINT AS url_count,
+       count(*) FILTER (is_ad) AS ad_hosts
 FROM members GROUP BY level, country, category
 """
 
 ENRICHMENT_COVERAGE = f"""
 WITH places AS (
     SELECT primary_link,
-           CASE WHEN count(*) > 1 THEN 'shared_tld' WHEN min(source) = 'tld' THEN 'tld' WHEN min(country) IS NULL THEN 'none'
-                WHEN min(country) = 'Unknown' THEN 'unknown' ELSE 'address' END AS placed_by
+           CASE WHEN count(*) > 1 THEN 'shared_tld' WHEN min(source) = 'tld' THEN 'tld'
+                WHEN min(country) IS NULL THEN 'none' WHEN min(country) = 'Unknown' THEN 'unknown'
+                ELSE 'address' END AS placed_by
     FROM ({HOST_COUNTRY}) GROUP BY primary_link
 ), classes AS (
     SELECT placed_by, CASE WHEN category IS NOT NULL THEN 'categorised' WHEN is_ad THEN 'ad' ELSE 'none' END AS content,
            count(*) AS hosts, sum(frequency)::BIGINT AS url_count
-    FROM ({HOST_LABELS}) labels JOIN places ON labels.primary_link IS NOT DISTINCT FROM places.primary_link GROUP BY 1, 2
+    FROM ({HOST_LABELS}) labels JOIN places ON labels.primary_link IS NOT DISTINCT FROM places.primary_link
+    GROUP BY 1, 2
 )
 SELECT *, hosts / sum(hosts) OVER () AS host_share, url_count / sum(url_count) OVER () AS url_share FROM classes
 """

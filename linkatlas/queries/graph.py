@@ -6,6 +6,7 @@ from linkatlas.operators.graph import edges, redirects, spreading
 from linkatlas.operators.graph.communities import communities
 from linkatlas.operators.graph.components import connected_components
 from linkatlas.operators.graph.pagerank import pagerank
+from linkatlas.operators.links import pages_per_link
 from linkatlas.sources.scratch import keep
 from linkatlas.sources.snapshot import read_table, snapshot_lookups
 
@@ -36,12 +37,12 @@ def site_pagerank(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def site_components(spark: SparkSession, snapshot: str) -> DataFrame:
     """The groups of sites that links connect, which sets closed link rings apart from the main web."""
-    return connected_components(_edges(spark, snapshot))
+    return connected_components(edges.site_edges(read_table(spark, snapshot, "warc_records")))
 
 
 def site_communities(spark: SparkSession, snapshot: str) -> DataFrame:
     """Densely interlinked sites grouped into communities, with how closed each community is."""
-    return communities(edges.site_edges(read_table(spark, snapshot, "warc_records")))
+    return communities(_edges(spark, snapshot))
 
 
 def ad_link_distance(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -57,3 +58,9 @@ def category_propagation(spark: SparkSession, snapshot: str) -> DataFrame:
 def redirect_targets(spark: SparkSession, snapshot: str) -> DataFrame:
     """Where each archived redirect really ends."""
     return redirects.redirect_targets(read_table(spark, snapshot, "warc_records"))
+
+
+def site_links_after_redirects(spark: SparkSession, snapshot: str) -> DataFrame:
+    """How many links name each site, and how many really end there once redirects are followed."""
+    records = read_table(spark, snapshot, "warc_records")
+    return redirects.credited_links(pages_per_link(records), redirects.redirect_targets(records))

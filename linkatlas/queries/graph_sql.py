@@ -1,7 +1,8 @@
 """The results of ``linkatlas.queries.graph`` in DuckDB SQL, as far as plain or recursive SQL states them."""
 
 from linkatlas.queries.enrichment_sql import AD_HOST_LIST, countries_of
-from linkatlas.queries.links_sql import OFFSITE_LINKS, RESPONSES
+from linkatlas.queries.links_sql import OFFSITE_LINKS, PAGE_LINKS, RESPONSES
+from linkatlas.queries.urls_sql import site
 
 SITE_LINK_GRAPH = f"""
 SELECT source_site, target_site, count(*) AS link_count, count(DISTINCT record_id) AS pages,
@@ -15,7 +16,8 @@ sites AS MATERIALIZED (SELECT source_site AS site FROM edges UNION SELECT target
 """
 
 COUNTRY_LINK_FLOWS = f"""
-WITH {_GRAPH}, places AS (SELECT site, min(country) AS country FROM ({countries_of("FROM sites", "site")}) GROUP BY site)
+WITH {_GRAPH},
+places AS (SELECT site, min(country) AS country FROM ({countries_of("FROM sites", "site")}) GROUP BY site)
 SELECT origin.country AS source_country, goal.country AS target_country, count(*) AS site_pairs,
        sum(edges.link_count)::BIGINT AS link_count,
        sum(edges.link_count) / sum(sum(edges.link_count)) OVER (PARTITION BY origin.country) AS share
@@ -65,7 +67,19 @@ WITH RECURSIVE latest AS MATERIALIZED (
     SELECT *, list_contains(passed, reached) AS is_loop
     FROM walks QUALIFY row_number() OVER (PARTITION BY url ORDER BY len(passed) DESC) = 1
 )
-SELECT url, CASE WHEN NOT is_loop THEN reached END AS final_url, CASE WHEN NOT is_loop THEN len(passed)::INTEGER END AS hops,
+SELECT url, CASE WHEN NOT is_loop THEN reached END AS final_url,
+       CASE WHEN NOT is_loop THEN len(passed)::INTEGER END AS hops,
        CASE WHEN NOT is_loop THEN http_status END AS final_status, is_loop
 FROM ends LEFT JOIN latest ON address = reached
 """
+
+SITE_LINKS_AFTER_REDIRECTS = f"""
+WITH followed AS MATERIALIZED (
+    SELECT url, CASE WHEN is_loop IS NULL THEN url ELSE final_url END AS ending
+    FROM ({PAGE_LINKS}) LEFT JOIN ({REDIRECT_TARGETS}) USING (url)
+)
+SELECT site, coalesce(direct, 0) AS direct_links, coalesce(credited, 0) AS credited_links
+FROM (SELECT {site("url")} AS site, count(*) AS direct FROM followed GROUP BY 1)
+FULL JOIN (SELECT {site("ending")} AS site, count(*) AS credited FROM followed GROUP BY 1) USING (site)
+WHERE site IS NOT NULL
+"""

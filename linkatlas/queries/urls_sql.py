@@ -37,14 +37,16 @@ FROM crawled_urls
 HOST_COUNTS = f"SELECT primary_link, count(*) AS frequency FROM ({SILVER_URLS}) GROUP BY 1"
 
 SITE_COUNTS = f"""
-SELECT site, count(*) AS frequency FROM (SELECT {site("url")} AS site FROM crawled_urls) WHERE site IS NOT NULL GROUP BY 1
+SELECT site, count(*) AS frequency FROM (SELECT {site("url")} AS site FROM crawled_urls)
+WHERE site IS NOT NULL GROUP BY 1
 """
 
 URL_COMPONENTS = rf"""
 WITH split AS (
     SELECT id, url, try_cast(regexp_extract({_host_and_port("url")}, ':([0-9]+)$', 1) AS INTEGER) AS number,
            CASE WHEN contains(url, '://') THEN regexp_extract(
-               {trimmed("url")}, '(?s)^(.*?)://[^/?#]*([^?#]*)(\?[^#]*)?(#.*)?$', ['scheme', 'path', 'query', 'fragment']
+               {trimmed("url")}, '(?s)^(.*?)://[^/?#]*([^?#]*)(\?[^#]*)?(#.*)?$',
+               ['scheme', 'path', 'query', 'fragment']
            ) END AS part
     FROM crawled_urls
 )
@@ -68,6 +70,14 @@ SELECT crawled_at, min(crawled_at) OVER same AS first_crawled_at, row_number() O
 FROM batches WINDOW same AS (PARTITION BY urls ORDER BY crawled_at) QUALIFY repeat_no > 0
 """
 
+HOST_FREQUENCY_WITHOUT_REPEATS = f"""
+SELECT primary_link, count(*) AS frequency,
+       count(*) FILTER (crawled_at IN (SELECT crawled_at FROM ({REPEATED_INSERT_BATCHES}))) AS repeated_rows,
+       count(*) FILTER (crawled_at IS NULL OR crawled_at NOT IN (SELECT crawled_at FROM ({REPEATED_INSERT_BATCHES})))
+           AS corrected_frequency
+FROM ({SILVER_URLS}) GROUP BY primary_link
+"""
+
 HOST_FREQUENCY = f"""
 SELECT primary_link, frequency, row_number() OVER ranked AS place,
        sum(frequency) OVER ranked / sum(frequency) OVER () AS cumulative_share
@@ -103,7 +113,9 @@ SELECT suffix, len(string_split(suffix, '.'))::INTEGER AS depth, count(*) AS sit
 FROM suffixes WHERE suffix <> '' GROUP BY suffix
 """
 
-_DATED = f"SELECT *, make_timestamp(epoch_us(crawled_at))::DATE AS day FROM ({SILVER_URLS}) WHERE crawled_at IS NOT NULL"
+_DATED = f"""
+SELECT *, make_timestamp(epoch_us(crawled_at))::DATE AS day FROM ({SILVER_URLS}) WHERE crawled_at IS NOT NULL
+"""
 
 DAILY_HOST_DISCOVERY = f"""
 WITH dated AS (

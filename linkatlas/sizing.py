@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-# Spark makes no input split smaller than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+from linkatlas.session import parallelism
+
+# Spark makes no input split under 4 MB, so half of the cores stay idle if there is less than this for each.
+_IDLE_CORE_BYTES = 2 << 20
+# The stored bytes that are worth a core of their own, and those that a task should not exceed.
+_SMALL_TASK_BYTES = 128 << 10
+_LARGE_TASK_BYTES = 16 << 20
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -20,9 +25,16 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the frame reads so little that Spark would leave most cores idle."""
-    return input_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES // 2
+    return input_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _IDLE_CORE_BYTES
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many tasks suit a stored table: first enough to use the cores, then more as it grows."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    for_cores = min(size // _SMALL_TASK_BYTES + 1, spark.sparkContext.defaultParallelism)
+    return max(for_cores, min(size // _LARGE_TASK_BYTES, parallelism(spark)))
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work. A larger input is left where it is."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    """Deal a small input out to the cores ahead of costly per-row work. A larger input is left where it is."""
+    return rows.repartition(task_count(rows)) if is_small(rows) else rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linkatlas.schemas import column_names
-from linkatlas.sources.storage import exists, require
+from linkatlas.sources.storage import exists, overwriting, require
 
 # RFC 4180: quotes are doubled, backslashes are ordinary characters, and white space belongs to the value.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
@@ -25,7 +25,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet folder, and return its rows as read back."""
-    rows.write.parquet(path, mode="overwrite")
+    overwriting(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str, compression: str | None = None) -> None:
     """Overwrite a folder of text files with a one-column frame."""
-    lines.write.mode("overwrite").text(path, compression=compression)
+    overwriting(lines).text(path, compression=compression)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, what: str, header: bool = True) -> DataFrame:
@@ -56,4 +56,4 @@ def read_csv(spark: SparkSession, path: str, schema: str, what: str, header: boo
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Overwrite a folder of CSV files that ``read_csv`` reads back unchanged, but for empty text."""
-    rows.write.options(**_CSV, header=header, quoteAll=header).csv(path, mode="overwrite")
+    overwriting(rows).options(**_CSV, header=header, quoteAll=header).csv(path)

@@ -25,6 +25,7 @@ class DataFolder:
     gold = _below_root("gold", "Enriched hosts: Parquet, partitioned by country.")
     gold_sites = _below_root("gold_sites", "Enriched sites: Parquet, partitioned by country.")
     compacted_urls = _below_root("compacted_urls", "The URL table with one row per URL: Parquet.")
+    appended_silver = _below_root("appended_silver", "The silver table kept by appending: Parquet, by run.")
     daily_summaries = _below_root("summaries/daily", "One sketch of hosts and URLs per day: Parquet.")
     url_filter = _below_root("summaries/url_filter", "The Bloom filter of the URL table: Parquet.")
 
@@ -35,6 +36,8 @@ class DataFolder:
     dns_log = _below_root("lookups/dns_log", "The log of name lookups: Parquet.")
     reply_log = _below_root("lookups/reply_log", "The log of the location service's replies: Parquet.")
 
+    streams = _below_root("streams", "One folder per streaming job, with its 'checkpoint' and its 'output'.")
+
     long_links = _below_root("quarantine/long_links", "Links that are too long for the URL table.")
     long_rows = _below_root("quarantine/long_rows", "URL rows that are too long for the database.")
     siteless_rows = _below_root("quarantine/siteless_rows", "URL rows that name no site.")

@@ -5,7 +5,9 @@ A written table cuts lineage, outlives any executor, and tells the planner its r
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,15 @@ def current_scratch(spark: SparkSession) -> Scratch:
 def keep(frame: DataFrame) -> DataFrame:
     """Compute the rows once, and return them as a table in the current scratch folder."""
     return current_scratch(frame.sparkSession).keep(frame)
+
+
+def keeps_only_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator return a stored table, and drop the intermediate tables that it wrote on the way."""
+
+    @wraps(compute)
+    def run(frame: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        outer = current_scratch(frame.sparkSession)
+        with Scratch(frame.sparkSession):
+            return outer.keep(compute(frame, *arguments, **options))
+
+    return run

@@ -1,10 +1,11 @@
 """Snapshots: all inputs as Parquet tables in one folder, one '<table>.parquet' each.
 
-Analyses read a snapshot directly. Jobs that work on files get a data folder restored from it, row for row.
+A snapshot is taken from a data folder and then no longer changes, so analyses of it can be repeated. They read it
+directly. Jobs that work on files get a data folder restored from it, row for row.
 """
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from linkatlas.schemas import SNAPSHOT_TABLES
 from linkatlas.session import concurrently
+from linkatlas.sizing import across_cores
 from linkatlas.sources.files import write_csv, write_lines
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.lookups import Lookups
 from linkatlas.sources.scratch import Scratch
-from linkatlas.sources.storage import as_uri
+from linkatlas.sources.storage import as_uri, entry_names, exists
 from linkatlas.sources.tasks import flat_map, open_folder
 
 LOOKUP_TABLES = ("cctld_map", "dns_lookups", "ip_replies", "iso_countries", "url_directory", "ad_host_lines")
@@ -48,7 +50,7 @@ def write_files(files: DataFrame, root: str) -> None:
             yield (path,)
 
     below_root = files.where(~F.col("path").rlike(r"(?:^|/)\.{0,2}(?:/|\z)")).select("path", "content")
-    flat_map(below_root, write, "path string").write.format("noop").mode("append").save()
+    flat_map(across_cores(below_root), write, "path string").write.format("noop").mode("append").save()
 
 
 _RESTORE = {
@@ -63,16 +65,20 @@ _RESTORE = {
     "dns_lookups": lambda rows, folder: rows.write.parquet(folder.dns_log),
     "ip_replies": lambda rows, folder: rows.write.parquet(folder.reply_log),
 }
-RESTORABLE_TABLES = tuple(_RESTORE)
 
 
-def restore(spark: SparkSession, snapshot: str, folder: DataFolder, tables: tuple[str, ...] = RESTORABLE_TABLES) -> None:
-    """Lay the snapshot's tables out in a new data folder, each in the format that the jobs read."""
+def restore(spark: SparkSession, snapshot: str, folder: DataFolder, tables: Sequence[str] = ()) -> None:
+    """Lay tables out in a new data folder, each in the format that the jobs read; by default all that are there."""
+    tables = tables or [name for name in _RESTORE if exists(spark, f"{snapshot}/{name}.parquet")]
+    if not tables:
+        raise FileNotFoundError(f"There is no snapshot at {snapshot}")
+    if entry_names(spark, folder.root):
+        raise FileExistsError(f"A snapshot is restored only to a new folder, and {folder.root} is not empty")
     concurrently(spark, *(partial(_RESTORE[name], read_table(spark, snapshot, name), folder) for name in tables))
 
 
 def working_copy(spark: SparkSession, snapshot: str, *tables: str) -> DataFolder:
-    """A new data folder in the shared scratch space, with these tables restored. It lasts as long as the application."""
+    """A new data folder in the shared scratch space, with these tables restored. It ends with the application."""
     folder = DataFolder(Scratch(spark).path)
     if tables:
         restore(spark, snapshot, folder, tables)

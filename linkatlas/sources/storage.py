@@ -3,7 +3,7 @@
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
@@ -24,8 +24,14 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"The {what} is missing: there is nothing at {path}")
 
 
+def overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces a whole folder and then marks it as complete, whatever the session's defaults."""
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(**options)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to the folder ran to its end."""
+    """Whether ``overwriting`` the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
 
 

@@ -14,7 +14,7 @@ BATCH_CHARACTERS = 8 << 20
 
 
 def flat_map(rows: DataFrame, expand: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Pass each task's rows through ``expand``, as tuples. Its output leaves the task in Arrow batches of bounded size."""
+    """Pass each task's rows through ``expand``, as tuples. Its output leaves in Arrow batches of bounded size."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

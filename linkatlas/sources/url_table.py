@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkatlas import schemas
 from linkatlas.session import parallelism, side_session
 from linkatlas.sources.files import no_rows, read_lines, read_parquet
-from linkatlas.sources.storage import exists, is_complete
+from linkatlas.sources.storage import exists, is_complete, overwriting
 
 # With these, Spark answers max(id) from the statistics in the files' footers and reads no rows.
 _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
@@ -44,4 +44,4 @@ def append_urls(links: DataFrame, path: str, batch: str) -> None:
     offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) * tasks + F.spark_partition_id()
     new_id = offset + (highest_id(spark, path) + 1)
     rows = links.coalesce(tasks).select(new_id.alias("id"), "*", F.current_timestamp().alias("crawled_at"))
-    rows.write.parquet(target, mode="overwrite")
+    overwriting(rows).parquet(target)

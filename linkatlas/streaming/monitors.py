@@ -36,14 +36,17 @@ def _publish(result: DataFrame, output: str, checkpoint: str, every: str | None)
         return start(writer, checkpoint, every)
 
 
-def hourly_ad_share(urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def hourly_ad_share(
+    urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep, per UTC hour of insertion, the number of links, of homepage links and of links to ad hosts."""
     hours = _with_ad_flag(urls, lookups, "left").groupBy(utc_hour("crawled_at").alias("hour_start")).agg(
         F.count("*").alias("url_count"),
         F.count_if("is_homepage").alias("homepage_count"),
         F.count("is_ad").alias("ad_count"),
     )
-    return _publish(hours.withColumn("ad_percentage", F.col("ad_count") / F.col("url_count") * 100), output, checkpoint, every)
+    shares = hours.withColumn("ad_percentage", F.col("ad_count") / F.col("url_count") * 100)
+    return _publish(shares, output, checkpoint, every)
 
 
 def ad_host_spells(

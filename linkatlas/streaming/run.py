@@ -10,7 +10,9 @@ from linkatlas.sources.storage import make_folder
 _ANY_AGE = "36500d"
 
 
-def watch(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", max_files: int | None = None) -> DataFrame:
+def watch(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", max_files: int | None = None
+) -> DataFrame:
     """The files that arrive anywhere below the path, up to ``max_files`` in one batch."""
     make_folder(spark, path)
     reader = spark.readStream.format(file_format).schema(schema)

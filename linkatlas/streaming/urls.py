@@ -18,7 +18,9 @@ from linkatlas.streaming.run import start
 NEW_URLS = "url string, primary_link string"
 
 
-def enrich_urls(urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def enrich_urls(
+    urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append each URL row to a Parquet folder, exactly once, with its host, homepage flag, category and ad flag.
 
     The lookups are reduced to one row per host when the query starts, and not again for each batch.

@@ -6,8 +6,10 @@ from linkatlas.session import build_session, configured
 from tests.odd_tables import odd_tables
 from tests.support import write_snapshot
 
-# With these, small data takes the paths of large data: nothing is broadcast, and shuffles keep all their partitions.
+# With these, small data takes the paths of large data: nothing is broadcast, a few rows make a key hot, and
+# shuffles keep all their partitions.
 LARGE_DATA_SETTINGS = {
+    "spark.linkatlas.hotKeyRows": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -18,6 +20,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        # On data this small, the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         # No result may depend on the session's zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -82,7 +82,7 @@ def resolve(base, link):
     return origin + path + ("" if query is None else f"?{query}")
 
 
-def _headers(head):
+def headers_of(head):
     fields = (line.decode(errors="replace").partition(":") for line in head.split(b"\r\n")[1:])
     return {name.lower(): value.strip() for name, _, value in fields}
 
@@ -104,7 +104,7 @@ def archive_records(content):
     records = []
     while plain.startswith(b"WARC/"):
         head, _, rest = plain.partition(b"\r\n\r\n")
-        headers = _headers(head)
+        headers = headers_of(head)
         size = int(headers.get("content-length") or 0)
         if rest[size : size + 4] != b"\r\n\r\n":
             break
@@ -134,8 +134,9 @@ def page(block):
     status, headers, body = None, {}, block
     if block.startswith(b"HTTP/"):
         head, _, body = block.partition(b"\r\n\r\n")
-        status, headers = int(head.split()[1]), _headers(head)
-    for header, value, undo in (("transfer-encoding", "chunked", _unchunk), ("content-encoding", "gzip", gzip.decompress)):
+        status, headers = int(head.split()[1]), headers_of(head)
+    steps = ("transfer-encoding", "chunked", _unchunk), ("content-encoding", "gzip", gzip.decompress)
+    for header, value, undo in steps:
         if headers.get(header, "").lower() == value:
             try:
                 body = undo(body)

@@ -3,6 +3,7 @@
 import gzip
 import json
 import random
+import re
 from datetime import UTC, datetime, timedelta
 
 from tests.support import anchors, gzipped, http_response, page_record, warc_record
@@ -18,10 +19,12 @@ HOSTS = [
     "g.test:", "g.test:99999999999", "g.test:0080", "slow.test", "gone.test", "it's.test", "lone",
 ]
 PATHS = [
-    "", "", "/", "/art", "/arts", "/art/", "/art//old/1", "/art/old?x=/y", "//x", "?q=1", "#top", "/#a?b", "/?", "/news ",
-    "?u=http://b.xa/z", "/go/http://c.xb/", "\n", "\t", "/😀", "/￿", "/a,b\"c\\",
+    "", "", "/", "/art", "/arts", "/art/", "/art//old/1", "/art/old?x=/y", "//x", "?q=1", "#top", "/#a?b", "/?",
+    "/news ", "?u=http://b.xa/z", "/go/http://c.xb/", "\n", "\t", "/😀", "/￿", "/a,b\"c\\",
+]
+ADDRESSES = [
+    "240.0.0.1", "240.0.0.2", "240.0.1.9", "240.1.0.0", "255.255.255.255", "0.0.0.0", "9.9.9.9", "1.2.3.04", "",
 ]
-ADDRESSES = ["240.0.0.1", "240.0.0.2", "240.0.1.9", "240.1.0.0", "255.255.255.255", "0.0.0.0", "9.9.9.9", "1.2.3.04", ""]
 NETWORKS = ["240.0.0.0/24", "240.0.0.7/16", "128.0.0.0/1", "255.255.255.255/32", "240.0.0.0/33", "240.0.0.0", None]
 BAD_REPLIES = [
     None, "", "<html>502</html>", "[]", "null", "7", '{"country": "XA"', '{"country": "XA"} trailing', "{}",
@@ -30,9 +33,12 @@ BAD_REPLIES = [
 MARKUP = [
     '<a href="{}">x</a>', "<A\nclass='c' HREF = '{}'>", '<a title="a > b" href="{}"/>', '<a href="/old" href="{}">',
     '<a href="{}" href="/new">', '<a data-href="{}">', '<!-- <a href="{}"> -->', '<script>"<a href="{}">"</script>',
-    '<STYLE><a href="{}"></STYLE>', '<area href="{}">', '<a href=" {}">', '<a href="{}?a=1&amp;b=2&c=3&amp;amp;&#233;">',
+    '<STYLE><a href="{}"></STYLE>', '<area href="{}">', '<a href=" {}">',
+    '<a href="{}?a=1&amp;b=2&c=3&amp;amp;&#233;">',
+]
+RELATIVE = [
+    "../up", "./a/../b/.", "?page=2", "//other.test/a/../b#c", " /x//y ", "#top", "", "mailto:a@b.test", "1a:b/../c",
 ]
-RELATIVE = ["../up", "./a/../b/.", "?page=2", "//other.test/a/../b#c", " /x//y ", "#top", "", "mailto:a@b.test", "1a:b/../c"]
 
 
 def _time(rng):
@@ -59,7 +65,7 @@ def _records(rng):
     addresses = [f"http://{host}{path}" for host in HOSTS[:24] for path in ("", "/dir/page?q=1#f")] + ["urn:x", None]
     rows = []
     for number in range(220):
-        pieces = [rng.choice(MARKUP).format(_url(rng).replace('"', "").replace("'", "")) for _ in range(rng.randrange(7))]
+        pieces = [rng.choice(MARKUP).format(re.sub("[\"']", "", _url(rng))) for _ in range(rng.randrange(7))]
         ending = rng.choice(["", "", '<a href="http://cut.test/"', anchors(TOO_LONG_URL, LONGEST_URL)])
         body = "".join(pieces) + anchors(*rng.sample(RELATIVE, 2)) + ending
         rows.append((
@@ -74,7 +80,8 @@ def _records(rng):
             rng.choice([*addresses, "/moved", "http://uncrawled.test"]),
             rng.choice([body] * 8 + ["", None]),
         ))
-    rows.append(("<urn:info>", "file-without-pages", 1, "warcinfo", None, START, None, None, None, anchors("http://a.test")))
+    no_page = anchors("http://a.test")
+    rows.append(("<urn:info>", "file-without-pages", 1, "warcinfo", None, START, None, None, None, no_page))
     return rows + rng.sample(rows, 40) + rows[:1] * 30
 
 
@@ -83,10 +90,11 @@ def _archives():
     linkless = page_record("/relative")
     legacy = anchors("http://legacy.test/ü").encode("cp1252")
     packed = gzip.compress(anchors("http://packed.test").encode())
+    not_packed = anchors("http://not-packed.test").encode()
     chunked = b"5;x=y\r\n%b\r\n%x\r\n%b\r\n0\r\n\r\n" % (packed[:5], len(packed) - 5, packed[5:])
     encodings = [
         http_response(chunked, "transfer-encoding: Chunked", "Content-Encoding: gzip"),
-        http_response(anchors("http://not-packed.test").encode(), "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
+        http_response(not_packed, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
         http_response(legacy, 'CONTENT-TYPE:  text/html;Charset="Windows-1252" '),
         http_response(b"<META charset='latin1'>" + legacy, "Content-Type: text/html"),
         http_response(b"<meta charset=latin1>" + legacy, "Content-Type: text/html; charset=none"),
@@ -120,7 +128,7 @@ def _archives():
         "warc/stray": gzipped(good),
         "outside": b"",
     }
-    return [(path, START - timedelta(days=7 * index % 23), content) for index, (path, content) in enumerate(files.items())]
+    return [(path, START - timedelta(days=7 * index % 23), files[path]) for index, path in enumerate(files)]
 
 
 def _logs(rng):
@@ -138,7 +146,7 @@ def _logs(rng):
         return json.dumps({"abuse": {"country": "XD"}, "country": country, "network": rng.choice(NETWORKS)})
 
     replies = {(rng.choice(ADDRESSES[:6]), _time(rng)): rng.choice([reply(), reply(), None]) for _ in range(30)}
-    replies |= {(f"voter-{index}", START): body for index, body in enumerate(BAD_REPLIES + [reply() for _ in range(40)])}
+    replies |= {(f"voter-{n}", START): body for n, body in enumerate(BAD_REPLIES + [reply() for _ in range(40)])}
     dns_rows = [(*key, *answer) for key, answer in lookups.items()]
     reply_rows = [(*key, body) for key, body in replies.items()]
     return dns_rows + dns_rows[:20], reply_rows + reply_rows[:10]
@@ -147,13 +155,16 @@ def _logs(rng):
 def odd_tables():
     rng = random.Random(7)
     dns_lookups, ip_replies = _logs(rng)
-    listing = [f"data/C{crawl}/segments/{segment}/warc/f{n}" for crawl in (1, 2) for segment in ("7.4", "7.40", "8") for n in range(12)]
+    folders = [f"data/C{crawl}/segments/{segment}/warc" for crawl in (1, 2) for segment in ("7.4", "7.40", "8")]
+    listing = [f"{folder}/f{n}" for folder in folders for n in range(12)]
     listing += [f"data/C1/segments/big/warc/g{n}" for n in range(600)] + listing[:5]
-    listing += ["", "data/C1/segments/9/warc/", "data/C1/segments/9/warc/a/b", "/C1/segments/9/warc/a", "data/C1/segments/8/wet/f2"]
+    listing += ["", "data/C1/segments/9/warc/", "data/C1/segments/9/warc/a/b", "/C1/segments/9/warc/a"]
+    listing += ["data/C1/segments/8/wet/f2"]
     categories = ["Arts", "Arts", "arts", "Arts ", "News", "😀", "￿", 'line\r\nbreak, "quoted" \\', "", None]
-    directory = [(f"http://{rng.choice(HOSTS[:11] + HOSTS[18:])}{rng.choice(PATHS)}", rng.choice(categories)) for _ in range(70)]
-    directory += directory[:5] + [(None, "Arts"), (None, None), ("", ""), ("a.test", "Arts"), ("http://both.test", "News")]
-    directory += [("http://b.xa", category) for category in ("News", "", "Arts", None)]
+    hosts = HOSTS[:11] + HOSTS[18:]
+    directory = [(f"http://{rng.choice(hosts)}{rng.choice(PATHS)}", rng.choice(categories)) for _ in range(70)]
+    directory += directory[:5] + [(None, "Arts"), (None, None), ("", ""), ("a.test", "Arts")]
+    directory += [("http://both.test", "News")] + [("http://b.xa", category) for category in ("News", "", "Arts", None)]
     return {
         "crawled_urls": _url_rows(rng),
         "warc_files": _archives(),
@@ -161,14 +172,15 @@ def odd_tables():
         "crawl_paths": [(path,) for path in listing],
         "fetch_requests": [
             (1, "C1", "7.4", None), (2, "C1", " 8,,7.40\t8 7.4,", 2), (3, "C1", "7.4 9 8 7", 5), (4, "C3", "8", 1),
-            (5, "C2", " , ", 3), (6, "C2", "8", 0), (7, "C2", "8", -1), (8, "C1", "big", 257), (9, "C1", "big", 2**31 - 1),
+            (5, "C2", " , ", 3), (6, "C2", "8", 0), (7, "C2", "8", -1), (8, "C1", "big", 257),
+            (9, "C1", "big", 2**31 - 1),
         ],
-        "processed_files": [(line,) for line in ["/a/warc/segment=8/f1", "/a/warc/segment=8/f1", "f3", "/b/f", "", "/a/f2/", "/f4 "]],
+        "processed_files": [(line,) for line in ["/a/warc/segment=8/f1"] * 2 + ["f3", "/b/f", "", "/a/f2/", "/f4 "]],
         "url_directory": directory,
         "ad_host_lines": [(line,) for line in [
-            "# ads", "", "127.0.0.1 localhost", "127.0.0.1 ads.test", "127.0.0.1 ads.test", "::1  spaced.test", "a.test",
-            "0.0.0.0 banner.xb,y.ads.test ADS.TEST. # twice", "0.0.0.0\tHidden.test", " # slow.test", "#0.0.0.0 gone.test",
-            "0.0.0.0 both.test", "0.0.0.0 É.test . lone..", "0.0.0.0 f.xe#new", " 0.0.0.0 x.test",
+            "# ads", "", "127.0.0.1 localhost", "127.0.0.1 ads.test", "127.0.0.1 ads.test", "::1  spaced.test",
+            "a.test", "0.0.0.0 banner.xb,y.ads.test ADS.TEST. # twice", "0.0.0.0\tHidden.test", " # slow.test",
+            "#0.0.0.0 gone.test", "0.0.0.0 both.test", "0.0.0.0 É.test . lone..", "0.0.0.0 f.xe#new", " 0.0.0.0 x.test",
         ]],
         "dns_lookups": dns_lookups,
         "ip_replies": ip_replies,

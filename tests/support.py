@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import gzip
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -71,7 +72,8 @@ def final_plan(result):
 
 
 def warc_record(block, rec_type="response", uri="http://page.test/", date="2025-01-02T03:04:05Z"):
-    headers = {"WARC-Type": rec_type, "WARC-Record-ID": "<urn:x>", "WARC-Target-URI": uri, "WARC-Date": date}
+    record_id = f"<urn:{zlib.crc32(block):x}>"
+    headers = {"WARC-Type": rec_type, "WARC-Record-ID": record_id, "WARC-Target-URI": uri, "WARC-Date": date}
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return f"WARC/1.0\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 

@@ -71,7 +71,9 @@ def test_a_wrong_length_is_damage(length):
     assert blocks_and_damage(warc_record(b"good") + wrong + warc_record(b"after")) == ([b"good"], True)
 
 
-@pytest.mark.parametrize("body", [b"5\r\nhello\r\n", b"5\r\nhel", b"zz\r\nhello\r\n0\r\n\r\n", b"f" * 16 + b"\r\nx", b""])
+@pytest.mark.parametrize(
+    "body", [b"5\r\nhello\r\n", b"5\r\nhel", b"zz\r\nhello\r\n0\r\n\r\n", b"f" * 16 + b"\r\nx", b""]
+)
 def test_a_failing_decoding_step_leaves_the_body(body):
     assert parse_response(http_response(body, "Transfer-Encoding: chunked", "Content-Encoding: gzip")).body == body
 
@@ -105,8 +107,8 @@ def test_a_plausible_declaration_is_kept():
 
 
 def test_guessed_pages_mark_what_they_correct(spark, tmp_path):
-    text = LEGACY_TEXTS["cp1251"]
-    pages = [http_response(text.encode(charset), "Content-Type: text/html; charset=utf-8") for charset in ("utf-8", "cp1251")]
+    text, header = LEGACY_TEXTS["cp1251"], "Content-Type: text/html; charset=utf-8"
+    pages = [http_response(text.encode(charset), header) for charset in ("utf-8", "cp1251")]
     files = [("warc/segment=1/a", models.instant("2025-01-01T00:00Z"), gzipped(*map(warc_record, pages)))]
     found = archives.page_charset_guess(spark, write_snapshot(tmp_path, warc_files=files))
     assert bag(found.select("charset", "basis", "corrected", "html")) == bag(
@@ -135,13 +137,29 @@ def test_pages_match_the_model(spark, snapshot):
     assert bag(archives.warc_response_pages(spark, snapshot)) == bag(models.archive_pages(snapshot))
 
 
+def test_decoded_records_match_the_model(spark, snapshot):
+    def http_fields(block):
+        status, content_type, _, text = models.page(block)
+        location = models.headers_of(block.partition(b"\r\n\r\n")[0]).get("location") if status else None
+        return status, content_type, location, text
+
+    expected = [
+        (headers["warc-record-id"], path, number, headers["warc-type"], headers.get("warc-target-uri"))
+        + (models.instant(headers["warc-date"]),)
+        + (http_fields(block) if headers["warc-type"] == "response" else (None,) * 4)
+        for path, content in models.archives(snapshot).items()
+        for number, (headers, block) in enumerate(models.archive_records(content)[0], 1)
+    ]
+    assert bag(archives.archive_record_table(spark, snapshot)) == bag(expected)
+
+
 def expected_states(snapshot):
     files, in_place = table_rows(snapshot, "warc_files"), models.archives(snapshot)
     for row in files:
         path, content = row["path"], row["content"]
         records, is_damaged = models.archive_records(in_place.get(path, b""))
-        states = {"misplaced": path not in in_place, "empty": not content, "unreadable": not records, "damaged": is_damaged}
-        state = next((name for name, applies in states.items() if applies), "ok")
+        states = {"misplaced": path not in in_place, "empty": not content, "unreadable": not records}
+        state = next((name for name, applies in states.items() if applies), "damaged" if is_damaged else "ok")
         original = min(other["path"] for other in files if other["content"] == content)
         responses = sum(headers["warc-type"] == "response" for headers, _ in records)
         yield path, state, len(records), responses, original if content and original != path else None
@@ -182,7 +200,9 @@ def test_missing_archives_and_a_missing_manifest_fail_clearly(spark, tmp_path):
         manifest.chunk_manifest(spark, folder)
 
 
-@pytest.mark.parametrize(("chunks", "sizes"), [(3, [3, 2, 2]), (5, [1, 1]), (2, [2, 2]), (2, []), (4, [26, 26, 26, 25])])
+@pytest.mark.parametrize(
+    ("chunks", "sizes"), [(3, [3, 2, 2]), (5, [1, 1]), (2, [2, 2]), (2, []), (4, [26, 26, 26, 25])]
+)
 def test_chunks_are_balanced_and_contiguous(spark, chunks, sizes, as_if_large):
     places = [(chunk_no, file_no + 1) for chunk_no, size in enumerate(sizes, 1) for file_no in range(size)]
     expected = [(f"{index:03d}", *place) for index, place in enumerate(places)]

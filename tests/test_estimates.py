@@ -56,7 +56,8 @@ def test_a_host_with_very_many_urls(spark):
 
 
 def test_rolling_reach(spark, snapshot):
-    dated = [(row["crawled_at"].date(), row["url"]) for row in table_rows(snapshot, "crawled_urls") if row["crawled_at"]]
+    stored = table_rows(snapshot, "crawled_urls")
+    dated = [(row["crawled_at"].date(), row["url"]) for row in stored if row["crawled_at"]]
     rows = estimates.approx_rolling_reach(spark, snapshot).collect()
     assert sorted(row.crawl_date for row in rows) == sorted({day for day, _ in dated})
     for row in rows:

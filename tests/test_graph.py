@@ -4,11 +4,14 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from linkatlas.operators.graph import components
 from linkatlas.operators.graph.communities import communities
 from linkatlas.operators.graph.components import connected_components
+from linkatlas.operators.graph.pagerank import pagerank
 from linkatlas.queries import graph
 from linkatlas.queries.enrichment_sql import AD_HOST_LIST, HOST_CATEGORY
 from linkatlas.queries.graph_sql import REDIRECT_TARGETS
+from linkatlas.session import configured
 from linkatlas.sources.scratch import keep
 from tests import models
 from tests.odd_tables import START
@@ -21,10 +24,13 @@ EDGES = "source_site string, target_site string"
 def chain_snapshot(spark, tmp_path_factory):
     """A long chain into a cycle, with seeds that tie, and an island that no seed reaches."""
     edges = [*pairwise(f"c{n}" for n in range(8)), ("c7", "c5"), ("c7", "z"), ("c7", "y"), ("z", "y"), ("i", "j")]
-    records = [(str(edge), "f", 1, "response", f"http://{edge[0]}", START, 200, None, None, anchors(f"http://{edge[1]}")) for edge in edges]
+    records = [
+        (source + target, "f", 1, "response", f"http://{source}", START, 200, None, None, anchors(f"http://{target}"))
+        for source, target in edges
+    ]
     directory = [("http://z", "Arts"), ("http://y", "News"), ("http://unlinked", "Games"), ("http://i", None)]
-    lines = [("0.0.0.0 z y unlinked",)]
-    return write_snapshot(tmp_path_factory.mktemp("chain"), warc_records=records, url_directory=directory, ad_host_lines=lines)
+    lines, folder = [("0.0.0.0 z y unlinked",)], tmp_path_factory.mktemp("chain")
+    return write_snapshot(folder, warc_records=records, url_directory=directory, ad_host_lines=lines)
 
 
 @pytest.fixture(params=["sample_snapshot", "odd_snapshot", "chain_snapshot", "empty_snapshot"])
@@ -43,6 +49,26 @@ def test_a_long_chain_is_one_component(spark):
     assert bag(connected_components(keep(frame(spark, edges, EDGES)))) == bag(models.components(edges))
 
 
+def test_components_that_no_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(components, "PAIRS_AT_ONCE", 20)
+    rng = random.Random(4)
+    edges = [(f"a{rng.randrange(700)}", f"b{rng.randrange(700)}") for _ in range(800)]
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert bag(connected_components(frame(spark, edges, EDGES).repartition(5))) == bag(models.components(edges))
+
+
+@pytest.mark.parametrize("extra", [[], [("c", "dead end"), ("a", "another")]], ids=["no dead ends", "dead ends"])
+def test_pagerank_follows_its_definition(spark, extra):
+    edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), *extra]
+    outgoing, incoming = Counter(source for source, _ in edges), Counter(target for _, target in edges)
+    ranks = dict.fromkeys(incoming, 1 / len(incoming))
+    for _ in range(3):
+        shared = (0.5 + 0.5 * sum(rank for site, rank in ranks.items() if not outgoing[site])) / len(ranks)
+        ranks = {site: shared + 0.5 * sum(ranks[s] / outgoing[s] for s, t in edges if t == site) for site in ranks}
+    expected = [(site, incoming[site], outgoing[site], rank) for site, rank in ranks.items()]
+    assert bag(pagerank(frame(spark, edges, EDGES), iterations=3, damping=0.5)) == bag(expected)
+
+
 def test_ad_distances_match_the_model(spark, snapshot):
     edges, targets = models.site_edges(snapshot), defaultdict(set)
     for source, target in edges:
@@ -56,11 +82,13 @@ def test_propagated_categories_match_the_model(spark, snapshot):
     around = models.neighbours(models.site_edges(snapshot))
     seeds = {host: category for host, _, category, *_ in bag(run_sql(snapshot, HOST_CATEGORY)) if category}
     reached = models.spread(around, seeds, lambda heard: min(heard, key=lambda value: (-heard.count(value), value)))
-    assert bag(graph.category_propagation(spark, snapshot)) == bag((site, *reached.get(site, (None, None))) for site in around)
+    expected = [(site, *reached.get(site, (None, None))) for site in around]
+    assert bag(graph.category_propagation(spark, snapshot)) == bag(expected)
 
 
 def test_redirect_chains_of_every_length_and_loops(spark, tmp_path):
-    hops = [*pairwise(f"long{n}" for n in range(70)), *pairwise([*(f"ring{n}" for n in range(40)), "ring30"]), ("self", "self")]
+    into_ring = [*(f"ring{n}" for n in range(40)), "ring30"]
+    hops = [*pairwise(f"long{n}" for n in range(70)), *pairwise(into_ring), ("self", "self")]
     records = [(old, "f", 1, "response", f"http://{old}", START, 301, None, f"http://{new}", None) for old, new in hops]
     records.append(("end", "f", 1, "response", "http://long69", START, 404, None, "http://ignored", None))
     snapshot = write_snapshot(tmp_path, warc_records=records)
@@ -74,7 +102,8 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     groups = [[f"g{group}-{member:02d}" for member in range(15)] for group in range(8)]
     edges = [pair for group in groups for pair in combinations(group, 2) if rng.random() < 0.6]
     edges += [(first[0], second[1]) for first, second in pairwise(groups)]
-    edges += [(site, "hub") for group in groups for site in group] + list(combinations(["farm-a", "farm-b", "farm-c"], 2))
+    edges += [(site, "hub") for group in groups for site in group]
+    edges += combinations(["farm-a", "farm-b", "farm-c"], 2)
     found = {row.site: row for row in communities(frame(spark, edges, EDGES)).collect()}
     assert all(found[site].community == group[0] for group in groups for site in group)
     assert found["farm-c"][1:] == ("farm-a", 3, 1.0)

@@ -8,7 +8,7 @@ from linkatlas.queries import archives, gold
 from linkatlas.queries.gold_sql import GOLD_HOSTS
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.gold_table import read_gold
-from linkatlas.sources.snapshot import read_table, restore
+from linkatlas.sources.snapshot import LOOKUP_TABLES, read_table, restore
 from linkatlas.sources.url_table import append_urls, read_ledger, read_urls
 from tests import models
 from tests.support import assert_matches_sql, bag, gzipped, page_record, put_file, table_rows, write_snapshot
@@ -24,7 +24,9 @@ def test_quick_ingest_matches_the_model(spark, snapshot):
         if found := models.links(text):
             first_pages.setdefault(path, (number, found))
     expected = [
-        (path, url, number, max(map(len, found)) <= 500) for path, (number, found) in first_pages.items() for url in found
+        (path, url, number, max(map(len, found)) <= 500)
+        for path, (number, found) in first_pages.items()
+        for url in found
     ]
     assert bag(archives.ingest_first_page_links(spark, snapshot)) == bag(expected)
 
@@ -35,7 +37,8 @@ def test_quick_ingest_reports_rejected_files_and_records_every_file(spark, odd_s
     job.ingest(spark, folder, extract=job.links_of_first_page)
     rejected = spark.read.parquet(folder.file_problems).where("problem LIKE 'rejected%'").select("path")
     assert bag(rejected) == bag([("warc/segment=8/long-links",), ("warc/segment=8/only-long",)])
-    assert bag(read_ledger(spark, folder.ledger)) == bag((f"{tmp_path}/{path}",) for path in models.archives(odd_snapshot))
+    lines = [(f"{tmp_path}/{path}",) for path in models.archives(odd_snapshot)]
+    assert bag(read_ledger(spark, folder.ledger)) == bag(lines)
 
 
 class Stopped(Exception):
@@ -62,7 +65,8 @@ def test_a_stopped_run_loses_and_doubles_nothing(spark, odd_snapshot, tmp_path,
     assert all(time is not None for _, _, time in after - before)
     assert len({row[0] for row in after}) == after.total()
     recorded = bag(read_ledger(spark, folder.ledger)) - bag(read_table(spark, odd_snapshot, "processed_files"))
-    assert recorded == bag((f"{tmp_path}/{path}",) for path in models.archives(odd_snapshot) if not path.endswith("/f1"))
+    pending = [path for path in models.archives(odd_snapshot) if not path.endswith("/f1")]
+    assert recorded == bag((f"{tmp_path}/{path}",) for path in pending)
     assert spark.read.parquet(folder.long_links).count() == 2
 
     assert job.ingest(spark, folder) == []
@@ -80,7 +84,7 @@ def test_a_half_written_batch_is_replaced(spark, tmp_path):
 
 def grown_snapshot(snapshot, folder):
     """The snapshot with the links of its pending archives added to the URL table."""
-    names = ("crawled_urls", "cctld_map", "dns_lookups", "ip_replies", "iso_countries", "url_directory", "ad_host_lines")
+    names = ("crawled_urls", *LOOKUP_TABLES)
     tables = {name: [tuple(row.values()) for row in table_rows(snapshot, name)] for name in names}
     tables["crawled_urls"] += [(0, url, None) for url in models.pending_links(snapshot)]
     return write_snapshot(folder, **tables)

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from linkatlas.operators.asof import SHORT_HISTORY, as_of
 from linkatlas.operators.joins import lookup
-from linkatlas.operators.ordered import latest, previous, row_no, running, smallest, total
+from linkatlas.operators.ordered import latest, previous, row_no, running, running_overall, smallest, total
+from linkatlas.operators.skew import hot_keys
 from linkatlas.queries import gold, graph, links, urls
 from linkatlas.sources.scratch import Scratch, keep, shared_folder
 from tests.support import bag, final_plan, frame
 
 
 def largest_task_share(rows):
-    sizes = [row["count"] for row in keep(rows.withColumn("task", F.spark_partition_id())).groupBy("task").count().collect()]
+    tasks = keep(rows.withColumn("task", F.spark_partition_id())).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -28,6 +30,13 @@ def skewed(spark):
     return spark.range(20_000).select("id", key.alias("key"))
 
 
+def test_only_keys_with_a_large_share_and_many_rows_are_hot(spark, skewed):
+    assert bag(skewed.where(hot_keys(skewed, ["key"])).select("key").distinct()) == bag([(7,), (None,)])
+    assert hot_keys(skewed.where("id < 2000"), ["key"]) is None
+    assert hot_keys(spark.range(1_000_000).selectExpr("id % 100 AS key"), ["key"]) is None
+    assert hot_keys(skewed.limit(0), ["key"]) is None
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_join_and_is_balanced(spark, skewed, how, as_if_large):
     table = spark.range(2000).selectExpr("id div 2 AS key", "id AS value")
@@ -43,22 +52,27 @@ def test_a_lookup_broadcasts_only_a_table_of_known_small_size(spark, skewed):
     assert "Broadcast" not in large._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("groups", [["key"], []])
+@pytest.mark.parametrize("groups", [["key"], []], ids=["grouped", "overall"])
 def test_running_values_carry_across_slices(spark, groups, as_if_large):
     rng = random.Random(5)
-    rows = [(rng.choice(["hot"] * 6 + [None] * 3 + [f"k{n % 9}"]), n, rng.choice([None] * 150 + [-n])) for n in range(1500)]
+    frequent = ["hot"] * 6 + [None] * 3
+    rows = [(rng.choice([*frequent, f"k{n % 9}"]), n, rng.choice([None] * 150 + [-n])) for n in range(1500)]
     expected, seen = [], defaultdict(list)
     for key, number, mark in reversed(rows):
         before = seen[key if groups else None]
         earlier = [mark for _, mark in before if mark is not None]
         before.append((number, mark))
         marks = earlier + [mark] * (mark is not None)
-        folded = len(before), sum(n for n, _ in before), min(marks, default=None), (marks or [None])[-1], (earlier or [None])[-1]
-        expected.append((key, number, mark, *folded))
+        folded = len(before), sum(n for n, _ in before), min(marks, default=None)
+        expected.append((key, number, mark, *folded, (marks or [None])[-1], (earlier or [None])[-1]))
 
     mark = F.col("mark")
     values = {"a": row_no(), "b": total(F.col("number")), "c": smallest(mark), "d": latest(mark), "e": previous(mark)}
-    actual = running(frame(spark, rows, "key string, number int, mark int"), groups, [F.desc("number")], **values)
+    table, order = frame(spark, rows, "key string, number int, mark int"), [F.desc("number")]
+    if groups:
+        actual = running(table, groups, order, hot_keys(table, groups), **values)
+    else:
+        actual = running_overall(table, order, **values)
     assert bag(actual) == bag(expected)
     assert largest_task_share(actual) < 0.45
 
@@ -66,8 +80,13 @@ def test_running_values_carry_across_slices(spark, groups, as_if_large):
 @pytest.mark.parametrize("hot_entries", [5, 10 * SHORT_HISTORY])
 def test_as_of_finds_the_latest_entry_in_short_and_long_histories(spark, hot_entries, as_if_large):
     rng = random.Random(9)
-    log = [(key, time, rng.choice([None, time])) for key, count in [("hot", hot_entries), ("cold", 3)] for time in rng.sample(range(100, 900), count)]
-    rows = [(n, rng.choice(["hot", "hot", "cold", "other", None]), rng.choice([None, *range(0, 1000, 7)])) for n in range(1500)]
+    log = [
+        (key, time, rng.choice([None, time]))
+        for key, count in [("hot", hot_entries), ("cold", 3)]
+        for time in rng.sample(range(100, 900), count)
+    ]
+    keys, times = ["hot", "hot", "cold", "other", None], [None, *range(0, 1000, 7)]
+    rows = [(n, rng.choice(keys), rng.choice(times)) for n in range(1500)]
 
     def known(key, at):
         entries = [entry for entry in log if entry[0] == key and at is not None and entry[1] <= at]
@@ -78,7 +97,10 @@ def test_as_of_finds_the_latest_entry_in_short_and_long_histories(spark, hot_ent
     assert bag(actual) == bag((*row, known(*row[1:])) for row in rows + rows[:50])
 
 
-@pytest.mark.parametrize("query", [links.page_links, links.offsite_links, links.links_per_file, links.resolved_relative_links, graph.site_link_graph])
+@pytest.mark.parametrize(
+    "query",
+    [links.page_links, links.offsite_links, links.links_per_file, links.resolved_relative_links, graph.site_link_graph],
+)
 def test_pages_are_read_and_parsed_once_in_the_jvm(spark, odd_snapshot, query):
     plan = final_plan(query(spark, odd_snapshot))
     assert plan.count("FileScan") == plan.count(r"(?s)\G") == 1
@@ -102,7 +124,8 @@ def test_scratch_tables_go_with_their_block(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

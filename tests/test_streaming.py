@@ -38,7 +38,8 @@ def feed(spark, odd_snapshot, tmp_path):
 
     def deliver(job, batches, source=url_stream, static=None):
         def run():
-            job(source(spark, landing), static or snapshot_lookups(spark, odd_snapshot), output, checkpoint).awaitTermination()
+            tables = static or snapshot_lookups(spark, odd_snapshot)
+            job(source(spark, landing), tables, output, checkpoint).awaitTermination()
 
         for batch in batches:
             batch.write.parquet(landing, mode="append")
@@ -70,13 +71,14 @@ def test_each_new_link_comes_out_once(spark, feed, odd_snapshot):
     records, known = (read_table(spark, odd_snapshot, name) for name in ("warc_records", "crawled_urls"))
     batches = [records.limit(0), records.where("record_no > 3"), records.where("record_no < 6")]
     output = feed(urls.emit_new_urls, batches, record_stream, known)
-    links = {url for row in models.responses(odd_snapshot).values() for url in models.links(row["body"]) if len(url) <= 500}
-    new = links - {row["url"] for row in table_rows(odd_snapshot, "crawled_urls")}
+    links = {url for row in models.responses(odd_snapshot).values() for url in models.links(row["body"])}
+    new = {url for url in links if len(url) <= 500} - {row["url"] for row in table_rows(odd_snapshot, "crawled_urls")}
     assert bag(spark.read.parquet(output).drop("batch")) == bag((url, models.primary_link(url)) for url in new)
 
 
 def at_hours(spark, url, *hours):
-    return frame(spark, [(0, url, None if hour is None else START + timedelta(hours=hour)) for hour in hours], schemas.URLS)
+    times = [None if hour is None else START + timedelta(hours=hour) for hour in hours]
+    return frame(spark, [(0, url, time) for time in times], schemas.URLS)
 
 
 def test_late_rows_correct_their_hour(spark, feed, as_if_large):
@@ -89,10 +91,12 @@ def test_late_rows_correct_their_hour(spark, feed, as_if_large):
 
 def test_a_late_row_joins_two_spells(spark, feed):
     just_over = 96 + 1 / 3_600_000_000
-    first = at_hours(spark, "http://ads.test", 0, 48, 48, 72, just_over, None).union(at_hours(spark, "http://both.test", 0))
+    first = at_hours(spark, "http://ads.test", 0, 48, 48, 72, just_over, None)
+    first = first.union(at_hours(spark, "http://both.test", 0))
     last_spell = ("ads.test", START + timedelta(hours=just_over), START + timedelta(hours=just_over), 1)
+    middle_spell = ("ads.test", START + timedelta(days=2), START + timedelta(days=3), 3)
     assert bag(spark.read.parquet(feed(monitors.ad_host_spells, [first]))) == bag(
-        [("ads.test", START, START, 1), ("ads.test", START + timedelta(days=2), START + timedelta(days=3), 3), last_spell]
+        [("ads.test", START, START, 1), middle_spell, last_spell]
     )
     assert bag(spark.read.parquet(feed(monitors.ad_host_spells, [at_hours(spark, "http://ads.test", 24)]))) == bag(
         [("ads.test", START, START + timedelta(days=3), 5), last_spell]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkatlas import schemas
+from linkatlas.operators.stored_urls import rows_with_new_ids
 from linkatlas.plans import incremental, tables, url_upkeep
 from linkatlas.queries.gold_sql import GOLD_HOSTS
 from linkatlas.queries.urls_sql import SILVER_URLS, STORABLE_URL_ROWS
@@ -49,6 +50,12 @@ def test_silver_takes_late_rows_and_rewrites_none(spark, urls, odd_snapshot, tmp
     assert_matches_sql(incremental.read_appended_silver(spark, path), odd_snapshot, expected)
 
 
+def test_new_ids_are_found_in_ranges_of_equal_size(spark):
+    known = spark.range(-40_000, 60_000).where("id NOT IN (-5, 20000)")
+    offered = spark.range(-40_000, 60_001).where("id <> 20001")
+    assert bag(rows_with_new_ids(offered, known)) == bag([(-5,), (20_000,), (60_000,)])
+
+
 def test_a_rebuilt_silver_table_is_not_appended_to(urls, tmp_path):
     tables.build_silver(urls, str(tmp_path))
     with pytest.raises(ValueError, match="rebuilt as a whole"):
@@ -73,7 +80,9 @@ def test_merged_deliveries_equal_a_rebuild(spark, urls, lookups, odd_snapshot, t
 
 
 @pytest.mark.parametrize("stop_in", ["write_by_country", "touch"])
-def test_a_stopped_merge_is_finished_and_counts_once(spark, urls, lookups, odd_snapshot, tmp_path, monkeypatch, stop_in):
+def test_a_stopped_merge_is_finished_and_counts_once(
+    spark, urls, lookups, odd_snapshot, tmp_path, monkeypatch, stop_in
+):
     path = str(tmp_path / "gold")
     first, second, third = (urls.where(ids) for ids in ("id < 300", "id BETWEEN 300 AND 900", "id > 900"))
     tables.build_gold(first, lookups, path)
@@ -102,13 +111,17 @@ def test_a_refresh_rewrites_only_the_countries_that_change(spark, lookups, tmp_p
         names = [(f"{name}.test", START, "NOERROR", [], [name]) for name in codes]
         replies = [(name, START, f'{{"country": "{code}"}}') for name, code in codes.items()]
         return replace(
-            lookups, dns_lookups=frame(spark, names, schemas.DNS_LOOKUPS), ip_replies=frame(spark, replies, schemas.IP_REPLIES)
+            lookups,
+            dns_lookups=frame(spark, names, schemas.DNS_LOOKUPS),
+            ip_replies=frame(spark, replies, schemas.IP_REPLIES),
         )
 
     tables.build_gold(urls, located(moves="XB"), path)
     untouched = data_files(f"{path}/country=Aland")
     moved = incremental.refresh_countries(spark, located(moves="XC", found="XD"), path)
-    assert bag(moved) == bag([("moves.test", "B/land (East=West)", "Côte d'C, 100% of", 1), ("found.test", None, "1.50", 1)])
+    assert bag(moved) == bag(
+        [("moves.test", "B/land (East=West)", "Côte d'C, 100% of", 1), ("found.test", None, "1.50", 1)]
+    )
     assert bag(read_gold(spark, path).select("country")) == bag([("Aland",), ("Côte d'C, 100% of",), ("1.50",)])
 
     assert incremental.refresh_countries(spark, located(), path).count() == 2

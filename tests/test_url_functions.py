@@ -41,6 +41,7 @@ def test_primary_link_keeps_the_host_as_written(spark):
 
 def test_hosts_of_random_urls_match_the_model(spark):
     texts = random_texts(["://", "://", *":/.?#@aZÉ08 \n "], 6000, 12)
+    texts |= {f"https://{text}" for text in texts}
     expected = {text: (models.primary_link(text), models.site(text)) for text in texts}
     assert evaluate(spark, texts, urls.primary_link("text"), urls.site("text")) == expected
 
@@ -82,7 +83,8 @@ def test_relative_links_resolve_as_the_standard_shows(spark):
 def test_random_relative_links_match_the_model(spark):
     bases = ["http://h", "https://h?q", "http://h/a/../b//c?q#f", "http://", "http://h/a\n/b/"]
     pairs = [(base, link) for base in bases for link in random_texts(["/", "/", ".", "..", *"a1:?#\n"], 1500, 9)]
-    resolved = frame(spark, pairs, "base string, link string").select("*", resolve(uri_parts("base"), uri_parts("link")))
+    rows = frame(spark, pairs, "base string, link string")
+    resolved = rows.select("*", resolve(uri_parts("base"), uri_parts("link")))
     assert bag(resolved) == bag((base, link, models.resolve(base, link)) for base, link in pairs)
 
 
@@ -91,12 +93,14 @@ def test_addresses(spark):
     invalid = ["1.2.3", "1.2.3.4.5", "1.2.3.256", "01.2.3.4", "1.2.3.4\n", " 1.2.3.4", "1.2.3.٤", ""]
     number = address_number("text")
     assert evaluate(spark, valid, number, leading_bits(number, F.lit(8))) == valid
-    assert evaluate(spark, [*valid, *invalid], is_address(F.col("text"))) == {a: (a in valid,) for a in [*valid, *invalid]}
+    verdicts = {text: (text in valid,) for text in [*valid, *invalid]}
+    assert evaluate(spark, verdicts, is_address(F.col("text"))) == verdicts
 
 
 def test_replies_are_read_as_strictly_as_json_demands(spark):
     whole = '{"a": [1.5, {"country": "N"}], "country": "X\\u00e9", "network": 7, "b": true}'
-    mangled = [whole[:cut] + extra + whole[cut + drop :] for cut in range(80) for extra in ["", *",]}\"'0\t"] for drop in (0, 1)]
+    extras = ["", *",]}\"'0\t"]
+    mangled = [whole[:cut] + extra + whole[cut + drop :] for cut in range(80) for extra in extras for drop in (0, 1)]
     texts = {*mangled, *(whole[:cut] for cut in range(80)), "[]", "null", "1", '"x"', f"[{whole}]", f"{whole},{whole}"}
 
     def model(text):
