@@ -1,5 +1,7 @@
 """IPv4 addresses, networks, and the replies of an address-location service."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ ADDRESS_BITS = 32
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_WRAPPED_REPLY = "items array<struct<country: variant, network: variant, checksum: string>>, fault string"
+_WRAPPED_REPLY = "items array<struct<country: variant, network: variant, mark: string>>, fault string"
+_END_MARK = uuid.uuid4().hex
 
 
 def is_address(text: Column) -> Column:
@@ -36,18 +39,13 @@ def parse_reply(body: Column | str) -> Column:
     """A struct of the top-level 'country' and 'network' strings; null unless the body is exactly one JSON object.
 
     Spark's JSON readers ignore whatever follows the first value. So the body is read as the first item of a list,
-    and counts only if the second item is the checksum that was put after it.
+    and counts only if the second item is the unguessable mark that was put after it.
     """
-    checksum = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit(',{"checksum":"'), checksum, F.lit('"}]}'))
-
-    def first_if_whole(parsed: Column) -> Column:
-        reply, after = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
-        whole = parsed.fault.isNull() & reply.isNotNull() & (after.checksum == checksum)
-        return F.when(whole, F.struct(*(_if_string(reply[name]).alias(name) for name in ("country", "network"))))
-
-    # Passing the result through a lambda parses the body once, however often its parts are used.
-    return F.get(F.transform(F.array(F.from_json(wrapped, _WRAPPED_REPLY, _STRICT_JSON)), first_if_whole), 0)
+    wrapped = F.concat(F.lit('{"items":['), body, F.lit(f',{{"mark":"{_END_MARK}"}}]}}'))
+    parsed = F.from_json(wrapped, _WRAPPED_REPLY, _STRICT_JSON)
+    reply, after = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
+    is_whole = parsed.fault.isNull() & reply.isNotNull() & (after.mark == _END_MARK)
+    return F.when(is_whole, F.struct(*(_if_string(reply[name]).alias(name) for name in ("country", "network"))))
 
 
 def _if_string(value: Column) -> Column:

@@ -36,7 +36,8 @@ def latest_lookups(dns_lookups: DataFrame) -> DataFrame:
 
 
 def _parsed(replies: DataFrame) -> DataFrame:
-    return replies.select("ip", "fetched_at", once(parse_reply("body")).alias("reply")).select(
+    parsed = replies.select("ip", "fetched_at", parse_reply("body").alias("reply"))
+    return parsed.withColumn("reply", once(F.col("reply"))).select(
         "ip",
         "fetched_at",
         F.col("reply").isNotNull().alias("is_valid"),

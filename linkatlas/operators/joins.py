@@ -21,6 +21,8 @@ def lookup(
     Salting reads ``rows`` twice, so it stores them first, unless ``stored`` says that they come straight from files.
     """
     keys = [on] if isinstance(on, str) else on
+    if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
+        raise TypeError(f"The keys {keys} need the same types on both sides, because hot keys are known by their hash")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if not stored and not rows.isStreaming:

@@ -119,21 +119,17 @@ def link_yield(records: DataFrame) -> DataFrame:
         F.when(is_response, F.struct("record_no", "record_id")).alias("page"),
         absolute_links(F.when(is_response, F.col("body"))).alias("links"),
     ).distinct()
-    # Each page adds a null url beside its links. That row carries the page's own figures through both aggregations.
-    rows = pages.select("path", "page", F.array_size("links").alias("size"), "links").select(
-        "path", "page", "size", F.explode_outer(F.array_append("links", F.lit(None))).alias("url")
+    is_linking = F.array_size("links") > 0
+    first_page_links = F.min_by(F.array_size("links"), F.when(is_linking, F.col("page")))
+    by_page = pages.groupBy("path").agg(
+        F.count("page").alias("responses"),
+        F.count_if(is_linking).alias("linking_pages"),
+        F.coalesce(first_page_links, F.lit(0)).cast("bigint").alias("first_page_links"),
     )
-    is_page = F.col("url").isNull() & F.col("page").isNotNull()
-    is_linking_page = is_page & (F.col("size") > 0)
-    per_link = rows.groupBy("path", "url").agg(
-        F.count_if(is_page).alias("responses"),
-        F.count_if(is_linking_page).alias("linking_pages"),
-        F.min(F.when(is_linking_page, F.struct("page", "size"))).alias("first_page"),
-    )
-    return per_link.groupBy("path").agg(
-        F.sum("responses").alias("responses"),
-        F.sum("linking_pages").alias("linking_pages"),
-        F.count("url").alias("links"),
-        F.count_if(~fits_url_table("url")).alias("long_links"),
-        F.coalesce(F.min("first_page")["size"], F.lit(0)).cast("bigint").alias("first_page_links"),
+    file_links = pages.select(F.col("path").alias("file"), F.explode_outer("links").alias("url")).distinct()
+    by_link = file_links.groupBy("file").agg(
+        F.count("url").alias("links"), F.count_if(~fits_url_table("url")).alias("long_links")
     )
+    # Neither side filters the pages, not even for nulls, so that the two share one scan and shuffle.
+    both = by_page.join(by_link, F.col("path").eqNullSafe(F.col("file")))
+    return both.select("path", "responses", "linking_pages", "links", "long_links", "first_page_links")

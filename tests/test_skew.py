@@ -46,6 +46,11 @@ def test_a_salted_lookup_equals_a_join_and_is_balanced(spark, skewed, how, as_if
     assert largest_task_share(joined) < 0.25
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark, skewed):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(skewed, spark.range(10).selectExpr("int(id) AS key"), "key")
+
+
 def test_a_lookup_broadcasts_only_a_table_of_known_small_size(spark, skewed):
     assert "Broadcast" in final_plan(lookup(skewed, spark.range(10).toDF("key"), "key"))
     large = lookup(skewed, spark.range(10**10).toDF("key"), "key")
