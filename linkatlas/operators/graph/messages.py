@@ -1,16 +1,20 @@
 """Sending each site's value along its edges, many times over the same edges."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.operators.skew import Salting
+from linkatlas.session import configured
 from linkatlas.sizing import fits_broadcast, task_count
 
 Send = Callable[[DataFrame], DataFrame]
 
+# Equal steps within one query then run the same generated class, which the JVM compiles only once.
+_SHARED_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 
 def forwards(edges: DataFrame) -> DataFrame:
     """Channels from each linking site to the sites that it links to."""
@@ -29,25 +33,13 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def messenger(channels: DataFrame) -> Iterator[Send]:
-    """Give a function that joins one row per ``site`` to that site's stored ``sender`` -> ``receiver`` channels.
-
-    The channels are salted, partitioned and sorted once, and cached; each call then shuffles only the values. A hub's
-    channels lie in many partitions, and a lost partition is rebuilt from the stored table. A table that is too small
-    to occupy the cores is broadcast instead.
-    """
-    tasks = task_count(channels)
-    if tasks < channels.sparkSession.sparkContext.defaultParallelism and fits_broadcast(channels):
-        yield lambda values: F.broadcast(channels).join(values.withColumnRenamed("site", "sender"), "sender")
-        return
-
-    salting = Salting.of(channels, ["sender"])
+def _through_cache(channels: DataFrame) -> Iterator[Send]:
+    salting, tasks = Salting.of(channels, ["sender"]), task_count(channels)
     keys = salting.join_keys
     laid_out = salting.scatter(channels).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
 
     def send(values: DataFrame) -> DataFrame:
-        addressed = salting.replicate(values.withColumnRenamed("site", "sender")).repartition(tasks, *keys)
-        return salting.join(laid_out.hint("merge"), addressed, "inner")
+        return salting.join(laid_out.hint("merge"), salting.replicate(values).repartition(tasks, *keys), "inner")
 
     try:
         # The planner learns how the cache is partitioned only once it is filled.
@@ -55,3 +47,20 @@ def messenger(channels: DataFrame) -> Iterator[Send]:
         yield send
     finally:
         laid_out.unpersist()
+
+
+@contextmanager
+def messenger(channels: DataFrame) -> Iterator[Send]:
+    """Give a function that joins one row per ``site`` to that site's stored ``sender`` -> ``receiver`` channels.
+
+    The channels are salted, partitioned and sorted once, and cached; each call then shuffles only the values. A hub's
+    channels lie in many partitions, and a lost partition is rebuilt from the stored table. A table that is too small
+    to occupy the cores is broadcast instead.
+    """
+    spark = channels.sparkSession
+    if task_count(channels) < spark.sparkContext.defaultParallelism and fits_broadcast(channels):
+        route = nullcontext(lambda values: F.broadcast(channels).join(values, "sender"))
+    else:
+        route = _through_cache(channels)
+    with configured(spark, _SHARED_CODE), route as send:
+        yield lambda values: send(values.withColumnRenamed("site", "sender"))

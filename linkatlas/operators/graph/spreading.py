@@ -56,5 +56,5 @@ def ad_distances(edges: DataFrame, ad_lines: DataFrame) -> DataFrame:
 def propagated_categories(edges: DataFrame, directory: DataFrame) -> DataFrame:
     """Each site's category from the directory, or else the commonest among its nearest categorised neighbours."""
     seeds = host_categories(directory).toDF("site", "value")
-    reached = spread(edges, keep(both_ways(edges)), seeds, lambda value: F.mode(value, deterministic=True))
+    reached = spread(edges, both_ways(edges), seeds, lambda value: F.mode(value, deterministic=True))
     return reached.selectExpr("site", "value AS category", "step AS round_no")

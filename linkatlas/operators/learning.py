@@ -4,6 +4,7 @@ The model is a table of word weights, and scoring is a join. Neither the vocabul
 fit anywhere. Weights are whole numbers, so their sums, and with them the predictions, don't depend on partitioning.
 """
 
+import math
 import string
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +21,10 @@ from linkatlas.sources.scratch import keep, keeps_only_result
 
 # Every word is treated as if it had also been seen on this many hosts of average labels.
 SMOOTHING = 2.0
-# A word is used only if enough hosts have it, and one label has it more often than chance by this log-likelihood ratio.
+# A word counts for or against a label only if enough hosts have it, it changes the label's probability by a clear
+# factor (the lift), and that is unlikely to be chance (the surprise, a log-likelihood ratio).
 MIN_HOSTS_PER_WORD = 2
+MIN_LIFT = 1.5
 MIN_SURPRISE = 4.0
 STEM_LENGTHS = (2, 3, 4, 5)
 
@@ -60,22 +63,23 @@ def host_words(urls: DataFrame) -> DataFrame:
 
 
 def fit(words: DataFrame, labels: DataFrame) -> DataFrame:
-    """The model: a ``weight`` per telling ``word`` and ``label`` seen together, from rows of ``host`` and ``label``."""
+    """The model: a ``weight`` per telling pair of ``word`` and ``label``, from rows of ``host`` and ``label``."""
     counts = keep(lookup(words, labels, "host", "inner", stored=True).groupBy("word", "label").count())
     count, is_prior = F.col("count"), F.col("word") == _PRIOR
     sizes = counts.where(is_prior)
     priors = sizes.select("label", (count / sizes.agg(F.sum("count")).scalar()).alias("prior"))
 
     # A word has one row per label at most.
-    by_word = Window.partitionBy("word")
-    counts = lookup(counts, priors, "label", "inner", stored=True).withColumn("hosts", F.sum(count).over(by_word))
-    expected = F.col("hosts") * F.col("prior")
-    counts = counts.withColumn("surprise", F.max(count * F.log(count / expected) - count + expected).over(by_word))
-    telling = counts.where(is_prior | (F.col("hosts") >= MIN_HOSTS_PER_WORD) & (F.col("surprise") >= MIN_SURPRISE))
-
-    # This is the word's log-likelihood, less the part that is the same for all labels. So unseen pairs weigh nothing.
-    weight = F.when(is_prior, F.log("prior")).otherwise(F.log1p(count / (SMOOTHING * F.col("prior"))))
-    return keep(telling.select("word", "label", F.round(weight * _WEIGHT_UNIT).cast("bigint").alias("weight")))
+    counts = lookup(counts, priors, "label", "inner", stored=True)
+    counts = counts.withColumn("hosts", F.sum(count).over(Window.partitionBy("word")))
+    hosts, prior = F.col("hosts"), F.col("prior")
+    log_lift = F.log(count / (hosts * prior))
+    surprise = count * log_lift - count + hosts * prior
+    is_telling = (hosts >= MIN_HOSTS_PER_WORD) & (F.abs(log_lift) >= math.log(MIN_LIFT)) & (surprise >= MIN_SURPRISE)
+
+    smoothed_lift = (count / prior + SMOOTHING) / (hosts + SMOOTHING)
+    weight = F.round(F.log(F.when(is_prior, prior).otherwise(smoothed_lift)) * _WEIGHT_UNIT).cast("bigint")
+    return keep(counts.where(is_prior | is_telling).select("word", "label", weight.alias("weight")))
 
 
 def label_scores(words: DataFrame, model: DataFrame) -> DataFrame:
