@@ -92,7 +92,7 @@ def daily_discovery(urls: DataFrame) -> DataFrame:
     counts = ("url_count", "hosts", "new_hosts", "new_urls")
     return days.select(
         F.date_from_unix_date("day").alias("crawl_date"),
-        *(F.when(has_rows, F.col(name)).otherwise(0).alias(name) for name in counts),
+        *(F.coalesce(F.when(has_rows, F.col(name)), F.lit(0)).alias(name) for name in counts),
         "known_hosts",
     )
 

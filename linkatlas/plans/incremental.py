@@ -24,8 +24,11 @@ def append_silver(urls: DataFrame, path: str) -> None:
     if not all(name.startswith("run_no=") for name in names):
         raise ValueError(f"{path} holds a silver table that is rebuilt as a whole; append to a folder of its own")
     run_no = max((int(name.removeprefix("run_no=")) for name in names), default=0) + 1
-    new_rows = silver_rows(rows_with_new_ids(urls, read_parquet(spark, path, "id bigint")) if names else urls)
-    new_rows.withColumn("run_no", F.lit(run_no)).write.parquet(path, mode="append", partitionBy="run_no")
+    with Scratch(spark):
+        new_rows = silver_rows(rows_with_new_ids(urls, read_parquet(spark, path, "id bigint")) if names else urls)
+        new_rows.withColumn("run_no", F.lit(run_no)).write.parquet(path, mode="append", partitionBy="run_no")
+    # A run that finds nothing new still uses up its number.
+    make_folder(spark, f"{path}/run_no={run_no}")
 
 
 def read_appended_silver(spark: SparkSession, path: str) -> DataFrame:

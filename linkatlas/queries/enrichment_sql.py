@@ -128,12 +128,10 @@ FROM islands GROUP BY host, address, island
 URL_COUNTRY_AT_INSERT = f"""
 WITH resolved AS (
     SELECT id, primary_link, crawled_at, addresses[1] AS address
-    FROM ({SILVER_URLS}) LEFT JOIN dns_lookups ON host = primary_link AND resolved_at <= crawled_at
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY resolved_at DESC) = 1
+    FROM ({SILVER_URLS}) ASOF LEFT JOIN dns_lookups ON primary_link = host AND crawled_at >= resolved_at
 )
 SELECT id, primary_link, address, country
-FROM resolved LEFT JOIN ({_REPLIES}) ON ip = address AND fetched_at <= crawled_at
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+FROM resolved ASOF LEFT JOIN ({_REPLIES}) ON address = ip AND crawled_at >= fetched_at
 """
 
 HOST_CATEGORY = f"""

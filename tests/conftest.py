@@ -3,7 +3,7 @@ import os
 import pytest
 
 from linkatlas.session import build_session, configured
-from tests.odd_tables import odd_tables
+from tests.odd_tables import odd_tables, sparse_tables
 from tests.support import write_snapshot
 
 # With these, small data takes the paths of large data: nothing is broadcast, a few rows make a key hot, and
@@ -42,6 +42,11 @@ def odd_snapshot(spark, tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def sparse_snapshot(spark, tmp_path_factory):
+    return write_snapshot(tmp_path_factory.mktemp("sparse"), **sparse_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_snapshot(spark, tmp_path_factory):
     return write_snapshot(tmp_path_factory.mktemp("empty"))

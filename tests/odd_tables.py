@@ -190,3 +190,11 @@ def odd_tables():
         ],
         "iso_countries": [("XA", "Aland"), ("XB", "B/land (East=West)"), ("XC", "Côte d'C, 100% of"), ("XD", "1.50")],
     }
+
+
+def sparse_tables(seed=1):
+    """So few of the odd rows that most find no match, and a last day that only repeats an earlier URL."""
+    rng = random.Random(seed)
+    tables = {name: rng.sample(rows, min(len(rows) // 2, 25)) for name, rows in odd_tables().items()}
+    tables["crawled_urls"] += [(-100 - day, "http://ads.test", START + timedelta(days=day)) for day in (0, 45)]
+    return tables

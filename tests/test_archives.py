@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from itertools import product
 
 import pytest
 
@@ -58,6 +59,14 @@ def test_a_flipped_bit_never_gives_a_wrong_record():
         assert blocks_and_damage(first + corrupt + first) == ([b"first"], True)
 
 
+def test_a_record_from_a_member_that_is_corrupt_at_its_end_does_not_count():
+    member = gzipped(warc_record(b"block"))
+    for position, value in product(range(len(member) - 12, len(member)), range(256)):
+        content = member[:position] + bytes([value]) + member[position + 1 :] + member
+        records, is_damaged = models.archive_records(content)
+        assert blocks_and_damage(content) == ([block for _, block in records], is_damaged)
+
+
 def test_records_larger_than_any_buffer():
     blocks = [random.Random(1).randbytes(3_000_000), b"a" * 5_000_000, b"end"]
     records = [warc_record(block) for block in blocks]
