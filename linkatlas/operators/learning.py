@@ -1,36 +1,22 @@
-"""Learning a host's label from the words in its name and its URLs, by naive Bayes.
+"""Learning a host's category, and whether it serves ads, from the words in its name and its URLs."""
 
-The model is a table of word weights, and scoring is a join. Neither the vocabulary nor the words of one host need to
-fit anywhere. Weights are whole numbers, so their sums, and with them the predictions, don't depend on partitioning.
-"""
-
-import math
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.functions.text import text_after
 from linkatlas.functions.urls import primary_link, site
+from linkatlas.operators import naive_bayes
 from linkatlas.operators.ads import listed_sites
 from linkatlas.operators.categories import host_categories
-from linkatlas.operators.joins import lookup
+from linkatlas.operators.naive_bayes import PRIOR
 from linkatlas.operators.ordered import running_overall, total
 from linkatlas.sizing import across_cores
 from linkatlas.sources.scratch import keep, keeps_only_result
 
-# Every word is treated as if it had also been seen on this many hosts of average labels.
-SMOOTHING = 2.0
-# A word counts for or against a label only if enough hosts have it, it changes the label's probability by a clear
-# factor (the lift), and that is unlikely to be chance (the surprise, a log-likelihood ratio).
-MIN_HOSTS_PER_WORD = 2
-MIN_LIFT = 1.5
-MIN_SURPRISE = 4.0
 STEM_LENGTHS = (2, 3, 4, 5)
 
-_WEIGHT_UNIT = 1_000_000
-# A word that every host has. Its weights are the labels' prior probabilities.
-_PRIOR = ""
 _LETTERS = rf"[{string.ascii_lowercase}\x{{80}}-\x{{10FFFF}}]+"
 
 
@@ -55,63 +41,32 @@ def host_words(urls: DataFrame) -> DataFrame:
     Words come from what follows the host in its URLs, and from its name.
     """
     after_host = F.coalesce(text_after(text_after("url", "://"), "/"), F.lit(""))
-    url_words = F.array_append(F.regexp_extract_all(F.lower(after_host), F.lit(_LETTERS), 0), _PRIOR)
+    url_words = F.array_append(F.regexp_extract_all(F.lower(after_host), F.lit(_LETTERS), 0), PRIOR)
     pairs = urls.select("host", F.explode(url_words).alias("word")).distinct()
     # Each host has exactly one prior row, so that is where its name is taken apart.
-    words = F.when(F.col("word") == _PRIOR, F.array_append(_name_words("host"), _PRIOR)).otherwise(F.array("word"))
+    words = F.when(F.col("word") == PRIOR, F.array_append(_name_words("host"), PRIOR)).otherwise(F.array("word"))
     return keep(pairs.select("host", F.explode(words).alias("word"))).where(F.col("host").isNotNull())
 
 
-def fit(words: DataFrame, labels: DataFrame) -> DataFrame:
-    """The model: a ``weight`` per telling pair of ``word`` and ``label``, from rows of ``host`` and ``label``."""
-    counts = keep(lookup(words, labels, "host", "inner", stored=True).groupBy("word", "label").count())
-    count, is_prior = F.col("count"), F.col("word") == _PRIOR
-    sizes = counts.where(is_prior)
-    priors = sizes.select("label", (count / sizes.agg(F.sum("count")).scalar()).alias("prior"))
-
-    # A word has one row per label at most.
-    counts = lookup(counts, priors, "label", "inner", stored=True)
-    counts = counts.withColumn("hosts", F.sum(count).over(Window.partitionBy("word")))
-    hosts, prior = F.col("hosts"), F.col("prior")
-    log_lift = F.log(count / (hosts * prior))
-    surprise = count * log_lift - count + hosts * prior
-    is_telling = (hosts >= MIN_HOSTS_PER_WORD) & (F.abs(log_lift) >= math.log(MIN_LIFT)) & (surprise >= MIN_SURPRISE)
-
-    smoothed_lift = (count / prior + SMOOTHING) / (hosts + SMOOTHING)
-    weight = F.round(F.log(F.when(is_prior, prior).otherwise(smoothed_lift)) * _WEIGHT_UNIT).cast("bigint")
-    return keep(counts.where(is_prior | is_telling).select("word", "label", weight.alias("weight")))
-
-
-def label_scores(words: DataFrame, model: DataFrame) -> DataFrame:
-    """The log-probability of each label for each host, up to a constant per host, as ``score``."""
-    weighted = lookup(words, model, "word", "inner", stored=True)
-    return weighted.groupBy("host", "label").agg((F.sum("weight") / _WEIGHT_UNIT).alias("score"))
-
-
 @keeps_only_result
 def predict_categories(urls: DataFrame, directory: DataFrame) -> DataFrame:
     """Predict a category for held-out directory hosts ('test') and for linked hosts without one ('new')."""
     known = keep(host_categories(directory).toDF("host", "label"))
     all_urls = across_cores(urls.select("url").unionByName(directory.select("url")))
     words = host_words(all_urls.withColumn("host", primary_link("url")))
-    model = fit(words, known.where(~is_held_out("host")))
-
-    # A host has one score per category. They are added up in sorted order, so that the sum is always the same.
-    scores = label_scores(words, model).groupBy("host").agg(
-        F.min(F.struct(-F.col("score"), "label"))["label"].alias("predicted"),
-        F.sort_array(F.collect_list("score"), asc=False).alias("scores"),
-    )
-    odds_against = F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - F.get("scores", 0)))
-    predictions = scores.select("host", "predicted", (1 / odds_against).alias("confidence"))
+    model = naive_bayes.fit(words, known.where(~is_held_out("host")))
 
     linked = urls.select(primary_link("url").alias("host")).distinct().where(F.col("host") != "")
-    wanted = linked.join(known, "host", "left_anti").unionByName(known.where(is_held_out("host")), True)
-    return wanted.join(predictions, "host", "left").select(
+    wanted = linked.join(known, "host", "full").where(F.col("label").isNull() | is_held_out("host"))
+    scored = wanted.join(naive_bayes.scores(words, model).withColumn("best", F.array_max("scores")), "host", "left")
+    winner = F.array_position("scores", F.col("best")).cast("int")
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - F.col("best")))
+    return scored.select(
         F.col("host").alias("primary_link"),
         F.when(F.col("label").isNull(), "new").otherwise("test").alias("subset"),
         F.col("label").alias("category"),
-        "predicted",
-        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
+        F.element_at(F.lit(model.labels).cast("array<string>"), winner).alias("predicted"),
+        F.coalesce(1 / odds, F.lit(0.0)).alias("confidence"),
     )
 
 
@@ -120,14 +75,14 @@ def score_ad_sites(urls: DataFrame, ad_lines: DataFrame) -> DataFrame:
     """Score every linked site from 0 to 1 by how much it resembles the listed ad hosts among the training sites."""
     words = host_words(across_cores(urls.select("url")).withColumn("host", site("url")))
     listed = listed_sites(ad_lines, "host").withColumn("label", F.lit(True))
-    sites = words.where(F.col("word") == _PRIOR).select("host").join(listed, "host", "left").fillna(False, "label")
-    model = fit(words, sites.where(~is_held_out("host")))
+    sites = keep(words.where(F.col("word") == PRIOR).select("host").join(listed, "host", "left").fillna(False, "label"))
+    model = naive_bayes.fit(words, sites.where(~is_held_out("host")))
 
-    for_ad, against = (F.max(F.when(F.col("label") == label, F.col("score"))) for label in (True, False))
-    odds = label_scores(words, model).groupBy("host").agg((for_ad - against).alias("log_odds"))
+    by_label = F.map_from_arrays(F.lit(model.labels).cast("array<boolean>"), "scores")
+    log_odds = F.coalesce(by_label[True] - by_label[False], F.lit(0.0))
     # Naive Bayes is overconfident. The logistic function would round its strongest scores to 0 and 1, and tie them.
-    score = 0.5 + F.atan(F.coalesce("log_odds", F.lit(0.0))) / F.pi()
-    return sites.join(odds, "host", "left").select(
+    score = 0.5 + F.atan(log_odds) / F.pi()
+    return sites.join(naive_bayes.scores(words, model), "host", "left").select(
         F.col("host").alias("site"),
         F.when(is_held_out("host"), "test").otherwise("train").alias("subset"),
         F.col("label").alias("listed"),

@@ -2,6 +2,8 @@
 
 URLS = "id bigint, url string, crawled_at timestamp"
 SILVER = f"{URLS}, primary_link string, is_homepage boolean"
+ENRICHED_URLS = f"{SILVER}, category string, is_ad boolean"
+NEW_URLS = "url string, primary_link string"
 GOLD = "primary_link string, country string, frequency bigint, category string, is_ad boolean"
 GOLD_SITES = "site string, country string, frequency bigint, category string, is_ad boolean"
 

@@ -12,23 +12,26 @@ from linkatlas.operators.stored_urls import already_stored, silver_rows
 from linkatlas.plans.incremental import merge_delivery
 from linkatlas.sources.lookups import Lookups
 from linkatlas.sources.scratch import Scratch, keep
-from linkatlas.sources.storage import make_folder
+from linkatlas.sources.storage import make_folder, overwriting
 from linkatlas.streaming.run import start
 
-NEW_URLS = "url string, primary_link string"
-
 
 def enrich_urls(
     urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each URL row to a Parquet folder, exactly once, with its host, homepage flag, category and ad flag.
+    """Append each URL row with its host, homepage flag, category and ad flag, in one Parquet folder per batch.
 
-    The lookups are reduced to one row per host when the query starts, and not again for each batch.
+    The lookups are reduced to one row per host when the query starts. Each batch is joined to them on its own, so that
+    its hot hosts can be found, and a replayed batch overwrites its own folder.
     """
     labels = keep(host_labels(lookups.directory, lookups.ad_lines))
-    rows = silver_rows(urls)
-    enriched = lookup(rows, labels, "primary_link").fillna(False, "is_ad").select(*rows.columns, "category", "is_ad")
-    return start(enriched.writeStream.format("parquet").option("path", output), checkpoint, every)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = silver_rows(batch)
+        enriched = lookup(rows, labels, "primary_link", stored=True).fillna(False, "is_ad")
+        overwriting(enriched.select(*rows.columns, "category", "is_ad")).parquet(f"{output}/batch={batch_id}")
+
+    return start(urls.writeStream.foreachBatch(append), checkpoint, every)
 
 
 def upsert_gold(
@@ -58,11 +61,11 @@ def emit_new_urls(
         spark = batch.sparkSession
         make_folder(spark, output)
         # A replayed batch overwrites its own folder, so it must not count that folder as emitted.
-        emitted = spark.read.schema(f"{NEW_URLS}, batch bigint").parquet(output).where(F.col("batch") < batch_id)
+        emitted = spark.read.schema("url string, batch bigint").parquet(output).where(F.col("batch") < batch_id)
         with Scratch(spark):
             links = keep(distinct_links(batch).where(fits_url_table("url")))
             seen = already_stored(links, known_urls.select("url").unionByName(emitted.select("url")))
             new = links.join(seen, "url", "left_anti").withColumn("primary_link", primary_link("url"))
-            new.write.parquet(f"{output}/batch={batch_id}", mode="overwrite")
+            overwriting(new).parquet(f"{output}/batch={batch_id}")
 
     return start(records.select("rec_type", "body").writeStream.foreachBatch(emit), checkpoint, every)

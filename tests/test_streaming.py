@@ -60,7 +60,7 @@ def url_batches(spark, odd_snapshot):
 def test_enriched_rows_are_appended_once(spark, feed, url_batches, odd_snapshot, as_if_large):
     labels = {host: (category, is_ad) for host, _, category, is_ad in bag(run_sql(odd_snapshot, HOST_LABELS))}
     expected = [(*row, *labels[row[3]]) for row in bag(run_sql(odd_snapshot, SILVER_URLS))]
-    assert bag(spark.read.parquet(feed(urls.enrich_urls, url_batches))) == bag(expected)
+    assert bag(spark.read.parquet(feed(urls.enrich_urls, url_batches)).drop("batch")) == bag(expected)
 
 
 def test_upserted_gold_equals_a_rebuild(spark, feed, url_batches, odd_snapshot):
