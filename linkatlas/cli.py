@@ -51,6 +51,7 @@ def _summary(function: Callable) -> str:
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="linkatlas", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting; may repeat")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, command in COMMANDS.items():
         signature, summary = inspect.signature(command), _summary(command)
@@ -71,10 +72,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, on the active Spark session if there is one."""
     options = vars(build_parser().parse_args(arguments))
     command, output = COMMANDS[options.pop("command")], options.pop("output", None)
+    settings = {key: value for key, _, value in (setting.partition("=") for setting in options.pop("conf"))}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("linkatlas").setLevel(logging.INFO)
     try:
-        result = command(SparkSession.getActiveSession() or build_session(), **options)
+        result = command(SparkSession.getActiveSession() or build_session(settings=settings), **options)
     except (OSError, ValueError) as error:
         sys.exit(f"linkatlas: {error}")
     if output:

@@ -1,17 +1,18 @@
 """Setting up a data folder, and taking a snapshot of one for analysis."""
 
+import csv
+import io
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from linkatlas import schemas
 from linkatlas.plans.manifest import find_archives
 from linkatlas.sources.archives import intact, scan_decoded_records
-from linkatlas.sources.files import no_rows, read_lines, write_csv, write_lines
+from linkatlas.sources.files import read_lines
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.lookups import read_lookups
-from linkatlas.sources.storage import exists, make_folder
+from linkatlas.sources.storage import exists, make_folder, write_small_file
 from linkatlas.sources.url_table import read_ledger, read_urls
 
 log = logging.getLogger(__name__)
@@ -20,33 +21,32 @@ log = logging.getLogger(__name__)
 _OTHER_TLDS = {".ac": "SH", ".uk": "GB"}
 
 
-def standard_countries(spark: SparkSession) -> DataFrame:
-    """The ISO 3166 codes with their English names, as the Java runtime knows them."""
+def standard_countries(spark: SparkSession) -> dict[str, str]:
+    """The English name of each ISO 3166 code, as the Java runtime knows them."""
     locale = spark._jvm.java.util.Locale
-    rows = [(code, locale("", code).getDisplayCountry(locale.ENGLISH)) for code in locale.getISOCountries()]
-    return spark.createDataFrame(rows, schemas.ISO_COUNTRIES).coalesce(1)
+    return {code: locale("", code).getDisplayCountry(locale.ENGLISH) for code in locale.getISOCountries()}
 
 
-def standard_tld_map(countries: DataFrame) -> DataFrame:
-    """The TLDs of these countries: each one's code, and the few exceptions."""
-    others = [F.when(F.col("alpha2") == code, tld) for tld, code in _OTHER_TLDS.items()]
-    tlds = F.array_compact(F.array(F.concat(F.lit("."), F.lower("alpha2")), *others))
-    return countries.select("country", F.explode(tlds).alias("tld"))
+def _as_csv(schema: str, rows: list[tuple]) -> str:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([schemas.column_names(schema), *rows])
+    return text.getvalue()
 
 
 def prepare_folder(spark: SparkSession, folder: DataFolder) -> None:
     """Add the lookup files that the folder lacks: standard countries and TLDs, an empty directory and block list."""
     countries = standard_countries(spark)
+    tlds = {f".{code.lower()}": code for code in countries} | _OTHER_TLDS
     starters = {
-        folder.iso_countries: (write_csv, countries),
-        folder.tld_map: (write_csv, standard_tld_map(countries)),
-        folder.directory: (write_csv, no_rows(spark, schemas.DIRECTORY)),
-        folder.block_list: (write_lines, no_rows(spark, "line string")),
+        folder.iso_countries: _as_csv(schemas.ISO_COUNTRIES, list(countries.items())),
+        folder.tld_map: _as_csv(schemas.TLD_MAP, [(countries[code], tld) for tld, code in sorted(tlds.items())]),
+        folder.directory: _as_csv(schemas.DIRECTORY, []),
+        folder.block_list: "# One ad host per line, after an address and a space.\n",
     }
     make_folder(spark, folder.archives)
-    for path, (write, rows) in starters.items():
+    for path, text in starters.items():
         if not exists(spark, path):
-            write(rows, path)
+            write_small_file(spark, path, text)
             log.info("Created %s", path)
 
 

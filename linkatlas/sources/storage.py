@@ -1,6 +1,7 @@
 """Questions about folders, answered by the Hadoop file system that Spark itself uses for the path."""
 
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -42,6 +43,16 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
 
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create one file with this text, and the folders above it."""
+    filesystem, location = hadoop_path(spark, path)
+    # A checksum file beside it would make Spark refuse the file once someone has edited it by hand.
+    if filesystem.getScheme() == "file":
+        filesystem = filesystem.getRawFileSystem()
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     filesystem, location = hadoop_path(spark, path)

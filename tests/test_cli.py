@@ -53,12 +53,14 @@ def folder(spark, tmp_path):
 def test_from_a_mirror_to_the_metrics(spark, mirror, tmp_path, capsys):
     data = tmp_path / "fresh"
     run("init", data)
+    with open(data / "lookups/ad_hosts.txt", "a") as block_list:
+        block_list.write("0.0.0.0 ads.co.uk\n")
     run("download", data, mirror.as_uri(), "C1", "1,2")
     run("check", data, "--output", tmp_path / "findings")
     run("manifest", data, "--chunks", 2, "--output", tmp_path / "chunks")
     run("run", data)
     run("plan", data, "C1", "1,2", "--output", tmp_path / "still to fetch")
-    assert bag(read_gold(spark, f"{data}/gold")) == bag((*row[:4], False) for row in GOLD)
+    assert bag(read_gold(spark, f"{data}/gold")) == bag(GOLD)
     assert bag(spark.read.parquet(f"{tmp_path}/chunks").select("chunk_no")) == bag([(1,), (2,)])
     assert spark.read.parquet(f"{tmp_path}/findings").isEmpty()
     assert spark.read.parquet(f"{tmp_path}/still to fetch").isEmpty()
@@ -70,6 +72,9 @@ def test_from_a_mirror_to_the_metrics(spark, mirror, tmp_path, capsys):
 def test_failures_end_with_a_message(spark, mirror, tmp_path):
     with pytest.raises(SystemExit, match="gold table is missing"):
         run("metrics", tmp_path / "nothing")
+    (tmp_path / "cut off/_temporary").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="never written to its end"):
+        run("metrics", tmp_path / "cut off")
     with pytest.raises(SystemExit, match="no snapshot"):
         run("restore-snapshot", tmp_path / "nothing", tmp_path / "data")
     put_file(mirror, "crawl-data/C2/warc.paths.gz", gzip.compress(b"crawl-data/C2/segments/1/warc/lost"))

@@ -9,12 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from linkatlas.functions.once import once
 from linkatlas.operators.asof import SHORT_HISTORY, as_of
+from linkatlas.operators.graph.components import connected_components
 from linkatlas.operators.joins import lookup
 from linkatlas.operators.ordered import latest, previous, row_no, running, running_overall, smallest, total
 from linkatlas.operators.skew import hot_keys
 from linkatlas.queries import gold, graph, links, urls
 from linkatlas.sources.scratch import Scratch, keep, shared_folder
+from linkatlas.sources.storage import entry_names
 from tests.support import bag, final_plan, frame
 
 
@@ -117,6 +120,18 @@ def test_the_url_table_is_scanned_once_and_for_one_column(spark, odd_snapshot, q
     assert final_plan(query(spark, odd_snapshot)).count("ReadSchema: struct<url:string>") == 1
 
 
+def test_a_filter_does_not_repeat_an_expression_that_is_computed_once(skewed):
+    hashed = skewed.select(once(F.md5(F.col("id").cast("string"))).alias("digest")).where("digest LIKE 'a%'")
+    assert final_plan(hashed).count("md5(") == 1
+
+
+def test_an_iteration_leaves_only_its_result_behind(spark):
+    edges = frame(spark, [("a", "b"), ("b", "c")], "source_site string, target_site string")
+    with Scratch(spark) as scratch:
+        assert connected_components(edges).count() == 3
+        assert len(entry_names(spark, scratch.path)) == 1
+
+
 def test_scratch_tables_go_with_their_block(spark):
     outside = keep(spark.range(3))
     with Scratch(spark) as scratch:
