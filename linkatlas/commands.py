@@ -7,12 +7,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkatlas import schemas
+from linkatlas.operators.links import pages_per_link
+from linkatlas.operators.sketches import rolling_reach
 from linkatlas.plans import fetch, folders, incremental, tables, url_upkeep
 from linkatlas.plans import ingest as ingest_job
 from linkatlas.plans.locate import locate_hosts
 from linkatlas.plans.manifest import await_archives, check_downloads, chunk_manifest, write_manifest
 from linkatlas.queries import archives, enrichment, estimates, gold, graph, links, urls
 from linkatlas.sources.database import Database, read_url_rows
+from linkatlas.sources.files import read_parquet
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.lookups import read_lookups
 from linkatlas.sources.remote import CallPolicy, GeoServices
@@ -154,6 +158,21 @@ def refresh_gold(spark: SparkSession, folder: DataFolder) -> DataFrame:
     return incremental.refresh_countries(spark, read_lookups(spark, folder), folder.gold)
 
 
+@_command
+def merge_links(spark: SparkSession, folder: DataFolder, source: str) -> DataFrame:
+    """Add the links of a table of archive records to the URL table, but only those that it doesn't hold yet."""
+    require(spark, source, "record table")
+    return url_upkeep.insert_missing(pages_per_link(read_parquet(spark, source, schemas.ARCHIVE_RECORDS)), folder)
+
+
+@_command
+def summarise(spark: SparkSession, folder: DataFolder) -> DataFrame:
+    """Store the URL table's Bloom filter and daily sketches, and estimate each week's hosts and URLs from those."""
+    stored_urls = read_urls(spark, folder.urls)
+    url_upkeep.store_url_filter(stored_urls, folder)
+    return rolling_reach(url_upkeep.store_daily_summaries(stored_urls, folder)).orderBy(F.desc("crawl_date"))
+
+
 @_command
 def compact(spark: SparkSession, folder: DataFolder) -> None:
     """Write a copy of the URL table with one row per URL."""

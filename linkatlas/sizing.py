@@ -37,4 +37,5 @@ def task_count(rows: DataFrame) -> int:
 
 def across_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores ahead of costly per-row work. A larger input is left where it is."""
-    return rows.repartition(task_count(rows)) if is_small(rows) else rows
+    tasks = task_count(rows)
+    return rows.repartition(tasks) if tasks > 1 and is_small(rows) else rows

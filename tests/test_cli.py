@@ -106,6 +106,14 @@ def test_upkeep_commands(spark, folder, tmp_path):
     assert bag(read_gold(spark, folder.gold)) == bag([*GOLD, ("new.test", "France", 1, None, False)])
 
 
+def test_links_are_merged_and_summarised(spark, tmp_path):
+    record = ("<urn:1>", "f", 1, "response", None, START, 200, None, None, anchors("http://a.it/1", "http://a.it/2"))
+    frame(spark, [record], schemas.ARCHIVE_RECORDS).write.parquet(f"{tmp_path}/records")
+    run("merge-links", tmp_path / "data", tmp_path / "records")
+    run("summarise", tmp_path / "data", "--output", tmp_path / "reach")
+    assert bag(spark.read.parquet(f"{tmp_path}/reach").drop("crawl_date")) == bag([(2, 1, 2)])
+
+
 def test_streams_follow_one_another(spark, folder, tmp_path):
     run("watch-archives", folder.root)
     run("watch-urls", folder.root, "gold")

@@ -4,9 +4,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from linkatlas.operators.graph import components
+from linkatlas.operators.graph import components, spreading
 from linkatlas.operators.graph.communities import communities
 from linkatlas.operators.graph.components import connected_components
+from linkatlas.operators.graph.messages import both_ways
 from linkatlas.operators.graph.pagerank import pagerank
 from linkatlas.queries import graph
 from linkatlas.queries.enrichment_sql import AD_HOST_LIST, HOST_CATEGORY
@@ -20,6 +21,10 @@ from tests.support import anchors, assert_matches_sql, bag, frame, run_sql, writ
 EDGES = "source_site string, target_site string"
 
 
+def commonest(heard):
+    return min(heard, key=lambda value: (-heard.count(value), value))
+
+
 @pytest.fixture(scope="module")
 def chain_snapshot(spark, tmp_path_factory):
     """A long chain into a cycle, with seeds that tie, and an island that no seed reaches."""
@@ -81,11 +86,27 @@ def test_ad_distances_match_the_model(spark, snapshot):
 def test_propagated_categories_match_the_model(spark, snapshot):
     around = models.neighbours(models.site_edges(snapshot))
     seeds = {host: category for host, _, category, *_ in bag(run_sql(snapshot, HOST_CATEGORY)) if category}
-    reached = models.spread(around, seeds, lambda heard: min(heard, key=lambda value: (-heard.count(value), value)))
+    reached = models.spread(around, seeds, commonest)
     expected = [(site, *reached.get(site, (None, None))) for site in around]
     assert bag(graph.category_propagation(spark, snapshot)) == bag(expected)
 
 
+@pytest.mark.parametrize(("layers", "leftover"), [(11, 0), (11, 10**6), (2000, 10**6)])
+def test_a_deep_graph_spreads_alike_by_jobs_and_in_a_task(spark, monkeypatch, layers, leftover):
+    monkeypatch.setattr(spreading, "MAX_LEFTOVER_CHANNELS", leftover)
+    rng = random.Random(6)
+    edges = [
+        (f"{layer}-{place}", f"{layer + 1}-{(place + shift) % 8}")
+        for layer in range(layers - 1)
+        for place in range(8)
+        for shift in (0, rng.choice([-1, 1]))
+    ]
+    seeds = {f"0-{place}": rng.choice(["a", "b", "\uffff", "😀"]) for place in range(8)}
+    expected = [(site, *found) for site, found in models.spread(models.neighbours(edges), seeds, commonest).items()]
+    stored, start = keep(frame(spark, edges, EDGES)), frame(spark, seeds.items(), "site string, value string")
+    assert bag(spreading.spread(stored, both_ways(stored), start, spreading.COMMONEST)) == bag(expected)
+
+
 def test_redirect_chains_of_every_length_and_loops(spark, tmp_path):
     into_ring = [*(f"ring{n}" for n in range(40)), "ring30"]
     hops = [*pairwise(f"long{n}" for n in range(70)), *pairwise(into_ring), ("self", "self")]
