@@ -1,14 +1,37 @@
-"""As-of join: what a log said about a key at a given time."""
+"""As-of join: what a log said about a key at a given time.
 
-from pyspark.sql import DataFrame
+Each key's history is cut into sorted pages of bounded size. A row is joined to the one page that covers its time, and
+bisects it. So no row is paired with all entries of its key. Nearly every history fits one page. For longer ones, a
+row first finds its page in the same way, among the times at which the pages start.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.operators.joins import lookup
-from linkatlas.operators.ordered import latest, running
+from linkatlas.operators.ordered import row_no, running
 from linkatlas.operators.skew import hot_keys
 from linkatlas.sources.scratch import keep
 
-SHORT_HISTORY = 64
+PAGE_ENTRIES = 64
+
+
+def _pages(entries: DataFrame, key: str, page: Column) -> DataFrame:
+    in_time_order = F.sort_array(F.collect_list(F.struct("_time", "_value")))
+    return entries.groupBy(key, page.cast("bigint").alias("_page")).agg(in_time_order.alias("_entries"))
+
+
+def _known(at: str, longest_page: int) -> Column:
+    """How many of a row's ``_entries`` lie at or before ``at``. Mostly it is all or none, which needs no bisection."""
+
+    def reaches(count: Column) -> Column:
+        return F.try_element_at("_entries", count)["_time"] <= F.col(at)
+
+    def advance(known: Column, step: Column) -> Column:
+        return F.when(reaches(known + step), known + step).otherwise(known)
+
+    size, steps = F.array_size("_entries"), F.lit([2**bit for bit in reversed(range(longest_page.bit_length()))])
+    return F.when(reaches(size), size).when(reaches(F.lit(1)), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
 
 
 def as_of(
@@ -16,32 +39,27 @@ def as_of(
 ) -> DataFrame:
     """Add to each row the ``value`` of its key's latest log entry at or before ``at``; null if there is none.
 
-    The log is a stored table, in which entries with the same key and time are copies. A key's history is searched in
-    place if it is short, as it nearly always is. Keys with longer histories are merged with their rows in time order
-    instead. ``stored`` says that ``rows`` come straight from files too, and are cheap to read again.
+    The log is a stored table, in which entries with the same key and time are copies. ``stored`` says that ``rows``
+    come straight from files too, and are cheap to read again.
     """
-    entries = log.select(key, F.struct(F.col(logged_at).alias("time"), F.col(value).alias("value")).alias("_entry"))
-    busy_keys = entries.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
-    if busy_keys.isEmpty():
-        matched = _search_history(rows, entries, key, at, stored)
-    else:
-        rows, busy_keys = rows if stored else keep(rows), keep(busy_keys)
-        quiet = [lookup(side, busy_keys, key, "left_anti", stored=True) for side in (rows, entries)]
-        busy = [lookup(side, busy_keys, key, "left_semi", stored=True) for side in (rows, entries)]
-        matched = _search_history(*quiet, key, at, stored=True).unionByName(_merge_in_order(*busy, key, at))
-    return matched.select(*rows.columns, F.col("_match.value").alias(value))
-
-
-def _search_history(rows: DataFrame, entries: DataFrame, key: str, at: str, stored: bool) -> DataFrame:
-    """For keys with at most ``SHORT_HISTORY`` entries."""
-    histories = entries.groupBy(key).agg(F.sort_array(F.collect_list("_entry"), asc=False).alias("_history"))
-    known = F.filter("_history", lambda entry: entry.time <= F.col(at))
-    return lookup(rows, histories, key, stored=stored).select(*rows.columns, F.get(known, 0).alias("_match"))
-
-
-def _merge_in_order(rows: DataFrame, entries: DataFrame, key: str, at: str) -> DataFrame:
-    """For keys with any number of entries. Entries have no ``_row``, so they sort before the rows of their instant."""
-    events = rows.withColumn("_row", F.xxhash64(*rows.columns))
-    timeline = events.unionByName(entries.distinct().withColumn(at, F.col("_entry.time")), allowMissingColumns=True)
-    merged = running(timeline, [key], [at, "_row"], hot_keys(timeline, [key]), _match=latest(F.col("_entry")))
-    return merged.where(F.col("_row").isNotNull()).select(*rows.columns, "_match")
+    entries = log.select(key, F.col(logged_at).alias("_time"), F.col(value).alias("_value"))
+    longest = entries.groupBy(key).count().agg(F.max("count")).first()[0] or 1
+    index, stride = F.lit(0), 1
+    if longest > PAGE_ENTRIES:
+        entries = keep(running(entries.distinct(), [key], ["_time"], hot_keys(entries, [key]), _place=row_no()))
+        index = F.col("_place") - 1
+    while stride * PAGE_ENTRIES < longest:
+        stride *= PAGE_ENTRIES
+
+    placed = rows.withColumn("_page", F.lit(0).cast("bigint"))
+    while stride > 1:
+        # Every stride-th entry marks a boundary. A row's count of boundaries passed picks its page one level down.
+        span = stride * PAGE_ENTRIES
+        boundaries = _pages(entries.where((index % stride == 0) & (index % span != 0)), key, F.floor(index / span))
+        page_below = (F.col("_page") * PAGE_ENTRIES + _known(at, PAGE_ENTRIES - 1)).alias("_page")
+        placed = lookup(placed, keep(boundaries), [key, "_page"], stored=stored).select(*rows.columns, page_below)
+        stride //= PAGE_ENTRIES
+
+    pages = _pages(entries, key, F.floor(index / PAGE_ENTRIES))
+    latest = F.get("_entries", _known(at, min(longest, PAGE_ENTRIES)) - 1)
+    return lookup(placed, pages, [key, "_page"], stored=stored).select(*rows.columns, latest["_value"].alias(value))

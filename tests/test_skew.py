@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkatlas.functions.once import once
-from linkatlas.operators.asof import SHORT_HISTORY, as_of
+from linkatlas.operators import asof
+from linkatlas.operators.asof import as_of
 from linkatlas.operators.graph.components import connected_components
 from linkatlas.operators.joins import lookup
 from linkatlas.operators.ordered import latest, previous, row_no, running, running_overall, smallest, total
@@ -85,8 +86,9 @@ def test_running_values_carry_across_slices(spark, groups, as_if_large):
     assert largest_task_share(actual) < 0.45
 
 
-@pytest.mark.parametrize("hot_entries", [5, 10 * SHORT_HISTORY])
-def test_as_of_finds_the_latest_entry_in_short_and_long_histories(spark, hot_entries, as_if_large):
+@pytest.mark.parametrize(("hot_entries", "page"), [(5, 64), (640, 64), (640, 5), (13, 4)])
+def test_as_of_finds_the_latest_entry_in_short_and_long_histories(spark, monkeypatch, hot_entries, page, as_if_large):
+    monkeypatch.setattr(asof, "PAGE_ENTRIES", page)
     rng = random.Random(9)
     log = [
         (key, time, rng.choice([None, time]))
