@@ -15,6 +15,7 @@ from linkatlas.plans import ingest as ingest_job
 from linkatlas.plans.locate import locate_hosts
 from linkatlas.plans.manifest import await_archives, check_downloads, chunk_manifest, write_manifest
 from linkatlas.queries import archives, enrichment, estimates, gold, graph, links, urls
+from linkatlas.session import few_listing_tasks
 from linkatlas.sources.database import Database, read_url_rows
 from linkatlas.sources.files import read_parquet
 from linkatlas.sources.folder import DataFolder
@@ -199,7 +200,8 @@ def build_from_database(
 @_command
 def watch_archives(spark: SparkSession, folder: DataFolder, every: str | None) -> None:
     """Ingest archives as they arrive."""
-    ingest_arrivals(spark, folder, f"{folder.streams}/archives/checkpoint", every).awaitTermination()
+    with few_listing_tasks(spark):
+        ingest_arrivals(spark, folder, f"{folder.streams}/archives/checkpoint", every).awaitTermination()
 
 
 @_command

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -59,6 +59,11 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """For the length of a block, list files with one wide stage. Spark would start a task for every path."""
+    return configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))})
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that small jobs share the cluster, and return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

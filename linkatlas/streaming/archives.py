@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkatlas.operators.fetching import unprocessed_paths
 from linkatlas.plans.ingest import ingest
-from linkatlas.session import parallelism, side_session
 from linkatlas.sources.archives import list_files, only_archives
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.scratch import Scratch, keep
@@ -22,11 +21,10 @@ def ingest_arrivals(
     """Watch the segment folders, new ones too, and ingest each archive once.
 
     The stream only announces files; the batch ingest reads them. Its claims and its ledger make a replayed batch
-    harmless, and even a lost checkpoint. Archives must be moved into place whole.
+    harmless, and even a lost checkpoint. Archives must be moved into place whole. With thousands of files, let the
+    query run within ``few_listing_tasks``.
     """
     _ingest_unannounced(spark, folder)
-    # At every look, Spark would otherwise start one listing task for each segment folder.
-    spark = side_session(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))})
     relative = F.substr("path", F.lit(len(qualified(spark, folder.root).rstrip("/")) + 2))
     files = watch(spark, folder.archives, _FILES, "binaryFile", max_files)
     archives = only_archives(files.select(relative.alias("path"), F.col("length").alias("size_bytes")))

@@ -10,7 +10,7 @@ import pytest
 from linkatlas.operators.fetching import in_chunks
 from linkatlas.plans import manifest
 from linkatlas.queries import archives
-from linkatlas.sources.charsets import declared_charset, decode, guess_charset
+from linkatlas.sources.charsets import declared_charset, decode, guess_charset, hinted_charset
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.responses import parse_response
 from linkatlas.sources.snapshot import restore
@@ -99,6 +99,12 @@ def test_the_header_charset_comes_before_that_of_the_page():
     assert declared_charset(None, b"<p>charset=x</p>") is None
 
 
+def test_a_content_type_repeated_in_the_page_is_only_a_hint():
+    page = b'<meta http-equiv="Content-Type" content="text/html; charset=ISO-8859-9">'
+    assert (declared_charset(None, page), hinted_charset(None, page)) == (None, "iso-8859-9")
+    assert hinted_charset("text/html; charset=utf-8", page) == "utf-8"
+
+
 @pytest.mark.parametrize("declared", [None, "utf-8", "iso-8859-1", "none"])
 @pytest.mark.parametrize("charset", LEGACY_TEXTS)
 def test_a_missing_or_wrong_charset_is_guessed(charset, declared):
