@@ -51,13 +51,13 @@ def _connect_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 @keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each site's ``component``, named after its least site, and ``component_size``."""
-    ends = ("site", "root")
+    """Each site's ``component``, named after its least site, and ``component_size``. Sites are strings or numbers."""
+    ends, kind = ("site", "root"), edges.schema["source_site"].dataType.simpleString()
     pairs, levels = edges.select("source_site", "target_site"), []
     while not levels or not pairs.isEmpty():
         seed = F.lit(f"level {len(levels)}")
         ranked = pairs.select("*", *(F.xxhash64(seed, end) for end in pairs.columns))
-        stars = keep(ranked.mapInArrow(_connect_in_task, "site string, root string"))
+        stars = keep(ranked.mapInArrow(_connect_in_task, f"site {kind}, root {kind}"))
         levels.append(keep(stars.groupBy("site").agg(F.min_by("root", F.xxhash64(seed, "root")).alias("group"))))
         between_groups = rename_ends(stars, levels[-1], ends).where(F.col("site") != F.col("root"))
         pairs = keep(between_groups.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct())

@@ -10,10 +10,12 @@ from linkatlas.operators.joins import lookup
 
 def rename_ends(pairs: DataFrame, level: DataFrame, ends: tuple[str, str]) -> DataFrame:
     """Replace both ends of stored node pairs by their group. The level has a row for every node."""
-    for end in ends:
-        names = level.select(F.col("site").alias(end), "group")
-        pairs = lookup(pairs, names, end, stored=end == ends[0]).withColumn(end, F.col("group")).drop("group")
-    return pairs
+    groups = {end: f"{end}_group" for end in ends}
+    # The ends are replaced only after both joins. A hub's pairs would else be equal rows, which no salt tells apart.
+    for end, group in groups.items():
+        names = level.select(F.col("site").alias(end), F.col("group").alias(group))
+        pairs = lookup(pairs, names, end, stored=end == ends[0])
+    return pairs.withColumns({end: F.col(group) for end, group in groups.items()}).drop(*groups.values())
 
 
 def flatten_levels(levels: list[DataFrame]) -> DataFrame:
