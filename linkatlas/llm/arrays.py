@@ -68,17 +68,19 @@ def block_slices(bounds: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[slice
         start = stop
 
 
-def text_blocks(texts: pa.Array) -> Iterator[slice]:
-    """Cut strings or binary values into consecutive blocks."""
-    return block_slices(flat_bytes(texts)[1])
+def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut strings or binary values into consecutive blocks of about ``limit`` bytes."""
+    return block_slices(flat_bytes(texts)[1], limit)
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+def map_texts(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], kind: str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """A column of type ``kind``, which ``compute`` gives for each block of texts. It sees null as empty."""
 
     def blockwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = batch.fill_null("") if batch.null_count else batch
-            yield from (compute(texts[block]) for block in text_blocks(texts))
+            yield from (compute(texts[block]) for block in text_blocks(texts, block_bytes))
 
     return F.arrow_udf(blockwise, kind)(text)

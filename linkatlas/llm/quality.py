@@ -13,11 +13,12 @@ from linkatlas.llm.documents import as_documents
 from linkatlas.llm.training import SampleBound, labelled_sample, sigmoid
 
 SAMPLE = SampleBound(rows=6000, text_bytes=16 << 20)
-DICTIONARY_BYTES = 64 << 10
+DICTIONARY_BYTES = 1 << 20
 LEVEL = 3
 # A long text would soon serve as its own dictionary, so all of it is compressed in segments of at most this size.
 SEGMENT_BYTES = 2048
 _FOLDS = 3
+_RIDGE = 0.01
 
 
 def _segments(text: bytes) -> list[bytes]:
@@ -25,13 +26,13 @@ def _segments(text: bytes) -> list[bytes]:
     return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A zstandard dictionary. Texts that are too few to train one on are the dictionary themselves."""
     segments = [segment for text in texts for segment in _segments(text)]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, segments, k=200, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, segments, k=200, d=6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"\n".join([b"", *texts])[:DICTIONARY_BYTES]
+        return b"\n".join([b"", *texts])[:size]
 
 
 def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
@@ -40,14 +41,14 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
 
 
 def _calibration(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of Platt scaling, by damped Newton steps. Its soft targets keep both finite."""
-    targets = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    inputs, line = np.stack((margins, np.ones(len(margins))), axis=1), np.zeros(2)
+    """The slope and intercept of a logistic regression, by damped Newton steps. A slight ridge keeps both finite."""
+    unit = np.abs(margins).mean() or 1.0
+    inputs, line = np.stack((margins / unit, np.ones(len(margins))), axis=1), np.zeros(2)
     for _ in range(100):
         scores = sigmoid(inputs @ line)
-        curvature = inputs.T @ (inputs * (scores * (1 - scores))[:, None]) + 1e-9 * np.eye(2)
-        line -= 0.5 * np.linalg.solve(curvature, inputs.T @ (scores - targets))
-    return float(line[0]), float(line[1])
+        curvature = inputs.T @ (inputs * (scores * (1 - scores))[:, None]) + _RIDGE * np.eye(2)
+        line -= 0.5 * np.linalg.solve(curvature, inputs.T @ (scores - good) + _RIDGE * line)
+    return float(line[0] / unit), float(line[1])
 
 
 def _log_odds(good: int, bad: int) -> float:
@@ -86,8 +87,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: SampleBound = SAMPLE
     if good.all() or not good.any():
         return QualityModel(b"", b"", intercept=prior)
 
+    # Both dictionaries get the same size, so that neither wins for holding more.
+    size = min(DICTIONARY_BYTES, *(sum(map(len, texts[kind])) // 2 for kind in (good, ~good)))
+
     def trained_on(chosen: np.ndarray) -> QualityModel:
-        return QualityModel(_dictionary(list(texts[chosen & good])), _dictionary(list(texts[chosen & ~good])))
+        return QualityModel(*(_dictionary(list(texts[chosen & kind]), size) for kind in (good, ~good)))
 
     folds, margins = np.where(good, np.cumsum(good), np.cumsum(~good)) % _FOLDS, np.zeros(len(texts))
     for fold in np.unique(folds):

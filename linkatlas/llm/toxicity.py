@@ -9,7 +9,7 @@ The model is linear in the words and word stems that a text holds. No weight is
 adding harmless text.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +25,27 @@ from linkatlas.sources.scratch import Scratch
 
 SAMPLE = SampleBound(rows=16_000, text_bytes=64 << 20)
 MAX_FEATURES = 4096
-STEM_BYTES = 5
+STEM_BYTES = (4, 5, 6, 7)
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _STEPS, _RATE = 600, 0.1
 # What a unit of weight costs, in misjudged toxic examples.
-_WEIGHT_COST = 0.1
+_WEIGHT_COST = 0.02
 _FILTER_SHIFT = np.uint64(44)
+# A word has several features, so blocks are smaller than usual.
+_BLOCK_BYTES = 1 << 20
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash and text number of every word and stem, in lower case and without ASCII punctuation."""
     words = Words.of(pc.utf8_lower(texts), _SEPARATORS)
     rows = np.repeat(np.arange(len(texts)), words.counts)
-    return np.concatenate((words.hashes(), ~words.hashes(STEM_BYTES))), np.concatenate((rows, rows))
+    found = [(words.hashes(), rows)]
+    for size in STEM_BYTES:
+        long_enough = np.flatnonzero(words.ends - words.starts >= size)
+        starts = words.starts[long_enough]
+        found.append((~replace(words, starts=starts, ends=starts + size).hashes(), rows[long_enough]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _feature_sets(texts: pa.Array) -> pa.Array:
@@ -85,7 +92,8 @@ def risk_gradient(margins: np.ndarray, toxic: np.ndarray, prior: float) -> np.nd
 
 def _telling_features(examples: DataFrame, toxic: int, unlabelled: int, prior: float, most: int) -> np.ndarray:
     """The features whose texts seem mostly toxic, by the strength of the evidence."""
-    held = examples.select("label", F.explode(map_texts("text", _feature_sets, "array<long>")).alias("feature"))
+    features = map_texts("text", _feature_sets, "array<long>", _BLOCK_BYTES)
+    held = examples.select("label", F.explode(features).alias("feature"))
     counts = held.groupBy("feature").agg(F.expr("count_if(label) AS toxic"), F.expr("count_if(NOT label) AS others"))
     lift = (F.col("toxic") / toxic) / ((F.col("others") + 1) / (unlabelled + 1))
     likely = counts.where((F.col("toxic") >= min(2, toxic)) & (prior * lift >= 0.5))
@@ -121,8 +129,8 @@ def fit_toxicity(
         if not toxic or not unlabelled:
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
         features = _telling_features(examples, toxic, unlabelled, prior, max_features)
-        held = map_texts("text", lambda texts: _held_features(texts, features), "array<long>").alias("held")
-        table = examples.select("draw", "label", held).toArrow().sort_by("draw")
+        held = map_texts("text", lambda texts: _held_features(texts, features), "array<long>", _BLOCK_BYTES)
+        table = examples.select("draw", "label", held.alias("held")).toArrow().sort_by("draw")
     weights, bias = _minimise_risk(table["held"].combine_chunks(), table["label"].to_numpy(), prior, len(features))
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
@@ -132,4 +140,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the lowest score. A score depends on the text alone.
     """
-    return as_documents(docs).select("doc_id", map_texts("text", model.scores, "double").alias("score"), "document")
+    score = map_texts("text", model.scores, "double", _BLOCK_BYTES)
+    return as_documents(docs).select("doc_id", score.alias("score"), "document")

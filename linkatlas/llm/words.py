@@ -37,9 +37,9 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashes(self, leading_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its leading bytes. Words are read eight bytes at a time."""
-        lengths = np.minimum(self.ends - self.starts, leading_bytes or len(self.data))
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Words are read eight bytes at a time."""
+        lengths = self.ends - self.starts
         padded = np.concatenate((self.data, np.zeros(8, np.uint8)))
         eight_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
 

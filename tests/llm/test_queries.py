@@ -1,5 +1,6 @@
 """The reports on the sample corpus, against SQL, the tokenizers library and held-out labels."""
 
+import os
 import zlib
 
 import duckdb
@@ -35,11 +36,12 @@ def test_report_matches_sql(spark, sample_snapshot, query):
         (queries.language_id, "documents", "lang", "lang_pred", 4, 2),
     ],
 )
-def test_held_out_accuracy(spark, sample_snapshot, query, table, label, prediction, folds, fold):
-    rows = {row.doc_id: row for row in query(spark, sample_snapshot).collect()}
-    assert len(rows) == len(table_rows(sample_snapshot, "documents"))
+def test_held_out_accuracy(spark, query, table, label, prediction, folds, fold):
+    corpus = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = {row.doc_id: row for row in query(spark, corpus).collect()}
+    assert len(rows) == len(table_rows(corpus, "documents"))
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold) for doc_id, row in rows.items())
-    judged = [(rows[truth["doc_id"]], truth[label]) for truth in table_rows(sample_snapshot, table)]
+    judged = [(rows[truth["doc_id"]], truth[label]) for truth in table_rows(corpus, table)]
     assert np.mean([row[prediction] == truth for row, truth in judged if row.held_out]) >= 0.95
 
 
