@@ -58,15 +58,12 @@ def predict_categories(urls: DataFrame, directory: DataFrame) -> DataFrame:
 
     linked = urls.select(primary_link("url").alias("host")).distinct().where(F.col("host") != "")
     wanted = linked.join(known, "host", "full").where(F.col("label").isNull() | is_held_out("host"))
-    scored = wanted.join(naive_bayes.scores(words, model).withColumn("best", F.array_max("scores")), "host", "left")
-    winner = F.array_position("scores", F.col("best")).cast("int")
-    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - F.col("best")))
-    return scored.select(
+    return wanted.join(naive_bayes.likeliest(words, model), "host", "left").select(
         F.col("host").alias("primary_link"),
         F.when(F.col("label").isNull(), "new").otherwise("test").alias("subset"),
         F.col("label").alias("category"),
-        F.element_at(F.lit(model.labels).cast("array<string>"), winner).alias("predicted"),
-        F.coalesce(1 / odds, F.lit(0.0)).alias("confidence"),
+        "predicted",
+        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
     )
 
 
@@ -78,11 +75,12 @@ def score_ad_sites(urls: DataFrame, ad_lines: DataFrame) -> DataFrame:
     sites = keep(words.where(F.col("word") == PRIOR).select("host").join(listed, "host", "left").fillna(False, "label"))
     model = naive_bayes.fit(words, sites.where(~is_held_out("host")))
 
-    by_label = F.map_from_arrays(F.lit(model.labels).cast("array<boolean>"), "scores")
-    log_odds = F.coalesce(by_label[True] - by_label[False], F.lit(0.0))
+    sign = F.when(F.col("label"), 1).otherwise(-1)
+    prior_odds = model.labels.agg(F.sum(sign * F.log("prior"))).first()[0] or 0.0
+    weighed = naive_bayes.evidence(words, model).groupBy("host").agg(F.sum(sign * F.col("evidence")).alias("evidence"))
     # Naive Bayes is overconfident. The logistic function would round its strongest scores to 0 and 1, and tie them.
-    score = 0.5 + F.atan(log_odds) / F.pi()
-    return sites.join(naive_bayes.scores(words, model), "host", "left").select(
+    score = 0.5 + F.atan(prior_odds + F.coalesce("evidence", F.lit(0.0))) / F.pi()
+    return sites.join(weighed, "host", "left").select(
         F.col("host").alias("site"),
         F.when(is_held_out("host"), "test").otherwise("train").alias("subset"),
         F.col("label").alias("listed"),

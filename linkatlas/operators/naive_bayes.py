@@ -1,22 +1,20 @@
 """Naive Bayes over rows of ``host`` and ``word``.
 
-The model is a table of word weights, and scoring is a join. Neither the vocabulary nor the words of one host need to
-fit anywhere. Weights are whole numbers, so their sums, and with them the scores, don't depend on partitioning.
+The model is a sparse table of the words that tell for or against a label, and scoring is a join. Neither the
+vocabulary, the labels nor the words of one host need to fit anywhere. Weights are whole numbers, so their sums, and
+with them the scores, don't depend on partitioning.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkatlas.functions.once import once
 from linkatlas.operators.joins import lookup
 from linkatlas.sources.scratch import keep
 
-# A word that every host must have. Its weights are the labels' prior probabilities.
+# A word that every host must have. It makes the commonest label a candidate for all of them.
 PRIOR = ""
-# A hand-kept directory has a few real labels and a tail of misspelt ones. The model tells the commonest apart.
-MAX_LABELS = 64
 # Every word is treated as if it had also been seen on this many hosts of average labels.
 SMOOTHING = 2.0
 # A word counts for or against a label only if enough hosts have it, it changes the label's probability by a clear
@@ -26,46 +24,67 @@ MIN_LIFT = 1.5
 MIN_SURPRISE = 4.0
 
 _WEIGHT_UNIT = 1_000_000
+_ROUNDING = 1e-18
 
 
 @dataclass(frozen=True)
 class Model:
-    """The ``labels``, commonest first, and a stored table of each telling ``word`` with its ``weights`` for them."""
+    """Stored tables of each ``label`` with its ``prior``, and of each telling ``word`` and ``label`` with a ``weight``.
 
-    labels: list
+    A word and a label without a row have the weight 0.
+    """
+
+    labels: DataFrame
     words: DataFrame
 
 
-def _weight(count: Column, prior: Column) -> Column:
-    hosts = F.col("hosts")
+def _is_telling(count: Column, hosts: Column, prior: Column) -> Column:
     lift = count / (hosts * prior)
     surprise = F.when(count > 0, count * F.log(lift)).otherwise(0) - count + hosts * prior
-    is_telling = ~lift.between(1 / MIN_LIFT, MIN_LIFT) & (surprise >= MIN_SURPRISE)
-    smoothed_lift = (count / prior + SMOOTHING) / (hosts + SMOOTHING)
-    factor = F.when(F.col("word") == PRIOR, prior).when(is_telling, smoothed_lift).otherwise(1)
-    return F.floor(F.log(factor) * _WEIGHT_UNIT)
+    return ~lift.between(1 / MIN_LIFT, MIN_LIFT) & (surprise >= MIN_SURPRISE)
+
+
+def _expected_pairs(totals: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each word with the labels that are common enough for its absence to surprise, matched by powers of two."""
+    reached = totals.withColumn("octave", F.explode(F.sequence(F.lit(0), F.floor(F.log2("hosts")))))
+    needed = labels.withColumn("octave", F.floor(F.log2(MIN_SURPRISE / F.col("prior"))))
+    return lookup(reached, needed, "octave", "inner", stored=True).select("word", "label")
 
 
 def fit(words: DataFrame, labelled: DataFrame) -> Model:
-    """Learn from stored ``words``, and stored rows of distinct ``host`` and ``label``."""
-    sizes = dict(labelled.groupBy("label").count().orderBy(F.desc("count"), "label").take(MAX_LABELS))
-    labels, priors = list(sizes), [size / sum(sizes.values()) for size in sizes.values()]
-    label_no = F.array_position(F.lit(labels), F.col("label"))
-    numbered = labelled.select("host", label_no.alias("label_no")).where(F.col("label_no") > 0)
-
-    per_label = [F.expr(f"count_if(label_no = {number})") for number in range(1, len(labels) + 1)]
-    counts = lookup(words, numbered, "host", "inner", stored=True).groupBy("word").agg(
-        F.count("*").alias("hosts"), F.array(*per_label).cast("array<bigint>").alias("counts")
-    )
-    is_prior = F.col("word") == PRIOR
-    weights = F.zip_with("counts", F.lit(priors).cast("array<double>"), _weight)
-    common = counts.where(is_prior | (F.col("hosts") >= MIN_HOSTS_PER_WORD))
-    weighted = common.select("word", once(weights).alias("weights"))
-    return Model(labels, keep(weighted.where(is_prior | F.exists("weights", lambda weight: weight != 0))))
-
-
-def scores(words: DataFrame, model: Model) -> DataFrame:
-    """Each ``host`` with its ``scores``: the log-probabilities of the model's labels, up to a constant per host."""
-    sums = [F.expr(f"sum(weights[{index}]) / {_WEIGHT_UNIT}") for index in range(len(model.labels))]
+    """Learn from stored ``words``, and stored rows of distinct ``host`` and ``label``. All labels are learned."""
+    labels = keep(labelled.groupBy("label").agg((F.count("*") / max(labelled.count(), 1)).alias("prior")))
+    seen = keep(lookup(words, labelled, "host", "inner", stored=True).groupBy("word", "label").count())
+    totals = keep(seen.groupBy("word").agg(F.sum("count").alias("hosts")).where(F.col("hosts") >= MIN_HOSTS_PER_WORD))
+
+    pairs = seen.join(_expected_pairs(totals, labels), ["word", "label"], "full").fillna(0, "count")
+    pairs = lookup(lookup(pairs, totals, "word", "inner"), labels, "label", "inner")
+    count, hosts, prior = map(F.col, ("count", "hosts", "prior"))
+    weight = F.floor(F.log((count / prior + SMOOTHING) / (hosts + SMOOTHING)) * _WEIGHT_UNIT)
+    telling = pairs.where(_is_telling(count, hosts, prior)).select("word", "label", weight.alias("weight"))
+    commonest = labels.orderBy(F.desc("prior"), "label").limit(1).select(F.lit(PRIOR), "label", F.lit(0))
+    return Model(labels, keep(telling.union(commonest)))
+
+
+def evidence(words: DataFrame, model: Model) -> DataFrame:
+    """Each ``host`` and candidate ``label`` with its ``prior``, and the log of the factor on that as ``evidence``.
+
+    A label that is no candidate for a host has the evidence 0 there.
+    """
     weighted = lookup(words, model.words, "word", "inner", stored=True)
-    return weighted.groupBy("host").agg(F.array(*sums).cast("array<double>").alias("scores"))
+    sums = weighted.groupBy("host", "label").agg((F.sum("weight") / _WEIGHT_UNIT).alias("evidence"))
+    return lookup(sums, model.labels, "label", "inner")
+
+
+def likeliest(words: DataFrame, model: Model) -> DataFrame:
+    """Each ``host`` with the likeliest of its candidates as ``predicted``, and that one's ``confidence``."""
+    scored = evidence(words, model).withColumn("score", F.log("prior") + F.col("evidence"))
+    scored = scored.withColumn("best", F.max("score").over(Window.partitionBy("host")))
+
+    def exact_sum(probability: Column) -> Column:
+        return F.sum(probability.cast("decimal(28,18)")).cast("double")
+
+    others = F.greatest(1 - exact_sum(F.col("prior")), F.lit(_ROUNDING))
+    odds = exact_sum(F.exp(F.col("score") - F.col("best"))) + F.exp(F.log(others) - F.max("best"))
+    predicted = F.min(F.when(F.col("score") == F.col("best"), F.col("label")))
+    return scored.groupBy("host").agg(predicted.alias("predicted"), (1 / odds).alias("confidence"))

@@ -1,16 +1,13 @@
 """Estimates from small summaries, and labels learned from the lookups."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linkatlas.operators import bloom, learning, sketches
 from linkatlas.operators.links import pages_per_link
+from linkatlas.plans.reporting import report_measure
 from linkatlas.plans.url_upkeep import store_daily_summaries, store_url_filter
 from linkatlas.sources.snapshot import read_table, working_copy
 
-log = logging.getLogger(__name__)
-
 
 def approx_distinct_urls_per_host(spark: SparkSession, snapshot: str) -> DataFrame:
     """An estimate of each host's different URLs, which repeated inserts don't inflate."""
@@ -40,17 +37,25 @@ def approx_known_url_filter(spark: SparkSession, snapshot: str) -> DataFrame:
     return bloom.screen(pages_per_link(read_table(spark, snapshot, "warc_records")), stored_filter)
 
 
-def learn_host_category(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Predicted categories for the hosts that the directory lacks. The accuracy on held-out hosts is logged."""
+def learn_host_category(spark: SparkSession, snapshot: str, report_path: str | None = None) -> DataFrame:
+    """Predicted categories for the hosts that the directory lacks.
+
+    The accuracy on held-out hosts is stored at ``report_path``, by default in the shared scratch space.
+    """
     urls, directory = read_table(spark, snapshot, "crawled_urls"), read_table(spark, snapshot, "url_directory")
     predictions = learning.predict_categories(urls, directory)
-    log.info("Accuracy on the held-out hosts: %s", learning.accuracy(predictions))
+    report_path = report_path or working_copy(spark, snapshot).model_quality
+    report_measure(spark, report_path, "accuracy on held-out hosts", learning.accuracy(predictions))
     return predictions
 
 
-def learn_ad_hosts(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Every linked site scored by its likeness to ad hosts. The ranking quality on held-out sites is logged."""
+def learn_ad_hosts(spark: SparkSession, snapshot: str, report_path: str | None = None) -> DataFrame:
+    """Every linked site scored by its likeness to ad hosts.
+
+    The ranking quality on held-out sites is stored at ``report_path``, by default in the shared scratch space.
+    """
     urls, ad_lines = read_table(spark, snapshot, "crawled_urls"), read_table(spark, snapshot, "ad_host_lines")
     scores = learning.score_ad_sites(urls, ad_lines)
-    log.info("Area under the ROC curve on the held-out sites: %s", learning.ranking_quality(scores))
+    report_path = report_path or working_copy(spark, snapshot).model_quality
+    report_measure(spark, report_path, "area under the ROC curve on held-out sites", learning.ranking_quality(scores))
     return scores

@@ -19,6 +19,8 @@ class DataFolder:
     archives = _below_root(ARCHIVE_FOLDER, "Downloaded archives, in one 'segment=<segment>' folder per segment.")
     manifest = _below_root("manifest", "The sorted list of archives: CSV, one column, no header.")
     claims = _below_root("claims", "Which archives each ingest run took on.")
+    repairs = _below_root("repairs", "Which archives each download replaced, for ingest to read them again.")
+    incoming = _below_root("incoming", "The links of a running ingest, until they are moved into the URL table.")
     ledger = _below_root("ledger", "The archives that are ingested: text, one path per line.")
     urls = _below_root("urls", "The URL table: Parquet.")
     silver = _below_root("silver", "URL rows with host and homepage flag: Parquet.")
@@ -43,4 +45,6 @@ class DataFolder:
     siteless_rows = _below_root("quarantine/siteless_rows", "URL rows that name no site.")
     file_problems = _below_root("reports/file_problems", "Archives that were found damaged, or were rejected.")
     refetch_list = _below_root("reports/refetch", "Archives to download again: text, one path per line.")
+    still_broken = _below_root("reports/still_broken", "Archives that a repair could not mend.")
+    model_quality = _below_root("reports/model_quality", "How well a learned model did on held-out rows.")
     stopped_requests = _below_root("reports/stopped_requests", "The segment at which each download request stopped.")

@@ -166,3 +166,15 @@ def test_ad_scores_do_not_depend_on_held_out_labels(spark, odd_snapshot):
     held_out = frame(spark, [(f"0.0.0.0 {site}",) for site, subset, _ in before if subset == "test"], "line string")
     assert not held_out.isEmpty()
     assert bag(learning.score_ad_sites(urls, lines.union(held_out)).drop("listed")) == before
+
+
+def test_hundreds_of_categories_are_all_learned(spark):
+    topic = "translate(string(id % 600), '0123456789', 'abcdefghij')"
+    url = f"concat('http://h', id, '.test/', {topic}) AS url"
+    directory = spark.range(6000).selectExpr(url, f"{topic} AS category")
+    assert learning.accuracy(learning.predict_categories(directory.limit(0), directory)) == 1
+
+
+def test_the_ranking_quality_is_stored(spark, odd_snapshot, tmp_path):
+    scores = estimates.learn_ad_hosts(spark, odd_snapshot, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).first().value == learning.ranking_quality(scores)
