@@ -16,6 +16,8 @@ from linkatlas.operators.joins import lookup
 from linkatlas.sources.scratch import keep, keeps_only_result
 
 _TIE = 1e-6
+# Nodes that move at once can swing to and fro for ever. They do if two sweeps leave this much of the moves.
+_SWINGING = 0.75
 
 
 def _is_loop() -> Column:
@@ -39,18 +41,22 @@ def _sweep(nodes: DataFrame, send: Send, all_ends: int, seed: Column) -> DataFra
     )
     # Two lone nodes that choose each other would only swap places, so one of them stays.
     stays = F.col("both_alone") & (F.hash(seed, "best") < F.hash(seed, "current"))
-    return choices.select("site", "degree", F.when(stays, F.col("current")).otherwise(F.col("best")).alias("group"))
+    chosen = F.when(stays, F.col("current")).otherwise(F.col("best"))
+    return choices.select("site", "degree", chosen.alias("group"), (chosen != F.col("current")).alias("moved"))
 
 
-def _move_nodes(weights: DataFrame, nodes: DataFrame, all_ends: int, sweeps: int) -> DataFrame:
-    """Stored rows of ``site``, ``degree`` and ``group`` after some sweeps over a weighted graph."""
+def _move_nodes(weights: DataFrame, nodes: DataFrame, all_ends: int, settled_share: float) -> DataFrame:
+    """Stored rows of ``site``, ``degree`` and ``group`` once sweeps over a weighted graph have settled it."""
     # A channel of no weight from each node to itself tells it about its own group.
     to_self = nodes.selectExpr("site AS sender", "site AS receiver", "0L AS weight", "degree")
     to_others = lookup(weights.where(~_is_loop()), to_self.select("receiver", "degree"), "receiver", stored=True)
     with messenger(keep(to_others.unionByName(to_self))) as send:
-        for sweep in range(sweeps):
-            nodes = keep(_sweep(nodes, send, all_ends, F.lit(f"sweep {sweep}")))
-    return nodes
+        moves = []
+        while True:
+            nodes = keep(_sweep(nodes, send, all_ends, F.lit(f"sweep {len(moves)}")))
+            moves.append(nodes.agg(F.avg(F.col("moved").cast("int"))).first()[0] or 0.0)
+            if moves[-1] <= settled_share or (len(moves) > 2 and moves[-1] > _SWINGING * moves[-3]):
+                return nodes.drop("moved")
 
 
 def _lone_nodes(weights: DataFrame) -> DataFrame:
@@ -71,12 +77,13 @@ def _modularity(lone_nodes: DataFrame, all_ends: int) -> float:
 
 
 @keeps_only_result
-def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, settled_share: float = 0.05, min_gain: float = 0.01) -> DataFrame:
     """Each site's ``community``, named after its least site, with its size and ``inside_share``. ``edges`` are stored.
 
     ``inside_share`` is the share of the members' edge ends that stay within the community; a link farm is near 1.
-    Each level makes some ``sweeps`` and then merges its groups into single nodes. Levels are added for as long as they
-    raise modularity by ``min_gain``. Last, single sites may leave the community that an early merge put them in.
+    Each level sweeps until at most ``settled_share`` of its nodes move, or the moves stop getting fewer, and then
+    merges its groups into single nodes. Levels are added for as long as they raise modularity by ``min_gain``. Last,
+    single sites may leave the community that an early merge put them in.
     """
     hashed = edges.withColumns({end: F.xxhash64(end) for end in ("source_site", "target_site")})
     weights = site_weights = keep(both_ways(hashed).withColumn("weight", F.lit(1).cast("bigint")))
@@ -85,7 +92,7 @@ def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> Da
 
     levels, quality, gain = [], -1.0, min_gain
     while gain >= min_gain:
-        level = _move_nodes(weights, nodes, all_ends, sweeps)
+        level = _move_nodes(weights, nodes, all_ends, settled_share)
         weights = _merged(weights, level)
         nodes = _lone_nodes(weights)
         gain = _modularity(nodes, all_ends) - quality
@@ -93,7 +100,7 @@ def communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.01) -> Da
             levels, quality = [*levels, level], quality + gain
 
     grouped = keep(site_nodes.select("site", "degree").join(flatten_levels(levels), "site"))
-    final = _move_nodes(site_weights, grouped, all_ends, sweeps)
+    final = _move_nodes(site_weights, grouped, all_ends, settled_share)
     closedness = _lone_nodes(_merged(site_weights, final)).selectExpr("group", "inside / degree AS inside_share")
     names = sites(edges).select(F.xxhash64("site").alias("site"), F.col("site").alias("name"))
     members = keep(names.join(final, "site").selectExpr("name AS site", "group"))

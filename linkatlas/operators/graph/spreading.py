@@ -1,14 +1,10 @@
 """Spreading a value outward from seed sites, breadth first.
 
-A site settles the first time that it hears anything. On the web nearly all sites do so within a few steps, and the
-rest lie along thin chains of any length. So every few steps the settled sites are written and the channels to them
-dropped. Once a count shows that few channels are left, one task follows those to their ends, instead of a job per step.
+A site settles the first time that it hears anything. Every few steps the settled sites are written and the channels to
+them dropped, so that later steps work on what is still open. There is one shuffle for each step of the longest path.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from statistics import multimode
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,58 +15,30 @@ from linkatlas.operators.graph.edges import sites
 from linkatlas.operators.graph.messages import Send, backwards, both_ways, messenger
 from linkatlas.operators.joins import lookup
 from linkatlas.sources.scratch import current_scratch, keep, keeps_only_result
-from linkatlas.sources.tasks import flat_map
 
 STEPS_PER_TABLE = 4
-MAX_LEFTOVER_CHANNELS = 200_000
 
 _SETTLED = "site string, value string, step int, is_new boolean"
 
+# How a site picks one of the values that it hears in a step.
+Choice = Callable[[str], Column]
 
-@dataclass(frozen=True)
-class Choice:
-    """How a site picks one of the values that it hears in a step: as an aggregate, and from a list."""
 
-    aggregate: Callable[[str], Column]
-    pick: Callable[[list[str]], str]
-
-
-LEAST = Choice(F.min, min)
-COMMONEST = Choice(lambda value: F.mode(value, deterministic=True), lambda values: min(multimode(values)))
+def commonest(value: str) -> Column:
+    """The value that is heard most often, and of several such the least."""
+    return F.mode(value, deterministic=True)
 
 
 def _advance(settled: DataFrame, send: Send, choice: Choice) -> DataFrame:
     """One step. A settled site keeps its value through its channel to itself, and only new ones tell others."""
     is_own = F.col("sender") == F.col("receiver")
     return send(settled).where(is_own | F.col("is_new")).groupBy(F.col("receiver").alias("site")).agg(
-        F.coalesce(F.max(F.when(is_own, F.col("value"))), choice.aggregate("value")).alias("value"),
+        F.coalesce(F.max(F.when(is_own, F.col("value"))), choice("value")).alias("value"),
         F.coalesce(F.max(F.when(is_own, F.col("step"))), F.max("step") + 1).alias("step"),
         (~F.bool_or(is_own)).alias("is_new"),
     )
 
 
-def _finish(settled: DataFrame, leftover: DataFrame, choice: Choice, steps_done: int) -> DataFrame:
-    """All further steps over at most ``MAX_LEFTOVER_CHANNELS``."""
-
-    def follow(rows: Iterator[tuple]) -> Iterator[tuple]:
-        receivers, newest, reached, step = defaultdict(set), {}, set(), steps_done
-        for sender, receiver, value in rows:
-            receivers[sender].add(receiver)
-            if value is not None:
-                newest[sender] = value
-        while newest:
-            heard = defaultdict(list)
-            for sender, value in newest.items():
-                for receiver in receivers[sender] - reached:
-                    heard[receiver].append(value)
-            newest, step = {site: choice.pick(values) for site, values in heard.items()}, step + 1
-            reached.update(newest)
-            yield from ((site, value, step, False) for site, value in newest.items())
-
-    told = leftover.join(settled.where("is_new").withColumnRenamed("site", "sender"), "sender", "left")
-    return flat_map(told.select("sender", "receiver", "value").repartition(1), follow, _SETTLED)
-
-
 @keeps_only_result
 def spread(edges: DataFrame, channels: DataFrame, seeds: DataFrame, choice: Choice) -> DataFrame:
     """Every ``site`` of the stored edges, with the ``value`` that reaches it over the channels, and in which ``step``.
@@ -81,27 +49,22 @@ def spread(edges: DataFrame, channels: DataFrame, seeds: DataFrame, choice: Choi
     scratch, reader = current_scratch(spark), spark.read.schema(_SETTLED)
     tables = [scratch.write(seeds.withColumns({"step": F.lit(0), "is_new": F.lit(True)}))]
     channels = channels.unionByName(channels.select("receiver").distinct().withColumn("sender", F.col("receiver")))
-    steps_done = 0
     while not (latest := reader.parquet(tables[-1])).where("is_new").isEmpty():
         channels = keep(lookup(channels, latest.selectExpr("site AS receiver"), "receiver", "left_anti", stored=True))
-        if steps_done and channels.count() <= MAX_LEFTOVER_CHANNELS:
-            tables.append(scratch.write(_finish(latest, channels, choice, steps_done)))
-            break
         with messenger(channels) as send:
             for _ in range(STEPS_PER_TABLE):
                 latest = _advance(latest, send, choice)
             tables.append(scratch.write(latest))
-        steps_done += STEPS_PER_TABLE
     return sites(edges).join(reader.parquet(*tables), "site", "left").drop("is_new")
 
 
 def ad_distances(edges: DataFrame, ad_lines: DataFrame) -> DataFrame:
     """How many links lead from each site to an ad host, and the first such host by name; null if none is reached."""
     seeds = listed_sites(ad_lines).withColumn("value", F.col("site"))
-    return spread(edges, backwards(edges), seeds, LEAST).selectExpr("site", "step AS hops", "value AS nearest_ad_site")
+    return spread(edges, backwards(edges), seeds, F.min).selectExpr("site", "step AS hops", "value AS nearest_ad_site")
 
 
 def propagated_categories(edges: DataFrame, directory: DataFrame) -> DataFrame:
     """Each site's category from the directory, or else the commonest among its nearest categorised neighbours."""
     seeds = host_categories(directory).toDF("site", "value")
-    return spread(edges, both_ways(edges), seeds, COMMONEST).selectExpr("site", "value AS category", "step AS round_no")
+    return spread(edges, both_ways(edges), seeds, commonest).selectExpr("site", "value AS category", "step AS round_no")

@@ -91,10 +91,8 @@ def test_propagated_categories_match_the_model(spark, snapshot):
     assert bag(graph.category_propagation(spark, snapshot)) == bag(expected)
 
 
-@pytest.mark.parametrize(("layers", "leftover"), [(11, 0), (11, 10**6), (2000, 10**6)])
-def test_a_deep_graph_spreads_alike_by_jobs_and_in_a_task(spark, monkeypatch, layers, leftover):
-    monkeypatch.setattr(spreading, "MAX_LEFTOVER_CHANNELS", leftover)
-    rng = random.Random(6)
+def test_a_deep_graph_spreads_to_its_last_layer(spark):
+    rng, layers = random.Random(6), 42
     edges = [
         (f"{layer}-{place}", f"{layer + 1}-{(place + shift) % 8}")
         for layer in range(layers - 1)
@@ -104,7 +102,7 @@ def test_a_deep_graph_spreads_alike_by_jobs_and_in_a_task(spark, monkeypatch, la
     seeds = {f"0-{place}": rng.choice(["a", "b", "\uffff", "😀"]) for place in range(8)}
     expected = [(site, *found) for site, found in models.spread(models.neighbours(edges), seeds, commonest).items()]
     stored, start = keep(frame(spark, edges, EDGES)), frame(spark, seeds.items(), "site string, value string")
-    assert bag(spreading.spread(stored, both_ways(stored), start, spreading.COMMONEST)) == bag(expected)
+    assert bag(spreading.spread(stored, both_ways(stored), start, spreading.commonest)) == bag(expected)
 
 
 def test_redirect_chains_of_every_length_and_loops(spark, tmp_path):

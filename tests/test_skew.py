@@ -13,6 +13,7 @@ from linkatlas.functions.once import once
 from linkatlas.operators import asof
 from linkatlas.operators.asof import as_of
 from linkatlas.operators.graph.components import connected_components
+from linkatlas.operators.graph.contraction import rename_ends
 from linkatlas.operators.joins import lookup
 from linkatlas.operators.ordered import latest, previous, row_no, running, running_overall, smallest, total
 from linkatlas.operators.skew import hot_keys
@@ -152,3 +153,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session({}))
+
+
+def test_the_edges_of_a_star_in_one_group_are_renamed_by_many_tasks(spark, as_if_large):
+    edges = keep(spark.range(1, 200_001).selectExpr("id AS leaf", "0L AS hub"))
+    level = keep(spark.range(200_001).selectExpr("id AS site", "7L AS group"))
+    renamed = rename_ends(edges, level, ("leaf", "hub"))
+    assert bag(renamed.groupBy("leaf", "hub").count()) == bag([(7, 7, 200_000)])
+    assert largest_task_share(renamed) <= 0.25
