@@ -10,7 +10,9 @@ ADDRESS_BITS = 32
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_WRAPPED_REPLY = "items array<struct<country: variant, network: variant, mark: string>>, fault string"
+_WRAPPED_REPLY = "items array<struct<country: string, network: string, mark: string>>, fault string"
+# What a JSON value that is no string looks like when it is read as one.
+_OTHER_VALUE = r'^(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*)\z)'
 _END_MARK = uuid.uuid4().hex
 
 
@@ -45,8 +47,10 @@ def parse_reply(body: Column | str) -> Column:
     parsed = F.from_json(wrapped, _WRAPPED_REPLY, _STRICT_JSON)
     reply, after = F.get(parsed["items"], 0), F.get(parsed["items"], 1)
     is_whole = parsed.fault.isNull() & reply.isNotNull() & (after.mark == _END_MARK)
-    return F.when(is_whole, F.struct(*(_if_string(reply[name]).alias(name) for name in ("country", "network"))))
 
+    def if_string(name: str) -> Column:
+        # Only a variant knows its type. It refuses objects with repeated keys, so it doesn't judge the whole reply.
+        typed = F.get(F.from_json(wrapped, f"items array<struct<{name}: variant>>")["items"], 0)[name]
+        return F.when(~reply[name].rlike(_OTHER_VALUE) | (F.schema_of_variant(typed) == "STRING"), reply[name])
 
-def _if_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(is_whole, F.struct(*(if_string(name).alias(name) for name in ("country", "network"))))

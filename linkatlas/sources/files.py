@@ -1,11 +1,15 @@
 """Text, CSV and Parquet files with declared schemas. A path may name one file or a folder of them."""
 
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from linkatlas.schemas import column_names
-from linkatlas.sources.storage import exists, overwriting, require
+from linkatlas.sources.storage import exists, first_bytes, overwriting, require
 
 # RFC 4180: quotes are doubled, backslashes are ordinary characters, and white space belongs to the value.
 _CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
@@ -30,8 +34,10 @@ def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """The lines of the plain or gzipped text files below the path. Only a line feed ends a line."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF(column)
+    """The lines of the plain or gzipped text files below the path. LF or CRLF ends a line, and a lone CR doesn't."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    line = F.col("value")
+    return lines.select(F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias(column))
 
 
 def write_lines(lines: DataFrame, path: str, compression: str | None = None) -> None:
@@ -42,16 +48,26 @@ def write_lines(lines: DataFrame, path: str, compression: str | None = None) ->
 def read_csv(spark: SparkSession, path: str, schema: str, what: str, header: bool = True) -> DataFrame:
     """The text columns of ``schema`` from a CSV file. Empty values are null.
 
-    With a header the columns may come in any order and among others. ``what`` names the file in error messages.
+    With a header the columns may come in any order and among others, and each file's rows end as its header does, in
+    LF or CRLF. Line breaks within quotes stay as they are. ``what`` names the file in error messages.
     """
     require(spark, path, what)
-    options = {**_CSV, "header": header, "multiLine": True}
-    wanted = column_names(schema)
-    found = spark.read.options(**options).csv(path).columns if header else wanted
-    if missing := [name for name in wanted if name not in found]:
-        raise ValueError(f"The {what} at {path} lacks the column {', '.join(missing)}; its header has {found}")
-    declared = StructType([StructField(name, StringType()) for name in found])
-    return spark.read.options(**options).csv(path, schema=declared, enforceSchema=False).select(*wanted)
+    wanted, by_line_end = column_names(schema), defaultdict(list)
+    for uri in spark.read.text(path).inputFiles() if header else []:
+        file = unquote(uri)
+        has_return = first_bytes(spark, file).partition(b"\n")[0].endswith(b"\r")
+        by_line_end["\r\n" if has_return else "\n"].append(file)
+
+    def read(line_end: str, files: list[str]) -> DataFrame:
+        # Left to detect the line end itself, the parser would also rewrite the line breaks within quotes.
+        options = {**_CSV, "header": header, "multiLine": True, "lineSep": line_end}
+        found = spark.read.options(**options).csv(files).columns if header else wanted
+        if missing := [name for name in wanted if name not in found]:
+            raise ValueError(f"The {what} at {path} lacks the column {', '.join(missing)}; its header has {found}")
+        declared = StructType([StructField(name, StringType()) for name in found])
+        return spark.read.options(**options).csv(files, schema=declared, enforceSchema=False).select(*wanted)
+
+    return reduce(DataFrame.union, (read(*group) for group in (by_line_end or {"\n": [path]}).items()))
 
 
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:

@@ -43,6 +43,23 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
 
+def first_bytes(spark: SparkSession, path: str, count: int = 8192) -> bytes:
+    """The start of a file, which is decompressed if its name says so."""
+    filesystem, location = hadoop_path(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    with closing(filesystem.open(location)) as stream:
+        codec = codecs.getCodec(location)
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(count))
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a new path on the same file system, at which nothing may lie yet."""
+    (filesystem, source), (_, destination) = hadoop_path(spark, path), hadoop_path(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(source, destination):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create one file with this text, and the folders above it."""
     filesystem, location = hadoop_path(spark, path)

@@ -99,6 +99,13 @@ def test_the_header_charset_comes_before_that_of_the_page():
     assert declared_charset(None, b"<p>charset=x</p>") is None
 
 
+@pytest.mark.parametrize("hiding", [b"<!-- %b -->", b"<script>'%b'</script>", b"<STYLE>%b</style>", b"<p title='%b'>"])
+def test_a_meta_tag_that_is_only_text_declares_nothing(hiding):
+    hidden = hiding % b'<meta charset="koi8-r">'
+    assert declared_charset(None, hidden) is None
+    assert declared_charset(None, hidden + b'<meta charset="utf-8">') == "utf-8"
+
+
 def test_a_content_type_repeated_in_the_page_is_only_a_hint():
     page = b'<meta http-equiv="Content-Type" content="text/html; charset=ISO-8859-9">'
     assert (declared_charset(None, page), hinted_charset(None, page)) == (None, "iso-8859-9")
@@ -114,6 +121,26 @@ def test_a_missing_or_wrong_charset_is_guessed(charset, declared):
         assert decode(body, guess_charset(body, declared)[0]) == text
 
 
+@pytest.mark.parametrize("declared", ["iso-8859-2", "iso-8859-15", "gb2312", "gbk", "windows-1254"])
+def test_any_wrong_declaration_is_corrected(declared):
+    assert guess_charset(f"<p>{LEGACY_TEXTS['cp1251']}</p>".encode("cp1251"), declared) == ("cp1251", "guessed")
+
+
+@pytest.mark.parametrize(
+    "charset, text",
+    [
+        ("cp1255", "היום נפתחה בעיר ספרייה חדשה לילדים"),
+        ("cp1256", "افتتحت اليوم مكتبة جديدة للأطفال في المدينة"),
+        ("cp874", "วันนี้มีห้องสมุดใหม่สำหรับเด็กเปิดในเมือง"),
+        ("iso8859-5", LEGACY_TEXTS["cp1251"]),
+        ("iso8859-2", LEGACY_TEXTS["cp1250"]),
+        ("gbk", LEGACY_TEXTS["gb18030"]),
+    ],
+)
+def test_a_true_declaration_of_a_charset_that_is_never_guessed_is_kept(charset, text):
+    assert guess_charset(f"<p>{text}</p>".encode(charset), charset) == (charset, "declared")
+
+
 def test_a_plausible_declaration_is_kept():
     assert guess_charset("<p>çğış</p>".encode("iso8859-9"), "iso-8859-9") == ("iso8859-9", "declared")
     assert guess_charset(b"<p>one stray byte \xff </p>", "utf-8") == ("utf-8", "declared")
