@@ -8,37 +8,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkatlas.functions.entities import decode_entities
+from linkatlas.functions.text import lower_ascii
 
 # White space is spelled out, because Java tests a list of characters much faster than a union with \s.
 _BLANKS = r" \t\n\f\r"
 _NAME_END = rf"(?=[{_BLANKS}/>])"
 _EQUALS = rf"[{_BLANKS}]*=[{_BLANKS}]*"
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
 
 
-def _anchor_pattern(tag_ends: str, value: str, href_value: str, anchor_end: str) -> str:
-    """A pattern for everything up to the end of the next <a> tag. Group 1 is left on the tag's last href."""
-    rest_of_tag = rf"[^{tag_ends}=]*(?:=[{_BLANKS}]*(?:{value})[^{tag_ends}=]*)*+"
+def _rest_of_tag(tag_ends: str, value: str) -> str:
+    return rf"[^{tag_ends}=]*(?:=[{_BLANKS}]*(?:{value})[^{tag_ends}=]*)*+"
+
+
+def _raw_elements(rest_of_tag: str) -> list[str]:
+    """Patterns for a script and a style, from after the '<' up to the name of the closing tag."""
+    return [rf"(?i:{raw}){_NAME_END}{rest_of_tag}.*?(?:</(?i:{raw}){_NAME_END}|\z)" for raw in ("script", "style")]
+
+
+def _anchor_pattern(tag_ends: str, value: str, href_value: str, anchor_end: str, attribute: str = "href") -> str:
+    """A pattern for everything up to the end of the next <a> tag. Group 1 is left on its last such ``attribute``."""
+    rest_of_tag = _rest_of_tag(tag_ends, value)
     other_markup = [
         r"/[^>]*",
-        *(rf"(?i:{raw}){_NAME_END}{rest_of_tag}.*?(?:</(?i:{raw}){_NAME_END}|\z)" for raw in ("script", "style")),
+        *_raw_elements(rest_of_tag),
         rf"(?![aA]{_NAME_END})[a-zA-Z]{rest_of_tag}",
-        r"!--(?:-?>|.*?(?:--!?>|\z))",
+        _COMMENT,
         r"[!?][^>]*",
         r"(?![a-zA-Z])",
     ]
-    href = rf"(?i:href)(?![^{_BLANKS}/>=]){href_value}"
+    href = rf"(?i:{attribute})(?![^{_BLANKS}/>=]){href_value}"
     other_attribute = rf"[^{_BLANKS}/{tag_ends}][^{_BLANKS}/{tag_ends}=]*(?:{_EQUALS}(?:{value}))?+"
     anchor = rf"<[aA]{_NAME_END}(?:[{_BLANKS}/]*(?:{href}|{other_attribute}))*+[{_BLANKS}/]*+{anchor_end}"
     return rf"(?s)\G(?>[^<]*)(?:<(?:{'|'.join(other_markup)})[^<]*)*+{anchor}"
 
 
 # A quote that is never closed runs to the end of the page, which leaves its tag unfinished.
-_ANCHOR = _anchor_pattern(
-    tag_ends=">",
-    value=rf""""[^"]*"?|'[^']*'?|[^{_BLANKS}>]*""",
-    href_value=rf"""(?:{_EQUALS}["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[={_BLANKS}])[^{_BLANKS}>]*|)["']?""",
-    anchor_end=">",
-)
+_VALUE = rf""""[^"]*"?|'[^']*'?|[^{_BLANKS}>]*"""
+_CAPTURED_VALUE = rf"""(?:{_EQUALS}["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[={_BLANKS}])[^{_BLANKS}>]*|)["']?"""
+_ANCHOR, _ANCHOR_REL = (_anchor_pattern(">", _VALUE, _CAPTURED_VALUE, ">", name) for name in ("href", "rel"))
+
+# One whole tag, comment, script or style. The end of the page ends it too.
+_REST_OF_TAG = _rest_of_tag(">", _VALUE)
+_MARKUP = rf"<(?>(?:{'|'.join(_raw_elements(_REST_OF_TAG))})[^>]*>?|[a-zA-Z]{_REST_OF_TAG}>?|{_COMMENT}|[/!?][^>]*>?)"
+
+
+def _content_until(tag: str) -> str:
+    return rf"(?:[^<]++|(?!<{tag}{_NAME_END})(?:{_MARKUP}|<))*+"
+
+
+_ANCHOR_ELEMENT = rf"(?s)\G{_content_until('[aA]')}(<[aA]{_REST_OF_TAG}>{_content_until('/?[aA]')})"
 
 
 def _paired_quotes(after_bracket: str) -> str:
@@ -79,21 +98,43 @@ def absolute_links(html: Column | str) -> Column:
     return _absolute(anchor_hrefs(html))
 
 
+def anchor_elements(html: Column | str) -> Column:
+    """Every <a> tag with all that follows it, up to the next <a> or </a> tag or the end of the page."""
+    return F.regexp_extract_all(html, F.lit(_ANCHOR_ELEMENT), 1)
+
+
+def element_href(element: Column | str) -> Column:
+    """The decoded href of one of ``anchor_elements``."""
+    return F.get(anchor_hrefs(element), 0)
+
+
+def is_nofollow(element: Column | str) -> Column:
+    """Whether 'nofollow', in any case, is among the words of the element's last rel attribute."""
+    relations = F.get(F.transform(F.regexp_extract_all(element, F.lit(_ANCHOR_REL), 1), decode_entities), 0)
+    return relations.rlike(r"(?i)(?<!\S)nofollow(?!\S)")
+
+
+def element_text(element: Column | str) -> Column:
+    """The element's text without markup: decoded, single-spaced, trimmed, and with A to Z in lower case."""
+    decoded = F.array_join(F.transform(F.split(element, f"(?s){_MARKUP}"), decode_entities), "")
+    return lower_ascii(F.trim(F.regexp_replace(decoded, r"\s+", " ")))
+
+
 def _without_unclosed_comments(html: Column | str) -> Column:
     tail = F.substring_index(html, "-->", -1)
     return F.concat(F.left(html, F.length(html) - F.length(tail)), F.replace(tail, F.lit("<!--"), F.lit(" ")))
 
 
 def _mend_value(value: Column) -> Column:
-    unquoted = F.regexp_replace(value, r"""^["']|["']\z""", "")
-    return decode_entities(F.regexp_replace(unquoted, "&amp(?=[a-zA-Z0-9])", "&amp;"))
+    return decode_entities(F.regexp_replace(value, r"""^["']|["']\z""", ""))
 
 
 def salvaged_links(html: Column | str) -> Column:
     """Like ``absolute_links``, but one slip in the markup doesn't hide the links after it.
 
     A comment that is never closed is read as markup. A value with an unpaired quote ends at white space or the end of
-    its tag. A tag without '>' ends at the next '<', or with the page if its href is whole. '&amp' needs no ';'.
+    its tag. A tag without '>' ends at the next '<', or with the page if its href is whole. A reference needs no ';',
+    unless a letter or digit follows its name: '&amplitude=3' is a parameter.
     """
     values = F.regexp_extract_all(_without_unclosed_comments(html), F.lit(_BROKEN_ANCHOR), 1)
     return _absolute(F.transform(values, _mend_value))

@@ -7,7 +7,7 @@ removed after that, by an aggregation that starts before the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkatlas.functions.markup import absolute_links, anchor_hrefs, is_absolute, salvaged_links
+from linkatlas.functions import markup
 from linkatlas.functions.once import once
 from linkatlas.functions.resolve import is_relative, resolve, uri_parts
 from linkatlas.functions.text import trim_ascii
@@ -27,7 +27,7 @@ def link_sets(records: DataFrame, *columns: Column | str) -> DataFrame:
 
     The rows are partitioned by all columns but ``links``, so that grouping a page's links takes no further shuffle.
     """
-    links = absolute_links(F.coalesce("body", F.lit("")))
+    links = markup.absolute_links(F.coalesce("body", F.lit("")))
     pages = responses(records).select("record_id", *columns, links.alias("links"))
     return pages.dropDuplicates(pages.columns[:-1])
 
@@ -53,7 +53,7 @@ def pages_per_link(records: DataFrame) -> DataFrame:
 
 def distinct_links(records: DataFrame) -> DataFrame:
     """One row per distinct link."""
-    return responses(records).select(F.explode(absolute_links("body")).alias("url")).distinct()
+    return responses(records).select(F.explode(markup.absolute_links("body")).alias("url")).distinct()
 
 
 def leaving_links(pages: DataFrame) -> DataFrame:
@@ -68,19 +68,39 @@ def offsite_links(records: DataFrame) -> DataFrame:
     return leaving_links(pages).select("record_id", "url", "source_site", "target_site")
 
 
+def anchor_texts(records: DataFrame) -> DataFrame:
+    """Per ``target_site`` and ``anchor_text`` of the links between sites: how many, from how many sites, how marked.
+
+    A page's link counts once for each text that it has, and as nofollow if any of its tags with that text says so.
+    """
+    pages = responses(records).select("record_id", "body", site("target_uri").alias("source_site"))
+    tags = pages.withColumn("element", F.explode(markup.anchor_elements("body"))).drop("body")
+    tags = tags.withColumn("url", once(markup.element_href("element"))).where(markup.is_absolute(F.col("url")))
+    tags = tags.withColumn("target_site", once(site("url"))).where(F.col("source_site") != F.col("target_site"))
+    described = tags.withColumn("anchor_text", once(markup.element_text("element")))
+    links = described.groupBy("target_site", "anchor_text", "source_site", "record_id", "url").agg(
+        F.bool_or(markup.is_nofollow("element")).alias("nofollow")
+    )
+    return links.groupBy("target_site", "anchor_text").agg(
+        F.count("*").alias("link_count"),
+        F.count_distinct("source_site").alias("source_sites"),
+        F.count_if("nofollow").alias("nofollow_count"),
+    )
+
+
 def resolved_relative_links(records: DataFrame) -> DataFrame:
     """The distinct addresses that each web page's relative hrefs name. <base> tags are ignored."""
     pages = responses(records).where(F.col("target_uri").rlike("^https?://"))
     pages = pages.select("record_id", "body", uri_parts("target_uri").alias("base"))
-    hrefs = pages.select("record_id", "base", F.explode(anchor_hrefs("body")).alias("href"))
-    hrefs = hrefs.where(~is_absolute(F.col("href"))).withColumn("href", trim_ascii("href"))
+    hrefs = pages.select("record_id", "base", F.explode(markup.anchor_hrefs("body")).alias("href"))
+    hrefs = hrefs.where(~markup.is_absolute(F.col("href"))).withColumn("href", trim_ascii("href"))
     links = hrefs.where(is_relative(F.col("href"))).withColumn("link", once(uri_parts("href")))
     return links.select("record_id", resolve(F.col("base"), F.col("link")).alias("url")).distinct()
 
 
 def lenient_page_links(records: DataFrame) -> DataFrame:
     """Each page's links as a forgiving reader finds them; ``recovered`` marks those that ``page_links`` misses."""
-    readings = [salvaged_links("body").alias("lenient"), absolute_links("body").alias("strict")]
+    readings = [markup.salvaged_links("body").alias("lenient"), markup.absolute_links("body").alias("strict")]
     pages = responses(records).select("record_id", "path", "target_uri", *readings).distinct()
     by_origin = F.create_map(
         F.lit(False), F.array_intersect("lenient", "strict"), F.lit(True), F.array_except("lenient", "strict")
@@ -117,7 +137,7 @@ def link_yield(records: DataFrame) -> DataFrame:
     pages = across_cores(records).select(
         "path",
         F.when(is_response, F.struct("record_no", "record_id")).alias("page"),
-        absolute_links(F.when(is_response, F.col("body"))).alias("links"),
+        markup.absolute_links(F.when(is_response, F.col("body"))).alias("links"),
     ).distinct()
     is_linking = F.array_size("links") > 0
     first_page_links = F.min_by(F.array_size("links"), F.when(is_linking, F.col("page")))

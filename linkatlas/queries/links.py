@@ -16,6 +16,11 @@ def offsite_links(spark: SparkSession, snapshot: str) -> DataFrame:
     return links.offsite_links(read_table(spark, snapshot, "warc_records"))
 
 
+def site_anchor_texts(spark: SparkSession, snapshot: str) -> DataFrame:
+    """With which words other sites link to each site, from how many sites, and how often as nofollow."""
+    return links.anchor_texts(read_table(spark, snapshot, "warc_records"))
+
+
 def resolved_relative_links(spark: SparkSession, snapshot: str) -> DataFrame:
     """The addresses behind each page's relative links."""
     return links.resolved_relative_links(read_table(spark, snapshot, "warc_records"))

@@ -177,6 +177,41 @@ def responses(snapshot):
     return {row["record_id"]: row for row in table_rows(snapshot, "warc_records") if row["rec_type"] == "response"}
 
 
+class _AnchorElements(HTMLParser):
+    def __init__(self, html):
+        super().__init__()
+        self.found, self._texts = [], []
+        self.feed(html or "")
+
+    def handle_starttag(self, tag, attributes):
+        if tag == "a":
+            self._texts = []
+            self.found.append((dict(attributes), self._texts))
+
+    handle_startendtag = handle_starttag
+
+    def handle_endtag(self, tag):
+        if tag == "a":
+            self._texts = []
+
+    def handle_data(self, text):
+        if not self.cdata_elem:
+            self._texts.append(text)
+
+
+def anchor_texts(snapshot):
+    """Rows of target site, text, links, source sites and nofollow links."""
+    groups = defaultdict(lambda: defaultdict(bool))
+    for record_id, row in responses(snapshot).items():
+        for attributes, texts in _AnchorElements(row["body"]).found:
+            url, source = attributes.get("href") or "", site(row["target_uri"])
+            if url.startswith(("http://", "https://")) and source and site(url) not in (None, source):
+                text = b" ".join("".join(texts).encode().lower().split()).decode()
+                relations = (attributes.get("rel") or "").lower().split()
+                groups[site(url), text][source, record_id, url] |= "nofollow" in relations
+    return [(*key, len(found), len({link[0] for link in found}), sum(found.values())) for key, found in groups.items()]
+
+
 def site_edges(snapshot):
     pairs = {(site(row["target_uri"]), site(url)) for row in responses(snapshot).values() for url in links(row["body"])}
     return {(source, target) for source, target in pairs if source and target and source != target}
