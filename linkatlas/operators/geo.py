@@ -82,14 +82,22 @@ def with_countries(hosts: DataFrame, lookups: Lookups, host: str = "primary_link
     The TLD decides first ('tld'), and gives a row for each of its countries, or with ``single`` for the least.
     Other hosts are placed by their address ('address') or not at all ('none').
     """
-    by_tld = tld_countries(lookups.tld_map).withColumnRenamed("country", "tld_country")
+    located = hosts.join(hosting_countries(lookups).withColumnRenamed("host", host), host, "left")
+    placed = by_tld_or_address(located, lookups.tld_map, host, single)
+    return placed.select(*hosts.columns, "country", "source", "address")
+
+
+def by_tld_or_address(
+    located: DataFrame, tld_map: DataFrame, host: str = "primary_link", single: bool = False
+) -> DataFrame:
+    """Like ``with_countries``, for hosts that have their ``address`` and ``hosting_country`` already."""
+    by_tld = tld_countries(tld_map).withColumnRenamed("country", "tld_country")
     if single:
         by_tld = by_tld.groupBy("tld").agg(F.min("tld_country").alias("tld_country"))
-    located = hosts.join(hosting_countries(lookups).withColumnRenamed("host", host), host, "left")
     placed = lookup(located.withColumn("tld", top_level_domain(host)), by_tld, "tld")
     has_tld = F.col("tld_country").isNotNull()
     return placed.select(
-        *hosts.columns,
+        *located.drop("address", "hosting_country").columns,
         F.coalesce("tld_country", "hosting_country").alias("country"),
         F.when(has_tld, "tld").when(F.col("hosting_country").isNotNull(), "address").otherwise("none").alias("source"),
         F.when(~has_tld, F.col("address")).alias("address"),
@@ -124,18 +132,23 @@ def tld_versus_hosting(hosts: DataFrame, lookups: Lookups) -> DataFrame:
     return pairs.withColumn("share", F.col("hosts") / F.sum("hosts").over(Window.partitionBy("tld")))
 
 
-def lookup_backlog(hosts: DataFrame, lookups: Lookups) -> DataFrame:
-    """The lookups that unplaced hosts wait on: 'dns' for a name, 'ip' for an address. ``hosts`` are host counts."""
+def next_lookups(hosts: DataFrame, lookups: Lookups) -> DataFrame:
+    """For each host that no TLD places, the ``kind`` and ``target`` of the lookup that its country depends on."""
     unplaced = outside_country_tlds(hosts.where(F.col("primary_link") != ""), lookups.tld_map)
     answers = latest_lookups(lookups.dns_lookups).selectExpr("host AS primary_link", "outcome", "address")
     needs_name = F.col("outcome").isNull() | (F.col("outcome") == "TIMEOUT")
     waiting = unplaced.join(answers, "primary_link", "left").select(
         F.when(needs_name, "dns").otherwise("ip").alias("kind"),
         F.when(needs_name, F.col("primary_link")).otherwise(F.col("address")).alias("target"),
-        "frequency",
+        *hosts.columns,
     )
+    return waiting.where(F.col("target").isNotNull())
+
+
+def lookup_backlog(hosts: DataFrame, lookups: Lookups) -> DataFrame:
+    """The lookups that unplaced hosts wait on: 'dns' for a name, 'ip' for an address. ``hosts`` are host counts."""
     # Counting first leaves one row per address, however many hosts it serves.
-    targets = waiting.where(F.col("target").isNotNull()).groupBy("kind", "target").agg(
+    targets = next_lookups(hosts, lookups).groupBy("kind", "target").agg(
         F.count("*").alias("hosts"), F.sum("frequency").alias("url_count")
     )
     located = latest_replies(lookups.ip_replies).where("is_valid").select("ip")

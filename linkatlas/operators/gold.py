@@ -4,15 +4,19 @@ URL rows are counted per host first. Every later join is on the host or to a sma
 counts serves them all.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkatlas import schemas
+from linkatlas.functions.urls import primary_link
 from linkatlas.operators.ads import listed_sites, plain_ad_hosts
 from linkatlas.operators.categories import host_entries, site_categories
-from linkatlas.operators.geo import UNKNOWN, hosting_countries, outside_country_tlds, with_countries
+from linkatlas.operators.geo import UNKNOWN, by_tld_or_address, hosting_countries, outside_country_tlds, with_countries
 from linkatlas.operators.hosts import host_counts, site_counts
 from linkatlas.sources.lookups import Lookups
+from linkatlas.sources.scratch import keep
 
 
 def host_labels(directory: DataFrame, ad_lines: DataFrame) -> DataFrame:
@@ -37,6 +41,31 @@ def enrich(hosts: DataFrame, lookups: Lookups) -> DataFrame:
     return with_countries(with_labels(hosts, lookups), lookups).select(*schemas.column_names(schemas.GOLD))
 
 
+def lookups_about(hosts: DataFrame, lookups: Lookups) -> Lookups:
+    """The lookups without the rows that say nothing about these stored hosts, dropped before anything is shuffled."""
+    names = hosts.selectExpr("primary_link AS name")
+    dns_lookups = lookups.dns_lookups.join(names, F.col("host") == F.col("name"), "left_semi")
+    addresses = dns_lookups.select(F.get("addresses", 0).alias("ip")).distinct()
+    return replace(
+        lookups,
+        dns_lookups=dns_lookups,
+        ip_replies=lookups.ip_replies.join(keep(addresses), "ip", "left_semi"),
+        directory=lookups.directory.join(names, primary_link("url") == F.col("name"), "left_semi"),
+    )
+
+
+def host_profiles(lookups: Lookups) -> DataFrame:
+    """All that the lookups say about each ``primary_link``, apart from its TLD."""
+    hosting = hosting_countries(lookups).withColumnRenamed("host", "primary_link")
+    return host_labels(lookups.directory, lookups.ad_lines).join(hosting, "primary_link", "full")
+
+
+def enrich_from(hosts: DataFrame, profiles: DataFrame, tld_map: DataFrame) -> DataFrame:
+    """Like ``enrich``, from ``host_profiles``. Only the profiles of these stored hosts are shuffled."""
+    known = hosts.join(profiles.join(hosts, "primary_link", "left_semi"), "primary_link", "left")
+    return by_tld_or_address(known.fillna(False, "is_ad"), tld_map).select(*schemas.column_names(schemas.GOLD))
+
+
 def gold_rows(urls: DataFrame, lookups: Lookups) -> DataFrame:
     """The gold table of a URL table."""
     return enrich(host_counts(urls), lookups)

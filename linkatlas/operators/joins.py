@@ -25,7 +25,7 @@ def lookup(
         raise TypeError(f"The keys {keys} need the same types on both sides, because hot keys are known by their hash")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if not stored and not rows.isStreaming:
+    if not stored:
         rows = keep(rows)
     salting = Salting.of(rows, keys)
     return salting.join(salting.scatter(rows), salting.replicate(table), how)

@@ -18,7 +18,6 @@ MAX_HOT_KEYS = 2048
 # Lanes fall on tasks by chance, so several lanes to a task even the load out.
 LANES_PER_TASK = 4
 MAX_LANES = 4096
-STREAM_LANES = 32
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _LANE = "_lane"
@@ -52,11 +51,8 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str]) -> "Salting":
-        """The salting that these rows need. A stream can't be measured ahead, so all its keys count as hot."""
-        lanes = min(LANES_PER_TASK * parallelism(rows.sparkSession), MAX_LANES)
-        if rows.isStreaming:
-            return cls(keys, F.lit(True), min(lanes, STREAM_LANES))
-        return cls(keys, hot_keys(rows, keys), lanes)
+        """The salting that these rows need."""
+        return cls(keys, hot_keys(rows, keys), min(LANES_PER_TASK * parallelism(rows.sparkSession), MAX_LANES))
 
     @property
     def join_keys(self) -> list[str]:

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkatlas import schemas
-from linkatlas.operators.gold import enrich, moved_hosts
+from linkatlas.operators.gold import enrich_from, host_profiles, lookups_about, moved_hosts
 from linkatlas.operators.hosts import host_counts
 from linkatlas.operators.stored_urls import rows_with_new_ids, silver_rows
-from linkatlas.sources import gold_table
 from linkatlas.sources.files import read_parquet
+from linkatlas.sources.gold_table import gold_table
 from linkatlas.sources.lookups import Lookups
 from linkatlas.sources.scratch import Scratch, keep
-from linkatlas.sources.storage import entry_names, make_folder, unique_name
+from linkatlas.sources.storage import entry_names, make_folder, require, unique_name
 
 
 def append_silver(urls: DataFrame, path: str) -> None:
@@ -36,31 +36,35 @@ def read_appended_silver(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{schemas.SILVER}, run_no int").parquet(path)
 
 
-def merge_delivery(urls: DataFrame, lookups: Lookups, gold_path: str, delivery: str) -> None:
+def merge_delivery(
+    urls: DataFrame, lookups: Lookups, gold_path: str, delivery: str, profiles: DataFrame | None = None
+) -> None:
     """Add a delivery of URL rows to the gold table, which may not exist yet. A ``delivery`` name counts only once.
 
-    Known hosts have their frequency raised, and only new hosts are enriched. Earlier URL rows are not read.
+    Known hosts have their frequency raised, and only new hosts are enriched. Earlier URL rows are not read. Gold and
+    the lookups are cut down to the delivery's hosts as they are scanned, if those are few enough to broadcast. Whoever
+    merges many deliveries can store the lookups' ``host_profiles`` once, and pass them as ``profiles``.
     """
-    spark = urls.sparkSession
-    make_folder(spark, gold_path)
-    gold_table.finish_changes(spark, gold_path)
-    if gold_table.is_applied(spark, gold_path, delivery):
+    table = gold_table(urls.sparkSession, gold_path)
+    table.prepare()
+    if table.is_applied(delivery):
         return
-    with Scratch(spark):
-        gold = gold_table.read_gold(spark, gold_path)
-        counts = host_counts(urls).toDF("host", "added")
-        matched = keep(counts.join(gold, F.col("host").eqNullSafe(F.col("primary_link")), "left"))
-        is_known = F.col("frequency").isNotNull()
-        raised = matched.where(is_known).withColumn("frequency", F.col("frequency") + F.col("added"))
-        inserted = enrich(matched.where(~is_known).selectExpr("host AS primary_link", "added AS frequency"), lookups)
-        changed = raised.select(*gold.columns).unionByName(inserted).withColumn("old_country", F.col("country"))
-        gold_table.replace_hosts(gold, keep(changed), gold_path, delivery)
+    with Scratch(urls.sparkSession):
+        counts = keep(host_counts(urls).toDF("host", "added"))
+        same_host = F.col("host").eqNullSafe(F.col("primary_link"))
+        raised = table.read().join(counts, same_host).withColumn("frequency", F.col("frequency") + F.col("added"))
+        raised = keep(raised.drop("host", "added"))
+        new = keep(counts.join(raised, same_host, "left_anti").toDF("primary_link", "frequency"))
+        if profiles is None:
+            profiles = host_profiles(lookups_about(new, lookups))
+        table.change(delivery, put=raised.unionByName(enrich_from(new, profiles, lookups.tld_map)))
 
 
 def refresh_countries(spark: SparkSession, lookups: Lookups, gold_path: str) -> DataFrame:
     """Move the hosts that newer lookups place elsewhere, and return them. Other countries are not rewritten."""
-    gold_table.finish_changes(spark, gold_path)
-    gold = gold_table.read_gold(spark, gold_path)
-    moved = keep(moved_hosts(gold, lookups))
-    gold_table.replace_hosts(gold, moved, gold_path, unique_name("refresh"))
+    require(spark, gold_path, "gold table")
+    table = gold_table(spark, gold_path)
+    table.prepare()
+    moved = keep(moved_hosts(table.read(), lookups))
+    table.change(unique_name("refresh"), put=moved, remove=moved.withColumn("country", F.col("old_country")))
     return moved.select("primary_link", "old_country", F.col("country").alias("new_country"), "frequency")

@@ -6,6 +6,10 @@ ENRICHED_URLS = f"{SILVER}, category string, is_ad boolean"
 NEW_URLS = "url string, primary_link string"
 GOLD = "primary_link string, country string, frequency bigint, category string, is_ad boolean"
 GOLD_SITES = "site string, country string, frequency bigint, category string, is_ad boolean"
+HOURLY_AD_SHARE = (
+    "hour_start timestamp, url_count bigint, homepage_count bigint, ad_count bigint, ad_percentage double, day string"
+)
+AD_HOST_SPELLS = "primary_link string, first_seen timestamp, last_seen timestamp, url_count bigint, day string"
 
 ARCHIVE_RECORDS = (
     "record_id string, path string, record_no int, rec_type string, target_uri string, captured_at timestamp, "

@@ -1,43 +1,28 @@
 """Ingesting archives as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkatlas.operators.fetching import unprocessed_paths
 from linkatlas.plans.ingest import ingest
-from linkatlas.sources.archives import list_files, only_archives
 from linkatlas.sources.folder import DataFolder
-from linkatlas.sources.scratch import Scratch, keep
-from linkatlas.sources.storage import qualified
-from linkatlas.streaming.run import start, watch
-
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from linkatlas.sources.storage import make_folder
+from linkatlas.streaming.run import start
 
 
 def ingest_arrivals(
-    spark: SparkSession, folder: DataFolder, checkpoint: str, every: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: DataFolder, checkpoint: str, every: str | None = None, chunks: int = 1
 ) -> StreamingQuery:
-    """Watch the segment folders, new ones too, and ingest each archive once.
+    """Watch the segment folders, new ones too, and ingest each archive once. Archives must be moved into place whole.
 
-    The stream only announces files; the batch ingest reads them. Its claims and its ledger make a replayed batch
-    harmless, and even a lost checkpoint. Archives must be moved into place whole. With thousands of files, let the
-    query run within ``few_listing_tasks``.
+    Spark's file source passes over some names, and keeps every path that it has seen in one process's memory. So the
+    stream only supplies the triggers. In each, the executors list the folders by the rule of the batch ingest, and the
+    ledger says which files are new. That makes a replayed batch harmless, and even a lost checkpoint.
     """
-    _ingest_unannounced(spark, folder)
-    relative = F.substr("path", F.lit(len(qualified(spark, folder.root).rstrip("/")) + 2))
-    files = watch(spark, folder.archives, _FILES, "binaryFile", max_files)
-    archives = only_archives(files.select(relative.alias("path"), F.col("length").alias("size_bytes")))
-
-    def ingest_batch(arrived: DataFrame, _: int) -> None:
-        ingest(arrived.sparkSession, folder, arrived, pending=unprocessed_paths)
-
-    return start(archives.writeStream.foreachBatch(ingest_batch), checkpoint, every)
+    make_folder(spark, folder.archives)
+    triggers = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
 
+    def ingest_new(trigger: DataFrame, _: int) -> None:
+        ingest(trigger.sparkSession, folder, chunks=chunks, pending=unprocessed_paths)
 
-def _ingest_unannounced(spark: SparkSession, folder: DataFolder) -> None:
-    """Spark's file source is blind to names that begin with '_' or '.', so those are picked up at every start."""
-    with Scratch(spark):
-        hidden = keep(only_archives(list_files(spark, folder.root)).where(F.col("file_name").rlike("^[_.]")))
-        if not hidden.isEmpty():
-            ingest(spark, folder, hidden, pending=unprocessed_paths)
+    return start(triggers.writeStream.foreachBatch(ingest_new), checkpoint, every)

@@ -1,59 +1,109 @@
-"""Stateful monitors of ad links.
+"""Monitors of ad links, which accept rows however late they are.
 
-Their state is a row per hour or per spell, far smaller than the stream, and is all kept. After each batch the output
-folder is overwritten with the whole result, so a late row corrects an earlier hour or joins two spells.
+No watermark could ever drop their state, so the output table is the state. Each batch is reduced to a row per host and
+period first, so that a busy host is no hot key. It then meets the ad hosts, and the stored rows that it can affect.
+Only the days with a changed row are written again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkatlas.functions.utc import utc_hour
+from linkatlas import schemas
+from linkatlas.functions.utc import utc_date, utc_hour
 from linkatlas.operators.gold import host_labels
-from linkatlas.operators.joins import lookup
 from linkatlas.operators.stored_urls import silver_rows
-from linkatlas.session import configured
+from linkatlas.sources.keyed_table import KeyedTable
 from linkatlas.sources.lookups import Lookups
 from linkatlas.sources.scratch import keep
-from linkatlas.streaming.run import start
+from linkatlas.streaming.run import each_batch
+
+
+def hours_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The output of ``hourly_ad_share``, partitioned by the hour's UTC ``day``."""
+    return KeyedTable(spark, path, schemas.HOURLY_AD_SHARE, "day", ("hour_start",))
+
+
+def spells_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The output of ``ad_host_spells``, partitioned by the UTC ``day`` on which a spell was last seen."""
+    return KeyedTable(spark, path, schemas.AD_HOST_SPELLS, "day", ("primary_link", "first_seen"))
 
-# Each task then merges its own rows into spells before the shuffle, so a busy host sends spells and not rows.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+def _day(time: Column | str) -> Column:
+    return utc_date(time).cast("string")
 
-def _with_ad_flag(urls: DataFrame, lookups: Lookups, how: str) -> DataFrame:
+
+def _monitor(
+    urls: DataFrame, lookups: Lookups, table: KeyedTable, update: Callable, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Apply ``update(silver rows, ad hosts, stored rows)``, which gives the rows to put and to remove, once a batch."""
     ad_hosts = keep(host_labels(lookups.directory, lookups.ad_lines).where("is_ad").drop("category"))
-    return lookup(silver_rows(urls.where(F.col("crawled_at").isNotNull())), ad_hosts, "primary_link", how)
 
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.prepare()
+        if not table.is_applied(change := f"batch-{batch_id}"):
+            rows = silver_rows(batch.where(F.col("crawled_at").isNotNull()))
+            table.change(change, *update(rows, ad_hosts, table.read()))
+
+    return each_batch(urls, upsert, table.path, checkpoint, every)
 
-def _publish(result: DataFrame, output: str, checkpoint: str, every: str | None) -> StreamingQuery:
-    spark = result.sparkSession
-    writer = result.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda rows, _: rows.write.parquet(output, mode="overwrite"))
-    # Every state partition costs a task and several files in each batch, and nothing merges small ones.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with configured(spark, one_per_core | _MERGE_BEFORE_SHUFFLE):
-        return start(writer, checkpoint, every)
+
+def _add_hours(rows: DataFrame, ad_hosts: DataFrame, stored: DataFrame) -> tuple[DataFrame, None]:
+    counts = ["url_count", "homepage_count", "ad_count"]
+
+    def totals(parts: DataFrame) -> DataFrame:
+        summed = parts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))
+        return summed.withColumn("day", _day("hour_start"))
+
+    by_host = rows.groupBy(utc_hour("crawled_at").alias("hour_start"), "primary_link").agg(
+        F.count("*").alias("url_count"), F.count_if("is_homepage").alias("homepage_count")
+    )
+    flagged = by_host.join(ad_hosts, "primary_link", "left").withColumn("ad_count", F.expr("IF(is_ad, url_count, 0)"))
+    added = keep(totals(flagged))
+    days = [day for (day,) in added.select("day").distinct().collect()]
+    earlier = stored.where(F.col("day").isin(days)).join(added, "hour_start", "left_semi").select(added.columns)
+    return totals(added.union(earlier)).withColumn("ad_percentage", F.expr("ad_count / url_count * 100")), None
 
 
 def hourly_ad_share(
     urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep, per UTC hour of insertion, the number of links, of homepage links and of links to ad hosts."""
-    hours = _with_ad_flag(urls, lookups, "left").groupBy(utc_hour("crawled_at").alias("hour_start")).agg(
-        F.count("*").alias("url_count"),
-        F.count_if("is_homepage").alias("homepage_count"),
-        F.count("is_ad").alias("ad_count"),
-    )
-    shares = hours.withColumn("ad_percentage", F.col("ad_count") / F.col("url_count") * 100)
-    return _publish(shares, output, checkpoint, every)
+    return _monitor(urls, lookups, hours_table(urls.sparkSession, output), _add_hours, checkpoint, every)
+
+
+def _joined_spells(parts: DataFrame, same_spell: Column | str) -> DataFrame:
+    extent = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    joined = parts.groupBy("primary_link", same_spell).agg(*extent, F.sum("url_count").alias("url_count"))
+    return joined.select("primary_link", "first_seen", "last_seen", "url_count", _day("last_seen").alias("day"))
 
 
 def ad_host_spells(
-    urls: DataFrame, lookups: Lookups, output: str, checkpoint: str, every: str | None = None, gap: str = "24 hours"
+    urls: DataFrame,
+    lookups: Lookups,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    gap: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
     """Keep the spells in which each ad host is linked again and again, with never more than ``gap`` in between."""
-    spells = _with_ad_flag(urls, lookups, "inner").groupBy("primary_link", F.session_window("crawled_at", gap)).agg(
-        F.min("crawled_at").alias("first_seen"), F.max("crawled_at").alias("last_seen"), F.count("*").alias("url_count")
-    )
-    return _publish(spells.drop("session_window"), output, checkpoint, every)
+    micros = gap // timedelta(microseconds=1)
+    start, end = F.unix_micros("first_seen"), F.unix_micros("last_seen")
+
+    def extend(rows: DataFrame, ad_hosts: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        times = rows.selectExpr("primary_link", "crawled_at AS first_seen", "crawled_at AS last_seen", "1 AS url_count")
+        # The rows of a period no longer than the gap surely belong to one spell.
+        periods = _joined_spells(times, start - F.pmod(start, F.lit(micros)))
+        periods = keep(periods.join(ad_hosts, "primary_link").drop("is_ad"))
+        first_day = periods.agg(_day(F.timestamp_micros(F.min(start) - micros))).first()[0]
+        in_reach = keep(stored.where(F.col("day") >= F.lit(first_day)).join(periods, "primary_link", "left_semi"))
+
+        in_time = Window.partitionBy("primary_link").orderBy("first_seen")
+        reached = F.max(end).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        parts = periods.unionByName(in_reach).withColumn("after_gap", start - reached > micros)
+        return _joined_spells(parts.withColumn("spell", F.count_if("after_gap").over(in_time)), "spell"), in_reach
+
+    return _monitor(urls, lookups, spells_table(urls.sparkSession, output), extend, checkpoint, every)

@@ -1,10 +1,14 @@
 """Reading a landing folder as a stream, and starting a query."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkatlas import schemas
-from linkatlas.sources.storage import make_folder
+from linkatlas.sources.scratch import Scratch
+from linkatlas.sources.storage import entry_names, exists, first_bytes, make_folder, touch
 
 # Spark would otherwise pass over a file that is dated a week before the newest that it has seen.
 _ANY_AGE = "36500d"
@@ -35,3 +39,27 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     """Start a query that runs at an interval, or without one until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], output: str, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Start a query that calls ``write(rows, batch number)``, for an output that knows its batches by number.
+
+    A new checkpoint counts from 0 again, and its batches would pass for replays. So the output remembers the id of the
+    query that it belongs to, and refuses any other.
+    """
+    spark, owners, metadata = stream.sparkSession, f"{output}/_query", f"{checkpoint}/metadata"
+
+    def query_id() -> str | None:
+        return json.loads(first_bytes(spark, metadata))["id"] if exists(spark, metadata) else None
+
+    if entry_names(spark, owners) not in ([], [query_id()]):
+        raise ValueError(f"{output} was not written from the checkpoint {checkpoint}; restore that or use a new output")
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        touch(spark, f"{owners}/{query_id()}")
+        with Scratch(spark):
+            write(rows, batch_id)
+
+    return start(stream.writeStream.foreachBatch(write_batch), checkpoint, every)

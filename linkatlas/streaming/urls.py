@@ -1,19 +1,20 @@
 """Streams that keep tables current: enriched URL rows, the gold table, and newly seen links."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkatlas.functions.urls import fits_url_table, primary_link
-from linkatlas.operators.gold import host_labels
+from linkatlas.operators.gold import host_labels, host_profiles
 from linkatlas.operators.joins import lookup
 from linkatlas.operators.links import distinct_links
-from linkatlas.operators.stored_urls import already_stored, silver_rows
+from linkatlas.operators.stored_urls import silver_rows
 from linkatlas.plans.incremental import merge_delivery
+from linkatlas.sources.files import replace_parquet
 from linkatlas.sources.lookups import Lookups
-from linkatlas.sources.scratch import Scratch, keep
-from linkatlas.sources.storage import make_folder, overwriting
-from linkatlas.streaming.run import start
+from linkatlas.sources.scratch import keep
+from linkatlas.sources.storage import overwriting
+from linkatlas.sources.url_index import UrlIndex
+from linkatlas.streaming.run import each_batch
 
 
 def enrich_urls(
@@ -31,41 +32,40 @@ def enrich_urls(
         enriched = lookup(rows, labels, "primary_link", stored=True).fillna(False, "is_ad")
         overwriting(enriched.select(*rows.columns, "category", "is_ad")).parquet(f"{output}/batch={batch_id}")
 
-    return start(urls.writeStream.foreachBatch(append), checkpoint, every)
+    return each_batch(urls, append, output, checkpoint, every)
 
 
 def upsert_gold(
-    urls: DataFrame, lookups: Lookups, gold_path: str, checkpoint: str, every: str | None = None, name: str = "stream"
+    urls: DataFrame, lookups: Lookups, gold_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge each batch of URL rows into the gold table.
+    """Merge each batch of URL rows into the gold table, which remembers it, so that a replay counts nothing twice.
 
-    The table remembers batches by ``name`` and number, so a replay raises no frequency twice. A stream with a new
-    checkpoint counts from 0 again, and needs a new name.
+    The lookups are reduced to one row per host when the query starts, and no batch reads them again.
     """
+    profiles = keep(host_profiles(lookups))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(batch, lookups, gold_path, f"{name}-{batch_id}")
+        merge_delivery(batch, lookups, gold_path, f"stream-{batch_id}", profiles)
 
-    return start(urls.select("url").writeStream.foreachBatch(merge), checkpoint, every)
+    return each_batch(urls.select("url"), merge, gold_path, checkpoint, every)
 
 
 def emit_new_urls(
     records: DataFrame, known_urls: DataFrame, output: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Write each storable link that ``known_urls`` lacks, once, into one Parquet folder per batch.
+    """Write each storable link that the URL table ``known_urls`` lacks, once, into one Parquet folder per batch.
 
-    A link can come back after any time, so stream state could never be dropped. The output is the memory instead.
+    A link can come back after any time, so stream state could never be dropped. An index beside the output is the
+    memory instead. It takes in the table's new rows when the query starts, and a batch shuffles only its own links.
     """
+    index = UrlIndex(records.sparkSession, f"{output}/_index")
+    index.catch_up(known_urls)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        make_folder(spark, output)
-        # A replayed batch overwrites its own folder, so it must not count that folder as emitted.
-        emitted = spark.read.schema("url string, batch bigint").parquet(output).where(F.col("batch") < batch_id)
-        with Scratch(spark):
-            links = keep(distinct_links(batch).where(fits_url_table("url")))
-            seen = already_stored(links, known_urls.select("url").unionByName(emitted.select("url")))
-            new = links.join(seen, "url", "left_anti").withColumn("primary_link", primary_link("url"))
-            overwriting(new).parquet(f"{output}/batch={batch_id}")
-
-    return start(records.select("rec_type", "body").writeStream.foreachBatch(emit), checkpoint, every)
+        links = keep(distinct_links(batch).where(fits_url_table("url")))
+        # A replayed batch overwrites its own folder, so it must not count its own links as emitted.
+        new = links.join(index.known_before(links, batch_id), "url", "left_anti")
+        written = replace_parquet(new.withColumn("primary_link", primary_link("url")), f"{output}/batch={batch_id}")
+        index.add(written, batch_id)
+
+    return each_batch(records.select("rec_type", "body"), emit, output, checkpoint, every)

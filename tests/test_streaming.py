@@ -1,26 +1,42 @@
 """Each stream is stopped between batches, and made to replay one as it would after a crash."""
 
 import os
+import time
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from linkatlas import schemas
+from linkatlas.operators.gold import host_profiles
+from linkatlas.plans.incremental import merge_delivery
 from linkatlas.plans.ingest import ingested_links, links_per_archive
 from linkatlas.queries.gold_sql import GOLD_HOSTS, HOST_LABELS
 from linkatlas.queries.urls_sql import SILVER_URLS
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.gold_table import read_gold
+from linkatlas.sources.scratch import keep
 from linkatlas.sources.snapshot import read_table, snapshot_lookups
+from linkatlas.sources.url_index import UrlIndex
 from linkatlas.sources.url_table import read_urls
 from linkatlas.streaming import monitors, urls
 from linkatlas.streaming.archives import ingest_arrivals
 from linkatlas.streaming.run import record_stream, url_stream
 from tests import models
 from tests.odd_tables import START
-from tests.support import assert_matches_sql, bag, frame, gzipped, page_record, put_file, run_sql, table_rows
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    final_plan,
+    frame,
+    gzipped,
+    page_record,
+    put_file,
+    run_sql,
+    table_rows,
+)
 
 
 def forget_last_commit(checkpoint):
@@ -67,6 +83,30 @@ def test_upserted_gold_equals_a_rebuild(spark, feed, url_batches, odd_snapshot):
     assert_matches_sql(read_gold(spark, feed(urls.upsert_gold, url_batches)), odd_snapshot, GOLD_HOSTS)
 
 
+def test_a_merge_with_profiles_needs_no_lookup_but_the_tld_map(spark, odd_snapshot, tmp_path):
+    lookups = snapshot_lookups(spark, odd_snapshot)
+    only_tlds = replace(lookups, dns_lookups=None, ip_replies=None, directory=None, ad_lines=None)
+    rows = read_table(spark, odd_snapshot, "crawled_urls")
+    merge_delivery(rows, only_tlds, str(tmp_path), "all", keep(host_profiles(lookups)))
+    assert_matches_sql(read_gold(spark, str(tmp_path)), odd_snapshot, GOLD_HOSTS)
+
+
+def test_an_output_refuses_a_new_checkpoint(spark, feed, url_batches, odd_snapshot, tmp_path):
+    output, stream = feed(urls.upsert_gold, url_batches[:1]), url_stream(spark, str(tmp_path / "landing"))
+    with pytest.raises(ValueError, match="was not written from the checkpoint"):
+        urls.upsert_gold(stream, snapshot_lookups(spark, odd_snapshot), output, str(tmp_path / "new checkpoint"))
+
+
+def test_the_url_index_takes_in_new_rows_once_and_is_never_shuffled(spark, tmp_path, as_if_large):
+    rows = spark.range(-3000, 3000).selectExpr("id * 1000 AS id", "string(id) AS url")
+    for table in (rows.where("id < 0"), rows, rows):
+        index = UrlIndex(spark, str(tmp_path / "it's an index"))
+        index.catch_up(table)
+    known = index.known_before(spark.range(-4000, 4000).selectExpr("string(id) AS url"), batch=0)
+    assert bag(known) == bag(rows.select("url"))
+    assert final_plan(known).count("Exchange") == 1 and "Bucketed: true" in final_plan(known)
+
+
 def test_each_new_link_comes_out_once(spark, feed, odd_snapshot):
     records, known = (read_table(spark, odd_snapshot, name) for name in ("warc_records", "crawled_urls"))
     batches = [records.limit(0), records.where("record_no > 3"), records.where("record_no < 6")]
@@ -76,6 +116,10 @@ def test_each_new_link_comes_out_once(spark, feed, odd_snapshot):
     assert bag(spark.read.parquet(output).drop("batch")) == bag((url, models.primary_link(url)) for url in new)
 
 
+def monitored(spark, output):
+    return bag(spark.read.parquet(output).drop("day"))
+
+
 def at_hours(spark, url, *hours):
     times = [None if hour is None else START + timedelta(hours=hour) for hour in hours]
     return frame(spark, [(0, url, time) for time in times], schemas.URLS)
@@ -84,7 +128,7 @@ def at_hours(spark, url, *hours):
 def test_late_rows_correct_their_hour(spark, feed, as_if_large):
     first = at_hours(spark, "http://ads.test", 0, 900.5)
     late = at_hours(spark, None, 0.5, 0.99, None).union(at_hours(spark, "http://both.test/", 0.25))
-    assert bag(spark.read.parquet(feed(monitors.hourly_ad_share, [first, late]))) == bag(
+    assert monitored(spark, feed(monitors.hourly_ad_share, [first, late])) == bag(
         [(START, 4, 1, 1, 25.0), (START + timedelta(hours=900), 1, 1, 1, 100.0)]
     )
 
@@ -95,14 +139,22 @@ def test_a_late_row_joins_two_spells(spark, feed):
     first = first.union(at_hours(spark, "http://both.test", 0))
     last_spell = ("ads.test", START + timedelta(hours=just_over), START + timedelta(hours=just_over), 1)
     middle_spell = ("ads.test", START + timedelta(days=2), START + timedelta(days=3), 3)
-    assert bag(spark.read.parquet(feed(monitors.ad_host_spells, [first]))) == bag(
+    assert monitored(spark, feed(monitors.ad_host_spells, [first])) == bag(
         [("ads.test", START, START, 1), middle_spell, last_spell]
     )
-    assert bag(spark.read.parquet(feed(monitors.ad_host_spells, [at_hours(spark, "http://ads.test", 24)]))) == bag(
+    assert monitored(spark, feed(monitors.ad_host_spells, [at_hours(spark, "http://ads.test", 24)])) == bag(
         [("ads.test", START, START + timedelta(days=3), 5), last_spell]
     )
 
 
+@pytest.mark.parametrize("monitor", [monitors.hourly_ad_share, monitors.ad_host_spells])
+def test_a_batch_leaves_other_days_alone(spark, feed, monitor):
+    output = feed(monitor, [at_hours(spark, "http://ads.test", 0)])
+    files = set(Path(output).glob("day=*/*.parquet"))
+    feed(monitor, [at_hours(spark, "http://ads.test", None), at_hours(spark, "http://ads.test", 500)])
+    assert files and files < set(Path(output).glob("day=*/*.parquet"))
+
+
 def test_arriving_archives_are_ingested_once_however_old(spark, odd_snapshot, tmp_path):
     folder, checkpoint = DataFolder(str(tmp_path / "a folder")), str(tmp_path / "checkpoint")
     files = table_rows(odd_snapshot, "warc_files")
@@ -124,15 +176,16 @@ def test_arriving_archives_are_ingested_once_however_old(spark, odd_snapshot, tm
     assert bag(links_per_archive(spark, folder)) == bag(per_archive)
 
 
-def test_a_running_stream_sees_new_segment_folders(spark, tmp_path):
-    folder = DataFolder(str(tmp_path / "data"))
+def test_a_running_stream_sees_new_segment_folders_and_any_file_name(spark, tmp_path):
+    folder, names = DataFolder(str(tmp_path / "data")), ["_a", ".b", "g._COPYING_"]
     query = ingest_arrivals(spark, folder, str(tmp_path / "checkpoint"), every="100 milliseconds")
     try:
-        put_file(tmp_path, "arriving/a", gzipped(page_record("http://a.test")))
+        for name in names:
+            put_file(tmp_path, f"arriving/{name}", gzipped(page_record(f"http://{name}")))
         (tmp_path / "arriving").rename(Path(folder.archives, "segment=new"))
-        # The first wait can be ended by a look at the folder that began before the file was there.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        deadline = time.monotonic() + 120
+        while not any(Path(folder.ledger).glob("*/_SUCCESS")) and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
     finally:
         query.stop()
-    assert bag(read_urls(spark, folder.urls).select("url")) == bag([("http://a.test",)])
+    assert bag(read_urls(spark, folder.urls).select("url")) == bag((f"http://{name}",) for name in names)
