@@ -30,11 +30,14 @@ PARAMETERS = {
     "segments": {"help": "segments of the crawl, separated by commas or spaces"},
     "location_url": {"help": "the address of the location service, with {ip} in place of the address asked about"},
     "jdbc_url": {"help": "the JDBC address of the database"},
+    "database": {"default": None, "help": "the JDBC address of a database that holds the URL table"},
+    "connections": {"default": Database.connections, "type": int, "help": "to the database (default: %(default)s)"},
+    "locate_with": {"default": None, "help": "a location service to ask about unplaced hosts; see 'locate --help'"},
     "table": {"default": Database.table, "help": "the database table (default: %(default)s)"},
     "properties_file": {"default": None, "help": "a local file of key=value lines for JDBC, such as user and password"},
     "max_files": {"default": None, "type": int, "help": "the most files to fetch from each segment"},
     "workers": {"default": CallPolicy.workers, "type": int, "help": "tasks that make calls (default: %(default)s)"},
-    "calls_per_second": {"default": CallPolicy.calls_per_second, "type": float, "help": "a limit for all workers"},
+    "calls_per_second": {"default": CallPolicy.calls_per_second, "type": float, "help": "for all workers together"},
     "refetch": {"default": False, "action": "store_true", "help": "also replace the files that 'check' found broken"},
     "first_page": {"default": False, "action": "store_true", "help": "take only each archive's first page with links"},
     "chunks": {"default": 1, "type": int, "help": "into how many parts to divide the archives (default: %(default)s)"},

@@ -14,8 +14,8 @@ from linkatlas.plans import fetch, folders, incremental, tables, url_upkeep
 from linkatlas.plans import ingest as ingest_job
 from linkatlas.plans.locate import locate_hosts
 from linkatlas.plans.manifest import await_archives, check_downloads, chunk_manifest, write_manifest
+from linkatlas.plans.repair import repair_archives
 from linkatlas.queries import archives, enrichment, estimates, gold, graph, links, urls
-from linkatlas.session import few_listing_tasks
 from linkatlas.sources.database import Database, read_url_rows
 from linkatlas.sources.files import read_parquet
 from linkatlas.sources.folder import DataFolder
@@ -48,10 +48,11 @@ def _extraction(first_page: bool) -> ingest_job.Extraction:
     return ingest_job.links_of_first_page if first_page else ingest_job.links_of_all_pages
 
 
-def _database(jdbc_url: str, table: str, properties_file: str | None) -> Database:
+def _database(jdbc_url: str | None, table: str, properties_file: str | None, connections: int) -> Database | None:
     lines = Path(properties_file).read_text().splitlines() if properties_file else []
     pairs = (line.partition("=") for line in lines if "=" in line and not line.startswith("#"))
-    return Database(jdbc_url, table, {key.strip(): value.strip() for key, _, value in pairs})
+    properties = {key.strip(): value.strip() for key, _, value in pairs}
+    return Database(jdbc_url, table, properties, connections) if jdbc_url else None
 
 
 @_command
@@ -94,6 +95,24 @@ def check(spark: SparkSession, folder: DataFolder) -> DataFrame:
     return check_downloads(spark, folder).where((F.col("state") != "ok") | F.col("copy_of").isNotNull())
 
 
+@_command
+def repair(
+    spark: SparkSession,
+    folder: DataFolder,
+    base_url: str,
+    workers: int,
+    calls_per_second: float,
+    database: str | None,
+    table: str,
+    properties_file: str | None,
+    connections: int,
+) -> DataFrame:
+    """Fetch broken archives again, ingested or not, and store the links that they lacked."""
+    target = _database(database, table, properties_file, connections)
+    outcome = repair_archives(spark, folder, base_url, CallPolicy(workers, calls_per_second), target)
+    return outcome.where(F.col("state_before") != "ok")
+
+
 @_command
 def manifest(spark: SparkSession, folder: DataFolder, chunks: int) -> DataFrame:
     """Write the sorted list of archives, and show how it divides into chunks."""
@@ -123,9 +142,24 @@ def build(spark: SparkSession, folder: DataFolder) -> None:
 
 
 @_command
-def run(spark: SparkSession, folder: DataFolder, wait: float, first_page: bool, chunks: int) -> None:
-    """The scheduled run: wait for archives, write the manifest, ingest, and rebuild silver and gold."""
-    tables.scheduled_run(spark, folder, wait, _extraction(first_page), chunks)
+def run(
+    spark: SparkSession,
+    folder: DataFolder,
+    wait: float,
+    first_page: bool,
+    chunks: int,
+    database: str | None,
+    table: str,
+    properties_file: str | None,
+    connections: int,
+    locate_with: str | None,
+    workers: int,
+    calls_per_second: float,
+) -> None:
+    """The scheduled run: wait for archives, ingest them, locate new hosts, and rebuild silver and gold."""
+    target = _database(database, table, properties_file, connections)
+    services, policy = GeoServices(locate_with) if locate_with else None, CallPolicy(workers, calls_per_second)
+    tables.scheduled_run(spark, folder, wait, _extraction(first_page), chunks, target, services, policy)
 
 
 @_command
@@ -182,26 +216,26 @@ def compact(spark: SparkSession, folder: DataFolder) -> None:
 
 @_command
 def load_database(
-    spark: SparkSession, folder: DataFolder, jdbc_url: str, table: str, properties_file: str | None
+    spark: SparkSession, folder: DataFolder, jdbc_url: str, table: str, properties_file: str | None, connections: int
 ) -> None:
     """Copy the rows of the URL table that a relational database lacks into it."""
-    url_upkeep.load_database(read_urls(spark, folder.urls), _database(jdbc_url, table, properties_file), folder)
+    database = _database(jdbc_url, table, properties_file, connections)
+    url_upkeep.load_database(read_urls(spark, folder.urls), database, folder)
 
 
 @_command
 def build_from_database(
-    spark: SparkSession, folder: DataFolder, jdbc_url: str, table: str, properties_file: str | None
+    spark: SparkSession, folder: DataFolder, jdbc_url: str, table: str, properties_file: str | None, connections: int
 ) -> None:
     """Rebuild the silver and gold tables from URL rows in a relational database."""
-    rows = read_url_rows(spark, _database(jdbc_url, table, properties_file))
+    rows = read_url_rows(spark, _database(jdbc_url, table, properties_file, connections))
     tables.build_silver_and_gold(rows, read_lookups(spark, folder), folder)
 
 
 @_command
 def watch_archives(spark: SparkSession, folder: DataFolder, every: str | None) -> None:
     """Ingest archives as they arrive."""
-    with few_listing_tasks(spark):
-        ingest_arrivals(spark, folder, f"{folder.streams}/archives/checkpoint", every).awaitTermination()
+    ingest_arrivals(spark, folder, f"{folder.streams}/archives/checkpoint", every).awaitTermination()
 
 
 @_command

@@ -12,13 +12,14 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkatlas.functions.paths import archive_path, is_archive_path
 from linkatlas.operators import fetching
 from linkatlas.plans.reporting import report
-from linkatlas.sources.files import read_lines
+from linkatlas.sources.files import read_lines, replace_parquet
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.remote import CALL_ERRORS, TIMEOUT_SECONDS, CallPolicy
 from linkatlas.sources.scratch import keep
-from linkatlas.sources.storage import as_uri, require
+from linkatlas.sources.storage import as_uri, exists, require, unique_name
 from linkatlas.sources.tasks import flat_map, open_folder
 from linkatlas.sources.url_table import read_ledger
 
@@ -35,7 +36,7 @@ def plan_requests(requests: DataFrame, folder: DataFolder) -> DataFrame:
     """The files that each download request must fetch. The segments that stop a request are reported."""
     spark = requests.sparkSession
     require(spark, folder.listing, "crawl listing")
-    files = keep(fetching.listed_files(read_lines(spark, folder.listing, "path")))
+    files = keep(fetching.requested_files(read_lines(spark, folder.listing, "path"), requests))
     segments = keep(fetching.request_segments(requests, files))
     stops = segments.where(F.col("state") == "missing").groupBy("request_id", "crawl")
     stops = stops.agg(F.min_by("segment", "segment_no").alias("segment"))
@@ -84,23 +85,37 @@ def fetch_listing(
     policy.caller()(fetch_file, url, open_folder(as_uri(spark, folder.root)), target)
 
 
+def _claim_repair(spark: SparkSession, folder: DataFolder) -> DataFrame:
+    """Note the files of the refetch list for the next ingest, and give each ``target`` its ``path`` on the mirror.
+
+    A file that no listing names is sought there under the path that it has here.
+    """
+    require(spark, folder.refetch_list, "refetch list")
+    listed = read_lines(spark, folder.refetch_list, "path").distinct().where(is_archive_path("path"))
+    broken = replace_parquet(listed, f"{folder.repairs}/{unique_name('repair')}").toDF("target")
+    if not exists(spark, folder.listing):
+        return broken.withColumn("path", F.col("target"))
+    files = fetching.listed_files(read_lines(spark, folder.listing, "path"))
+    sources = files.select("path", archive_path("segment", "file_name").alias("target"))
+    found = broken.join(sources.join(broken, "target", "left_semi"), "target", "left")
+    return found.groupBy("target").agg(F.coalesce(F.min("path"), "target").alias("path"))
+
+
 def download(
     plan: DataFrame, folder: DataFolder, base_url: str, policy: CallPolicy = CallPolicy(), refetch: bool = False
 ) -> DataFrame:
     """Fetch each planned ``path`` below ``base_url`` to its ``target``, once however many requests name it.
 
     Returns a row per target whose ``state`` is 'fetched', 'present' or 'failed'. A failure stops no other file, and
-    the next run fetches only what is still absent. With ``refetch``, the files on the refetch list are replaced too.
+    the next run fetches only what is still absent. With ``refetch``, the files on the refetch list are replaced too,
+    whatever the plan and the ledger say, and the next ingest adds the links that they lacked.
     """
     spark = plan.sparkSession
     uri = as_uri(spark, folder.root)
-    wanted = plan.groupBy("target").agg(F.min("path").alias("path"))
+    wanted = plan.groupBy("target").agg(F.min("path").alias("path"), F.lit(False).alias("replace"))
     if refetch:
-        require(spark, folder.refetch_list, "refetch list")
-        broken = read_lines(spark, folder.refetch_list, "target").distinct()
-        wanted = wanted.join(broken.withColumn("replace", F.lit(True)), "target", "left")
-    else:
-        wanted = wanted.withColumn("replace", F.lit(False))
+        broken = _claim_repair(spark, folder)
+        wanted = wanted.join(broken, "target", "left_anti").unionByName(broken.withColumn("replace", F.lit(True)))
 
     def fetch_all(rows: Iterator[tuple]) -> Iterator[tuple]:
         files, call = open_folder(uri), policy.caller()

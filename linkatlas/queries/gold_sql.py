@@ -8,7 +8,7 @@ from linkatlas.queries.enrichment_sql import (
     PLAIN_AD_HOSTS,
     countries_of,
 )
-from linkatlas.queries.urls_sql import HOST_COUNTS, SITE_COUNTS, site
+from linkatlas.queries.urls_sql import HOST_COUNTS, SITE_COUNTS, STORABLE_URL_ROWS, site
 
 HOST_LABELS = f"""
 SELECT primary_link, frequency, category,
@@ -21,6 +21,8 @@ SELECT labels.primary_link, country, frequency, category, is_ad
 FROM ({HOST_LABELS}) labels JOIN ({HOST_COUNTRY}) places ON labels.primary_link IS NOT DISTINCT FROM places.primary_link
 """
 
+GOLD_OF_STORABLE_ROWS = GOLD_HOSTS.replace("FROM crawled_urls", f"FROM ({STORABLE_URL_ROWS})")
+
 GOLD_SITES = f"""
 WITH categories AS (
     SELECT {site("url")} AS site, first(category ORDER BY length(url), url, category) AS category

@@ -1,6 +1,6 @@
 """The lookup tables that hosts are enriched from."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,13 +38,24 @@ def read_block_list(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path, "line")
 
 
+def _read_logs(spark: SparkSession, folder: DataFolder) -> dict[str, DataFrame]:
+    return {
+        "dns_lookups": read_parquet(spark, folder.dns_log, schemas.DNS_LOOKUPS),
+        "ip_replies": read_parquet(spark, folder.reply_log, schemas.IP_REPLIES),
+    }
+
+
 def read_lookups(spark: SparkSession, folder: DataFolder) -> Lookups:
     """The lookups of a data folder. The two logs are empty until the first live lookup has run."""
     return Lookups(
         tld_map=read_tld_map(spark, folder.tld_map),
-        dns_lookups=read_parquet(spark, folder.dns_log, schemas.DNS_LOOKUPS),
-        ip_replies=read_parquet(spark, folder.reply_log, schemas.IP_REPLIES),
         iso_countries=read_csv(spark, folder.iso_countries, schemas.ISO_COUNTRIES, "country list"),
         directory=read_directory(spark, folder.directory),
         ad_lines=read_block_list(spark, folder.block_list),
+        **_read_logs(spark, folder),
     )
+
+
+def with_current_logs(spark: SparkSession, lookups: Lookups, folder: DataFolder) -> Lookups:
+    """The lookups with the two logs as the data folder holds them now."""
+    return replace(lookups, **_read_logs(spark, folder))

@@ -29,10 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new folder with a random name. It goes at the end of its ``with`` block, or else with the application."""
+    """A new folder with a random name, in the shared folder or in ``parent``.
 
-    def __init__(self, spark: SparkSession):
-        self.path = f"{shared_folder(spark)}/{unique_name('linkatlas')}"
+    It goes at the end of its ``with`` block, or else with the application.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str | None = None):
+        self.path = f"{parent or shared_folder(spark)}/{unique_name('linkatlas')}"
         self._filesystem, self._location = hadoop_path(spark, self.path)
         self._filesystem.mkdirs(self._location)
         self._filesystem.deleteOnExit(self._location)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from linkatlas import schemas
 from linkatlas.session import parallelism, side_session
 from linkatlas.sources.files import no_rows, read_lines, read_parquet
-from linkatlas.sources.storage import exists, is_complete, overwriting
+from linkatlas.sources.storage import entry_names, exists, first_bytes, is_complete, move, overwriting, write_small_file
 
 # With these, Spark answers max(id) from the statistics in the files' footers and reads no rows.
 _FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _ROW_IN_TASK_MASK = (1 << 33) - 1
+# An object store moves a folder file by file, so a moved batch says in this file how many others it must have.
+_FILE_COUNT = "_FILE_COUNT"
 
 
 def read_urls(spark: SparkSession, path: str) -> DataFrame:
@@ -30,18 +32,37 @@ def highest_id(spark: SparkSession, path: str) -> int:
     return read_urls(side_session(spark, _FROM_FOOTERS), path).agg(F.max("id")).first()[0] or 0
 
 
+def as_new_rows(links: DataFrame, last_id: int) -> DataFrame:
+    """Give each row a unique ``id`` above ``last_id``, and the insert time. Nothing is shuffled."""
+    # Task t of n hands out the ids t, t + n, t + 2n and so on: unique without a sort or any talk between tasks.
+    tasks = parallelism(links.sparkSession)
+    offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) * tasks + F.spark_partition_id()
+    new_id = offset + (last_id + 1)
+    return links.coalesce(tasks).select(new_id.alias("id"), "*", F.current_timestamp().alias("crawled_at"))
+
+
 def append_urls(links: DataFrame, path: str, batch: str) -> None:
     """Add a row with a new id and the insert time for each ``url``. A batch that is already there is left alone.
 
     Other columns of ``links`` are stored along, as provenance. The table takes one writer at a time.
     """
-    spark = links.sparkSession
-    target = f"{path}/batch={batch}"
-    if is_complete(spark, target):
-        return
-    # Task t of n hands out the ids t, t + n, t + 2n and so on: unique without a sort or any talk between tasks.
-    tasks = parallelism(spark)
-    offset = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK) * tasks + F.spark_partition_id()
-    new_id = offset + (highest_id(spark, path) + 1)
-    rows = links.coalesce(tasks).select(new_id.alias("id"), "*", F.current_timestamp().alias("crawled_at"))
-    overwriting(rows).parquet(target)
+    spark, target = links.sparkSession, f"{path}/batch={batch}"
+    if not is_complete(spark, target):
+        overwriting(as_new_rows(links, highest_id(spark, path))).parquet(target)
+
+
+def adopt_batch(spark: SparkSession, written: str, target: str, schema: str) -> None:
+    """Move a folder of new rows into the table. It is copied only if a stopped run has left part of it there."""
+    if exists(spark, target):
+        overwriting(read_parquet(spark, written, schema)).parquet(target)
+    else:
+        write_small_file(spark, f"{written}/{_FILE_COUNT}", str(len(entry_names(spark, written))))
+        move(spark, written, target)
+
+
+def is_whole_batch(spark: SparkSession, target: str) -> bool:
+    """Whether a batch's folder was written or moved to its end."""
+    count = f"{target}/{_FILE_COUNT}"
+    if exists(spark, count):
+        return int(first_bytes(spark, count)) == len(entry_names(spark, target))
+    return is_complete(spark, target)

@@ -6,10 +6,14 @@ from urllib.error import HTTPError
 import pytest
 
 from linkatlas.plans import fetch
+from linkatlas.plans.ingest import ingest, ingested_links
 from linkatlas.plans.manifest import check_downloads
+from linkatlas.plans.repair import repair_archives
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.remote import CallPolicy
 from linkatlas.sources.tasks import open_folder
+from linkatlas.sources.url_table import read_urls
+from tests.odd_tables import TOO_LONG_URL
 from tests.support import bag, gzipped, page_record, put_file
 
 PATHS = [f"data/C1/segments/{segment}/warc/{name}" for segment, name in [(1, "a"), (1, "b c"), (1, "d"), (2, "e")]]
@@ -57,6 +61,27 @@ def test_a_download_resumes_and_replaces_broken_files(spark, folder, tmp_path):
     assert [file.read_bytes() for file in (tmp_path / "data/warc/segment=1").iterdir()] == [content] * 3
 
 
+def test_an_ingested_file_is_fetched_again_and_adds_only_what_it_lacked(spark, folder, tmp_path):
+    mirror, first = tmp_path / "mirror", page_record("http://a.test", TOO_LONG_URL)
+    whole = gzipped(first, page_record("http://a.test", "http://b.test", TOO_LONG_URL))
+    for name, path, at_source in (("a", PATHS[0], whole), ("b c", PATHS[1], whole[:-30])):
+        put_file(folder.root, f"warc/segment=1/{name}", whole[:-30])
+        put_file(mirror, path, at_source)
+    ingest(spark, folder)
+    before = bag(read_urls(spark, folder.urls))
+    check_downloads(spark, folder)
+    fetch.download(fetch.plan_fetch(spark, folder, "C1", "9"), folder, mirror.as_uri(), refetch=True)
+    assert [len(ingest(spark, folder)) for _ in range(2)] == [1, 0]
+
+    assert bag(repair_archives(spark, folder, mirror.as_uri())) == bag(
+        [("warc/segment=1/a", "ok", "ok", 2, 0), ("warc/segment=1/b c", "damaged", "damaged", 1, 0)]
+    )
+    after = bag(read_urls(spark, folder.urls))
+    assert before < after and len({row[0] for row in after}) == 3
+    assert ingested_links(spark, folder).where("NOT stored").count() == 2
+    assert bag(spark.read.parquet(folder.still_broken)) == bag([("warc/segment=1/b c", "damaged")])
+
+
 def test_a_download_that_ends_early_leaves_no_file(tmp_path, monkeypatch):
     class ShortReply(io.BytesIO):
         headers = {"Content-Length": "100"}
@@ -80,6 +105,18 @@ def test_only_passing_failures_are_retried(status, calls):
     assert len(made) == calls
 
 
+def test_a_retry_waits_as_long_as_the_service_asks(monkeypatch):
+    waits = []
+    monkeypatch.setattr(time, "sleep", waits.append)
+
+    def busy():
+        raise HTTPError("http://mirror.test", 429, "", {"Retry-After": "7"}, None)
+
+    with pytest.raises(HTTPError):
+        CallPolicy(attempts=2).caller()(busy)
+    assert max(waits) == 7
+
+
 def test_each_worker_keeps_to_its_share_of_the_rate():
     call = CallPolicy(workers=4, calls_per_second=200).caller()
     times = [call(time.monotonic) for _ in range(6)]

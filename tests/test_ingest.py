@@ -2,16 +2,33 @@ from pathlib import Path
 
 import pytest
 
+from linkatlas import schemas
 from linkatlas.plans import ingest as job
+from linkatlas.plans.folders import prepare_folder
+from linkatlas.plans.manifest import find_archives
 from linkatlas.plans.tables import scheduled_run
+from linkatlas.plans.url_upkeep import load_database
 from linkatlas.queries import archives, gold
 from linkatlas.queries.gold_sql import GOLD_HOSTS
+from linkatlas.session import configured
+from linkatlas.sources.database import read_url_rows, temporary_database
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.gold_table import read_gold
 from linkatlas.sources.snapshot import LOOKUP_TABLES, read_table, restore
 from linkatlas.sources.url_table import append_urls, read_ledger, read_urls
 from tests import models
-from tests.support import assert_matches_sql, bag, gzipped, page_record, put_file, table_rows, write_snapshot
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    final_plan,
+    frame,
+    gzipped,
+    page_record,
+    put_file,
+    table_rows,
+    write_snapshot,
+)
+from tests.test_locate import RecordingServices
 
 
 def test_ingest_matches_the_model(spark, snapshot):
@@ -41,11 +58,28 @@ def test_quick_ingest_reports_rejected_files_and_records_every_file(spark, odd_s
     assert bag(read_ledger(spark, folder.ledger)) == bag(lines)
 
 
+def test_quick_ingest_reports_damage_however_late(spark, tmp_path):
+    folder, page = DataFolder(str(tmp_path)), page_record("http://a.test")
+    for pages in (7, 8, 50):
+        put_file(tmp_path, f"warc/segment=1/{pages}", gzipped(*[page] * pages) + b"made-up damage")
+    job.ingest(spark, folder, extract=job.links_of_first_page)
+    assert bag(spark.read.parquet(folder.file_problems).select("record_no")) == bag([(8,), (9,), (51,)])
+
+
+def test_links_lose_their_repeats_without_a_shuffle(spark, odd_snapshot, tmp_path):
+    folder = DataFolder(str(tmp_path))
+    restore(spark, odd_snapshot, folder, ("warc_files",))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        links = job.links_of_all_pages(find_archives(spark, folder), folder.root)
+        assert bag(links.select("path", "url", "stored").dropna()) == bag(models.archive_links(odd_snapshot))
+    assert "Exchange" not in final_plan(links).rpartition("MapInArrow")[0]
+
+
 class Stopped(Exception):
     pass
 
 
-@pytest.mark.parametrize("stop_in", ["append_urls", "report", "record_in_ledger"])
+@pytest.mark.parametrize("stop_in", ["report", "adopt_batch", "record_in_ledger"])
 def test_a_stopped_run_loses_and_doubles_nothing(spark, odd_snapshot, tmp_path, monkeypatch, stop_in):
     folder = DataFolder(str(tmp_path))
     restore(spark, odd_snapshot, folder, ("warc_files", "processed_files", "crawled_urls"))
@@ -82,6 +116,16 @@ def test_a_half_written_batch_is_replaced(spark, tmp_path):
     assert read_urls(spark, str(tmp_path)).selectExpr("count(*)", "count(DISTINCT id)").first() == (10000, 10000)
 
 
+def test_a_half_moved_batch_is_replaced(spark, odd_snapshot, tmp_path):
+    folder = DataFolder(str(tmp_path))
+    restore(spark, odd_snapshot, folder, ("warc_files",))
+    [batch] = job.claim(find_archives(spark, folder), folder)
+    job.store_links(spark, batch)
+    next(Path(batch.part_of(folder.urls)).glob("part-*")).unlink()
+    job.ingest(spark, folder)
+    assert bag(job.ingested_links(spark, folder).drop("record_no")) == bag(models.archive_links(odd_snapshot))
+
+
 def grown_snapshot(snapshot, folder):
     """The snapshot with the links of its pending archives added to the URL table."""
     names = ("crawled_urls", *LOOKUP_TABLES)
@@ -104,7 +148,7 @@ def test_scheduled_runs_on_a_hand_made_folder(spark, tmp_path):
     put_file(tmp_path, "lookups/tld_map.csv", "country,tld\r\nAland,.xa\r\n")
     put_file(tmp_path, "lookups/directory.csv", "row,category,url\n1,Arts,http://a.xa/\n")
     put_file(tmp_path, "lookups/countries.csv", "alpha2,country\n")
-    put_file(tmp_path, "lookups/ad_hosts.txt", "# ads\n127.0.0.1 ads.test\n")
+    put_file(tmp_path, "lookups/ad_hosts.txt", "# ads\r\n127.0.0.1 ads.test\r\n")
     scheduled_run(spark, folder)
     put_file(tmp_path, "warc/segment=2/b", gzipped(page_record("http://ads.test/1")))
     for _ in range(2):
@@ -112,3 +156,27 @@ def test_scheduled_runs_on_a_hand_made_folder(spark, tmp_path):
         expected = [("a.xa", "Aland", 1, "Arts", False), ("ads.test", None, 2, None, True)]
         assert bag(read_gold(spark, folder.gold)) == bag(expected)
         assert spark.read.parquet(folder.silver).count() == 3
+
+
+@pytest.mark.parametrize("stop_in", ["insert_url_rows", "record_in_ledger"])
+def test_a_run_with_a_database_and_services_inserts_and_asks_once(spark, tmp_path, monkeypatch, stop_in):
+    folder, services = DataFolder(str(tmp_path / "data")), RecordingServices(tmp_path / "calls")
+    put_file(folder.root, "lookups/countries.csv", "alpha2,country\nXA,Aland\n")
+    put_file(folder.root, "warc/segment=1/a", gzipped(page_record("http://a.test/new", "http://gone.test")))
+    prepare_folder(spark, folder)
+
+    def stop(*arguments):
+        raise Stopped
+
+    with temporary_database(spark, connections=3) as database:
+        old_rows = frame(spark, [(number, "http://a.test/old", None) for number in range(1, 21)], schemas.URLS)
+        load_database(old_rows, database, folder)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(job, stop_in, stop)
+            scheduled_run(spark, folder, database=database, services=services)
+        for _ in range(2):
+            scheduled_run(spark, folder, database=database, services=services)
+        assert read_url_rows(spark, database).count() == 22
+    expected = [("a.test", "Aland", 21, None, False), ("gone.test", None, 1, None, False)]
+    assert bag(read_gold(spark, folder.gold)) == bag(expected)
+    assert services.asked() == {"a.test": 1, "gone.test": 1, "240.0.0.1": 1}

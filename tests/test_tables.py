@@ -1,6 +1,7 @@
 """The stored tables: rebuilding, appending, merging, and recovering from a stop."""
 
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,10 @@ from linkatlas.plans import incremental, tables, url_upkeep
 from linkatlas.queries.gold_sql import GOLD_HOSTS
 from linkatlas.queries.urls_sql import SILVER_URLS, STORABLE_URL_ROWS
 from linkatlas.session import configured
-from linkatlas.sources import database, gold_table
+from linkatlas.sources import database, keyed_table, storage
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.gold_table import read_gold
-from linkatlas.sources.lookups import read_directory, read_tld_map
+from linkatlas.sources.lookups import read_block_list, read_directory, read_tld_map
 from linkatlas.sources.snapshot import read_table, snapshot_lookups, write_files
 from linkatlas.sources.storage import unique_name
 from linkatlas.sources.url_table import read_urls
@@ -79,7 +80,7 @@ def test_merged_deliveries_equal_a_rebuild(spark, urls, lookups, odd_snapshot, t
     assert not data_files(f"{path}/_changes")
 
 
-@pytest.mark.parametrize("stop_in", ["write_by_country", "touch"])
+@pytest.mark.parametrize("stop_in", [(keyed_table, "write_partitioned"), (storage, "touch")], ids=["early", "late"])
 def test_a_stopped_merge_is_finished_and_counts_once(
     spark, urls, lookups, odd_snapshot, tmp_path, monkeypatch, stop_in
 ):
@@ -91,13 +92,28 @@ def test_a_stopped_merge_is_finished_and_counts_once(
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(gold_table, stop_in, stop)
+        patch.setattr(*stop_in, stop)
         incremental.merge_delivery(second, lookups, path, "second")
+    with pytest.raises(ValueError, match="half done"):
+        tables.gold_metrics(spark, path)
+    Path(path, "country=Aland").rename(tmp_path / "aside")
+    with pytest.raises(FileNotFoundError, match="lost country=Aland"):
+        incremental.merge_delivery(third, lookups, path, "third")
+    (tmp_path / "aside").rename(Path(path, "country=Aland"))
     incremental.merge_delivery(third, lookups, path, "third")
     incremental.merge_delivery(second, lookups, path, "second")
     assert_matches_sql(read_gold(spark, path), odd_snapshot, GOLD_HOSTS)
 
 
+def test_a_half_written_gold_table_is_neither_reported_on_nor_merged_into(spark, urls, lookups, tmp_path):
+    tables.build_gold(urls, lookups, str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="never written to its end"):
+        tables.gold_metrics(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="never written to its end"):
+        incremental.merge_delivery(urls, lookups, str(tmp_path), "more")
+
+
 def test_a_delivery_name_cannot_be_a_path(urls, lookups, tmp_path):
     with pytest.raises(ValueError, match="named by"):
         incremental.merge_delivery(urls, lookups, str(tmp_path), "../outside")
@@ -168,6 +184,28 @@ def test_the_database_skips_known_ids_and_survives_a_repeated_task(spark, urls,
     assert bag(spark.read.parquet(folder.long_rows).select("url")) == bag([(TOO_LONG_URL,)])
 
 
+def test_instants_survive_the_database_when_the_jvm_changes_its_clocks(spark, tmp_path):
+    times = [datetime(2025, *at, 30, 0, 1, UTC) for at in ((11, 2, 5), (11, 2, 6), (3, 9, 2), (3, 9, 7))]
+    rows, zones = [(number, "", time) for number, time in enumerate([*times, None])], spark._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        with database.temporary_database(spark) as target:
+            url_upkeep.load_database(frame(spark, rows, schemas.URLS), target, DataFolder(str(tmp_path)))
+            assert bag(database.read_url_rows(spark, target)) == bag(rows)
+    finally:
+        zones.setDefault(own_zone)
+
+
+def test_lookup_files_may_end_their_lines_either_way(spark, tmp_path):
+    for name, end in (("unix.csv", "\n"), ("dos 100%.csv", "\r\n")):
+        put_file(tmp_path, f"directory/{name}", end.join(["url,category", 'a,"x\r\ny\nz\r"', "b,plain", "c,", ""]))
+    expected = [("a", "x\r\ny\nz\r"), ("b", "plain"), ("c", None)]
+    assert bag(read_directory(spark, str(tmp_path / "directory"))) == bag(expected * 2)
+    put_file(tmp_path, "hosts", "one\r\ntwo\nlone\rreturn\r\n")
+    assert bag(read_block_list(spark, str(tmp_path / "hosts"))) == bag([("one",), ("two",), ("lone\rreturn",)])
+
+
 def test_a_missing_lookup_file_or_column_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="TLD map is missing"):
         read_tld_map(spark, str(tmp_path / "absent.csv"))
