@@ -127,7 +127,9 @@ def run_exchange(exchange: Exchange, docs: DataFrame) -> tuple[DataFrame, DataFr
     def delivered(packets: DataFrame) -> DataFrame:
         return packets.repartitionById(tasks, F.col("slot")).sortWithinPartitions("slot", "settled")
 
-    packets = docs.select("key", "text").mapInArrow(partial(exchange.send, base=base, hops=hops), _PACKETS)
+    # A task that is run again must form the same blocks, in whatever order its rows arrive.
+    texts = docs.select("key", "text").sortWithinPartitions("key")
+    packets = texts.mapInArrow(partial(exchange.send, base=base, hops=hops), _PACKETS)
     for hop in range(1, hops):
         packets = delivered(packets).mapInArrow(partial(exchange.forward, base=base, hop=hop), _PACKETS)
     schema = pa.schema({"settled": _struct(exchange.settled), "gathered": _struct(exchange.gathered)})

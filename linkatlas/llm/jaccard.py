@@ -42,6 +42,8 @@ def _findings(**columns: np.ndarray) -> pa.Table:
 
 
 def _join_slice(rows: pa.Table, size: int, threshold: Fraction) -> pa.Table:
+    # Cells are numbered by their pivot's place, so all slices must see the pivots in one order.
+    rows = rows.sort_by("key")
     keys, sides, labels, n_bytes = (rows[name].to_numpy() for name in ("key", "side", "label", "n_bytes"))
     draws, pivots = rows["draw"].to_numpy().view(np.uint64), np.flatnonzero(rows["is_pivot"].to_numpy())
     documents, found = Documents(rows["text"].combine_chunks(), labels, size, threshold), []
@@ -67,7 +69,7 @@ def _open_members(members: DataFrame, task_bytes: int) -> DataFrame:
     connected = members.groupBy(*partners, "label").agg(F.count("*").alias("connected"))
     slices = members.groupBy("region").agg(F.ceil(F.sum("n_bytes") / task_bytes).alias("slices"))
     kinds = members.select("region", "side", "label").distinct().join(connected, ["region", "side", "label"], "left")
-    kinds = kinds.join(possible.join(slices, "region").hint("rebalance"), ["region", "side"])
+    kinds = kinds.join(possible.join(slices, "region"), ["region", "side"])
     kinds = kinds.selectExpr("region", "side", "label", "slices", "possible - coalesce(connected, 0) AS open_pairs")
     return members.join(kinds.where("open_pairs > 0"), ["region", "side", "label"])
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linkatlas.llm import voronoi
+from linkatlas.llm import jaccard, voronoi
 from linkatlas.llm.arrays import scramble
 from linkatlas.llm.jaccard import group_near_copies, similarity_links
 from tests.llm.support import ODD_TEXTS, documents, edited, in_row_order, prose, with_clashing_columns, words_of
@@ -88,6 +88,14 @@ def test_each_close_pair_goes_on_in_exactly_one_subregion(sides):
     assert met.total() < 0.6 * len(sought)
 
 
+def test_a_slice_forms_the_same_regions_in_whatever_order_its_rows_arrive():
+    numbers = np.arange(40)
+    columns = dict.fromkeys(("key", "label", "draw", "n_bytes"), numbers) | dict.fromkeys(("side", "region"), [0] * 40)
+    rows = pa.table(columns | {"is_pivot": numbers < 8, "text": list(map(patchwork, range(40)))})
+    forwards, backwards = (jaccard._join_slice(rows.take(numbers[::step]), 5, Fraction(3, 4)) for step in (1, -1))
+    assert bag(forwards) == bag(backwards)
+
+
 def test_a_large_group_gives_about_one_true_link_for_each_member(spark):
     rows = [(seed, edited(prose(1, 120), seed, seed % 3)) for seed in range(900)]
     sets = [shingle_set(text) for _, text in rows]
