@@ -15,14 +15,16 @@ block's first as their source, and only that one leaves the task. This is what k
 """
 
 import hashlib
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkatlas.llm.arrays import run_bounds
+from linkatlas.llm.arrays import binary_rows, bounds_of, flat_bytes, run_bounds, text_blocks
 from linkatlas.llm.documents import keyed_documents, store
 from linkatlas.llm.exchange import Exchange, as_records, run_exchange
 from linkatlas.llm.words import Words
@@ -137,26 +139,27 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int =
     return spans.select("doc_id", "start", "n_words", "source_id", "source_start")
 
 
-def _cut(text: bytes, starts: list[int], lengths: list[int]) -> dict:
-    """Drop the words of sorted spans, each with the white space after it."""
-    kept, rest, passed, removed = [], text, 0, 0
-    ends = np.maximum.accumulate(np.add(starts, lengths)).tolist() if starts else []
-    for index, (start, end) in enumerate(zip(starts, ends)):
-        if index == 0 or start > ends[index - 1]:
-            first = start
-        if index + 1 == len(starts) or starts[index + 1] > end:
-            from_span = rest.split(None, first - passed)[-1]
-            kept.append(rest[: len(rest) - len(from_span)])
-            rest = b"".join(from_span.split(None, end - first)[end - first :])
-            passed, removed = end, removed + end - first
-    result = b"".join([*kept, rest])
-    return {"text": result if rest else result.rstrip(), "n_words": len(text.split()), "n_removed": removed}
+def _cut_block(texts: pa.Array, starts: pa.ListArray, lengths: pa.ListArray) -> pa.Array:
+    """Drop the words that the spans cover, each with the white space after it."""
+    words, text_bounds = Words.of(texts), flat_bytes(texts)[1]
+    firsts = np.repeat(words.bounds[:-1], starts.value_lengths().fill_null(0)) + starts.flatten().to_numpy()
+    ends, places = firsts + lengths.flatten().to_numpy(), len(words.starts) + 1
+    covered = np.cumsum(np.bincount(firsts, minlength=places) - np.bincount(ends, minlength=places))[:-1] > 0
 
+    # A text's pieces are its leading white space, which may be empty, and then one for each word.
+    sizes = np.diff(np.insert(words.starts, words.bounds, text_bounds))
+    stays = np.insert(~covered, words.bounds[:-1], True)
+    kept_bounds = bounds_of(sizes * stays)[words.bounds + np.arange(len(words.bounds))]
+    kept = binary_rows(words.data[np.repeat(stays, sizes)], kept_bounds).cast(pa.string())
+    lost_end = np.append(False, covered)[words.bounds[1:]] & (words.counts > 0)
+    kept = pc.if_else(lost_end, pc.ascii_rtrim_whitespace(kept), kept)
+    removed = np.diff(bounds_of(covered)[words.bounds])
+    return pa.StructArray.from_arrays([kept, words.counts, removed], ["text", "n_words", "n_removed"])
 
-def _cut_texts(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
-    kind = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
-    rows = zip(texts.cast(pa.large_binary()), starts, lengths)
-    return pa.array((_cut(text.as_py(), first.as_py() or [], count.as_py() or []) for text, first, count in rows), kind)
+
+def _cut_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        yield from (_cut_block(*(column[block] for column in columns)) for block in text_blocks(columns[0]))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int = 64) -> DataFrame:
@@ -167,7 +170,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, hash_bits: int =
     (it becomes empty) or shorter than a window. Of identical rows one stays whole; rows without an id come last.
     """
     rows = keyed_documents(docs)
-    spans = F.sort_array(F.collect_list(F.struct("start", "n_words"))).alias("spans")
+    spans = F.collect_list(F.struct("start", "n_words")).alias("spans")
     by_document = _verified_spans(rows, window, hash_bits).groupBy("key").agg(spans)
     cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long")("text", "spans.start", "spans.n_words")
     return rows.join(by_document, "key", "left").withColumn("cut", cut).select("doc_id", "cut.*", "document")
