@@ -30,7 +30,9 @@ STEM_BYTES = (4, 5, 6, 7)
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _STEPS, _RATE = 600, 0.1
 # What a unit of weight costs, in misjudged toxic examples.
-_WEIGHT_COST = 0.02
+_WEIGHT_COST = 0.002
+# The log-likelihood ratio that a feature needs among all examples, or else among those that no chosen feature explains.
+_EVIDENCE, _RESIDUAL_EVIDENCE = 8, 6
 _FILTER_SHIFT = np.uint64(44)
 # A word has several features, so blocks are smaller than usual.
 _BLOCK_BYTES = 1 << 20
@@ -101,8 +103,28 @@ def _telling_features(examples: DataFrame, toxic: int, unlabelled: int, prior: f
     return np.sort(np.array([row.feature for row in best], np.int64).view(np.uint64))
 
 
+def _beyond_chance(rows: np.ndarray, columns: np.ndarray, toxic: np.ndarray, count: int) -> np.ndarray:
+    """Which features may get a weight. A long clean text holds nearly every word, so chance ones would condemn it."""
+    unexplained = np.ones(len(toxic), bool)
+
+    def evidence() -> np.ndarray:
+        kinds = toxic & unexplained, ~toxic & unexplained
+        seen, others = (np.bincount(columns, kind[rows], count) for kind in kinds)
+        expected = max(kinds[0].sum(), 1) * (others + 1) / (kinds[1].sum() + 1)
+        return np.where(seen > expected, seen * np.log(np.maximum(seen, 1) / expected) - seen + expected, 0)
+
+    chosen = evidence() >= min(_EVIDENCE, evidence().max(initial=0))
+    while True:
+        unexplained[rows[chosen[columns]]] = False
+        if (residual := evidence()).max(initial=0) < _RESIDUAL_EVIDENCE:
+            return chosen
+        chosen[residual.argmax()] = True
+
+
 def _minimise_risk(held: pa.ListArray, toxic: np.ndarray, prior: float, count: int) -> tuple[np.ndarray, float]:
     rows, columns = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+    allowed = _beyond_chance(rows, columns, toxic, count)[columns]
+    rows, columns = rows[allowed], columns[allowed]
     weights, bias = np.zeros(count), np.array([np.log(prior / (1 - prior))])
     optimiser, cost = Adam([weights, bias]), _WEIGHT_COST * prior / toxic.sum()
     for _ in range(_STEPS):
