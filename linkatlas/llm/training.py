@@ -10,6 +10,7 @@ from linkatlas.llm.documents import as_documents, store
 
 # No single text may take more than this part of a sample's bytes.
 _LARGEST_PART = 16
+_SPARE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     # A uniform number times the label's size is about the row's rank within its label.
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "label"), 11) / 2**53 * F.col("count")).alias("draw")
     drawn = labels.join(F.broadcast(sizes), "label").select("doc_id", "label", draw)
-    picked = store(drawn.orderBy("draw").limit(bound.rows))
+    # Without the filter, every task would send its own best rows on to the one that picks.
+    picked = store(drawn.where(F.col("draw") < 2 * bound.rows + _SPARE_ROWS).orderBy("draw").limit(bound.rows))
 
     size = F.octet_length("text")
     usable = as_documents(docs).where(size.between(1, bound.text_bytes // _LARGEST_PART))
