@@ -29,6 +29,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 TASK_BYTES = 4 << 20
 
+_SIEVE_WORDS = 1 << 20
 # A task reports links, which have a partner, and members of the next level's regions, which have a side.
 _FINDINGS = pa.schema(
     {name: pa.int64() for name in ("key", "partner", "region", "subregion", "side", "n_bytes")}
@@ -83,30 +84,44 @@ def _join_level(members: DataFrame, texts: DataFrame, level: int, size: int, thr
     return slices.applyInArrow(lambda rows: _join_slice(rows, size, threshold), from_arrow_schema(_FINDINGS))
 
 
-def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the ``label`` of each row's ``key``: the least key that the links connect it to."""
-    components = connected_components(links.selectExpr("key AS source_site", "partner AS target_site"))
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The members' ``key`` and ``text``. A bitmap of fixed size sieves the texts before they are shuffled."""
+    word = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, hash(key))")
+    sieve = store(members.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    probed = texts.select("key", "text", word).join(F.broadcast(sieve), "word")
+    likely = probed.where(bit.bitwiseAND(F.col("bits")) != 0).select("key", "text")
+    # Spark would move a semi-join ahead of the sieve.
+    return likely.join(members.select("key").distinct(), "key")
+
+
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``label`` of each row's ``key``: the least key that it is connected to."""
     joined = rows.join(components.selectExpr("site AS key", "component AS label"), "key", "left")
     return joined.withColumn("label", F.coalesce("label", "key"))
 
 
-def _links(rows: DataFrame, size: int, threshold: float, task_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The links as ``key``, ``partner`` and ``similarity``, and the ``n_shingles`` of every ``key``."""
+def _join(rows: DataFrame, size: int, threshold: float, task_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The links as ``key``, ``partner`` and ``similarity``, and the ``n_shingles`` and ``label`` of every ``key``."""
     if size < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     members, sizes = starting_regions(rows, size, exact)
-    members = store(members).withColumns({"side": F.lit(0).cast("long"), "label": F.col("key")})
-    texts, links = store(rows.select("key", "text").join(members, "key", "left_semi")), None
+    members = store(_open_members(store(members).selectExpr("*", "0L AS side", "key AS label"), task_bytes))
+    texts, links = rows, None
     for level in count():
-        found = store(_join_level(store(_open_members(members, task_bytes)), texts, level, size, exact))
+        texts = store(_texts_of(members, texts))
+        found = store(_join_level(members, texts, level, size, exact))
         new_links = found.where("partner IS NOT NULL").select("key", "partner", "similarity")
         links = new_links if links is None else links.union(new_links)
-        members = found.where("side IS NOT NULL")
+        components = connected_components(links.selectExpr("key AS source_site", "partner AS target_site"))
+
+        region = F.xxhash64("region", "subregion").alias("region")
+        members = found.where("side IS NOT NULL").select(region, "side", "key", "n_bytes")
+        if not members.isEmpty():
+            members = store(_open_members(store(_labelled(members, components)), task_bytes))
         if members.isEmpty():
-            return links, sizes
-        members = members.select(F.xxhash64("region", "subregion").alias("region"), "side", "key", "n_bytes")
-        members = store(_labelled(members, links))
+            return links, _labelled(sizes, components)
 
 
 @keeps_only_result
@@ -118,7 +133,7 @@ def similarity_links(
     They are the evidence for the groups of ``group_near_copies``, which explains the arguments.
     """
     rows = keyed_documents(docs)
-    links, _ = _links(rows, size, threshold, task_bytes)
+    links, _ = _join(rows, size, threshold, task_bytes)
     pairs = links.selectExpr("least(key, partner) AS key", "greatest(key, partner) AS partner", "similarity").distinct()
     named = pairs.join(rows.select("key", "doc_id"), "key")
     named = named.join(rows.selectExpr("key AS partner", "doc_id AS other_id"), "partner")
@@ -127,8 +142,8 @@ def similarity_links(
 
 @keeps_only_result
 def _groups(rows: DataFrame, size: int, threshold: float, task_bytes: int) -> DataFrame:
-    links, sizes = _links(rows, size, threshold, task_bytes)
-    return _labelled(sizes, links).join(rows.selectExpr("key AS label", "doc_id AS component_id"), "label")
+    _, labelled = _join(rows, size, threshold, task_bytes)
+    return labelled.join(rows.selectExpr("key AS label", "doc_id AS component_id"), "label")
 
 
 def group_near_copies(

@@ -12,7 +12,7 @@ from linkatlas.llm import jaccard, voronoi
 from linkatlas.llm.arrays import scramble
 from linkatlas.llm.jaccard import group_near_copies, similarity_links
 from tests.llm.support import ODD_TEXTS, documents, edited, in_row_order, prose, with_clashing_columns, words_of
-from tests.support import bag
+from tests.support import bag, final_plan
 
 
 def patchwork(seed):
@@ -96,6 +96,13 @@ def test_a_slice_forms_the_same_regions_in_whatever_order_its_rows_arrive():
     assert bag(forwards) == bag(backwards)
 
 
+def test_texts_are_sieved_before_they_are_shuffled(spark, as_if_large):
+    texts = spark.range(1000).selectExpr("id AS key", "string(id) AS text")
+    wanted = jaccard._texts_of(spark.range(20).selectExpr("id div 2 AS key"), texts)
+    assert bag(wanted) == bag((key, str(key)) for key in range(10))
+    assert "Exchange hashpartitioning" in final_plan(wanted).partition("BroadcastHashJoin")[0]
+
+
 def test_a_large_group_gives_about_one_true_link_for_each_member(spark):
     rows = [(seed, edited(prose(1, 120), seed, seed % 3)) for seed in range(900)]
     sets = [shingle_set(text) for _, text in rows]
