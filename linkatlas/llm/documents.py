@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from linkatlas.session import configured
 from linkatlas.sources.scratch import keep
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python works on small blocks anyway, and a batch is held both in the JVM and in the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 def as_documents(docs: DataFrame) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` (never null) and the whole row as ``document``."""
@@ -27,7 +33,7 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and free the shuffle files behind them at once."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with configured(rows.sparkSession, _WHILE_STORING):
         return keep(rows)
 
 
