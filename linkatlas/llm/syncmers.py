@@ -7,6 +7,7 @@ any k - s in a row.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from linkatlas.llm.documents import as_documents
 K, S = 8, 2
 # The Thai, Lao, kana and Han ranges. These scripts put no spaces between words, so each of their characters is a unit.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
-WORDS = rf"[^\x20\x09-\x0D{_UNSPACED}]++|[{_UNSPACED}]"
+# Visible ASCII is tried first, because Java tests one range much faster than a union of several.
+WORDS = rf"(?:[!-~]++|[^\x20\x09-\x0D{_UNSPACED}])++|[{_UNSPACED}]"
 CHARACTERS = "(?s)."
 
 
@@ -26,6 +28,11 @@ def _using(value: Column, compute: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), compute)[0]
 
 
+def _run(values: Column, start: Column, length: int) -> list[Column]:
+    """So many neighbouring elements, one by one. That is much cheaper than a slice for every position."""
+    return [F.get(values, start + offset if offset else start) for offset in range(length)]
+
+
 def anchors(text: Column | str, k: int = K, s: int = S, unit: str = WORDS) -> Column:
     """The text's closed syncmers in order, each as a 32-bit ``hash`` and the ``position`` of its first unit.
 
@@ -40,16 +47,19 @@ def anchors(text: Column | str, k: int = K, s: int = S, unit: str = WORDS) -> Co
         return F.struct(F.shiftrightunsigned(hashed, 32).alias("hash"), position.alias("position"))
 
     def closed(inner: Column) -> Column:
+        def within(at: Column) -> list[Column]:
+            return _run(inner, at, last + 1)
+
         def is_closed(at: Column) -> Column:
-            edge = F.least(inner[at], inner[at + last])
-            return edge == F.array_min(F.slice(inner, at + 1, last + 1))
+            first, *middle, final = within(at)
+            return F.least(first, final) <= reduce(F.least, middle) if middle else F.lit(True)
 
         chosen = F.filter(F.sequence(F.lit(0), F.size(inner) - last - 1), is_closed)
-        return F.transform(chosen, lambda at: anchor(F.xxhash64(F.slice(inner, at + 1, last + 1)), at))
+        return F.transform(chosen, lambda at: anchor(F.xxhash64(*within(at)[:-1:s], within(at)[-1]), at))
 
     def of_units(units: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(units) - s)
-        inner = F.transform(starts, lambda at: F.xxhash64(*(units[at + offset] for offset in range(s))))
+        inner = F.transform(starts, lambda at: F.xxhash64(*_run(units, at, s)))
         found = _using(_using(inner, closed), lambda found: F.when(F.size(found) > 0, found))
         return F.coalesce(F.when(F.size(units) >= k, found), F.array(anchor(F.xxhash64(units), F.lit(0))))
 
