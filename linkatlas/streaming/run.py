@@ -14,12 +14,10 @@ from linkatlas.sources.storage import entry_names, exists, first_bytes, make_fol
 _ANY_AGE = "36500d"
 
 
-def watch(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", max_files: int | None = None
-) -> DataFrame:
-    """The files that arrive anywhere below the path, up to ``max_files`` in one batch."""
+def watch(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """The Parquet files that arrive anywhere below the path, up to ``max_files`` in one batch."""
     make_folder(spark, path)
-    reader = spark.readStream.format(file_format).schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(path, recursiveFileLookup=True, maxFileAge=_ANY_AGE)
