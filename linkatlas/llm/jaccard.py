@@ -65,14 +65,13 @@ def _join_slice(rows: pa.Table, size: int, threshold: Fraction) -> pa.Table:
 
 def _open_members(members: DataFrame, task_bytes: int) -> DataFrame:
     """The members that have ``open_pairs``, with the number of ``slices`` that their region needs."""
-    partners = ["region", (-F.col("side")).alias("side")]
-    possible = members.groupBy(*partners).agg(F.count("*").alias("possible"))
-    connected = members.groupBy(*partners, "label").agg(F.count("*").alias("connected"))
-    slices = members.groupBy("region").agg(F.ceil(F.sum("n_bytes") / task_bytes).alias("slices"))
-    kinds = members.select("region", "side", "label").distinct().join(connected, ["region", "side", "label"], "left")
-    kinds = kinds.join(possible.join(slices, "region"), ["region", "side"])
-    kinds = kinds.selectExpr("region", "side", "label", "slices", "possible - coalesce(connected, 0) AS open_pairs")
-    return members.join(kinds.where("open_pairs > 0"), ["region", "side", "label"])
+    by_side = F.array(*(F.count_if(F.col("side") == side) for side in (1, 0, -1))).alias("opposite")
+    regions = members.groupBy("region").agg(by_side, F.ceil(F.sum("n_bytes") / task_bytes).alias("slices"))
+    classes = members.groupBy("region", (-F.col("side")).alias("side"), "label").agg(F.count("*").alias("connected"))
+    # Spark splits the partition of a hot region only if both sides of a join come straight from a shuffle.
+    counted = members.join(store(classes), ["region", "side", "label"], "left").join(store(regions), "region")
+    open_pairs = F.expr("opposite[side + 1] - coalesce(connected, 0)").alias("open_pairs")
+    return counted.select(*members.columns, "slices", open_pairs).where("open_pairs > 0")
 
 
 def _join_level(members: DataFrame, texts: DataFrame, level: int, size: int, threshold: Fraction) -> DataFrame:
