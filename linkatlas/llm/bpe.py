@@ -19,14 +19,16 @@ from tokenizers.pre_tokenizers import Split
 
 from linkatlas.llm.arrays import binary_rows, block_slices, bounds_of, flat_bytes, list_rows, map_texts, run_bounds
 from linkatlas.llm.documents import as_documents
-from linkatlas.llm.vocabulary import NO_RANK, Vocabulary
+from linkatlas.llm.vocabulary import BYTE_LEVEL_PATTERN, NO_RANK, Vocabulary, pair_codes
 
-REMEMBERED_BYTES = 16 << 20
+REMEMBERED_BYTES = 32 << 20
 
 _GONE = -1
 _JUST_MERGED = -2
 # Libraries disagree on the classes of the characters that the latest Unicode versions added.
 _NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
+# Chunks like these can be put end to end, and no word spans two of them.
+_INNER_CHUNK = r"(?s)^[ \t-\r].*[\pL\pN\pP\pS]$"
 
 
 class PairIndex:
@@ -50,12 +52,13 @@ class PairIndex:
 
     def _file(self, positions: np.ndarray) -> None:
         """Enter the pairs that now start at these positions."""
-        ranks = self._vocabulary.ranks(self._ids[positions], self._ids[self._after[positions]])
-        self._rank_at[positions] = ranks
-        order = np.argsort(ranks)[np.count_nonzero(ranks == NO_RANK) :]
-        positions, ranks = positions[order], ranks[order]
-        bounds = run_bounds(ranks)
-        for rank, start, stop in zip(ranks[bounds[:-1]].tolist(), bounds.tolist(), bounds[1:].tolist()):
+        codes = pair_codes(self._ids[positions], self._ids[self._after[positions]])
+        order = np.argsort(codes)
+        positions, bounds = positions[order], run_bounds(codes[order])
+        ranks = self._vocabulary.ranks(codes[order[bounds[:-1]]])
+        self._rank_at[positions] = np.repeat(ranks, bounds[1:] - bounds[:-1])
+        runs = np.flatnonzero(ranks != NO_RANK)
+        for rank, start, stop in zip(ranks[runs].tolist(), bounds[runs].tolist(), bounds[runs + 1].tolist()):
             if rank not in self._positions:
                 heapq.heappush(self._active, rank)
             self._positions.setdefault(rank, []).append(positions[start:stop])
@@ -131,20 +134,33 @@ class Codec:
             else:
                 yield from (word for word, _ in self._exact_word.pre_tokenize_str(self._normalized(part)))
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        chunks, words, bounds = chunks.cast(pa.large_string()), [], [0]
-        unusual = pc.match_substring_regex(chunks, _NEW_CHARACTER)
+    def _words(self, chunks: pa.Array) -> pa.ListArray:
+        """The words and special tokens of each chunk."""
+        unusual = pc.match_substring_regex(chunks, _NEW_CHARACTER).to_numpy(zero_copy_only=False)
         for special in self.vocabulary.special_ids:
-            unusual = pc.or_(unusual, pc.match_substring(chunks, special))
-        for chunk, is_unusual in zip(*(column.to_numpy(zero_copy_only=False) for column in (chunks, unusual))):
+            unusual |= pc.match_substring(chunks, special).to_numpy(zero_copy_only=False)
+        # Where words keep every byte, most chunks are split in one call, and their words told apart by length.
+        in_bulk = np.zeros(len(chunks), bool)
+        if self.vocabulary.word_pattern == BYTE_LEVEL_PATTERN and not self.vocabulary.normalizer:
+            in_bulk = pc.match_substring_regex(chunks, _INNER_CHUNK).to_numpy(zero_copy_only=False) & ~unusual
+        data, byte_bounds = flat_bytes(chunks.filter(in_bulk))
+        words = pa.array(self._word.findall(data.tobytes().decode()), pa.large_string())
+        bulk = list_rows(words, np.searchsorted(flat_bytes(words)[1], byte_bounds))
+
+        words, bounds = [], [0]
+        for chunk, is_unusual in zip(chunks.filter(~in_bulk).to_numpy(zero_copy_only=False), unusual[~in_bulk]):
             words += self._unusual_words(chunk) if is_unusual else self._word.findall(self._normalized(chunk))
             bounds.append(len(words))
+        singly = list_rows(pa.array(words, pa.large_string()), np.array(bounds))
+        places = np.where(in_bulk, np.cumsum(in_bulk), len(bulk) + np.cumsum(~in_bulk)) - 1
+        return pa.concat_arrays([bulk, singly]).take(places)
 
-        specials = self.vocabulary.special_ids
-        numbered = pa.array([*specials, *words], pa.large_string()).dictionary_encode()
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        words, specials = self._words(chunks.cast(pa.large_string())), self.vocabulary.special_ids
+        numbered = pa.concat_arrays([pa.array(list(specials), pa.large_string()), words.flatten()]).dictionary_encode()
         merged = PairIndex(self.vocabulary, numbered.dictionary[len(specials) :]).merge_all()
         ids = pa.concat_arrays([pa.array([[number] for number in specials.values()], merged.type), merged])
-        return _concatenated(ids.take(numbered.indices[len(specials) :]), np.array(bounds))
+        return _concatenated(ids.take(numbered.indices[len(specials) :]), words.offsets.to_numpy())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of texts without nulls."""

@@ -24,6 +24,7 @@ from linkatlas.session import configured
 WINDOW_TOKENS = 1024
 MAX_QUEUES = 64
 
+_TOKENIZED_AT_ONCE = 8 << 20
 _COUNTS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECES = ", ".join(f"{name} long" for name in _COUNTS) + ", source string, ids binary"
 
@@ -39,7 +40,8 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, separator: int, id_type:
         return binary_rows(ended, bounds + np.arange(len(bounds))).cast(pa.binary())
 
     source = F.col("document.source").cast("string").alias("source")
-    rows = keyed_documents(docs).select("key", "doc_id", source, map_texts("text", tokenize, "binary").alias("ids"))
+    ids = map_texts("text", tokenize, "binary", _TOKENIZED_AT_ONCE).alias("ids")
+    rows = keyed_documents(docs).select("key", "doc_id", source, ids)
     with configured(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
         return store(rows.withColumn("doc_tokens", F.expr(f"octet_length(ids) div {id_type.itemsize}")))
 

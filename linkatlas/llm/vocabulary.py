@@ -26,6 +26,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each pair of ids as one number."""
+    return left.astype(np.int64) << 32 | right
+
+
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if it is visible in Latin-1, or else the next from U+0100 on."""
     spare = iter(range(256, 512))
@@ -60,7 +65,7 @@ class Vocabulary:
     # By rank: the left, right and merged id.
     merges: np.ndarray
     # The mergeable pairs as sorted numbers, and their ranks.
-    pair_codes: np.ndarray
+    sorted_pairs: np.ndarray
     pair_ranks: np.ndarray
     special_ids: dict[str, int]
     normalizer: Normalizer | None
@@ -93,22 +98,21 @@ class Vocabulary:
         for token, number in ids.items():
             as_bytes = decoder and all(letter in byte_of for letter in token)
             spellings[number] = bytes(map(byte_of.get, token)) if as_bytes else token.encode()
-        codes = np.append(merges[:, 0].astype(np.int64) << 32 | merges[:, 1], np.iinfo(np.int64).max)
+        codes = np.append(pair_codes(merges[:, 0], merges[:, 1]), np.iinfo(np.int64).max)
         return cls(
             spellings=pa.array(spellings, pa.binary()),
             joiner=b"" if decoder else b" ",
             inner_ids=np.array([ids[letter] for letter in letters], np.int32),
             final_ids=np.array([ids[letter + (model["end_of_word_suffix"] or "")] for letter in letters], np.int32),
             merges=merges,
-            pair_codes=np.sort(codes),
+            sorted_pairs=np.sort(codes),
             pair_ranks=np.argsort(codes).astype(np.int32),
             special_ids=special_ids,
             normalizer=Tokenizer.from_str(source).normalizer if normalizer else None,
             word_pattern=_word_pattern(spec["pre_tokenizer"] or {}),
         )
 
-    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank at which each pair of ids merges, or ``NO_RANK``."""
-        codes = left.astype(np.int64) << 32 | right
-        places = np.searchsorted(self.pair_codes, codes)
-        return np.where(self.pair_codes[places] == codes, self.pair_ranks[places], NO_RANK)
+    def ranks(self, codes: np.ndarray) -> np.ndarray:
+        """The rank at which each of these ``pair_codes`` merges, or ``NO_RANK``."""
+        places = np.searchsorted(self.sorted_pairs, codes)
+        return np.where(self.sorted_pairs[places] == codes, self.pair_ranks[places], NO_RANK)
