@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkatlas.operators.ordered import row_no, running_overall, top_rows
+from linkatlas.operators.ordered import numbered, top_rows
 from linkatlas.sources.scratch import keep
 
 CHART_ROWS = 10
@@ -33,7 +33,7 @@ def country_distribution(tallies: DataFrame) -> DataFrame:
 def category_distribution(tallies: DataFrame) -> DataFrame:
     """Gold rows per category, ranked. A host with several countries counts once for each."""
     counts = tallies.groupBy("category").agg(F.sum("rows").alias("count"))
-    ranked = running_overall(counts, [F.desc("count"), F.asc_nulls_last("category")], place=row_no())
+    ranked = numbered(counts, [F.desc("count"), F.asc_nulls_last("category")], "place")
     return ranked.withColumn("place", F.col("place").cast("int"))
 
 

@@ -7,6 +7,7 @@ its own window, and a group that spans slices carries its running values from on
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from linkatlas.sources.scratch import keep
 
 _SLICE = "_slice"
 _POSITION = "_position"
+# A position holds the slice's number above these bits, and the row's place within the slice in them.
+_PLACE_BITS = 33
 
 Order = Sequence[Column | str]
 
@@ -76,10 +79,14 @@ def _carried(sliced: DataFrame, groups: Sequence[str], values: dict[str, Running
     return carried.where("_earlier > 0").select(F.struct(_SLICE, *groups, *values).alias("_carried"))
 
 
-def _in_slices(rows: DataFrame, groups: Sequence[str], order: Order, values: dict[str, Running]) -> DataFrame:
-    # The sorted rows are stored, because they are read twice and both readings must see the same slices.
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """The sorted rows. They are stored, because they are read twice and both readings must see the same slices."""
     numbering = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    sliced = keep(rows.orderBy(*groups, *order).withColumns(numbering))
+    return keep(rows.orderBy(*order).withColumns(numbering))
+
+
+def _in_slices(rows: DataFrame, groups: Sequence[str], order: Order, values: dict[str, Running]) -> DataFrame:
+    sliced = _sliced(rows, [*groups, *order])
     same_group = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (_SLICE, *groups)]
     joined = sliced.join(F.broadcast(_carried(sliced, groups, values)), same_group, "left")
 
@@ -88,6 +95,15 @@ def _in_slices(rows: DataFrame, groups: Sequence[str], order: Order, values: dic
     return joined.withColumns(results).select(*rows.columns, *values)
 
 
+def numbered(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's place in ``order``, from 1. One count per slice is collected, and only the sort moves rows."""
+    sliced = _sliced(rows, order)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    first_place = f"array({', '.join(f'{first}L' for first in firsts)})[{_SLICE}]"
+    return sliced.select(*rows.columns, F.expr(f"{first_place} + {_POSITION} % {1 << _PLACE_BITS}").alias(name))
+
+
 def running_overall(rows: DataFrame, order: Order, **values: Running) -> DataFrame:
     """Add one column per entry of ``values``, folded over all rows in ``order``, which must tell them apart."""
     return _in_slices(rows, [], order, values)

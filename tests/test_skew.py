@@ -15,7 +15,7 @@ from linkatlas.operators.asof import as_of
 from linkatlas.operators.graph.components import connected_components
 from linkatlas.operators.graph.contraction import rename_ends
 from linkatlas.operators.joins import lookup
-from linkatlas.operators.ordered import latest, previous, row_no, running, running_overall, smallest, total
+from linkatlas.operators.ordered import latest, numbered, previous, row_no, running, running_overall, smallest, total
 from linkatlas.operators.skew import hot_keys
 from linkatlas.queries import gold, graph, links, urls
 from linkatlas.sources.scratch import Scratch, keep, shared_folder
@@ -161,3 +161,10 @@ def test_the_edges_of_a_star_in_one_group_are_renamed_by_many_tasks(spark, as_if
     renamed = rename_ends(edges, level, ("leaf", "hub"))
     assert bag(renamed.groupBy("leaf", "hub").count()) == bag([(7, 7, 200_000)])
     assert largest_task_share(renamed) <= 0.25
+
+
+@pytest.mark.parametrize("count", [0, 3, 5000])
+def test_rows_are_numbered_across_slices_without_another_shuffle(spark, as_if_large, count):
+    places = numbered(spark.range(count), [F.desc("id")], "place")
+    assert bag(places) == bag((number, count - number) for number in range(count))
+    assert "Exchange" not in final_plan(places)
