@@ -4,9 +4,10 @@ The join starts from the regions of ``neighbourhoods``, and divides them as ``vo
 Spark job. A region that fits in a task is divided to the end there. A larger one is cut into slices that all get the
 same pivots, and the regions that they form are the next level.
 
-Only links that connect something new are sought. A document leaves a region once it is connected to all its possible
-partners, and those with the most open pairs become pivots. So a group of n near copies costs about n comparisons for
-each of its outliers instead of n squared, and gives about n links.
+Grouping seeks only links that connect something new. A document leaves a region once it is connected to all its
+possible partners, and those with the most open pairs become pivots. So a group of n near copies costs about n
+comparisons for each of its outliers instead of n squared, and gives about n links. ``count_links`` leaves every pair
+open instead, and its tasks report one count for each document.
 """
 
 from fractions import Fraction
@@ -18,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from linkatlas.llm.copies import mark_copies
 from linkatlas.llm.documents import keyed_documents, store
 from linkatlas.llm.neighbourhoods import starting_regions
-from linkatlas.llm.voronoi import PIVOTS, Documents, subregions
+from linkatlas.llm.voronoi import PIVOTS, Documents, Tally, subregions
 from linkatlas.operators.graph.components import connected_components
+from linkatlas.operators.joins import lookup
 from linkatlas.operators.ordered import top_rows
 from linkatlas.sources.scratch import keeps_only_result
 
@@ -30,9 +33,9 @@ THRESHOLD = 0.75
 TASK_BYTES = 4 << 20
 
 _SIEVE_WORDS = 1 << 20
-# A task reports links, which have a partner, and members of the next level's regions, which have a side.
+# A task reports links, which have a partner, members of the next level's regions, which have a side, and counts.
 _FINDINGS = pa.schema(
-    {name: pa.int64() for name in ("key", "partner", "region", "subregion", "side", "n_bytes")}
+    {name: pa.int64() for name in ("key", "partner", "origin", "region", "subregion", "side", "n_bytes", "n_links")}
     | {"similarity": pa.float64()}
 )
 
@@ -47,17 +50,21 @@ def _join_slice(rows: pa.Table, size: int, threshold: Fraction) -> pa.Table:
     rows = rows.sort_by("key")
     keys, sides, labels, n_bytes = (rows[name].to_numpy() for name in ("key", "side", "label", "n_bytes"))
     draws, pivots = rows["draw"].to_numpy().view(np.uint64), np.flatnonzero(rows["is_pivot"].to_numpy())
-    documents, found = Documents(rows["text"].combine_chunks(), labels, size, threshold), []
+    tally = Tally(rows) if "copies" in rows.column_names else None
+    documents, found = Documents(rows["text"].combine_chunks(), labels, size, threshold, tally), []
     if len(pivots):
-        distances = documents.compare(np.arange(len(keys)), pivots)
+        distances = documents.compare(np.arange(len(keys)), sides, pivots)
         rest = np.flatnonzero(~np.isin(keys, keys[pivots]))
         # Cells are halved, so that regions shrink even if one pivot is the nearest for everyone.
         divided = subregions(distances[rest], sides[rest], draws[rest], documents.radius, parts=2)
         for number, part, part_sides in divided:
-            names = {"region": np.full(len(part), rows["region"][0].as_py()), "subregion": np.full(len(part), number)}
+            names = {name: np.full(len(part), rows[name][0].as_py()) for name in ("origin", "region")}
+            names["subregion"] = np.full(len(part), number)
             found.append(_findings(key=keys[rest[part]], side=part_sides, n_bytes=n_bytes[rest[part]], **names))
     else:
         documents.join(sides, draws)
+    if tally:
+        found.append(_findings(key=keys[tally.counts > 0], n_links=tally.counts[tally.counts > 0]))
     links = np.array(documents.links, [("member", "i8"), ("pivot", "i8"), ("similarity", "f8")])
     ends = {"key": keys[links["member"]], "partner": keys[links["pivot"]]}
     return pa.concat_tables([*found, _findings(similarity=links["similarity"].copy(), **ends)])
@@ -84,12 +91,12 @@ def _join_level(members: DataFrame, texts: DataFrame, level: int, size: int, thr
 
 
 def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members' ``key`` and ``text``. A bitmap of fixed size sieves the texts before they are shuffled."""
+    """The members' rows of ``texts``. A bitmap of fixed size sieves the texts before they are shuffled."""
     word = F.pmod(F.xxhash64("key"), F.lit(_SIEVE_WORDS)).alias("word")
     bit = F.expr("shiftleft(1L, hash(key))")
     sieve = store(members.groupBy(word).agg(F.bit_or(bit).alias("bits")))
-    probed = texts.select("key", "text", word).join(F.broadcast(sieve), "word")
-    likely = probed.where(bit.bitwiseAND(F.col("bits")) != 0).select("key", "text")
+    probed = texts.select("*", word).join(F.broadcast(sieve), "word")
+    likely = probed.where(bit.bitwiseAND(F.col("bits")) != 0).select(*texts.columns)
     # Spark would move a semi-join ahead of the sieve.
     return likely.join(members.select("key").distinct(), "key")
 
@@ -100,27 +107,37 @@ def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("label", "key"))
 
 
-def _join(rows: DataFrame, size: int, threshold: float, task_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The links as ``key``, ``partner`` and ``similarity``, and the ``n_shingles`` and ``label`` of every ``key``."""
+def _join(
+    rows: DataFrame, size: int, threshold: float, task_bytes: int, counting: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The findings of all levels, and the ``n_shingles`` and ``label`` of every ``key``.
+
+    For ``counting``, the rows need their number of ``copies``.
+    """
     if size < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     members, sizes = starting_regions(rows, size, exact)
-    members = store(_open_members(store(members).selectExpr("*", "0L AS side", "key AS label"), task_bytes))
-    texts, links = rows, None
+    members = store(members).selectExpr("*", "region AS origin", "0L AS side", "key AS label")
+    members = store(_open_members(members, task_bytes))
+    texts, findings = rows.select("key", "text"), None
+    if counting:
+        entered = members.groupBy("key").agg(F.collect_list("region").alias("regions"))
+        texts = _texts_of(members, rows.select("key", "text", "copies")).join(entered, "key")
     for level in count():
         texts = store(_texts_of(members, texts))
         found = store(_join_level(members, texts, level, size, exact))
-        new_links = found.where("partner IS NOT NULL").select("key", "partner", "similarity")
-        links = new_links if links is None else links.union(new_links)
+        findings = found if findings is None else findings.union(found)
+        links = findings.where("partner IS NOT NULL")
         components = connected_components(links.selectExpr("key AS source_site", "partner AS target_site"))
 
         region = F.xxhash64("region", "subregion").alias("region")
-        members = found.where("side IS NOT NULL").select(region, "side", "key", "n_bytes")
+        members = found.where("side IS NOT NULL").select(region, "origin", "side", "key", "n_bytes")
         if not members.isEmpty():
-            members = store(_open_members(store(_labelled(members, components)), task_bytes))
+            labelled = members.withColumn("label", F.col("key")) if counting else store(_labelled(members, components))
+            members = store(_open_members(labelled, task_bytes))
         if members.isEmpty():
-            return links, _labelled(sizes, components)
+            return findings, _labelled(sizes, components)
 
 
 @keeps_only_result
@@ -132,7 +149,7 @@ def similarity_links(
     They are the evidence for the groups of ``group_near_copies``, which explains the arguments.
     """
     rows = keyed_documents(docs)
-    links, _ = _join(rows, size, threshold, task_bytes)
+    links = _join(rows, size, threshold, task_bytes)[0].where("partner IS NOT NULL")
     pairs = links.selectExpr("least(key, partner) AS key", "greatest(key, partner) AS partner", "similarity").distinct()
     named = pairs.join(rows.select("key", "doc_id"), "key")
     named = named.join(rows.selectExpr("key AS partner", "doc_id AS other_id"), "partner")
@@ -159,3 +176,30 @@ def group_near_copies(
     rows = keyed_documents(docs)
     grouped = rows.join(_groups(rows, size, threshold, task_bytes), "key")
     return grouped.selectExpr("doc_id", "n_shingles", "component_id", "key = label AS kept", "document")
+
+
+@keeps_only_result
+def count_links(
+    docs: DataFrame, size: int = SHINGLE_WORDS, threshold: float = THRESHOLD, task_bytes: int = TASK_BYTES
+) -> DataFrame:
+    """The whole join: every row's ``doc_id``, ``n_shingles``, ``component_id`` and exact ``n_links`` to other rows.
+
+    Arguments and odd rows are as in ``group_near_copies``; a text without words has no links. Equal texts enter the
+    join once, with a weight. Different near copies are all compared, in tasks of bounded size, so a group of n of them
+    costs n squared comparisons. The pairs themselves never leave a task.
+    """
+    rows = keyed_documents(docs)
+    marked = mark_copies(rows.selectExpr("key AS doc_id", "text", "doc_id AS own_id"))
+    distinct = store(marked.where("kept").selectExpr("doc_id AS key", "document.text", "group_size AS copies"))
+    findings, labelled = _join(distinct, size, threshold, task_bytes, counting=True)
+
+    counts = findings.where("n_links > 0").groupBy("key").agg(F.sum("n_links").alias("to_other_texts"))
+    first_ids = rows.selectExpr("key AS label", "doc_id AS component_id")
+    per_text = store(lookup(labelled.join(counts, "key", "left"), first_ids, "label"))
+    per_row = lookup(marked.selectExpr("doc_id", "document.own_id", "keep_id AS key", "group_size"), per_text, "key")
+    return per_row.selectExpr(
+        "own_id AS doc_id",
+        "n_shingles",
+        "if(n_shingles > 0, component_id, own_id) AS component_id",
+        "if(n_shingles > 0, group_size - 1 + coalesce(to_other_texts, 0), 0) AS n_links",
+    )

@@ -45,23 +45,54 @@ def subregions(
         yield int(number), members[numbers == number], new_sides[numbers == number]
 
 
+class Tally:
+    """The ``counts`` of links that a task's rows have in one region. Over all regions, every link counts once.
+
+    A row stands for so many ``copies``. Two rows may share several starting ``regions``, and their link belongs to the
+    least; this region descends from ``origin``. A row that ``is_pivot`` is also an ordinary row of one slice.
+    """
+
+    def __init__(self, rows: pa.Table):
+        self._keys, self._copies, self._guests = (rows[name].to_numpy() for name in ("key", "copies", "is_pivot"))
+        regions, self._origin = rows["regions"].combine_chunks(), rows["origin"][0].as_py()
+        self._regions, self._bounds = regions.flatten().to_numpy(), bounds_of(regions.value_lengths().to_numpy())
+        self.counts = np.zeros(len(rows), np.int64)
+
+    def _meeting_first(self, partners: np.ndarray, pivot: int) -> np.ndarray:
+        own = self._regions[self._bounds[pivot] : self._bounds[pivot + 1]]
+        rows, places = rows_and_places(self._bounds[partners + 1] - self._bounds[partners])
+        met_before = np.isin(self._regions[self._bounds[partners][rows] + places], own[own < self._origin])
+        return np.delete(partners, rows[met_before])
+
+    def add(self, pivot: int, partners: np.ndarray, pivots: np.ndarray) -> None:
+        """Count a pivot's links at both ends. Of two linked ``pivots``, the one with the lesser key does so."""
+        keys = self._keys[partners]
+        left_to_others = self._guests[partners] | (np.isin(keys, self._keys[pivots]) & (keys <= self._keys[pivot]))
+        partners = self._meeting_first(partners[~left_to_others], pivot)
+        self.counts[partners] += self._copies[pivot]
+        self.counts[pivot] += self._copies[partners].sum()
+
+
 class Documents:
-    """The shingle sets of a task's documents, the ``classes`` known to be connected, and the ``links`` found so far."""
+    """The shingle sets of a task's documents, the ``classes`` known to be connected, and the ``links`` found so far.
+
+    With a ``tally``, pairs that are already connected stay open, so that all links are counted.
+    """
 
-    def __init__(self, texts: pa.Array, labels: np.ndarray, size: int, threshold: Fraction):
+    def __init__(self, texts: pa.Array, labels: np.ndarray, size: int, threshold: Fraction, tally: Tally | None = None):
         distinct, self._shingles, self._bounds = numbered_sets(*shingles(texts, size), len(texts))
         self._marks, self._sizes = np.zeros(len(distinct), np.int32), np.diff(self._bounds)
-        self._threshold, self.radius = threshold, float(1 - threshold)
+        self._threshold, self.radius, self._tally = threshold, float(1 - threshold), tally
         self.classes = np.unique(labels, return_inverse=True)[1]
         self.links: list[tuple[int, int, float]] = []
 
-    def compare(self, members: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        """The exact distance of each member to each pivot. One link is noted for every class that a pivot reaches."""
-        sizes = self._sizes[members]
+    def compare(self, members: np.ndarray, sides: np.ndarray, chosen: np.ndarray | slice) -> np.ndarray:
+        """The exact distance of each member to the ``chosen`` ones. One link is noted per class that they reach."""
+        sizes, pivots = self._sizes[members], members[chosen]
         rows, places = rows_and_places(sizes)
         held, starts = self._shingles[self._bounds[members][rows] + places], bounds_of(sizes)[:-1]
         distances = np.empty((len(members), len(pivots)))
-        for column, pivot in enumerate(pivots.tolist()):
+        for column, (pivot, side) in enumerate(zip(pivots.tolist(), sides[chosen])):
             own = self._shingles[self._bounds[pivot] : self._bounds[pivot + 1]]
             self._marks[own] = 1
             shared = np.add.reduceat(self._marks.take(held), starts, dtype=np.int32).astype(np.int64)
@@ -70,6 +101,8 @@ class Documents:
             distances[:, column] = 1 - shared / union
 
             linked = shared * self._threshold.denominator >= union * self._threshold.numerator
+            if self._tally:
+                self._tally.add(pivot, members[linked & (sides == -side)], pivots)
             news = np.flatnonzero(linked & (self.classes[members] != self.classes[pivot]))
             if len(news):
                 reached, firsts = np.unique(self.classes[members[news]], return_index=True)
@@ -81,7 +114,7 @@ class Documents:
 
     def _open_pairs(self, members: np.ndarray, sides: np.ndarray) -> np.ndarray:
         """For each member, how many of its possible partners aren't yet known to be connected to it."""
-        slots = 3 * np.unique(self.classes[members], return_inverse=True)[1] + 1
+        slots = 3 * np.unique(members if self._tally else self.classes[members], return_inverse=True)[1] + 1
         by_class = np.bincount(slots + sides, minlength=3 * len(members))
         return np.bincount(1 + sides, minlength=3)[1 - sides] - by_class[slots - sides]
 
@@ -94,7 +127,7 @@ class Documents:
             order = np.lexsort((draws, -open_pairs))[: np.count_nonzero(open_pairs)]
             if not len(order):
                 continue
-            distances = self.compare(members[order], members[order[:PIVOTS]])[PIVOTS:]
+            distances = self.compare(members[order], sides[order], slice(PIVOTS))[PIVOTS:]
             rest = order[PIVOTS:]
             members, sides, draws = members[rest], sides[rest], scramble(draws[rest])
             if open_pairs[rest].sum() > 2 * SMALL_REGION_PAIRS:

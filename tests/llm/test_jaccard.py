@@ -10,7 +10,7 @@ import pytest
 
 from linkatlas.llm import jaccard, voronoi
 from linkatlas.llm.arrays import scramble
-from linkatlas.llm.jaccard import group_near_copies, similarity_links
+from linkatlas.llm.jaccard import count_links, group_near_copies, similarity_links
 from tests.llm.support import ODD_TEXTS, documents, edited, in_row_order, prose, with_clashing_columns, words_of
 from tests.support import bag, final_plan
 
@@ -55,6 +55,23 @@ def brute_force(rows, size=5, threshold=0.75):
     return Counter((ids[row], len(sets[row]), ids[label], row == label) for row, label in enumerate(labels))
 
 
+def link_counts(sets, threshold=0.75):
+    counts = [0] * len(sets)
+    for one, other in combinations(range(len(sets)), 2):
+        shared = len(sets[one] & sets[other])
+        if shared and shared >= threshold * (len(sets[one]) + len(sets[other]) - shared):
+            counts[one] += 1
+            counts[other] += 1
+    return counts
+
+
+def counted_by_brute_force(rows):
+    ids, texts = zip(*in_row_order(rows))
+    sets = [shingle_set(text) for text in texts]
+    first_ids = [ids[label] for label in first_reached(sets, Fraction(3, 4))]
+    return Counter(zip(ids, map(len, sets), first_ids, link_counts(sets)))
+
+
 @pytest.mark.parametrize("size, threshold", [(5, 0.75), (2, 0.9)])
 def test_groups_equal_brute_force(spark, size, threshold):
     groups = group_near_copies(documents(spark, ROWS), size, threshold)
@@ -77,6 +94,26 @@ def test_recursion_within_a_task_loses_no_link(monkeypatch, threshold):
     assert len(task.links) == len(texts) - len(set(expected))
 
 
+def test_link_counts_equal_brute_force_with_repeated_rows_null_ids_and_clashing_columns(spark):
+    rows = [*ROWS, *ROWS[20:50] * 2, (None, TEXTS[30]), (None, None)]
+    assert bag(count_links(with_clashing_columns(documents(spark, rows)))) == counted_by_brute_force(rows)
+
+
+def test_links_are_counted_once_across_tasks_and_levels(spark, as_if_large):
+    rows = list(enumerate([*TEXTS[:160], *[TEXTS[31]] * 80]))
+    assert bag(count_links(documents(spark, rows), task_bytes=15_000)) == counted_by_brute_force(rows)
+
+
+def test_recursion_within_a_task_counts_every_link_once(monkeypatch):
+    monkeypatch.setattr(voronoi, "SMALL_REGION_PAIRS", 0)
+    texts = [*map(patchwork, range(150)), *(edited(prose(1, 150), seed, 1 + seed % 6) for seed in range(150))]
+    numbers = np.arange(len(texts))
+    alike = {"copies": 1, "is_pivot": False, "origin": 0, "regions": [0]}
+    tally = voronoi.Tally(pa.Table.from_pylist([alike | {"key": number} for number in numbers]))
+    voronoi.Documents(pa.array(texts), numbers, 5, Fraction(3, 4), tally).join(0 * numbers, scramble(numbers))
+    assert tally.counts.tolist() == link_counts([shingle_set(text) for text in texts])
+
+
 @pytest.mark.parametrize("sides", [[0], [1, -1]])
 def test_each_close_pair_goes_on_in_exactly_one_subregion(sides):
     points, sides = np.random.default_rng(0).integers(0, 100, 120) / 100, np.resize(sides, 120)
@@ -91,7 +128,7 @@ def test_each_close_pair_goes_on_in_exactly_one_subregion(sides):
 def test_a_slice_forms_the_same_regions_in_whatever_order_its_rows_arrive():
     numbers = np.arange(40)
     columns = dict.fromkeys(("key", "label", "draw", "n_bytes"), numbers) | dict.fromkeys(("side", "region"), [0] * 40)
-    rows = pa.table(columns | {"is_pivot": numbers < 8, "text": list(map(patchwork, range(40)))})
+    rows = pa.table(columns | {"origin": [0] * 40, "is_pivot": numbers < 8, "text": list(map(patchwork, range(40)))})
     forwards, backwards = (jaccard._join_slice(rows.take(numbers[::step]), 5, Fraction(3, 4)) for step in (1, -1))
     assert bag(forwards) == bag(backwards)
 
@@ -120,5 +157,6 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert bag(groups.select("document.*")) == bag(docs)
 
 
-def test_no_rows(spark):
-    assert group_near_copies(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [group_near_copies, count_links])
+def test_no_rows(spark, join):
+    assert join(documents(spark, [])).collect() == []
