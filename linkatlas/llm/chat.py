@@ -3,7 +3,8 @@
 Sorting conversations by the hashes of their turns puts them in the depth-first order of their prefix tree. A task
 walks its range of that order, and writes only the turns that differ from the conversation before. A tree is closed
 when it is full, and the next repeats the turns that it needs. So a system prompt that opens a third of all
-conversations is spread over as many trees and tasks as they take.
+conversations is spread over as many trees and tasks as they take. A conversation that opens like no other is a tree
+by itself, and skips the sort.
 
 A turn is written as ``<turn>role<text>text</turn>`` and a line break. In roles and texts, ``&`` becomes ``&amp;`` and
 ``<`` becomes ``&lt;``. So neither these markers nor a special token such as ``<|endoftext|>`` can be forged.
@@ -17,13 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linkatlas.llm.arrays import block_slices, bounds_of, flat_bytes
 from linkatlas.llm.bpe import Codec
+from linkatlas.llm.documents import store
 from linkatlas.llm.vocabulary import Vocabulary
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
@@ -35,6 +37,8 @@ TREES = """
     conversations array<struct<conv_id: long, last_node: int>>
 """
 _TREES_PER_BATCH = 128
+# A key without nulls. Spark would filter a nullable one for an inner join alone, and then shuffle the texts twice.
+_CONVERSATION = ["known_id", "has_id"]
 
 
 def escape(text: Column) -> Column:
@@ -139,6 +143,16 @@ def _grow(
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _opening_alone(turns: DataFrame) -> DataFrame:
+    """The conversations with a single first turn that no other one has. Only hashes are shuffled to find them."""
+    conversation = Window.partitionBy(*_CONVERSATION)
+    hashed = turns.select(*_CONVERSATION, "turn", F.xxhash64("role", "text").alias("opening"))
+    firsts = hashed.withColumn("rank", F.rank().over(conversation.orderBy(F.asc_nulls_last("turn")))).where("rank = 1")
+    openings = firsts.withColumn("tied", F.count("*").over(conversation)).groupBy("opening")
+    counted = openings.agg(F.sum("tied").alias("uses"), *(F.min(name).alias(name) for name in _CONVERSATION))
+    return store(counted.where("uses = 1").select(*_CONVERSATION, F.lit(True).alias("alone")))
+
+
 def prefix_trees(
     turns: DataFrame, vocabulary: Vocabulary, max_tokens: int = TREE_TOKENS, trained_role: str = "assistant"
 ) -> DataFrame:
@@ -157,19 +171,24 @@ def prefix_trees(
     if vocabulary.normalizer or vocabulary.joiner:
         raise ValueError("Conversations need a vocabulary that decodes to the very text that it encoded")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text))).alias("turns")
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(ordered)
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text"))).alias("turns")
+    conv_id = F.col("conv_id").cast("long")
+    key = F.coalesce(conv_id, F.lit(0)).alias("known_id"), conv_id.isNotNull().alias("has_id")
+    turns = turns.select(*key, "turn", role, text)
+    conversations = turns.groupBy(*_CONVERSATION).agg(ordered).join(_opening_alone(turns), _CONVERSATION, "left")
 
     def rendered(turn: Column) -> Column:
         opening = F.concat(F.lit(TURN_START), escape(turn.role), F.lit(TEXT_START))
         parts = F.array(opening, escape(turn.text), F.lit(TURN_END))
         return F.struct(parts.alias("parts"), (turn.role == trained_role).alias("trained"))
 
-    paths = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text)))
-    depth_first = paths.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id")
+    path = F.transform("turns", lambda turn: F.xxhash64(turn.role, turn.text))
+    paths = conversations.where("alone IS NULL").withColumn("path", path)
+    depth_first = paths.repartitionByRange("path", *_CONVERSATION).sortWithinPartitions("path", *_CONVERSATION)
     schema = StructType.fromDDL(TREES)
     grow = partial(_grow, codec=Codec(vocabulary), max_tokens=max_tokens, schema=to_arrow_schema(schema))
-    return depth_first.select("conv_id", F.transform("turns", rendered).alias("turns")).mapInArrow(grow, schema)
+    columns = F.expr("if(has_id, known_id, NULL) AS conv_id"), F.transform("turns", rendered).alias("turns")
+    return depth_first.select(*columns).union(conversations.where("alone").select(*columns)).mapInArrow(grow, schema)
 
 
 def _follow_paths(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[pa.RecordBatch]:

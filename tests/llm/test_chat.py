@@ -4,6 +4,7 @@ import pytest
 
 from linkatlas.llm.chat import prefix_trees, read_trees
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
+from tests.support import final_plan
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 # All conversations here are made up for the tests, and so are the forged markers.
@@ -71,5 +72,17 @@ def test_nulls_ties_and_repeated_rows(spark, vocabulary):
     assert_reads_back(trees, vocabulary, expected)
 
 
+def test_an_opening_is_shared_although_it_ties_with_another_turn(spark, vocabulary):
+    rows = [(0, 0, "user", "a"), (0, 0, "user", "b"), (None, 5, "user", "a"), (2, 0, "user", "c")]
+    trees = prefix_trees(documents(spark, rows, SCHEMA), vocabulary).collect()
+    members = {frozenset(conv_id for conv_id, _ in tree.conversations) for tree in trees}
+    assert members == {frozenset({0, None}), frozenset({2})}
+
+
+def test_sorted_and_unsorted_conversations_come_from_one_shuffle_of_the_turns(spark, as_if_large, vocabulary):
+    plan = final_plan(prefix_trees(turn_rows(spark, BRANCHES), vocabulary))
+    assert plan.count("partial_collect_list") == 1 and plan.count("Exchange rangepartitioning") == 1
+
+
 def test_no_rows(spark, vocabulary):
     assert_reads_back(prefix_trees(turn_rows(spark, {}), vocabulary), vocabulary, {})
