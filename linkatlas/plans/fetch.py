@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkatlas.functions.paths import archive_path, is_archive_path
 from linkatlas.operators import fetching
 from linkatlas.plans.reporting import report
+from linkatlas.session import concurrently
 from linkatlas.sources.files import read_lines, replace_parquet
 from linkatlas.sources.folder import DataFolder
 from linkatlas.sources.remote import CALL_ERRORS, TIMEOUT_SECONDS, CallPolicy
@@ -40,8 +41,12 @@ def plan_requests(requests: DataFrame, folder: DataFolder) -> DataFrame:
     segments = keep(fetching.request_segments(requests, files))
     stops = segments.where(F.col("state") == "missing").groupBy("request_id", "crawl")
     stops = stops.agg(F.min_by("segment", "segment_no").alias("segment"))
-    report(stops, folder.stopped_requests, "Requests that stop at an unlisted segment")
-    return fetching.planned_files(segments, files, read_ledger(spark, folder.ledger))
+    planned, _ = concurrently(
+        spark,
+        lambda: fetching.planned_files(segments, files, read_ledger(spark, folder.ledger)),
+        lambda: report(stops, folder.stopped_requests, "Requests that stop at an unlisted segment"),
+    )
+    return planned
 
 
 def plan_fetch(
