@@ -60,12 +60,17 @@ def host_profiles(lookups: Lookups) -> DataFrame:
     return host_labels(lookups.directory, lookups.ad_lines).join(hosting, "primary_link", "full")
 
 
-def enrich_from(hosts: DataFrame, profiles: DataFrame, tld_map: DataFrame) -> DataFrame:
-    """Like ``enrich``, from ``host_profiles``. Only the profiles of these stored hosts are shuffled."""
-    known = hosts.join(profiles.join(hosts, "primary_link", "left_semi"), "primary_link", "left")
+def join_profiles(hosts: DataFrame, profiles: DataFrame, tld_map: DataFrame) -> DataFrame:
+    """Like ``enrich``, from ``host_profiles``."""
+    known = hosts.join(profiles, "primary_link", "left")
     return by_tld_or_address(known.fillna(False, "is_ad"), tld_map).select(*schemas.column_names(schemas.GOLD))
 
 
+def enrich_from(hosts: DataFrame, profiles: DataFrame, tld_map: DataFrame) -> DataFrame:
+    """Like ``join_profiles`` for a few stored hosts: only their profiles are shuffled."""
+    return join_profiles(hosts, profiles.join(hosts, "primary_link", "left_semi"), tld_map)
+
+
 def gold_rows(urls: DataFrame, lookups: Lookups) -> DataFrame:
     """The gold table of a URL table."""
     return enrich(host_counts(urls), lookups)

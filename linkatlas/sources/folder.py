@@ -29,6 +29,7 @@ class DataFolder:
     compacted_urls = _below_root("compacted_urls", "The URL table with one row per URL: Parquet.")
     appended_silver = _below_root("appended_silver", "The silver table kept by appending: Parquet, by run.")
     daily_summaries = _below_root("summaries/daily", "One sketch of hosts and URLs per day: Parquet.")
+    profiles = _below_root("summaries/profiles", "The lookups by host, for each of their versions: Parquet, a cache.")
     url_filter = _below_root("summaries/url_filter", "The Bloom filter of the URL table: Parquet.")
 
     tld_map = _below_root("lookups/tld_map.csv", "CSV with the columns country and tld.")

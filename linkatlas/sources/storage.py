@@ -1,5 +1,6 @@
 """Questions about folders, answered by the Hadoop file system that Spark itself uses for the path."""
 
+import hashlib
 import uuid
 from contextlib import closing
 from datetime import UTC, datetime
@@ -43,6 +44,21 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
 
+def version_of(spark: SparkSession, *paths: str) -> str:
+    """A digest of the name, size and time of every file at or below the paths. Missing paths hold no files."""
+    digest = 0
+    for filesystem, location in (hadoop_path(spark, path) for path in paths):
+        unlisted = [location] if filesystem.exists(location) else []
+        while unlisted:
+            for entry in filesystem.listStatus(unlisted.pop()):
+                if entry.isDirectory():
+                    unlisted.append(entry.getPath())
+                else:
+                    state = f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}"
+                    digest ^= int.from_bytes(hashlib.blake2b(state.encode(), digest_size=16).digest())
+    return f"{digest:032x}"
+
+
 def first_bytes(spark: SparkSession, path: str, count: int = 8192) -> bytes:
     """The start of a file, which is decompressed if its name says so."""
     filesystem, location = hadoop_path(spark, path)

@@ -6,6 +6,7 @@ from linkatlas import schemas
 from linkatlas.plans import ingest as job
 from linkatlas.plans.folders import prepare_folder
 from linkatlas.plans.manifest import find_archives
+from linkatlas.plans.profiles import lookup_version
 from linkatlas.plans.tables import scheduled_run
 from linkatlas.plans.url_upkeep import load_database
 from linkatlas.queries import archives, gold
@@ -158,6 +159,24 @@ def test_scheduled_runs_on_a_hand_made_folder(spark, tmp_path):
         assert spark.read.parquet(folder.silver).count() == 3
 
 
+def test_runs_share_the_reduced_lookups_until_one_changes_or_they_are_half_written(spark, tmp_path):
+    folder = DataFolder(str(tmp_path))
+    put_file(tmp_path, "warc/segment=1/a", gzipped(page_record("http://a.test", "http://b.test")))
+    put_file(tmp_path, "lookups/ad_hosts.txt", "0.0.0.0 a.test\n")
+    prepare_folder(spark, folder)
+
+    def ad_hosts_and_stored_versions():
+        scheduled_run(spark, folder)
+        ads = [row.primary_link for row in read_gold(spark, folder.gold).where("is_ad").collect()]
+        return ads, len(list(Path(folder.profiles).iterdir()))
+
+    assert ad_hosts_and_stored_versions() == ad_hosts_and_stored_versions() == (["a.test"], 1)
+    put_file(tmp_path, "lookups/ad_hosts.txt", "0.0.0.0 b.test\n")
+    # Made up for the test: what a run leaves when it is stopped while it writes.
+    put_file(folder.profiles, f"{lookup_version(spark, folder)}-stopped/part-0.parquet", "PAR1")
+    assert ad_hosts_and_stored_versions() == (["b.test"], 3)
+
+
 @pytest.mark.parametrize("stop_in", ["insert_url_rows", "record_in_ledger"])
 def test_a_run_with_a_database_and_services_inserts_and_asks_once(spark, tmp_path, monkeypatch, stop_in):
     folder, services = DataFolder(str(tmp_path / "data")), RecordingServices(tmp_path / "calls")
