@@ -7,9 +7,14 @@ fraction on to the next window. The last queue's share is all that is left, so e
 What a queue has been credited after any number of windows is its share of all the room that it was offered. So its
 deficit there, and how much it has sent, follow from one division. That is how deficits are carried across partitions:
 a task computes the counters that a single scheduler would have at its windows, without waiting for other tasks.
+
+A queue's turn depends on all the queues before it, which is too much to know when there are very many. So a queue can
+hand its room on to two halves that take turns by the same rule, and so on down to single sources. Each of those has
+its own deficit, which follows from the few forks above it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -61,3 +66,34 @@ class RoundRobin:
         for earlier in reversed(range(queue)):
             room = _share(room, self._onwards[earlier][phase], self._onwards[earlier + 1][phase])
         return self._phase_starts[phase] + room
+
+
+@dataclass(frozen=True)
+class Branches:
+    """The schedule of sources within one queue. A source that has the queue to itself has no forks.
+
+    The tables are indexed by fork, from the queue downwards, then by branch. They hold the tokens in the fork's
+    ``first`` half and in the ``whole`` fork, and whether the branch goes on ``in_second``.
+    """
+
+    schedule: RoundRobin
+    queue: int
+    first: np.ndarray
+    whole: np.ndarray
+    in_second: np.ndarray
+
+    def sent(self, branches: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``RoundRobin.sent``, for the source at the end of each branch."""
+        room, ahead = self.schedule.sent(self.queue, positions)
+        for first, whole, in_second in zip(self.first, self.whole, self.in_second):
+            taken, waits = _share(room, first[branches], whole[branches]), in_second[branches]
+            room, ahead = np.where(waits, room - taken, taken), ahead + taken * waits
+        return room, ahead
+
+    def position(self, branches: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Like ``RoundRobin.position``, for the source at the end of each branch."""
+        for fork in reversed(range(len(self.first))):
+            first, whole, waits = (table[fork][branches] for table in (self.first, self.whole, self.in_second))
+            room = _share(np.where(waits, tokens, -tokens - 1), whole, np.where(waits, whole - first, first))
+            tokens = np.where(waits, room, -room - 1)
+        return self.schedule.position(self.queue, tokens)

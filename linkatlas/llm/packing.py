@@ -10,21 +10,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.llm.arrays import binary_rows, bounds_of, flat_bytes, map_texts, rows_and_places, text_blocks
 from linkatlas.llm.bpe import Codec
 from linkatlas.llm.documents import keyed_documents, store
-from linkatlas.llm.mixture import RoundRobin
+from linkatlas.llm.mixture import Branches, RoundRobin
 from linkatlas.llm.vocabulary import Vocabulary
-from linkatlas.operators.ordered import running, total
+from linkatlas.operators.joins import lookup
+from linkatlas.operators.ordered import numbered, running, total
 from linkatlas.session import configured
 
 WINDOW_TOKENS = 1024
 MAX_QUEUES = 64
 
 _TOKENIZED_AT_ONCE = 8 << 20
+# Every token of a rare source can become a piece of its own.
+_CUT_AT_ONCE = 512 << 10
+_FORK = ["first", "whole", "in_second"]
+_FORKS = "array<struct<level: int, first: long, whole: long, in_second: boolean>>"
 _COUNTS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECES = ", ".join(f"{name} long" for name in _COUNTS) + ", source string, ids binary"
 
@@ -46,28 +51,67 @@ def _tokenized(docs: DataFrame, vocabulary: Vocabulary, separator: int, id_type:
         return store(rows.withColumn("doc_tokens", F.expr(f"octet_length(ids) div {id_type.itemsize}")))
 
 
-def _queues(tokenized: DataFrame, weights: Mapping[str, float], max_queues: int) -> tuple[Column, RoundRobin]:
-    """Each row's queue, and the schedule. The last queue takes the sources that have none of their own."""
+def _forks(sizes: DataFrame, count: int) -> DataFrame:
+    """For each ``name`` of so many sources with a ``size``, the ``forks`` that lead to it when they are halved."""
+    levels = F.lit(list(range((count - 1).bit_length())))
+    steps = numbered(sizes, [F.desc("size"), "name"], "place").withColumn("level", F.explode(levels))
+    half = F.expr("shiftright(place - 1, level)")
+    steps = steps.withColumns({"fork": F.shiftright(half, 1), "in_second": half % 2 == 1})
+    first = F.sum(F.when(~F.col("in_second"), F.col("size"))).alias("first")
+    totals = store(steps.groupBy("level", "fork").agg(first, F.sum("size").alias("whole")))
+    downwards = F.sort_array(F.collect_list(F.struct("level", *_FORK)), asc=False)
+    return store(lookup(steps, totals, ["level", "fork"]).groupBy("name").agg(downwards.alias("forks")))
+
+
+def _queues(tokenized: DataFrame, weights: Mapping[str, float], max_queues: int) -> tuple[DataFrame, RoundRobin]:
+    """Each ``key`` with its ``source_end``, ``queue`` and ``forks``, and the schedule.
+
+    The last queue forks into all the sources that the schedule doesn't list.
+    """
     sizes = tokenized.groupBy("source").agg(F.sum("doc_tokens").alias("size"))
     named = F.coalesce(F.col("source").isin(list(weights)), F.lit(False))
     own = dict(sizes.orderBy(named.desc(), F.desc("size"), "source").take(max(max_queues, len(weights))))
-    others = (sizes.agg(F.sum("size")).first()[0] or 0) - sum(own.values())
+    n_sources, n_tokens = sizes.agg(F.count("*"), F.sum("size")).first()
+    others = (n_tokens or 0) - sum(own.values())
 
     queue = F.when(F.lit(False), 0)
     for number, source in enumerate(own):
         queue = queue.when(F.col("source").eqNullSafe(source), number)
+    queue = queue.otherwise(len(own))
     schedule = RoundRobin([*own.values(), others], [*(weights.get(source, 0) for source in own), 0])
-    return queue.otherwise(len(own)), schedule
+
+    lengths = tokenized.select("key", "source", "doc_tokens")
+    places = running(lengths, ["source"], ["key"], hot=F.lit(True), source_end=total(F.col("doc_tokens")))
+    if (unlisted := n_sources - len(own)) > 1:
+        # The null source needs a name that joins, and that no other source has.
+        name = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name")
+        forks = _forks(sizes.where(queue == len(own)).select(name, "size"), unlisted)
+        places = lookup(places.select("*", name), forks, "name")
+    else:
+        places = places.withColumn("forks", F.lit(None).cast(_FORKS))
+    return places.select("key", "source_end", queue.alias("queue"), "forks"), schedule
+
+
+def _windows(branches: Branches, starts: np.ndarray, ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a document and a window in which it may have tokens. There are never more pairs than tokens."""
+    first, last = branches.position(np.arange(len(starts)), np.stack((starts, ends - 1))) // window
+    spanned, tokens = last - first + 1, ends - starts
+    docs, steps = rows_and_places(np.minimum(spanned, tokens))
+    windows = first[docs] + steps
+    # A rare source skips most windows, so its documents are followed token by token.
+    rare = (tokens < spanned)[docs]
+    windows[rare] = branches.position(docs[rare], starts[docs[rare]] + steps[rare]) // window
+    is_new = (steps == 0) | (windows != np.roll(windows, 1))
+    return docs[is_new], windows[is_new]
 
 
 def _cut(rows: pa.RecordBatch, queue: int, schedule: RoundRobin, window: int, id_type: np.dtype) -> pa.RecordBatch:
     """The pieces of some documents of one queue."""
-    tokens, ends = rows["doc_tokens"].to_numpy(), rows["queue_end"].to_numpy()
+    tokens, ends, forks = rows["doc_tokens"].to_numpy(), rows["source_end"].to_numpy(), rows["forks"].flatten()
     starts = ends - tokens
-    first_window, last_window = schedule.position(queue, np.stack((starts, ends - 1))) // window
-    docs, steps = rows_and_places(last_window - first_window + 1)
-    windows = first_window[docs] + steps
-    (turn_start, turn_end), ahead = schedule.sent(queue, np.stack((windows, windows + 1)) * window)
+    branches = Branches(schedule, queue, *(np.asarray(forks.field(name)).reshape(len(rows), -1).T for name in _FORK))
+    docs, windows = _windows(branches, starts, ends, window)
+    (turn_start, turn_end), ahead = branches.sent(docs, np.stack((windows, windows + 1)) * window)
 
     begin = np.maximum(turn_start, starts[docs])
     lengths, offsets = np.minimum(turn_end, ends[docs]) - begin, ahead[1] - ahead[0] + begin - turn_start
@@ -79,9 +123,10 @@ def _cut(rows: pa.RecordBatch, queue: int, schedule: RoundRobin, window: int, id
 
 def _cut_all(batches: Iterator[pa.RecordBatch], **layout: object) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in text_blocks(batch["ids"]):
-            queues = batch["queue"][block].to_numpy()
-            yield from (_cut(batch[block].filter(queues == queue), queue, **layout) for queue in np.unique(queues))
+        queues = batch["queue"].to_numpy()
+        for queue in np.unique(queues):
+            rows = batch.filter(queues == queue)
+            yield from (_cut(rows[block], queue, **layout) for block in text_blocks(rows["ids"], _CUT_AT_ONCE))
 
 
 def pack(
@@ -97,7 +142,10 @@ def pack(
     A document is its ids and then ``separator``, so a null or empty text is one token. Every token of every row,
     repeated rows too, is packed exactly once, and only the last window isn't full. When a source runs dry, the others
     share its room. Sources without weight come after the rest, in proportion to their sizes; so by default every window
-    mirrors the corpus. The null source is one of them. Beyond ``max_queues`` the smallest share one more queue.
+    mirrors the corpus. The null source is one of them.
+
+    Every source has its own deficit, however many there are. ``max_queues`` bounds only the schedule that all tasks
+    hold: beyond it, the documents of the smallest sources without weight bring their part of the schedule with them.
 
     A piece has ``doc_id``, ``start`` and ``length`` in the document, ``doc_tokens``, ``sequence_id``, ``offset`` in the
     sequence, ``source``, and ``ids`` as little-endian unsigned 32-bit numbers.
@@ -107,11 +155,8 @@ def pack(
         raise ValueError("A window needs at least one token, and no weight may be negative")
     id_type = np.dtype("<u2" if max(len(vocabulary.spellings), separator + 1) <= 1 << 16 else "<u4")
     tokenized = _tokenized(docs, vocabulary, separator, id_type)
-    queue, schedule = _queues(tokenized, weights, max_queues)
-
-    lengths = tokenized.select("key", queue.alias("queue"), "doc_tokens")
-    places = running(lengths, ["queue"], ["key"], hot=F.lit(True), queue_end=total(F.col("doc_tokens")))
-    placed = tokenized.join(places.drop("doc_tokens"), "key")
+    places, schedule = _queues(tokenized, weights, max_queues)
+    placed = tokenized.join(places, "key")
     return placed.mapInArrow(partial(_cut_all, schedule=schedule, window=window, id_type=id_type), _PIECES)
 
 

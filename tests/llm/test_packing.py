@@ -83,6 +83,23 @@ def test_weights_hold_until_a_source_runs_dry(spark, vocabulary):
     assert (windows[len(mixed)], windows[-1]) == ({"web": 100}, {"code": 100})
 
 
+@pytest.mark.parametrize("window, weights", [(1024, {}), (50, {}), (1024, {"site7": 1})])
+def test_each_of_hundreds_of_sources_keeps_its_share(spark, as_if_large, vocabulary, library_ids, window, weights):
+    sources = [None, *(f"site{number}" for number in range(1, 300))]
+    rows = [(number, prose(number, number // 3 % 30), sources[number // 3]) for number in range(900)]
+    pieces = pack(documents(spark, rows, SCHEMA), vocabulary, weights, window).collect()
+    rebuilt, sizes, sent = defaultdict(list), Counter(), Counter()
+    for piece in sorted(pieces):
+        assert piece.start == len(rebuilt[piece.doc_id])
+        rebuilt[piece.doc_id] += ids_of(piece)
+        sizes[piece.source] += 0 if piece.source in weights else piece.length
+    assert rebuilt == {doc_id: [*library_ids(text), 0] for doc_id, text, _ in rows}
+    for tokens in full_windows(pieces, window):
+        sent.update({source: count for source, count in tokens.items() if source not in weights})
+        progress = sent.total() / sizes.total()
+        assert max(abs(sent[source] - size * progress) for source, size in sizes.items()) < 3
+
+
 def test_odd_rows_and_more_sources_than_queues(spark, vocabulary, library_ids):
     rows = [(number, text, [None, "a", "b", "c"][number % 4]) for number, text in enumerate(ODD_TEXTS)]
     rows += [(3, "one", "c"), (None, "no id", None)]
