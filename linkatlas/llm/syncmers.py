@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkatlas.functions.once import once
-from linkatlas.llm.documents import as_documents
+from linkatlas.llm.documents import as_documents, single_spaced
 
 K, S = 8, 2
+FINE_K, FINE_S = 12, 4
+# A text is *sparse* if it has fewer anchors than this, or more bytes for each. Prose has one in about twenty bytes.
+_FEW_ANCHORS, _BYTES_PER_ANCHOR = 16, 128
 # The Thai, Lao, kana and Han ranges. These scripts put no spaces between words, so each of their characters is a unit.
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 # Visible ASCII is tried first, because Java tests one range much faster than a union of several.
@@ -102,21 +105,61 @@ def match(left: Column, right: Column) -> Column:
     return _using(F.sort_array(F.concat(lefts, rights)), of_sorted)
 
 
+def _is_sparse(text: Column, found: Column) -> Column:
+    return F.size(found) < F.greatest(F.lit(_FEW_ANCHORS), F.octet_length(text) / _BYTES_PER_ANCHOR)
+
+
 def fingerprints(docs: DataFrame, others: Sequence[str] = (), k: int = K, s: int = S, unit: str = WORDS) -> DataFrame:
     """Every row's ``doc_id``, ``anchors``, ``fingerprint`` and ``document``. Equal texts have equal fingerprints.
 
+    A shared run is sure of an anchor only from 2k - s - 1 units on, which is too coarse for a short or unspaced text.
+    Its fingerprint therefore goes on, after '/', with *fine* anchors: the syncmers of its single-spaced characters.
+
     ``others`` names more text columns of the row to compare its text with, such as other versions. The struct
     ``versus`` has a field for each, with that text's ``fingerprint``, and ``shared`` and ``likeness`` as in ``match``.
+    If either text has fine anchors, those of both count in ``likeness``, and ``shared_fine`` has their positions.
     Null counts as empty, and two empty texts are fully alike. Rows don't affect each other, whatever their ids.
     """
-    texts = [F.col("text"), *(F.col("document")[name] for name in others)]
-    found = F.transform(F.array(*texts), lambda text: anchors(text, k, s, unit))
-    rows = as_documents(docs).select("doc_id", "document", once(found).alias("found"))
-    own = F.col("found")[0]
-
-    def compared(other: Column) -> Column:
-        return _using(match(own, other), lambda result: result.withField("fingerprint", as_string(other)))
 
-    columns = ["doc_id", own.alias("anchors"), as_string(own).alias("fingerprint"), "document"]
-    versus = [compared(F.col("found")[place]).alias(name) for place, name in enumerate(others, 1)]
-    return rows.select(*columns, once(F.struct(*versus)).alias("versus")) if others else rows.select(*columns)
+    def anchored(text: Column) -> Column:
+        def described(found: Column) -> Column:
+            sparse = _is_sparse(text, found) & F.lit(unit != CHARACTERS)
+            return F.struct(found.alias("anchors"), sparse.alias("sparse"))
+
+        return _using(anchors(text, k, s, unit), described)
+
+    def refined(coarse: Column) -> Column:
+        def with_fine(one: Column, place: Column) -> Column:
+            meets_sparse = F.when(place == 0, F.array_contains(coarse.sparse, True)).otherwise(coarse[0].sparse)
+            fine = anchors(F.trim(single_spaced(texts[place])), FINE_K, FINE_S, CHARACTERS)
+            return one.withField("fine", F.when(one.sparse | meets_sparse, fine))
+
+        return F.transform(coarse, with_fine)
+
+    def spelled(one: Column) -> Column:
+        return F.concat_ws(" / ", as_string(one.anchors), F.when(one.sparse, as_string(one.fine)))
+
+    def compared(own: Column, other: Column) -> Column:
+        def completed(result: Column) -> Column:
+            finely = own.sparse | other.sparse
+            overall = match(F.concat(own.anchors, own.fine), F.concat(other.anchors, other.fine))
+            return F.struct(
+                result.shared.alias("shared"),
+                F.when(finely, overall.likeness).otherwise(result.likeness).alias("likeness"),
+                spelled(other).alias("fingerprint"),
+                F.when(finely, match(own.fine, other.fine).shared).alias("shared_fine"),
+            )
+
+        return _using(match(own.anchors, other.anchors), completed)
+
+    def reported(found: Column) -> Column:
+        own = found[0]
+        result = F.struct(own.anchors.alias("anchors"), spelled(own).alias("fingerprint"))
+        versus = [compared(own, found[place]).alias(name) for place, name in enumerate(others, 1)]
+        return result.withField("versus", F.struct(*versus)) if others else result
+
+    texts = F.array("text", *(F.col("document")[name] for name in others))
+    report = _using(_using(F.transform(texts, anchored), refined), reported)
+    rows = as_documents(docs).select("doc_id", "document", once(report).alias("report"))
+    columns = ["doc_id", "report.anchors", "report.fingerprint", "document"]
+    return rows.select(*columns, "report.versus") if others else rows.select(*columns)

@@ -54,6 +54,28 @@ def test_matches_follow_from_the_two_fingerprints(spark):
     assert 1 == same > close > far > unrelated == 0
 
 
+def test_short_and_unspaced_texts_match_by_their_characters(spark):
+    short, unspaced = prose(1, 5), prose(2, 300).replace(" ", "")
+    rows = [
+        (1, f"{short} {prose(3, 5)}", f"{short} {prose(4, 5)}"),
+        (2, unspaced, f"{unspaced[:900]} {prose(5, 200)}"),
+        (3, f"{short} {prose(6, 200)}", short),
+        (4, short, short.replace(" ", " \n")),
+        (5, short, prose(7, 5)),
+    ]
+    compared = fingerprints(documents(spark, rows, PAIRS), ["other"]).collect()
+    *partly, respaced, unrelated = (row.versus.other for row in compared)
+    assert all(0 < pair.likeness < 1 for pair in partly)
+    assert all({left - right for left, right in pair.shared_fine} == {0} for pair in partly)
+    assert (respaced.likeness, unrelated.likeness) == (1, 0)
+    assert partly[2].fingerprint == compared[3].fingerprint and "/" not in compared[2].fingerprint
+
+
+def test_single_fields_of_the_document_can_be_selected_beside_a_match(spark):
+    result = fingerprints(documents(spark, [(1, "one", "one")], PAIRS), ["other"])
+    assert result.select("document.text", "document.other", "versus.other.likeness").collect() == [("one", "one", 1)]
+
+
 def test_odd_and_repeated_rows_in_the_jvm_alone(spark):
     rows = [(None, text, text) for text in ODD_TEXTS] * 2
     result = fingerprints(with_clashing_columns(documents(spark, rows, PAIRS)), ["other"])
