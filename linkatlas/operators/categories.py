@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkatlas.functions.text import null_if_empty
+from linkatlas.functions.text import null_if_empty, text_before
 from linkatlas.functions.urls import location, primary_link, site
-from linkatlas.operators.joins import lookup
+from linkatlas.operators.ordered import latest, running, total
+from linkatlas.operators.skew import hot_keys
 from linkatlas.sizing import across_cores
 from linkatlas.sources.scratch import keep
 
+# '0' is the character after '/'. So the texts from 'a/b/' up to, but without, 'a/b0' are those that begin with 'a/b/'.
+_RANGE_START, _RANGE_END = "/", "0"
+
 
 def _entry() -> Column:
     """A directory row as a struct whose least value speaks for a host: shortest URL, least URL, least category."""
@@ -49,21 +53,39 @@ def _depth(fields: str) -> Column:
     return F.octet_length(fields) - F.octet_length(F.replace(fields, F.lit("/"))) + 1
 
 
-def categories_by_prefix(urls: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each distinct URL's category, from the deepest directory entry at or above it.
+def _sort_keys(fields: str, mark: Column) -> list[Column]:
+    return [text_before(fields, "/").alias("host"), F.concat(fields, mark).alias("place")]
+
 
-    A URL is cut into its prefixes, as deep as the directory goes, which turns the search into an equality join.
+def _boundaries(directory: DataFrame) -> DataFrame:
+    """Each ``place`` where an entry's range starts or ends, with the deepest ``entry`` that holds from there on.
+
+    Ranges nest or lie apart. So where some number of them is open, the deepest is the last that began at that level.
     """
     entries = across_cores(directory.where(F.col("category") != ""))
     prefixes = keep(entries.groupBy(location("url").alias("prefix")).agg(F.min("category").alias("category")))
-    deepest = prefixes.agg(F.max(_depth("prefix"))).first()[0] or 1
-
-    located = urls.select("url").where(F.col("url").isNotNull()).distinct().withColumn("location", location("url"))
-    cuts = located.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_depth("location"), F.lit(deepest)))))
-    cuts = cuts.selectExpr("url", "depth", "substring_index(location, '/', depth) AS prefix")
-    matched_depth = F.when(F.col("category").isNotNull(), F.col("depth"))
-    # This aggregation sorts by its keys. URLs all begin alike, so a hash in front makes that much faster.
-    best = lookup(cuts, prefixes, "prefix").groupBy(F.xxhash64("url"), "url").agg(
-        F.max(matched_depth).alias("depth"), F.max_by("category", matched_depth).alias("category")
-    )
-    return best.select("url", "depth", "category")
+
+    starts, entry = F.col("starts"), F.struct(_depth("prefix").alias("depth"), "category")
+    edges = prefixes.where(F.col("prefix").isNotNull()).withColumn("starts", F.explode(F.lit([True, False])))
+    mark = F.when(starts, _RANGE_START).otherwise(_RANGE_END)
+    edges = edges.select(*_sort_keys("prefix", mark), starts, F.when(starts, entry).alias("entry"))
+
+    hot = hot_keys(edges, ["host"])
+    edges = running(edges, ["host"], ["place"], hot, level=total(F.when(starts, 1).otherwise(-1)))
+    edges = running(edges, ["host", "level"], ["place"], hot, deepest=latest(F.col("entry")))
+    uncovered = F.struct(F.lit(None).alias("depth"), F.lit(None).alias("category"))
+    return edges.select("host", "place", F.coalesce("deepest", uncovered).alias("entry"))
+
+
+def categories_by_prefix(urls: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each distinct URL's category, from the deepest directory entry at or above it.
+
+    In sorted order, the locations that an entry covers form one range. URLs are sorted in among the boundaries of
+    these ranges and take the entry of the last one passed, so a URL stays one row however deep it lies.
+    """
+    located = keep(urls.select("url").where(F.col("url").isNotNull()).distinct()).withColumn("fields", location("url"))
+    placed = located.select(*_sort_keys("fields", F.lit(_RANGE_START)), "url")
+    rows = placed.unionByName(_boundaries(directory), allowMissingColumns=True)
+    order = ["place", F.asc_nulls_first("url")]
+    covered = running(rows, ["host"], order, hot_keys(rows, ["host"]), deepest=latest(F.col("entry")))
+    return covered.where(F.col("url").isNotNull()).select("url", "deepest.depth", "deepest.category")
